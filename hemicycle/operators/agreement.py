@@ -14,17 +14,16 @@ from pyspark.sql import functions as F
 WORD_BITS = 64
 
 
-def count_stances(votes: DataFrame, groups: Sequence[str], item: str, voter: str) -> DataFrame:
+def count_stances(
+    votes: DataFrame, groups: Sequence[str], item: str, voter: str, weight: str = "1"
+) -> DataFrame:
     """Per group, `item`, `voter` and side (`in_favour`), the number of votes as `weight`.
 
-    Only votes `for` or `against` with a known voter take a side.
+    Only votes `for` or `against` with a known voter take a side. Each counts `weight` times.
     """
-    return (
-        votes.where(f"vote IN ('for', 'against') AND {voter} IS NOT NULL")
-        .selectExpr(*groups, f"{item} AS item", f"{voter} AS voter", "vote = 'for' AS in_favour")
-        .groupBy(*groups, "item", "voter", "in_favour")
-        .agg(F.count("*").alias("weight"))
-    )
+    stance = map(F.expr, (f"{item} AS item", f"{voter} AS voter", "vote = 'for' AS in_favour"))
+    sided = votes.where(f"vote IN ('for', 'against') AND {voter} IS NOT NULL")
+    return sided.groupBy(*groups, *stance).agg(F.expr(f"sum({weight}) AS weight"))
 
 
 def pair_counts(stances: DataFrame, groups: Sequence[str], *, diagonal: bool = False) -> DataFrame:

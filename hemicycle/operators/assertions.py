@@ -102,6 +102,13 @@ def orphan_rows(tables: Tables, column: str, parent: str) -> DataFrame:
     return lookup(referring, keys, name, "left_anti").select(*referring.columns)
 
 
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The `name` and the number of `rows` of one or more tables."""
+    return union_all(
+        rows.selectExpr(f"'{name}' AS name", "count(*) AS rows") for name, rows in tables.items()
+    )
+
+
 def wrong_row_count(rows: DataFrame, expected: int = 1) -> DataFrame:
     """The `row_count`, if it is not the expected one."""
     return rows.selectExpr("count(*) AS row_count").where(f"row_count != {expected}")

@@ -1,10 +1,13 @@
 """All models over one set of change logs."""
 
+from collections.abc import Mapping
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hemicycle import entities
+from hemicycle.operators.versions import loaded_before
 from hemicycle.plans import calendar, core, marts, staging
 from hemicycle.session import concurrently
 from hemicycle.settings import Settings
@@ -31,11 +34,19 @@ class Models:
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def as_loaded_before(self, instant: datetime) -> "Models":
+        """The models as a build just before `instant` would have given them."""
+        return Models(self.spark, lambda e: loaded_before(self.log(e), instant), self.settings)
+
+    def use(self, stored: Mapping[str, DataFrame]) -> "Models":
+        """Let these tables stand in for the models of their names from here on."""
+        vars(self).update(stored)
+        return self
+
     def compute_once(self, *names: str) -> "Models":
         """Store these models now, side by side; models first used afterwards read the result."""
         stored = concurrently(self.spark, materialize, [self[name] for name in names])
-        vars(self).update(zip(names, stored))
-        return self
+        return self.use(dict(zip(names, stored)))
 
     def compute_shared(self) -> "Models":
         """Store what several marts and checks read, so that each log is resolved only once."""

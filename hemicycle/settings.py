@@ -15,7 +15,7 @@ class Settings:
         zone: where the house sits. Days, and times without an offset, are local to it.
         house_seats: the size of the house.
         min_shared: the fewest shared votes for which an agreement share is shown.
-        storage_limit: loads and renewals stop once the ledger holds this many bytes.
+        storage_limit: loads and renewals stop once the ledger holds this many bytes, if set.
         renew_after_days: the age at which the raw tables are rewritten.
     """
 
@@ -24,7 +24,7 @@ class Settings:
     zone: str = "Europe/Amsterdam"
     house_seats: int = 150
     min_shared: int = 20
-    storage_limit: int = 8 * 1024**3
+    storage_limit: int | None = 8 * 1024**3
     renew_after_days: int = 45
 
     def __post_init__(self) -> None:

@@ -134,7 +134,7 @@ class KeyedTable:
         """The rows as of now: all of them, or those whose key occurs in `keys`."""
         stored = self._table.read()
         if keys is not None:
-            stored = lookup(stored, keys.select(self.key), self.key, "left_semi")
+            stored = lookup(stored, keys.select(self.key).distinct(), self.key, "left_semi")
         newest_first = Window.partitionBy(self.key).orderBy(F.desc("_write"))
         return (
             stored.withColumn("_rank", F.rank().over(newest_first))
@@ -142,17 +142,19 @@ class KeyedTable:
             .select(*StructType.fromDDL(self.schema).names)
         )
 
-    def read_where_in(self, column: str, values: DataFrame) -> DataFrame:
-        """The rows whose `column` occurs in `values`, without resolving all other keys."""
-        values = values.select(column)
-        ever_matched = lookup(self._table.read(), values, column, "left_semi")
-        return lookup(self.read(ever_matched), values, column, "left_semi")
+    def keys_ever_with(self, values: DataFrame) -> DataFrame:
+        """The keys that have, or lately had, a row matching a row of `values`.
+
+        This scans the table without the shuffle that resolving all its keys would take.
+        """
+        stored = self._table.read()
+        return lookup(stored, values.distinct(), values.columns, "left_semi").select(self.key)
 
     def put(self, rows: DataFrame, keys: DataFrame | None = None, label: str | None = None) -> None:
         """Replace the rows of every key in `rows`. Any other key in `keys` is left empty."""
         changes = conform(rows, self.schema).withColumn("_present", F.lit(True))
         if keys is not None:
-            cleared = keys.select(self.key, F.lit(False).alias("_present"))
+            cleared = keys.select(self.key, F.lit(False).alias("_present")).distinct()
             changes = changes.unionByName(cleared, allowMissingColumns=True)
         writes = len(list(self._table.writes.current()))
         if writes < self.compact_after:

@@ -1,0 +1,61 @@
+"""Running a streaming job over stored tables, as a backfill or as a rehearsal of a restart.
+
+Every row arrives once, in no particular order, in one of several deliveries of files. The job
+drains a delivery and stops, and takes up the next from what it has stored.
+"""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hemicycle.entities import Entity
+from hemicycle.session import concurrently
+from hemicycle.sources.extract import LogReader
+from hemicycle.sources.pages import stream_pages
+from hemicycle.sources.scratch import scratch_path
+from hemicycle.streaming.job import StreamingJob, stream_log
+
+DELIVERIES = 3
+FILES_PER_BATCH = 1000
+
+
+def replay_logs(
+    job: StreamingJob,
+    log: LogReader,
+    entities: Sequence[Entity],
+    combine: Callable[[LogReader], DataFrame] | None = None,
+) -> None:
+    """Stream these entities' logs through the job. `combine` makes one stream out of several."""
+
+    def stream(inbox: str) -> DataFrame:
+        def arriving(entity: Entity) -> DataFrame:
+            return stream_log(job.spark, entity, f"{inbox}/{entity.table}", FILES_PER_BATCH)
+
+        return combine(arriving) if combine else arriving(*entities)
+
+    _replay(job, {entity.table: log(entity) for entity in entities}, stream)
+
+
+def replay_pages(job: StreamingJob, pages: DataFrame) -> None:
+    """Stream fetched pages through the job."""
+
+    def stream(inbox: str) -> DataFrame:
+        return stream_pages(job.spark, f"{inbox}/pages", FILES_PER_BATCH)
+
+    _replay(job, {"pages": pages}, stream)
+
+
+def _replay(
+    job: StreamingJob, tables: Mapping[str, DataFrame], stream: Callable[[str], DataFrame]
+) -> None:
+    inbox = scratch_path(job.spark, "inbox")
+    delivery_of_row = F.pmod(F.xxhash64("*"), F.lit(DELIVERIES))
+
+    def deliver(part: tuple[str, int]) -> None:
+        name, delivery = part
+        tables[name].where(delivery_of_row == delivery).write.parquet(f"{inbox}/{name}", "append")
+
+    for delivery in range(DELIVERIES):
+        concurrently(job.spark, deliver, [(name, delivery) for name in tables])
+        job.drain(stream(inbox))
