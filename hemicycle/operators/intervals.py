@@ -5,6 +5,7 @@ nothing. Windows here run over one row per day of a key, so the calendar bounds
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +40,20 @@ def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def daily_counts(intervals: DataFrame, key: str, first: date, last: date) -> DataFrame:
+    """Per key and `day` from `first` through `last`: the number of `intervals` on it, if any."""
+    start, end = F.greatest("valid_from", F.lit(first)), F.least("valid_until", F.lit(last))
+    clipped = intervals.where(F.isnotnull("valid_from") & (start <= end))
+    steps = clipped.select(key, F.posexplode(F.array(start, F.date_add(end, 1))).alias("end", "day"))
+    in_order = Window.partitionBy(key).orderBy("day")
+    levels = steps.groupBy(key, "day").agg(
+        F.sum(F.expr("sum(1 - 2 * end)")).over(in_order).alias("intervals"),
+        F.lead("day").over(in_order).alias("next_step"),
+    )
+    days = "explode(sequence(day, next_step - 1)) AS day"
+    return levels.where("intervals > 0").selectExpr(key, days, "intervals")
+
+
 def flatten_intervals(intervals: DataFrame, key: str, value: str) -> DataFrame:
     """Cut a key's intervals into pieces that don't overlap, each with the least `value` on it."""
     usable = intervals.select(key, value, "valid_from", "valid_until").dropna(subset=[key, value])
