@@ -3,7 +3,7 @@
 import json
 import re
 from dataclasses import dataclass, field
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import cache
 from urllib.parse import parse_qsl, urlsplit
 from xml.dom import minidom
@@ -13,6 +13,9 @@ from zoneinfo import ZoneInfo
 import pyarrow.parquet as pq
 
 from hemicycle.entities import ENTITIES, Entity
+from hemicycle.settings import PINNED
+
+ZONE = ZoneInfo("Europe/Amsterdam")
 
 
 @dataclass
@@ -87,6 +90,31 @@ def pending(folder: str, entity: Entity, start: int | None) -> list[dict]:
     return list(first_seen.values())
 
 
+def loaded(folder: str, entity: Entity) -> list[dict]:
+    """The extract's log after a change load."""
+    changes = pending(folder, entity, checkpoint(folder, entity))
+    return table(folder, entity.table) + [{**row, "loaded_at": PINNED.now} for row in changes]
+
+
+def rebuilt(folder: str, entity: Entity, old_checkpoint: int | None = None) -> list[dict]:
+    """The rows that count in a log made from the snapshot and the feed alone."""
+    start = max(filter(None, (old_checkpoint, snapshot_head(folder, entity))), default=None)
+    return newest(landed(folder, "snapshot", entity) + pending(folder, entity, start))
+
+
+def current(rows: list[dict]) -> list[dict]:
+    return [row for row in newest(rows) if not row["deleted"]]
+
+
+def local_day(instant: datetime | None) -> date | None:
+    return instant and instant.astimezone(ZONE).date()
+
+
+def is_allowed(entity: str, name: str) -> bool:
+    columns = next(e.columns for e in ENTITIES if e.name == entity)
+    return name in {_plain(re.sub("_ids?$", "", column)) for column in columns}
+
+
 def newest(rows: list[dict]) -> list[dict]:
     """Each record's highest row. Of tied rows, the last in the list wins."""
 
@@ -107,7 +135,7 @@ def _convert(page: Page, kind: str, value):
             return value
         if kind == "timestamp":
             moment = datetime.fromisoformat(value)
-            return moment.replace(tzinfo=moment.tzinfo or ZoneInfo("Europe/Amsterdam")).astimezone(UTC)
+            return moment.replace(tzinfo=moment.tzinfo or ZONE).astimezone(UTC)
         return int(value) if kind == "bigint" else value in (True, "true")
     except ValueError:
         page.reasons.add("bad_value")

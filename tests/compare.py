@@ -1,44 +1,59 @@
 """Comparing tables exactly, whatever the order of their rows."""
 
 from collections import Counter
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hemicycle.plain_sql import statement
+from hemicycle.session import concurrently
 
+Rows = DataFrame | pa.Table | list[dict]
 
-def records(table: DataFrame | pa.Table) -> list[dict]:
+
+def records(rows: Rows) -> list[dict]:
     """Rows as dictionaries, with instants that carry their time zone."""
-    return (table.toArrow() if isinstance(table, DataFrame) else table).to_pylist()
+    rows = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return rows.to_pylist() if isinstance(rows, pa.Table) else rows
+
+
+def tuples(rows: Rows, *columns: str) -> list[tuple]:
+    """Rows, or some of their columns, as sorted tuples with nulls first."""
+    values = [tuple(row[name] for name in columns or row) for row in records(rows)]
+    return sorted(values, key=lambda row: [(value is not None, value) for value in row])
+
+
+def only(rows: Iterable[dict], columns: Iterable[str]) -> list[dict]:
+    return [{name: row[name] for name in columns} for row in rows]
 
 
-def tuples(table: DataFrame, *columns: str) -> list[tuple]:
-    """Rows as sorted tuples, nulls first."""
-    rows = [tuple(row.values()) for row in records(table.select(*columns or "*"))]
-    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+def on_each(spark: SparkSession, query: Callable, *folders: str) -> dict[str, pa.Table]:
+    """The query's result on each of these extracts."""
+    return dict(concurrently(spark, lambda folder: (folder, query(spark, folder).toArrow()), folders))
 
 
-def run_sql(folder: str, sql: str) -> pa.Table:
+def run_sql(folder: str, sql: str, loaded_before: str | None = None) -> pa.Table:
+    """The result in DuckDB over an extract, or over its logs as loaded before a day."""
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
         for file in Path(folder).glob("*.parquet"):
-            database.read_parquet(str(file)).create_view(file.stem)
+            rows = database.read_parquet(str(file))
+            if loaded_before and "loaded_at" in rows.columns:
+                rows = rows.filter(f"loaded_at < '{loaded_before}'")
+            rows.create_view(file.stem)
         return pa.table(database.sql(sql))
 
 
-def expected_by_sql(folder: str, name: str) -> pa.Table:
-    return run_sql(folder, statement(name))
+def expected_by_sql(folder: str, name: str, loaded_before: str | None = None) -> pa.Table:
+    return run_sql(folder, statement(name), loaded_before)
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table | list[dict]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """The same rows as often, with equal column names, column order and kinds of value."""
-    if isinstance(expected, pa.Table):
-        assert actual.columns == expected.column_names
-    expected_rows = expected if isinstance(expected, list) else records(expected)
-    got, wanted = Counter(map(_frozen, records(actual))), Counter(map(_frozen, expected_rows))
+    got, wanted = (Counter(map(_frozen, records(rows))) for rows in (actual, expected))
     missing, extra = list((wanted - got).elements()), list((got - wanted).elements())
     if missing or extra:
         raise AssertionError(

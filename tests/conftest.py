@@ -32,7 +32,7 @@ def spark_conf(spark):
             spark.conf.set(key, value)
 
     yield change
-    for key, value in previous.items():
+    for key, value in reversed(previous.items()):
         spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
@@ -57,3 +57,8 @@ def tangled(tmp_path_factory):
 def empty(tmp_path_factory):
     """An extract without any rows."""
     return write_extract(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def extracts(realistic, tangled, empty):
+    return realistic, tangled, empty
