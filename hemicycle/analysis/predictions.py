@@ -2,21 +2,18 @@
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hemicycle.operators.classification import with_probability
+from hemicycle.operators.classification import learn_probability
 from hemicycle.operators.joins import lookup
 from hemicycle.operators.vectors import AXES, principal_axes, vote_cells
 from hemicycle.sources.scratch import materialize
 
-SIGNER_SLOTS = 1 << 12
-WORD_SLOTS = 1 << 15
-# Axes are summed as whole millionths, so that taking a party's own vote out again leaves no trace.
-AXIS_UNITS = 1_000_000
+# A trait's record counts half once this many decisions stand behind it.
+TRAIT_PRIOR = 30
+# Sums are kept in whole millionths, so that they are exact in any order and can be undone.
+UNITS = 1_000_000
 
 
 def motion_outcomes(
@@ -24,37 +21,45 @@ def motion_outcomes(
 ) -> DataFrame:
     """Each decision on a motion from `since` on, with the probability of its acceptance.
 
-    The model is a logistic regression on the parties that signed the motion, in which role, and
-    on all words of its title and subject.
+    A motion's traits are its submitting parties, its co-signing parties and the words of its title
+    and subject. Each trait has a record: how much more often than usual other earlier motions
+    with it were accepted. A logistic regression weighs the records of the three kinds of trait.
     """
-    traits = "array(xxhash64(actor_party), xxhash64(actor_party, relation))"
-    # Hashing before collecting bounds the set, however many signers a motion has.
-    signed = (
-        signers.selectExpr("case_id", f"explode({traits}) AS trait")
-        .groupBy("case_id")
-        .agg(F.collect_set(F.pmod("trait", SIGNER_SLOTS)).alias("signers"))
+    motions = cases.where("case_type = 'motion'")
+    decided = lookup(distinct_links, motions.select("case_id"), "case_id", "left_semi")
+    examples = materialize(
+        decided.where("outcome IS NOT NULL").selectExpr(
+            "decision_id", "case_id", "decided_on", "outcome = 'accepted' AS accepted"
+        )
     )
-    text = F.lower(F.concat_ws(" ", "title", "subject"))
-    motions = cases.where("case_type = 'motion'").join(signed, "case_id", "left")
-    motions = motions.select(
-        "case_id",
-        F.coalesce("signers", F.array()).alias("signers"),
-        F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0).alias("words"),
+    earlier = F.col("decided_on") < since
+    own_record = examples.groupBy("case_id").agg(
+        F.count_if(earlier).alias("own_decisions"),
+        F.count_if(earlier & F.col("accepted")).alias("own_accepted"),
     )
-    encoding = PipelineModel(
-        [
-            HashingTF(inputCol="signers", outputCol="signed", numFeatures=SIGNER_SLOTS, binary=True),
-            HashingTF(inputCol="words", outputCol="used", numFeatures=WORD_SLOTS, binary=True),
-            Normalizer(inputCol="used", outputCol="wording"),
-            VectorAssembler(inputCols=["signed", "wording"], outputCol="features"),
-        ]
+    traits = materialize(lookup(_traits(motions, signers), own_record, "case_id"))
+    records = traits.groupBy("kind", "trait").agg(
+        F.sum("own_decisions").alias("decisions"), F.sum("own_accepted").alias("accepted")
     )
-    encoded = encoding.transform(motions).select("case_id", "features")
-    examples = lookup(distinct_links.where("outcome IS NOT NULL"), encoded, "case_id").selectExpr(
-        "decision_id", "case_id", "decided_on", "outcome = 'accepted' AS accepted", "features"
+    usual = examples.where(earlier).selectExpr("avg(int(accepted))").first()[0] or 0
+    surplus = f"""bigint(
+        {UNITS} * (accepted - own_accepted - {usual}D * (decisions - own_decisions))
+        / (decisions - own_decisions + {TRAIT_PRIOR}))"""
+    summary = [
+        f"sum({surplus}) FILTER (WHERE kind = 'submitter') / {UNITS}",
+        f"sum({surplus}) FILTER (WHERE kind = 'co_submitter') / {UNITS}",
+        f"avg({surplus}) FILTER (WHERE kind = 'word') / {UNITS}",
+        "log1p(count_if(kind = 'co_submitter'))",
+    ]
+    features = materialize(
+        lookup(traits, records, ["kind", "trait"])
+        .groupBy("case_id")
+        .agg(F.array(*(F.expr(f"coalesce({value}, 0)") for value in summary)).alias("features"))
     )
-    examples, later = materialize(examples), F.col("decided_on") >= since
-    return with_probability(examples.where(~later), examples.where(later), "accepted", "p_accepted")
+    described = lookup(examples, features, "case_id", "left")
+    described = described.withColumn("features", F.coalesce("features", F.lit([0.0] * len(summary))))
+    probability = learn_probability(described.where(earlier), "accepted")
+    return described.where(~earlier).select(*examples.columns, probability.alias("p_accepted"))
 
 
 def party_votes(keyed_votes: DataFrame, since: date) -> DataFrame:
@@ -62,15 +67,34 @@ def party_votes(keyed_votes: DataFrame, since: date) -> DataFrame:
 
     The earlier votes place the parties on two axes. A decision is then summed up by how the other
     parties lean, overall and along each axis, and a logistic regression weighs that against the
-    party's own place. A new party sits in the middle. No two parties are ever paired.
+    party's own place. A new party sits in the middle.
     """
     later = (F.col("month_start") >= since).alias("later")
     votes = keyed_votes.where("party IS NOT NULL")
     votes = materialize(votes.select("vote_id", "decision_id", "party", "vote", later))
     cells = materialize(vote_cells(votes, "later", "decision_id", "party"))
     axes = materialize(principal_axes(cells.where("NOT later"), "later").drop("later"))
+    training = _with_leanings(cells.where("NOT later AND side != 0"), axes)
+    probability = learn_probability(training, "side > 0")
+    context = _with_leanings(cells.where("later"), axes)
+    context = context.selectExpr("item AS decision_id", "voter AS party", "features")
+    return lookup(votes.where("later"), context, ["decision_id", "party"]).select(
+        "vote_id", "decision_id", "party", "vote", probability.alias("p_for")
+    )
+
+
+def _traits(motions: DataFrame, signers: DataFrame) -> DataFrame:
+    text = F.lower(F.concat_ws(" ", "title", "subject"))
+    words = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0))
+    worded = motions.select("case_id", F.lit("word").alias("kind"), F.explode(words).alias("trait"))
+    signed = signers.selectExpr("case_id", "relation AS kind", "coalesce(actor_party, '') AS trait")
+    return worded.unionByName(signed.distinct())
+
+
+def _with_leanings(cells: DataFrame, axes: DataFrame) -> DataFrame:
+    """Add as `features` how the other voters on each cell's item lean: all of them, less its own."""
     placed = lookup(cells, axes, "voter", "left").selectExpr(
-        "item", "voter", "side", *(f"bigint(nvl({a}, 0) * {AXIS_UNITS}) AS {a}" for a in AXES)
+        "item", "voter", "side", *(f"bigint(coalesce({a}, 0) * {UNITS}) AS {a}" for a in AXES)
     )
     house = placed.groupBy("item").agg(
         F.expr("sum(side) AS net"),
@@ -79,15 +103,6 @@ def party_votes(keyed_votes: DataFrame, since: date) -> DataFrame:
     )
     leanings = [
         "(net - side) / greatest(sided - abs(side), 1)",
-        *(f"10 * {a} / {AXIS_UNITS} * (net_{a} - side * {a}) / {AXIS_UNITS}" for a in AXES),
+        *(f"{axis} / {UNITS} * (net_{axis} - side * {axis}) / {UNITS}" for axis in AXES),
     ]
-    context = lookup(placed, house, "item").select(
-        F.col("item").alias("decision_id"),
-        F.col("voter").alias("party"),
-        array_to_vector(F.array(*map(F.expr, leanings))).alias("features"),
-    )
-    examples = lookup(votes, context, ["decision_id", "party"])
-    training = examples.where("NOT later AND vote IN ('for', 'against')")
-    training = materialize(training.selectExpr("features", "vote = 'for' AS in_favour"))
-    scored = examples.where("later").select("vote_id", "decision_id", "party", "vote", "features")
-    return with_probability(training, scored, "in_favour", "p_for")
+    return lookup(placed, house, "item").withColumn("features", F.array(*map(F.expr, leanings)))

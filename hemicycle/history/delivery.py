@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.functions.times import SECONDS_PER_DAY, seconds_between, utc_month
-from hemicycle.operators.sequences import with_earlier_max
+from hemicycle.operators.sequences import HOT_KEY_ROWS, split_by_heat, with_earlier_max
 
 # 2^14 registers give a relative standard error of 0.8%.
 SKETCH_BITS = 14
@@ -12,22 +12,25 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10_000
 
 
-def feed_lateness(logs: DataFrame) -> DataFrame:
+def feed_lateness(logs: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Per entity and month of loading: the changes that came twice, out of order or late."""
-    first_delivery = F.min(F.struct("loaded_at", "deleted", "api_updated"))
-    changes = (
-        logs.where("resume_token IS NOT NULL")
-        .groupBy("id", "entity", "resume_token", "source_updated")
-        .agg(first_delivery.alias("first"), F.count("*").alias("deliveries"))
-    )
-    compared = with_earlier_max(changes, ["id", "entity"], "resume_token", "source_updated", "seen")
+    record = ["id", "entity"]
+
+    def compare(rows: DataFrame, hot: bool) -> DataFrame:
+        changes = rows.groupBy(*record, "resume_token", "source_updated").agg(
+            F.min(F.struct("loaded_at", "deleted", "api_updated")).alias("first"),
+            F.count("*").alias("deliveries"),
+        )
+        return with_earlier_max(changes, record, "resume_token", "source_updated", hot)
+
+    compared = split_by_heat(logs.where("resume_token IS NOT NULL"), record, compare, hot_key_rows)
     delay = seconds_between("source_updated", "first.api_updated")
     return compared.groupBy("entity", utc_month("first.loaded_at").alias("load_month")).agg(
         F.expr("count(*) AS changes"),
         F.expr("count_if(first.deleted) AS tombstones"),
         F.expr("sum(deliveries - 1) AS replays"),
-        F.expr("count_if(source_updated < seen) AS out_of_order"),
-        F.expr("count_if(source_updated = seen) AS republished"),
+        F.expr("count_if(source_updated < earlier_max) AS out_of_order"),
+        F.expr("count_if(source_updated = earlier_max) AS republished"),
         F.count_if(delay > SECONDS_PER_DAY).alias("published_late"),
     )
 

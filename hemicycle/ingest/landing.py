@@ -9,6 +9,7 @@ from hemicycle.entities import Entity
 from hemicycle.functions.times import parse_instant
 from hemicycle.operators.joins import lookup
 from hemicycle.sources.pages import FEED
+from hemicycle.sources.scratch import materialize
 
 
 def page_records(checked: DataFrame, zone: str) -> DataFrame:
@@ -52,22 +53,23 @@ def log_rows(
     return stamped.selectExpr(*entity.log_columns)
 
 
-def snapshot_log_rows(rows: DataFrame, entity: Entity, batch: str, now: datetime) -> DataFrame:
-    """`log_rows` for a snapshot, whose items have no token to tell two copies apart.
+def with_snapshot_load_time(records: DataFrame, now: datetime) -> DataFrame:
+    """Add `loaded_at` to a snapshot's records, which have no token to tell two copies apart.
 
     Where a version is listed more than once, the copy fetched last is stamped a microsecond
     later, and so is the one that counts.
     """
-    placed = rows.selectExpr(
-        "*", "struct(id, source_updated) AS version", "struct(page_id, entry_no) AS place"
+    placed = records.selectExpr(
+        "*", "struct(id, entity, source_updated) AS version", "struct(page_id, entry_no) AS place"
     )
-    repeated = (
+    repeated = materialize(
         placed.groupBy("version")
         .agg(F.expr("count(*) AS copies"), F.expr("max(place) AS last_place"))
         .where("copies > 1")
     )
     delay = F.expr("if(place = last_place, 1, 0) * INTERVAL 1 MICROSECOND")
-    return log_rows(lookup(placed, repeated, "version", "left"), entity, batch, F.lit(now) + delay)
+    loaded_at = (F.lit(now) + delay).alias("loaded_at")
+    return lookup(placed, repeated, "version", "left").select(*records.columns, loaded_at)
 
 
 def _typed(found: str, kind: str, zone: str) -> Column:

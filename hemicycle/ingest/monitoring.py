@@ -26,7 +26,7 @@ def load_status(
     """Each entity's rows, checkpoint and age, and whether a change load may start."""
     logs = {entity.name: raw.log(entity) for entity in entities if raw.has_log(entity)}
     names = [(entity.name, entity.table) for entity in entities]
-    sizes = row_counts(logs) if logs else literal_table(raw.spark, [], "name string, rows bigint")
+    sizes = row_counts(raw.spark, logs)
     state = (
         F.when(F.isnull("checkpoint_token"), NOT_BOOTSTRAPPED)
         .when(F.isnull("raw_rows"), RECOVERY_NEEDED)
@@ -86,12 +86,14 @@ def reconcile_batches(logs: DataFrame, checkpoints: DataFrame) -> DataFrame:
     rows = logs.where("origin = 'feed'").select(*batch, "resume_token")
     closed = checkpoints.select(*batch, F.lit(True).alias("committed")).distinct()
     deliveries = lookup(rows, closed, batch, "left").groupBy(*rows.columns, "committed").count()
-    safe = deliveries.groupBy("entity", "resume_token").agg(F.expr("any(committed) AS safe"))
+    # A token now has one row per batch at most.
+    of_token = Window.partitionBy("resume_token", "entity")
+    safe = F.isnotnull("resume_token") & F.bool_or("committed").over(of_token)
     state = """
         CASE WHEN any(committed) THEN 'committed' WHEN every(safe IS TRUE) THEN 'replayed'
         ELSE 'open' END"""
     return (
-        lookup(deliveries, safe, ["entity", "resume_token"], "left")
+        deliveries.withColumn("safe", safe)
         .groupBy(*batch)
         .agg(
             F.sum("count").alias("row_count"),

@@ -57,8 +57,11 @@ def day_sample(log: LogReader, day: date, settings: Settings) -> dict[Entity, Da
 
     def keep(qualifying: dict[Entity, DataFrame]) -> None:
         """Narrow these logs down. The next step reads them, and so does the caller."""
-        selected = [whole_records(rows[entity], some) for entity, some in qualifying.items()]
-        rows.update(zip(qualifying, concurrently(selected[0].sparkSession, materialize, selected)))
+
+        def narrowed(entity: Entity) -> tuple[Entity, DataFrame]:
+            return entity, materialize(whole_records(rows[entity], qualifying[entity]))
+
+        rows.update(concurrently(rows[SITTING].sparkSession, narrowed, qualifying))
 
     since = F.lit(datetime(settings.scope_start.year, 1, 1, tzinfo=UTC))
     recent = F.isnull("tot_en_met") | (F.greatest("van", "tot_en_met") >= since)

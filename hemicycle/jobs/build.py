@@ -47,6 +47,6 @@ def build_warehouse(warehouse: Warehouse, settings: Settings) -> Build:
 def model_inventory(models: Models) -> DataFrame:
     """Every model with its layer, whether it is stored, and its number of rows."""
     listed = [(name, layer, name in MARTS) for layer, names in LAYERS.items() for name in names]
-    sizes = row_counts({name: models[name] for name, *_ in listed}).toDF("model", "row_count")
-    schema = "model string, layer string, stored boolean"
-    return literal_table(models.spark, listed, schema).join(sizes, "model")
+    sizes = row_counts(models.spark, {name: models[name] for name, *_ in listed})
+    layers = literal_table(models.spark, listed, "model string, layer string, stored boolean")
+    return layers.join(sizes.toDF("model", "row_count"), "model")

@@ -59,7 +59,7 @@ def daily_change_load(spark: SparkSession, folder: str) -> DataFrame:
     load = ChangeLoad(warehouse, extract.pages(), PINNED)
     if not load.refusals:
         load.run()
-    sizes = row_counts({entity.name: warehouse.log(entity) for entity in ENTITIES})
+    sizes = row_counts(spark, {entity.name: warehouse.log(entity) for entity in ENTITIES})
     return load.summary().join(sizes.toDF("entity", "log_rows"), "entity")
 
 
@@ -109,7 +109,7 @@ def raw_table_renewal(spark: SparkSession, folder: str, settings: Settings = PIN
     warehouse = Warehouse.copy_of(Extract(spark, folder))
     renewal = renew_raw_tables(warehouse, settings)
     tables = [(name, renewal.age_days.get(name), renewal.renewed) for name in renewal.rows]
-    sizes = row_counts(renewal.rows).toDF("table_name", "row_count")
+    sizes = row_counts(spark, renewal.rows).toDF("table_name", "row_count")
     schema = "table_name string, age_days bigint, renewed boolean"
     return literal_table(spark, tables, schema).join(sizes, "table_name")
 

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemicycle.entities import VOTE
-from hemicycle.operators.joins import lookup, union_all
+from hemicycle.operators.joins import matching
 from hemicycle.operators.versions import whole_records
-from hemicycle.plans import staging
 from hemicycle.plans.calendar import on_calendar
 from hemicycle.plans.core import party_keys
 from hemicycle.plans.models import Models
 from hemicycle.plans.schemas import MARTS
+from hemicycle.plans.staging import stg_votes
 from hemicycle.session import concurrently
 from hemicycle.sources.literals import literal_table
 from hemicycle.sources.scratch import materialize
@@ -38,36 +38,33 @@ class MonthlyAgreement:
         earlier = models.as_loaded_before(since)
         dates = [_decision_dates(earlier), _decision_dates(models)]
         dates_then, dates_now = concurrently(self.spark, materialize, dates)
-
-        votes = models.log(VOTE)
-        renamed = _differences(party_keys(earlier.stg_parties), party_keys(models.stg_parties))
-        renamed = renamed.selectExpr("party_id AS fractie_id")
-        # Any version of a changed vote may be the one that counted, or that counts now.
-        changed_votes = whole_records(votes, votes.where(F.col("loaded_at") >= since))
-        touched = union_all(
-            [
-                _differences(dates_then, dates_now).select("decision_id"),
-                changed_votes.selectExpr("besluit_id AS decision_id"),
-                lookup(votes, renamed, "fractie_id", "left_semi").selectExpr(
-                    "besluit_id AS decision_id"
-                ),
-            ]
-        )
-        dated = dates_then.unionByName(dates_now).join(touched.distinct(), "decision_id", "left_semi")
+        moved = _differences(dates_then, dates_now).select("decision_id")
+        touched = moved.unionByName(_decisions_with_other_votes(earlier, models, since)).distinct()
+        dated = dates_then.unionByName(dates_now).join(touched, "decision_id", "left_semi")
         # The calendar bounds the number of months.
         months = sorted(month for (month,) in dated.select("month_start").distinct().collect())
         if months:
-            self._replace(models, dates_now.where(F.col("month_start").isin(months)), months)
+            recounted = _agreement_on(dates_now.where(F.col("month_start").isin(months)), models)
+            self.table.put(recounted, literal_table(self.spark, zip(months), "month_start date"))
         return months
 
-    def _replace(self, models: Models, decisions: DataFrame, months: list[date]) -> None:
-        votes = models.log(VOTE)
-        decision_ids = decisions.selectExpr("decision_id AS besluit_id")
-        relevant = whole_records(votes, lookup(votes, decision_ids, "besluit_id", "left_semi"))
-        narrowed = Models(self.spark, models.log, models.settings)
-        narrowed.use({"stg_votes": staging.stg_votes(relevant), "dim_decision": decisions})
-        replaced = literal_table(self.spark, zip(months), "month_start date")
-        self.table.put(narrowed.mart_party_agreement, keys=replaced)
+
+def _decisions_with_other_votes(earlier: Models, models: Models, since: datetime) -> DataFrame:
+    """The decisions on which a vote has changed, or the name of a party that voted."""
+    votes = models.log(VOTE)
+    # Any version of a changed vote may be the one that counted, or the one that counts now.
+    changed = whole_records(votes, votes.where(F.col("loaded_at") >= since))
+    renamed = _differences(party_keys(earlier.stg_parties), party_keys(models.stg_parties))
+    of_renamed = matching(votes, renamed.selectExpr("party_id AS fractie_id"))
+    return changed.unionByName(of_renamed).selectExpr("besluit_id AS decision_id")
+
+
+def _agreement_on(decisions: DataFrame, models: Models) -> DataFrame:
+    """The mart over just these decisions, from just the votes that were ever cast on them."""
+    votes = models.log(VOTE)
+    ever_cast = matching(votes, decisions.selectExpr("decision_id AS besluit_id"))
+    inputs = {"stg_votes": stg_votes(whole_records(votes, ever_cast)), "dim_decision": decisions}
+    return Models(models.spark, models.log, models.settings).use(inputs).mart_party_agreement
 
 
 def _decision_dates(models: Models) -> DataFrame:

@@ -28,7 +28,7 @@ def load_sample(warehouse: Warehouse, folder: str) -> DataFrame:
         raise FileExistsError(f"a sample needs an empty warehouse, but {warehouse.root} has logs")
     lines = {entity: read_log_lines(warehouse.spark, entity, folder) for entity in ENTITIES}
     concurrently(warehouse.spark, lambda e: warehouse.log_table(e).append(lines[e]), ENTITIES)
-    sizes = row_counts({entity.table: warehouse.log(entity) for entity in ENTITIES})
+    sizes = row_counts(warehouse.spark, {e.table: warehouse.log(e) for e in ENTITIES})
     loaded = warehouse.table("results/sample_load", "log_table string, rows_loaded bigint")
     loaded.replace(sizes.toDF("log_table", "rows_loaded").coalesce(1))
     return loaded.read()

@@ -61,10 +61,9 @@ def _pack(stances: DataFrame, groups: Sequence[str]) -> DataFrame:
     """A word per side for each tile of 64 items, voter and weight."""
     # Items are numbered within lanes, so that even a single large group spreads over all tasks.
     lanes = int(stances.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    in_lane = Window.partitionBy(*groups, "lane").orderBy("item")
     slots = (
-        stances.selectExpr("*", f"pmod(xxhash64(item), {lanes}) AS lane")
-        .withColumn("slot", F.dense_rank().over(in_lane) - 1)
+        stances.withColumn("lane", F.xxhash64(*groups, F.pmod(F.xxhash64("item"), lanes)))
+        .withColumn("slot", F.dense_rank().over(Window.partitionBy("lane").orderBy("item")) - 1)
         .selectExpr("*", f"slot DIV {WORD_BITS} AS word", f"1L << (slot % {WORD_BITS}) AS bit")
     )
     return (
@@ -73,5 +72,8 @@ def _pack(stances: DataFrame, groups: Sequence[str]) -> DataFrame:
             F.expr("bit_or(if(in_favour, bit, 0L)) AS for_bits"),
             F.expr("bit_or(if(in_favour, 0L, bit)) AS against_bits"),
         )
-        .select(F.struct(*groups, "lane", "word"), "voter", "weight", "for_bits", "against_bits")
+        .withColumn("tile", F.struct("lane", "word", *groups))
+        .select("tile", "voter", "weight", "for_bits", "against_bits")
+        # Words are few bytes but much work, so their partitions must not be merged by size.
+        .repartition(lanes, "tile")
     )

@@ -4,16 +4,17 @@ Columns are named `table.column`. However many columns of a table a check covers
 read once, and all tables share the check's shuffles. Nulls fail only the not-null check.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemicycle.operators.joins import lookup, union_all
 from hemicycle.sources.literals import literal_table
 
 CHECKED = ["model", "column_name"]
+_NAMES = "model string, column_name string"
 
 
 class Tables(Protocol):
@@ -22,14 +23,7 @@ class Tables(Protocol):
 
 def value_counts(tables: Tables, columns: Iterable[str]) -> DataFrame:
     """The `occurrences` of each non-null `value`, as text, per `model` and `column_name`."""
-    cells = union_all(
-        tables[table].selectExpr(
-            f"'{table}' AS model",
-            _stack((f"'{name}', string({name})" for name in names), "column_name, value"),
-        )
-        for table, names in _by_table(columns).items()
-    )
-    filled = cells.where("value IS NOT NULL")
+    filled = _cells(tables, columns, "string").where("value IS NOT NULL")
     return filled.groupBy(*CHECKED, "value").agg(F.count("*").alias("occurrences"))
 
 
@@ -42,36 +36,34 @@ def unaccepted_values(tables: Tables, accepted: Mapping[str, Iterable[str]]) ->
     """The values that are not on their column's list."""
     found = value_counts(tables, accepted)
     listed = [(*column.split("."), value) for column in accepted for value in accepted[column]]
-    lists = literal_table(
-        found.sparkSession, listed, "model string, column_name string, value string"
-    )
+    lists = literal_table(found.sparkSession, listed, f"{_NAMES}, value string")
     return found.join(F.broadcast(lists), lists.columns, "left_anti")
 
 
-def null_counts(tables: Tables, columns: Iterable[str]) -> DataFrame:
+def null_counts(tables: Tables, columns: Sequence[str]) -> DataFrame:
     """One row per column, with `rows_checked` and the nulls among them as `failures`."""
-    return union_all(
-        tables[table]
-        .selectExpr("count(*) AS _rows", *(f"count({name}) AS {name}" for name in names))
-        .selectExpr(
-            f"'{table}' AS model",
-            _stack(
-                (f"'{name}', _rows, _rows - {name}" for name in names),
-                "column_name, rows_checked, failures",
-            ),
-        )
-        for table, names in _by_table(columns).items()
+    cells = _cells(tables, columns, "isnull")
+    declared = [(*column.split("."), None) for column in columns]
+    every_column = cells.union(literal_table(cells.sparkSession, declared, f"{_NAMES}, value boolean"))
+    return every_column.groupBy(*CHECKED).agg(
+        F.count("value").alias("rows_checked"), F.count_if("value").alias("failures")
     )
 
 
+def null_cells(tables: Tables, columns: Sequence[str]) -> DataFrame:
+    """One row per null. Unlike `null_counts`, this lets a scan skip what has no nulls."""
+    with_nulls = {
+        table: tables[table].where(" OR ".join(f"{name} IS NULL" for name in names))
+        for table, names in _by_table(columns).items()
+    }
+    return _cells(with_nulls, columns, "isnull").where("value").drop("value")
+
+
 def orphan_counts(tables: Tables, parent_of: Mapping[str, str]) -> DataFrame:
     """One row per referring column: the rows (`failures`) and values that lack a parent."""
     references = value_counts(tables, parent_of)
-    declared = literal_table(
-        references.sparkSession,
-        [(*column.split("."), parent) for column, parent in parent_of.items()],
-        "model string, column_name string, parent_key string",
-    )
+    listed = [(*column.split("."), parent) for column, parent in parent_of.items()]
+    declared = literal_table(references.sparkSession, listed, f"{_NAMES}, parent_key string")
     parents = union_all(
         tables[table].selectExpr(f"'{table}.{key}' AS parent_key", f"string({key}) AS value")
         for table, keys in _by_table(parent_of.values()).items()
@@ -102,11 +94,11 @@ def orphan_rows(tables: Tables, column: str, parent: str) -> DataFrame:
     return lookup(referring, keys, name, "left_anti").select(*referring.columns)
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The `name` and the number of `rows` of one or more tables."""
-    return union_all(
-        rows.selectExpr(f"'{name}' AS name", "count(*) AS rows") for name, rows in tables.items()
-    )
+def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The `name` and the number of `rows` of each table."""
+    zeros = literal_table(spark, [(name, 0) for name in tables], "name string, rows int")
+    ones = (rows.selectExpr(f"'{name}' AS name", "1 AS rows") for name, rows in tables.items())
+    return union_all([zeros, *ones]).groupBy("name").agg(F.sum("rows").alias("rows"))
 
 
 def wrong_row_count(rows: DataFrame, expected: int = 1) -> DataFrame:
@@ -122,6 +114,12 @@ def _by_table(columns: Iterable[str]) -> dict[str, list[str]]:
     return names
 
 
-def _stack(rows: Iterable[str], columns: str) -> str:
-    rows = list(rows)
-    return f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})"
+def _cells(tables: Tables, columns: Iterable[str], function: str) -> DataFrame:
+    """One row per row of a table and column, with this SQL function of its content as `value`."""
+
+    def of_table(table: str, names: list[str]) -> DataFrame:
+        pairs = ", ".join(f"'{name}', {function}({name})" for name in names)
+        stacked = f"stack({len(names)}, {pairs}) AS (column_name, value)"
+        return tables[table].selectExpr(f"'{table}' AS model", stacked)
+
+    return union_all(of_table(table, names) for table, names in _by_table(columns).items())

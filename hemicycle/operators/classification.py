@@ -1,25 +1,24 @@
 """Probabilities from a logistic regression in MLlib."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hemicycle.sources.scratch import materialized
 
-def with_probability(
-    training: DataFrame, scored: DataFrame, label: str, name: str, prior_precision: float = 4.0
-) -> DataFrame:
-    """Learn the boolean `label` from `features`, and give `scored` its probability as `name`.
+
+def learn_probability(training: DataFrame, label: str, prior_precision: float = 4.0) -> Column:
+    """Learn the boolean `label` from the array `features`, and return its probability given those.
 
     The coefficients have a normal prior, which matters less the more examples there are. If the
-    examples don't show both outcomes, all rows get their smoothed rate, which is 0.5 without any.
+    examples don't show both outcomes, the result is their smoothed rate, which is 0.5 without any.
     """
-    examples, positives = training.agg(F.count("*"), F.count_if(label)).first()
-    if positives in (0, examples):
-        return scored.drop("features").withColumn(name, F.lit((positives + 1) / (examples + 2)))
-    regression = LogisticRegression(
-        regParam=prior_precision / examples, standardization=False, tol=1e-5
-    )
-    model = regression.fit(training.select("features", F.col(label).cast("double").alias("label")))
-    probability = vector_to_array(F.col("probability"))[1].alias(name)
-    return model.transform(scored).select(*scored.drop("features").columns, probability)
+    with materialized(training.selectExpr("features", f"double({label}) AS label")) as examples:
+        count, positives = examples.selectExpr("count(*)", "count_if(label = 1)").first()
+        if positives in (0, count):
+            return F.lit((positives + 1) / (count + 2))
+        regression = LogisticRegression(regParam=prior_precision / count, tol=1e-4)
+        model = regression.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
+    weighted = (F.col("features")[n] * weight for n, weight in enumerate(model.coefficients.toArray()))
+    return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))

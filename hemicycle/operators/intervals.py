@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _OPEN_END = "DATE '+100000-01-01'"
+_LAST_END = f"max(coalesce(valid_until, {_OPEN_END}))"
 
 
 def covers(day: str) -> Column:
@@ -20,21 +21,17 @@ def covers(day: str) -> Column:
 
 def merge_intervals(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fuse a key's intervals that overlap or touch. `intervals` counts those in each result."""
-    starts = (
-        intervals.where(covers("valid_from"))
-        .groupBy(*keys, "valid_from")
-        .agg(F.expr(f"max(coalesce(valid_until, {_OPEN_END})) AS _end"), F.expr("count(*) AS _n"))
-    )
     in_order = Window.partitionBy(*keys).orderBy("valid_from")
-    reached = F.max("_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.expr(_LAST_END).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        starts.withColumn("_after_gap", F.datediff("valid_from", reached) > 1)
+        _longest_per_start(intervals, keys)
+        .withColumn("_after_gap", F.datediff("valid_from", reached) > 1)
         .withColumn("_run", F.count_if("_after_gap").over(in_order))
         .groupBy(*keys, "_run")
         .agg(
             F.expr("min(valid_from) AS valid_from"),
-            F.expr(f"nullif(max(_end), {_OPEN_END}) AS valid_until"),
-            F.expr("sum(_n) AS intervals"),
+            F.expr(f"nullif({_LAST_END}, {_OPEN_END}) AS valid_until"),
+            F.expr("sum(intervals) AS intervals"),
         )
         .drop("_run")
     )
@@ -56,8 +53,8 @@ def daily_counts(intervals: DataFrame, key: str, first: date, last: date) -> Dat
 
 def flatten_intervals(intervals: DataFrame, key: str, value: str) -> DataFrame:
     """Cut a key's intervals into pieces that don't overlap, each with the least `value` on it."""
-    usable = intervals.select(key, value, "valid_from", "valid_until").dropna(subset=[key, value])
-    usable = usable.where(covers("valid_from")).distinct()
+    known = intervals.where(f"{key} IS NOT NULL AND {value} IS NOT NULL")
+    usable = _longest_per_start(known, [key, value])
     cuts = usable.selectExpr(key, "explode(array(valid_from, valid_until + 1)) AS _cut")
     next_cut = F.lead("_cut").over(Window.partitionBy(key).orderBy("_cut"))
     pieces = cuts.dropna().distinct().withColumn("_last", F.date_sub(next_cut, 1))
@@ -82,3 +79,10 @@ def interval_lookup(
     # The hash lets adaptive execution split a hot key; see `joins.lookup`.
     same_key = F.expr(f"xxhash64({key}) = xxhash64(_key) AND {key} = _key")
     return facts.join(pieces, same_key & covers(day), "left").select(*facts.columns, value)
+
+
+def _longest_per_start(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One interval per key and first day, with the number of `intervals` that it stands for."""
+    last_day = F.expr(f"nullif({_LAST_END}, {_OPEN_END}) AS valid_until")
+    not_empty = intervals.where(covers("valid_from"))
+    return not_empty.groupBy(*keys, "valid_from").agg(last_day, F.count("*").alias("intervals"))

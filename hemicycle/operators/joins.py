@@ -5,6 +5,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hemicycle.sources.scratch import materialize
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -26,11 +28,20 @@ def lookup(
     )
 
 
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal some row of `keys` in its columns, for picking few out of very many.
+
+    The keys are stored first. Spark then knows their size before it touches the rows, and does not
+    shuffle the rows at all if the keys turn out few.
+    """
+    return lookup(rows, materialize(keys.distinct()), keys.columns, "left_semi")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more tables with the same column names."""
-    first, *rest = tables = list(tables)
-    if not rest:
-        return first
+    tables = list(tables)
+    if len(tables) < 2:
+        return tables[0]
     # Halving keeps the plan shallow; a chain would be analysed again at every link.
     half = len(tables) // 2
     return union_all(tables[:half]).unionByName(union_all(tables[half:]))

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemicycle.functions.times import local_date
-from hemicycle.operators.joins import lookup
-from hemicycle.operators.sequences import number_and_peek
+from hemicycle.operators.joins import matching
+from hemicycle.operators.sequences import HOT_KEY_ROWS, number_and_peek, split_by_heat
 
 VERSION_ORDER = ("source_updated", "resume_token", "loaded_at")
 
@@ -59,7 +59,7 @@ def loaded_before(log: DataFrame, instant: datetime) -> DataFrame:
 
 def whole_records(log: DataFrame, some_rows: DataFrame) -> DataFrame:
     """Every log row of the records that occur in `some_rows`."""
-    return lookup(log, some_rows.select("id").distinct(), "id", "left_semi")
+    return matching(log, some_rows.select("id"))
 
 
 def distinct_versions(log: DataFrame) -> DataFrame:
@@ -71,15 +71,21 @@ def distinct_versions(log: DataFrame) -> DataFrame:
     return versions.select("*", "kept.*").select(*log.columns, "copies")
 
 
-def version_history(log: DataFrame, columns: Sequence[str]) -> DataFrame:
+def version_history(
+    log: DataFrame, columns: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Each live version with the half-open period in which it was the recorded one.
 
     `version_no` counts tombstones too. `ended_by` is `update`, `delete` or, for a current
     row, null.
     """
-    versions = newest_rows(log, ("id", "source_updated"))
-    versions = versions.select("id", "source_updated", "deleted", *columns)
-    chained = number_and_peek(versions, ["id"], "source_updated", ["source_updated", "deleted"])
+
+    def chain(rows: DataFrame, hot: bool) -> DataFrame:
+        versions = newest_rows(rows, ("id", "source_updated"))
+        versions = versions.select("id", "source_updated", "deleted", *columns)
+        return number_and_peek(versions, ["id"], "source_updated", ["source_updated", "deleted"], hot)
+
+    chained = split_by_heat(log, ["id"], chain, hot_key_rows)
     return chained.where("NOT deleted").selectExpr(
         "id",
         "position AS version_no",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hemicycle import entities
 from hemicycle.operators.versions import loaded_before
 from hemicycle.plans import calendar, core, marts, staging
+from hemicycle.plans.schemas import STAGING
 from hemicycle.session import concurrently
 from hemicycle.settings import Settings
 from hemicycle.sources.extract import Extract, LogReader
@@ -50,18 +51,7 @@ class Models:
 
     def compute_shared(self) -> "Models":
         """Store what several marts and checks read, so that each log is resolved only once."""
-        self.compute_once(
-            "stg_votes",
-            "stg_decisions",
-            "stg_agenda_items",
-            "stg_sittings",
-            "stg_cases",
-            "stg_case_actors",
-            "stg_members",
-            "stg_parties",
-            "stg_party_seats",
-            "stg_seat_assignments",
-        )
+        self.compute_once(*STAGING)
         self.compute_once("decisions_in_scope", "bridge_party_membership", "bridge_case_submitter")
         return self.compute_once("fct_party_vote", "fct_member_vote", "dim_member")
 

@@ -46,6 +46,37 @@ REQUIRED = (
     "mart_party_participation.party",
 )
 
+# Filled by the way that the models are built.
+DERIVED = (
+    "dim_member.has_source_profile",
+    "dim_decision.agenda_item_id",
+    "dim_decision.sitting_id",
+    "dim_decision.decided_on",
+    "bridge_decision_case.decision_id",
+    "bridge_case_submitter.case_id",
+    "bridge_case_submitter.relation",
+    "fct_party_vote.decision_id",
+    "fct_party_vote.decided_on",
+    "fct_member_vote.decision_id",
+    "fct_member_vote.member_id",
+    "fct_member_vote.decided_on",
+    "int_party_votes_keyed.term_id",
+    "mart_party_agreement.term_id",
+    "mart_party_agreement.month_start",
+    "mart_party_agreement.party_a",
+    "mart_party_agreement.party_b",
+    "mart_party_agreement.decisions_both_voted",
+    "mart_party_agreement.decisions_same_vote",
+    "mart_party_participation.term_id",
+    "mart_party_participation.month_start",
+    "mart_outcomes_monthly.month_start",
+    "mart_outcomes_monthly.case_type",
+    "mart_outcomes_by_submitter.submitter_party",
+    "mart_outcomes_by_submitter.case_type",
+)
+
+NEVER_NULL = KEYS + REQUIRED + DERIVED
+
 MODEL_CODES = {
     "dim_case.case_type": [*codes.CASE_TYPES.values(), codes.OTHER_CASE_TYPE],
     "dim_decision.vote_method": codes.VOTE_METHODS.values(),

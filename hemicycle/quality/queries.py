@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.operators import assertions
 from hemicycle.plans.models import Models
+from hemicycle.plans.schemas import MARTS
 from hemicycle.quality import columns, rules, suite
 from hemicycle.settings import PINNED
 from hemicycle.sources.warehouse import Warehouse
@@ -81,7 +82,7 @@ def check_party_active(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Run all checks of a build, store their summary and read it back."""
-    models = Models.of_extract(spark, folder, PINNED).compute_shared()
+    models = Models.of_extract(spark, folder, PINNED).compute_shared().compute_once(*MARTS)
     summary = suite.summary_table(Warehouse.temporary(spark))
     summary.replace(suite.run_checks(models))
     return summary.read()

@@ -25,7 +25,7 @@ def findings(models: Models) -> dict[str, DataFrame]:
     seats = models.settings.house_seats
     return {
         "unique": assertions.repeated_values(models, columns.KEYS),
-        "not_null": assertions.null_counts(models, columns.REQUIRED + columns.KEYS),
+        "not_null": assertions.null_cells(models, columns.NEVER_NULL),
         "accepted_values": assertions.unaccepted_values(models, columns.MODEL_CODES),
         "relationships": assertions.orphan_counts(models, columns.PARENT_OF),
         "one_vote_per_party": rules.repeated_votes(models.fct_party_vote, "party_id"),

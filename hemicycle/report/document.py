@@ -58,7 +58,7 @@ def write_report(marts: Mapping[str, DataFrame], folder: str, min_shared: int) -
 
 def read_report(spark: SparkSession, folder: str) -> DataFrame:
     """The newest edition under `folder`."""
-    newest = next(Writes(spark, folder).current(), None)
+    newest = Writes(spark, folder).newest()
     if newest is None:
         raise FileNotFoundError(f"{folder} holds no report")
     return spark.read.schema(DOCUMENT_SCHEMA).option("mode", "FAILFAST").json(newest)

@@ -35,12 +35,13 @@ def atom_page(body: Column | str) -> Column:
 
 
 def _split_pages(bodies: pa.Array) -> pa.Array:
-    return pa.array((_split_page(body.as_py()) for body in bodies), _PAGE, size=len(bodies))
+    pages = (_split_page(body.as_py()) for body in bodies.cast(pa.large_binary()))
+    return pa.array(pages, _PAGE, size=len(bodies))
 
 
-def _split_page(body: str | None) -> tuple | None:
+def _split_page(body: bytes | None) -> tuple | None:
     try:
-        root = ElementTree.fromstring(body or "")
+        root = ElementTree.fromstring(body or b"", ElementTree.XMLParser(encoding="utf-8"))
     except ElementTree.ParseError:
         return None
     for element in root.iter():

@@ -20,7 +20,8 @@ LogReader = Callable[[Entity], DataFrame]
 class Extract:
     """`<log>.parquet` per entity, `load_journal.parquet` and `api_pages.parquet` in one folder.
 
-    Each may be a file or a folder of files. All are read with declared schemas.
+    Each may be a file or a folder of files, and is read with a declared schema. The pages may
+    also lie under `api_pages/` as the XML and JSON files that were fetched.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -40,7 +41,9 @@ class Extract:
         return self._journal("ledger", LEDGER_SCHEMA)
 
     def pages(self) -> DataFrame:
-        return read_pages(self.spark, self._path("api_pages"))
+        files = f"{self.folder}/api_pages"
+        as_files = Location(self.spark, files).exists()
+        return read_pages(self.spark, files if as_files else self._path("api_pages"))
 
     def _journal(self, kind: str, schema: str) -> DataFrame:
         reader = self.spark.read.schema(f"kind string, {schema}")

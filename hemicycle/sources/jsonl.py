@@ -33,8 +33,7 @@ def read_log_lines(spark: SparkSession, entity: Entity, folder: str) -> DataFram
 
     Blank lines are skipped. A line that does not fit the log's schema fails the read.
     """
-    exports = Writes(spark, f"{folder}/{entity.table}")
-    path = next(exports.current(), f"{folder}/{entity.table}.jsonl")
+    path = Writes(spark, f"{folder}/{entity.table}").newest() or f"{folder}/{entity.table}.jsonl"
     if not Location(spark, path).exists():
         raise FileNotFoundError(f"{folder} holds no export of {entity.table}")
     return spark.read.schema(entity.schema).options(mode="FAILFAST", timeZone="UTC").json(path)

@@ -4,6 +4,7 @@ Pages are kept in one of two layouts, and the readers tell them apart by themsel
 
 * response files, `api=feed/entity=Stemming/page=<page_id>_<after_token>.xml` (or `.json`), each
   read whole. `page=<page_id>_<after_token>` may also be a folder that holds the one file.
+  Spark does not list files of zero bytes, so store an empty response as a line break.
 * Parquet files of many pages each, which suits volumes where listing single files would dominate.
 """
 

@@ -12,7 +12,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hemicycle.operators.joins import lookup
 from hemicycle.operators.schemas import conform
@@ -45,13 +44,17 @@ class Writes:
     def _is_complete(self, write: Write) -> bool:
         return Location(self.spark, f"{write.path}/_SUCCESS").exists()
 
-    def current(self) -> Iterator[str]:
-        """The folders that make up the content, newest first."""
+    def current(self) -> Iterator[Write]:
+        """The writes that make up the content, newest first."""
         for write in filter(self._is_complete, self._started()):
-            yield write.path
+            yield write
             if write.kind == FULL:
                 return
 
+    def newest(self) -> str | None:
+        """The folder of the last complete write, if there is one."""
+        return next((write.path for write in self.current()), None)
+
     def add(self, writer: DataFrameWriter, kind: str, label: str | None = None) -> str:
         """Write the next folder and return its path.
 
@@ -88,15 +91,15 @@ class Table:
         self._seed = seed
 
     def exists(self) -> bool:
-        return self._seed is not None or any(self.writes.current())
+        return self._seed is not None or self.writes.newest() is not None
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not show in the result."""
-        folders = list(self.writes.current())
-        if not folders:
+        writes = list(self.writes.current())
+        if not writes:
             return self._seed() if self._seed else literal_table(self.spark, [], self.schema)
-        stored = self.spark.read.schema(self.schema).parquet(*folders)
-        replaced = _FOLDER_NAME.fullmatch(folders[-1].rpartition("/")[2])[2] == FULL
+        stored = self.spark.read.schema(self.schema).parquet(*(write.path for write in writes))
+        replaced = writes[-1].kind == FULL
         return stored.unionByName(self._seed()) if self._seed and not replaced else stored
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
@@ -117,6 +120,7 @@ class KeyedTable:
 
     A write costs as much as the keys it touches, and readers take each key from its newest
     write. After `compact_after` writes the next one rewrites the table, which keeps reads short.
+    Each key is meant to have few rows.
     """
 
     def __init__(
@@ -134,13 +138,8 @@ class KeyedTable:
         """The rows as of now: all of them, or those whose key occurs in `keys`."""
         stored = self._table.read()
         if keys is not None:
-            stored = lookup(stored, keys.select(self.key).distinct(), self.key, "left_semi")
-        newest_first = Window.partitionBy(self.key).orderBy(F.desc("_write"))
-        return (
-            stored.withColumn("_rank", F.rank().over(newest_first))
-            .where("_rank = 1 AND _present")
-            .select(*StructType.fromDDL(self.schema).names)
-        )
+            stored = stored.join(keys.select(self.key).distinct(), self.key, "left_semi")
+        return self._resolve(stored).drop("_present", "_write")
 
     def keys_ever_with(self, values: DataFrame) -> DataFrame:
         """The keys that have, or lately had, a row matching a row of `values`.
@@ -157,9 +156,13 @@ class KeyedTable:
             cleared = keys.select(self.key, F.lit(False).alias("_present")).distinct()
             changes = changes.unionByName(cleared, allowMissingColumns=True)
         writes = len(list(self._table.writes.current()))
+        changes = changes.withColumn("_write", F.lit(writes))
         if writes < self.compact_after:
-            self._table.append(changes.withColumn("_write", F.lit(writes)), label)
-            return
-        untouched = lookup(self.read(), changes.select(self.key), self.key, "left_anti")
-        whole = untouched.unionByName(rows).selectExpr("*", "true AS _present", "0 AS _write")
-        self._table.replace(whole, label)
+            self._table.append(changes, label)
+        else:
+            whole = self._resolve(self._table.read().unionByName(changes))
+            self._table.replace(whole.withColumn("_write", F.lit(0)), label)
+
+    def _resolve(self, stored: DataFrame) -> DataFrame:
+        rank = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_write")))
+        return stored.withColumn("_rank", rank).where("_rank = 1 AND _present").drop("_rank")

@@ -1,12 +1,22 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hemicycle.entities import Entity
 
+# State grows with the logs, and Spark's default store would keep all of it on the heap.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def stream_log(spark: SparkSession, entity: Entity, path: str, files_per_batch: int) -> DataFrame:
     """The rows of a change log as its Parquet files arrive anywhere under `path`."""
@@ -38,8 +48,22 @@ class StreamingJob(ABC):
             .foreachBatch(self.process)
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return writer.trigger(**trigger).start()
+        with _state_on_disk(self.spark):
+            return writer.trigger(**trigger).start()
 
     def drain(self, stream: DataFrame) -> None:
         """Process what has arrived since the last run, and stop."""
         self.start(stream).awaitTermination()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply `STATE_STORE` to the queries started in this block, unless the session has a choice."""
+    unset = [key for key in STATE_STORE if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, STATE_STORE[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

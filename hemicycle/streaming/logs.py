@@ -1,7 +1,6 @@
 """Jobs over any change log whose state Spark keeps in its state store.
 
 A batch brings the full new value of each key that it touched, so storing it twice does no harm.
-The state grows with the logs. On a cluster, choose the RocksDB state store provider.
 """
 
 from pyspark.sql import DataFrame, SparkSession

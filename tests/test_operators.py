@@ -132,7 +132,7 @@ def test_numbering_continues_across_the_slices_of_a_hot_key(spark, many_slices):
     orders = {"cold": [4], "hot": [None, *range(0, 600, 3)], "warm": [None, 2, 5]}
     rows = [(key, at) for key, values in orders.items() for at in reversed(values)]
     table = literal_table(spark, rows, "key string, at int")
-    found = sequences.number_and_peek(table, ["key"], "at", ["at"])
+    found = sequences.number_and_peek(table, ["key"], "at", ["at"], hot=True)
     assert tuples(found.select("key", "position", "at", F.col("next.at").alias("next"))) == [
         (key, place + 1, at, [*values, None][place + 1])
         for key, values in orders.items()
@@ -149,7 +149,7 @@ def test_numbering_continues_across_the_slices_of_a_hot_key(spark, many_slices):
 )
 def test_earlier_max_looks_only_at_strictly_lower_orders(spark, many_slices, rows):
     table = literal_table(spark, rows, "key string, at bigint, value int")
-    found = sequences.with_earlier_max(table, ["key"], "at", "value", "seen")
+    found = sequences.with_earlier_max(table, ["key"], "at", "value", hot=True)
 
     def seen(key, at):
         return max((v for k, a, v in rows if k == key and a < at and v is not None), default=None)
