@@ -69,8 +69,8 @@ def linked_case_groups(cases: DataFrame, distinct_links: DataFrame) -> DataFrame
     A decision ties its cases to the least of them, which connects them without pairing them all.
     """
     case_ids = cases.select("case_id")
-    known = lookup(distinct_links.select("decision_id", "case_id"), case_ids, "case_id", "left_semi")
-    known = materialize(known)
+    known = lookup(distinct_links, case_ids, "case_id", "left_semi")
+    known = materialize(known.select("decision_id", "case_id"))
     anchors = known.groupBy("decision_id").agg(F.min("case_id").alias("anchor"))
     ties = lookup(known, anchors, "decision_id").select("case_id", "anchor")
     components = connected_components(ties).toDF("case_id", "group_id")

@@ -15,7 +15,7 @@ BLOC_AGREEMENT = Fraction(85, 100)
 
 
 def party_seats_daily(spells: DataFrame, party_votes: DataFrame, settings: Settings) -> DataFrame:
-    """Per day so far and party record: its seated members, and its votes that claim another size."""
+    """Per day so far and party record: its members, and its votes that claim another size."""
     first, last = settings.scope_start, settings.today
     seated = daily_counts(spells, "party_id", first, last).toDF("party_id", "date_day", "seated")
     claimed = (

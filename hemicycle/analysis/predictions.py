@@ -57,7 +57,8 @@ def motion_outcomes(
         .agg(F.array(*(F.expr(f"coalesce({value}, 0)") for value in summary)).alias("features"))
     )
     described = lookup(examples, features, "case_id", "left")
-    described = described.withColumn("features", F.coalesce("features", F.lit([0.0] * len(summary))))
+    no_traits = F.lit([0.0] * len(summary))
+    described = described.withColumn("features", F.coalesce("features", no_traits))
     probability = learn_probability(described.where(earlier), "accepted")
     return described.where(~earlier).select(*examples.columns, probability.alias("p_accepted"))
 
@@ -92,7 +93,7 @@ def _traits(motions: DataFrame, signers: DataFrame) -> DataFrame:
 
 
 def _with_leanings(cells: DataFrame, axes: DataFrame) -> DataFrame:
-    """Add as `features` how the other voters on each cell's item lean: all of them, less its own."""
+    """Add as `features` how the others lean on each cell's item: the whole house less the cell."""
     placed = lookup(cells, axes, "voter", "left").selectExpr(
         "item", "voter", "side", *(f"bigint(coalesce({a}, 0) * {UNITS}) AS {a}" for a in AXES)
     )

@@ -53,7 +53,8 @@ def cosigning_parties(spark: SparkSession, folder: str) -> DataFrame:
 def case_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Each case from its start to its latest outcome."""
     models = Models.of_extract(spark, folder, PINNED)
-    return cases.case_timeline(models.dim_case, cases.distinct_case_links(models.decisions_in_scope))
+    links = cases.distinct_case_links(models.decisions_in_scope)
+    return cases.case_timeline(models.dim_case, links)
 
 
 def linked_case_groups(spark: SparkSession, folder: str) -> DataFrame:

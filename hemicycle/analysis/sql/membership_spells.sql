@@ -13,7 +13,8 @@ starts AS (
     )
 ),
 spells AS (
-    SELECT s.member_id, s.party_id, spell_from, max(valid_until) AS last_day, count(*) AS assignments
+    SELECT s.member_id, s.party_id, spell_from, max(valid_until) AS last_day,
+        count(*) AS assignments
     FROM seats s ASOF JOIN starts t
         ON t.member_id = s.member_id AND t.party_id = s.party_id AND s.valid_from >= t.spell_from
     GROUP BY ALL

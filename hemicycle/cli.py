@@ -133,7 +133,7 @@ def recover(run: Run) -> bool:
     return status(run)
 
 
-@command("warehouse", "pages", "--files-per-batch", "--every")
+@command("warehouse", "pages", "--files-per-batch", "--every", "--storage-limit")
 def stream(run: Run) -> None:
     """Land feed pages as they arrive."""
     pages = stream_pages(run.spark, run.args.pages, run.args.files_per_batch)

@@ -90,8 +90,8 @@ def outcomes_restatement(
 def member_votes_bitemporal(spark: SparkSession, folder: str) -> DataFrame:
     """Members' votes with the party known today and the party on record on the day itself."""
     models = Models.of_extract(spark, folder, PINNED)
-    known = revisions.membership_as_then_known(models.log(ASSIGNMENT), models.log(SEAT), PINNED.zone)
-    return revisions.revised_member_votes(models.fct_member_vote, known)
+    then = revisions.membership_as_then_known(models.log(ASSIGNMENT), models.log(SEAT), PINNED.zone)
+    return revisions.revised_member_votes(models.member_votes, models.bridge_party_membership, then)
 
 
 def feed_lateness(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,9 @@ def restated_outcomes(then: DataFrame, now: DataFrame, before: date) -> DataFram
     )
 
 
-def membership_as_then_known(assignment_log: DataFrame, seat_log: DataFrame, zone: str) -> DataFrame:
+def membership_as_then_known(
+    assignment_log: DataFrame, seat_log: DataFrame, zone: str
+) -> DataFrame:
     """Intervals of days on which the records of that very day showed a member in a party's seat.
 
     Such a day lies in three periods at once: when the assignment was valid, when that version of
@@ -33,7 +35,10 @@ def membership_as_then_known(assignment_log: DataFrame, seat_log: DataFrame, zon
     """
     assignments = daily_versions(assignment_log, zone).where("van IS NOT NULL")
     seats = daily_versions(seat_log, zone).selectExpr(
-        "id AS fractie_zetel_id", "fractie_id", "known_from AS seat_from", "known_until AS seat_until"
+        "id AS fractie_zetel_id",
+        "fractie_id",
+        "known_from AS seat_from",
+        "known_until AS seat_until",
     )
     return lookup(assignments, seats, "fractie_zetel_id").select(
         F.col("persoon_id").alias("member_id"),
@@ -43,8 +48,13 @@ def membership_as_then_known(assignment_log: DataFrame, seat_log: DataFrame, zon
     )
 
 
-def revised_member_votes(member_votes: DataFrame, then_known: DataFrame) -> DataFrame:
+def revised_member_votes(
+    member_votes: DataFrame, membership: DataFrame, then_known: DataFrame
+) -> DataFrame:
     """Each member's vote with their party as known today and as known on the day of the vote."""
-    votes = member_votes.select("vote_id", "member_id", "decided_on", "seat_party_id")
-    compared = interval_lookup(votes, then_known, "member_id", "decided_on", "known_party_id")
+    votes = member_votes.select("vote_id", "member_id", "decided_on")
+    seats = membership.withColumnRenamed("party_id", "seat_party_id")
+    both = seats.unionByName(then_known, allowMissingColumns=True)
+    parties = ("seat_party_id", "known_party_id")
+    compared = interval_lookup(votes, both, "member_id", "decided_on", *parties)
     return compared.selectExpr("*", "NOT (known_party_id <=> seat_party_id) AS revised")

@@ -1,6 +1,7 @@
 -- uses: live_decisions
 SELECT coalesce(o.id, n.id) AS id,
-    CASE WHEN o.id IS NULL THEN 'insert' WHEN n.id IS NULL THEN 'delete' ELSE 'update' END AS change,
+    CASE WHEN o.id IS NULL THEN 'insert' WHEN n.id IS NULL THEN 'delete'
+        ELSE 'update' END AS change,
     [name FOR name IN [
         'agendapunt_id', 'agendapunt_zaak_besluit_volgorde', 'besluit_soort', 'besluit_tekst',
         'opmerking', 'status', 'stemmings_soort', 'zaak_ids'

@@ -27,7 +27,8 @@ WITH delivered AS (
 SELECT f.entity, f.id, f.source_updated, column_name, f.resume_token
 FROM delivered f
 JOIN delivered s
-    ON s.entity = f.entity AND s.id = f.id AND s.source_updated IS NOT DISTINCT FROM f.source_updated,
+    ON s.entity = f.entity AND s.id = f.id
+        AND s.source_updated IS NOT DISTINCT FROM f.source_updated,
     unnest(json_keys(f.content)) names(column_name)
 WHERE f.origin = 'feed' AND s.origin = 'snapshot'
     AND column_name NOT IN ('api_updated', 'resume_token', 'origin', 'batch_id', 'loaded_at')

@@ -7,6 +7,9 @@ from hemicycle.functions.text import field_key
 from hemicycle.sources.atom import atom_page
 from hemicycle.sources.pages import FEED
 
+# Starts the name of a feed field that refers to another record.
+LINK_MARK = "@"
+
 _SKIPTOKEN = r"^[^?#]*\?(?:[^#]*?&)??skiptoken=([^&#]*)"
 _SNAPSHOT_PAGE = "struct<value array<map<string, string>>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -15,8 +18,9 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def decode_pages(pages: DataFrame) -> DataFrame:
     """Add each page's own `next_token` and its `entries`, which are null if it is unreadable.
 
-    An entry has the name of its `element`, `id`, `deleted`, `resume_token`, both its times as
-    text, and `fields`. A field has a `name` without case and punctuation, `is_link` and a `value`.
+    An entry has the name of its `element`, `id`, `deleted`, `resume_token` and both its times as
+    text. Its fields are in the lists `names`, without case and punctuation, and `values`. They are
+    listed last first, because the last of several fields with one name is the one that counts.
     """
     pages = _spread(pages)
     is_feed = F.col("api") == FEED
@@ -29,28 +33,31 @@ def evaluated_once(expression: Column) -> Column:
 
 
 def _spread(pages: DataFrame) -> DataFrame:
-    """Pages compress so well that a small input is one split, yet minutes of parsing."""
+    """Pages compress so well that a single input split can hold minutes of parsing."""
     cores = pages.sparkSession.sparkContext.defaultParallelism
     return pages if pages.rdd.getNumPartitions() >= cores else pages.repartition(cores, "page_id")
 
 
 def _decode_feed(pages: DataFrame) -> DataFrame:
-    def field(child: Column) -> Column:
-        link = child["attributes"]["ref"]
-        text = F.when(~child["attributes"]["nil"].eqNullSafe("true"), child["text"])
-        return _field(child["name"], link.isNotNull(), F.coalesce(link, text))
+    def name(child: Column) -> Column:
+        return F.concat(F.nvl2(child["ref"], F.lit(LINK_MARK), F.lit("")), field_key(child["name"]))
+
+    def value(child: Column) -> Column:
+        return F.coalesce(child["ref"], F.when(~child["nil"].eqNullSafe("true"), child["text"]))
 
     def entry(item: Column) -> Column:
-        attributes = item["record"]["attributes"]
-        deleted = attributes["verwijderd"].eqNullSafe("true")
+        record = item["record"]
+        deleted = record["verwijderd"].eqNullSafe("true")
+        fields = F.when(deleted, F.array()).otherwise(F.reverse(item["children"]))
         return _struct(
-            element=item["record"]["name"],
-            id=attributes["id"],
+            element=record["name"],
+            id=record["id"],
             deleted=deleted,
             resume_token=_next_token(item["links"]),
-            source_updated=attributes["bijgewerkt"],
+            source_updated=record["bijgewerkt"],
             api_updated=item["updated"],
-            fields=F.when(deleted, F.array()).otherwise(F.transform(item["children"], field)),
+            names=F.transform(fields, name),
+            values=F.transform(fields, value),
         )
 
     return pages.select("*", evaluated_once(atom_page("body")).alias("document")).select(
@@ -63,9 +70,6 @@ def _decode_feed(pages: DataFrame) -> DataFrame:
 def _decode_snapshot(pages: DataFrame) -> DataFrame:
     no_token = F.lit(None).cast("bigint")
 
-    def field(pair: Column) -> Column:
-        return _field(pair["key"], F.lit(False), pair["value"])
-
     def entry(item: Column) -> Column:
         return _struct(
             element=F.col("entity"),
@@ -74,7 +78,8 @@ def _decode_snapshot(pages: DataFrame) -> DataFrame:
             resume_token=no_token,
             source_updated=item["GewijzigdOp"],
             api_updated=item["ApiGewijzigdOp"],
-            fields=F.transform(F.map_entries(item), field),
+            names=F.transform(F.reverse(F.map_keys(item)), field_key),
+            values=F.reverse(F.map_values(item)),
         )
 
     # Spark ignores whatever follows the first JSON value. Inside a list, that is an error.
@@ -88,13 +93,9 @@ def _decode_snapshot(pages: DataFrame) -> DataFrame:
 
 def _next_token(links: Column) -> Column:
     """The feed position that the first `next` link resumes after."""
-    first = F.get(F.filter(links["attributes"], lambda link: link["rel"] == "next"), 0)
+    first = F.get(links, F.array_position(links["rel"], "next") - 1)
     return F.regexp_extract(first["href"], _SKIPTOKEN, 1).try_cast("bigint")
 
 
-def _field(name: Column, is_link: Column, value: Column) -> Column:
-    return _struct(name=field_key(name), is_link=is_link, value=value)
-
-
 def _struct(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from hemicycle.entities import Entity
 from hemicycle.functions.times import parse_instant
 from hemicycle.operators.joins import lookup
-from hemicycle.sources.pages import FEED
 from hemicycle.sources.scratch import materialize
 
 
@@ -72,14 +71,11 @@ def with_snapshot_load_time(records: DataFrame, now: datetime) -> DataFrame:
     return lookup(placed, repeated, "version", "left").select(*records.columns, loaded_at)
 
 
-def _typed(found: str, kind: str, zone: str) -> Column:
-    """A column's value from the list of what was found for it. Of repeated fields the last counts."""
-    last = f"try_element_at({found}, -1)"
+def _typed(text: str, kind: str, zone: str) -> Column:
     if kind == "timestamp":
-        return parse_instant(F.expr(last), zone)
+        return parse_instant(F.expr(text), zone)
     if kind == "boolean":
-        return F.expr(f"{last} = 'true'")
+        return F.expr(f"{text} = 'true'")
     if kind == "array<string>":
-        listed = f"from_json({last}, 'array<struct<Id string>>').Id"
-        return F.expr(f"sort_array(if(origin = '{FEED}', {found}, coalesce({listed}, array())))")
-    return F.expr(f"CAST({last} AS {kind})")
+        return F.expr(f"sort_array(coalesce(from_json({text}, '{kind}'), array()))")
+    return F.expr(f"CAST({text} AS {kind})")

@@ -60,8 +60,9 @@ def freshness(checkpoints: DataFrame, now: datetime) -> DataFrame:
 
 def freshness_by_day(checkpoints: DataFrame, today: date) -> DataFrame:
     """`freshness` at noon UTC on every day from the first checkpoint through `today`."""
-    first_noon = local_date(F.expr("recorded_at + INTERVAL '11:59:59.999999' HOUR TO SECOND"), "UTC")
-    runs = checkpoints.select(first_noon.alias("day"), "recorded_at")
+    # A run shows at the first noon that is not before it.
+    shifted = F.expr("recorded_at + INTERVAL 12 HOURS - INTERVAL 1 MICROSECOND")
+    runs = checkpoints.select(local_date(shifted, "UTC").alias("day"), "recorded_at")
     start = checkpoints.agg(F.least(local_date(F.min("recorded_at"), "UTC"), F.lit(today)))
     news = (
         runs.unionByName(start.toDF("day"), allowMissingColumns=True)

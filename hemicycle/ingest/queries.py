@@ -114,7 +114,9 @@ def load_status(
     return monitoring.load_status(Extract(spark, folder), PINNED.now, entities)
 
 
-def storage_budget(spark: SparkSession, folder: str, limit: int = PINNED.storage_limit) -> DataFrame:
+def storage_budget(
+    spark: SparkSession, folder: str, limit: int = PINNED.storage_limit
+) -> DataFrame:
     """The bytes written per step, and whether the storage limit is reached."""
     return journal.storage_by_step(Extract(spark, folder).ledger(), limit)
 

@@ -77,7 +77,7 @@ def day_sample(log: LogReader, day: date, settings: Settings) -> dict[Entity, Da
             CASE_ACTOR: _under(rows[CASE_ACTOR], "zaak_id", cited),
         }
     )
-    named = (rows[entity].selectExpr("persoon_id AS id") for entity in (ASSIGNMENT, VOTE, CASE_ACTOR))
+    named = (rows[e].selectExpr("persoon_id AS id") for e in (ASSIGNMENT, VOTE, CASE_ACTOR))
     keep({PERSON: union_all(named)})
     return rows
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from hemicycle.entities import ENTITIES, PERSONAL_PREFIX, Entity
 from hemicycle.functions.text import name_key
 from hemicycle.functions.times import parse_instant
-from hemicycle.ingest.decoding import decode_pages, evaluated_once
+from hemicycle.ingest.decoding import LINK_MARK, decode_pages, evaluated_once
 from hemicycle.sources.pages import FEED, SNAPSHOT
 from hemicycle.sources.warehouse import Warehouse
 
@@ -31,9 +31,9 @@ IS_VALID = "size(reasons) = 0"
 def check_pages(pages: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """Each page with the `reasons` to reject it or, if there are none, its `records`.
 
-    A record keeps only declared fields: `values` lists what was found for each of its entity's
-    columns. `body` stays only on rejected pages, and not even there if it describes persons. So
-    the result holds nothing private, and may be stored.
+    A record keeps only declared fields: `values` has the text for each of its entity's columns,
+    with lists as JSON. `body` stays only on rejected pages, and not even there if it describes
+    persons. So the result holds nothing private, and may be stored.
     """
     withheld = f"{IS_VALID} OR startswith(entity, '{PERSONAL_PREFIX}')"
     return _inspect(pages, entities).selectExpr(
@@ -66,12 +66,18 @@ def audit_fields(pages: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Dat
 
     `allowlisted` says whether the field lands. No value leaves the task that read it.
     """
-    records = _inspect(pages.where(F.col("api") == FEED), entities).selectExpr(
-        "entity", "declared.name AS allowed", f"explode(if({IS_VALID}, entries.fields, NULL)) AS own"
-    )
+    feed = _inspect(pages.where(F.col("api") == FEED), entities)
+    records = feed.selectExpr("entity", "declared", f"inline(if({IS_VALID}, entries, NULL))")
+
+    def unmarked(names: str) -> str:
+        return f"transform({names}, name -> replace(name, '{LINK_MARK}'))"
+
     fields = records.selectExpr(
-        "*", "filter(own, field -> field.value IS NOT NULL).name AS filled"
-    ).selectExpr("*", "explode(array_distinct(own.name)) AS field")
+        "entity",
+        f"{unmarked('names')} AS published",
+        f"{unmarked('filter(names, (name, n) -> values[n] IS NOT NULL)')} AS filled",
+        f"{unmarked('declared.name')} AS allowed",
+    ).selectExpr("*", "explode(array_distinct(published)) AS field")
     return fields.groupBy("entity", "field").agg(
         F.expr("count(*) AS entries"),
         F.expr("count_if(array_contains(filled, field)) AS filled"),
@@ -83,67 +89,66 @@ def _inspect(pages: DataFrame, entities: Sequence[Entity]) -> DataFrame:
     return (
         decode_pages(pages)
         .withColumn("declared", _declared_fields(entities))
-        .withColumn("records", F.transform("entries", _allowlisted))
+        .withColumn("records", _allowlisted())
         .select("*", evaluated_once(_reasons()).alias("reasons"))
     )
 
 
 def _declared_fields(entities: Sequence[Entity]) -> Column:
-    """How the page's API publishes each column of the page's entity; null if either is unknown."""
+    """The columns of the page's entity: the `name` that its API gives them, and their `kind`."""
 
-    def published(api: str, column: str, kind: str) -> dict:
-        stem = column.removesuffix("_ids")
-        if api == FEED:
-            stem = stem.removesuffix("_id")
-        return {"name": name_key(stem), "is_link": api == FEED and stem != column, "kind": kind}
+    def published(api: str, column: str) -> str:
+        linked = column.removesuffix("_ids").removesuffix("_id")
+        if api == FEED and linked != column:
+            return LINK_MARK + name_key(linked)
+        return name_key(column.removesuffix("_ids"))
 
     declarations = {
-        api: {e.name: [published(api, *column) for column in e.columns.items()] for e in entities}
+        f"{api} {entity.name}": [
+            {"name": published(api, name), "kind": kind} for name, kind in entity.columns.items()
+        ]
         for api in (FEED, SNAPSHOT)
+        for entity in entities
     }
-    schema = "map<string, map<string, array<struct<name string, is_link boolean, kind string>>>>"
-    return F.from_json(F.lit(json.dumps(declarations)), schema)[F.col("api")][F.col("entity")]
+    schema = "map<string, array<struct<name string, kind string>>>"
+    return F.from_json(F.lit(json.dumps(declarations)), schema)[F.expr("api || ' ' || entity")]
 
 
-def _allowlisted(entry: Column) -> Column:
-    def found(column: Column) -> Column:
-        def matches(field: Column) -> Column:
-            return (field["name"] == column["name"]) & (field["is_link"] == column["is_link"])
-
-        return F.filter(entry["fields"], matches)["value"]
-
-    return entry.withField("values", F.transform("declared", found)).dropFields("element", "fields")
+def _allowlisted() -> Column:
+    """The entries with one value for each declared column, and no others."""
+    text = "get(e.values, array_position(e.names, c.name) - 1)"
+    return F.expr(f"""
+        transform(entries, e -> struct(
+            e.id, e.deleted, e.resume_token, e.source_updated, e.api_updated,
+            transform(declared, c -> CASE
+                WHEN c.kind != 'array<string>' THEN {text}
+                WHEN api = '{FEED}' THEN to_json(filter(e.values, (id, n) -> e.names[n] = c.name))
+                ELSE to_json(from_json({text}, 'array<struct<Id string>>').Id)
+            END) AS values
+        ))""")
 
 
 def _reasons() -> Column:
-    def unreadable_time(text: Column) -> Column:
+    def bad_time(text: Column) -> Column:
         return text.isNotNull() & parse_instant(text, "UTC").isNull()
 
-    def unreadable(column: Column, values: Column) -> Column:
-        text = F.try_element_at(values, F.lit(-1))
-        unreadable_number = text.isNotNull() & text.try_cast("bigint").isNull()
-        return ((column["kind"] == "bigint") & unreadable_number) | (
-            (column["kind"] == "timestamp") & unreadable_time(text)
-        )
-
-    def overlinked(column: Column, values: Column) -> Column:
-        return column["is_link"] & (column["kind"] == "string") & (F.size(values) > 1)
-
-    def any_column(record: Column, fault) -> Column:
-        return F.array_contains(F.zip_with("declared", record["values"], fault), True)
+    def bad_field(column: Column, text: Column) -> Column:
+        bad_number = text.isNotNull() & text.try_cast("bigint").isNull()
+        kind = column["kind"]
+        return F.when(kind == "bigint", bad_number).when(kind == "timestamp", bad_time(text))
 
-    def has_bad_value(record: Column) -> Column:
-        return (
-            unreadable_time(record["source_updated"])
-            | unreadable_time(record["api_updated"])
-            | any_column(record, unreadable)
-        )
+    def bad_record(record: Column) -> Column:
+        in_fields = F.array_contains(F.zip_with("declared", record["values"], bad_field), True)
+        return bad_time(record["source_updated"]) | bad_time(record["api_updated"]) | in_fields
 
+    many_links = f"""
+        exists(declared, c -> c.kind = 'string' AND startswith(c.name, '{LINK_MARK}')
+            AND exists(entries, e -> size(e.names) - size(array_remove(e.names, c.name)) > 1))"""
     faults = {
         "no_token": F.expr(f"api = '{FEED}' AND exists(entries, e -> e.resume_token IS NULL)"),
         "wrong_entity": F.expr("exists(entries, e -> lower(e.element) != lower(entity))"),
-        "many_links": F.exists("records", lambda record: any_column(record, overlinked)),
-        "bad_value": F.exists("records", has_bad_value),
+        "many_links": F.expr(many_links),
+        "bad_value": F.exists("records", bad_record),
     }
     found = F.array_compact(F.array(*(F.when(fault, name) for name, fault in faults.items())))
     return (

@@ -18,14 +18,13 @@ from hemicycle.operators.assertions import row_counts
 from hemicycle.operators.versions import current_rows
 from hemicycle.plans.models import Models
 from hemicycle.plans.storage import mart_table
-from hemicycle.settings import PINNED, Settings
+from hemicycle.settings import PINNED, UNLIMITED, Settings
 from hemicycle.sources.extract import Extract, all_logs
 from hemicycle.sources.jsonl import read_log_lines
 from hemicycle.sources.literals import literal_table
 from hemicycle.sources.scratch import scratch_path
 from hemicycle.sources.warehouse import Warehouse
 
-UNLIMITED = replace(PINNED, storage_limit=None)
 SAMPLE_DAY = date(2026, 6, 2)
 LAST_REFRESH = datetime(2026, 8, 25, tzinfo=UTC)
 
@@ -137,8 +136,8 @@ def agreement_incremental_refresh(
     mart.build(models.as_loaded_before(since))
     first = mart.table.read()
     mart.refresh(models, since)
-    compared = mart.table.read().join(first.withColumn("changed", F.lit(False)), first.columns, "left")
-    return compared.fillna(True, ["changed"])
+    unchanged = first.withColumn("changed", F.lit(False))
+    return mart.table.read().join(unchanged, first.columns, "left").fillna(True, ["changed"])
 
 
 def _current(warehouse: Warehouse, entity: Entity) -> DataFrame:

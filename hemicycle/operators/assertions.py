@@ -44,8 +44,8 @@ def null_counts(tables: Tables, columns: Sequence[str]) -> DataFrame:
     """One row per column, with `rows_checked` and the nulls among them as `failures`."""
     cells = _cells(tables, columns, "isnull")
     declared = [(*column.split("."), None) for column in columns]
-    every_column = cells.union(literal_table(cells.sparkSession, declared, f"{_NAMES}, value boolean"))
-    return every_column.groupBy(*CHECKED).agg(
+    cells = cells.union(literal_table(cells.sparkSession, declared, f"{_NAMES}, value boolean"))
+    return cells.groupBy(*CHECKED).agg(
         F.count("value").alias("rows_checked"), F.count_if("value").alias("failures")
     )
 

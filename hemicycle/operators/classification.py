@@ -20,5 +20,6 @@ def learn_probability(training: DataFrame, label: str, prior_precision: float =
             return F.lit((positives + 1) / (count + 2))
         regression = LogisticRegression(regParam=prior_precision / count, tol=1e-4)
         model = regression.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
-    weighted = (F.col("features")[n] * weight for n, weight in enumerate(model.coefficients.toArray()))
+    weights = model.coefficients.toArray()
+    weighted = (F.col("features")[n] * weight for n, weight in enumerate(weights))
     return 1 / (1 + F.exp(-sum(weighted, F.lit(model.intercept))))

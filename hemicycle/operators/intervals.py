@@ -10,6 +10,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hemicycle.operators.joins import join_hash
+
 _OPEN_END = "DATE '+100000-01-01'"
 _LAST_END = f"max(coalesce(valid_until, {_OPEN_END}))"
 
@@ -41,20 +43,20 @@ def daily_counts(intervals: DataFrame, key: str, first: date, last: date) -> Dat
     """Per key and `day` from `first` through `last`: the number of `intervals` on it, if any."""
     start, end = F.greatest("valid_from", F.lit(first)), F.least("valid_until", F.lit(last))
     clipped = intervals.where(F.isnotnull("valid_from") & (start <= end))
-    steps = clipped.select(key, F.posexplode(F.array(start, F.date_add(end, 1))).alias("end", "day"))
+    edges = F.array(start, F.date_add(end, 1))
+    steps = clipped.select(key, F.posexplode(edges).alias("is_end", "day"))
     in_order = Window.partitionBy(key).orderBy("day")
     levels = steps.groupBy(key, "day").agg(
-        F.sum(F.expr("sum(1 - 2 * end)")).over(in_order).alias("intervals"),
+        F.sum(F.expr("sum(1 - 2 * is_end)")).over(in_order).alias("intervals"),
         F.lead("day").over(in_order).alias("next_step"),
     )
     days = "explode(sequence(day, next_step - 1)) AS day"
     return levels.where("intervals > 0").selectExpr(key, days, "intervals")
 
 
-def flatten_intervals(intervals: DataFrame, key: str, value: str) -> DataFrame:
-    """Cut a key's intervals into pieces that don't overlap, each with the least `value` on it."""
-    known = intervals.where(f"{key} IS NOT NULL AND {value} IS NOT NULL")
-    usable = _longest_per_start(known, [key, value])
+def flatten_intervals(intervals: DataFrame, key: str, *values: str) -> DataFrame:
+    """Cut a key's intervals into pieces that don't overlap, with the least of each value."""
+    usable = _longest_per_start(intervals.where(F.isnotnull(key)), [key, *values])
     cuts = usable.selectExpr(key, "explode(array(valid_from, valid_until + 1)) AS _cut")
     next_cut = F.lead("_cut").over(Window.partitionBy(key).orderBy("_cut"))
     pieces = cuts.dropna().distinct().withColumn("_last", F.date_sub(next_cut, 1))
@@ -62,23 +64,22 @@ def flatten_intervals(intervals: DataFrame, key: str, value: str) -> DataFrame:
         pieces.join(usable, key)
         .where(covers("_cut"))
         .groupBy(key, "_cut", "_last")
-        .agg(F.min(value))
-        .toDF(key, "valid_from", "valid_until", value)
+        .agg(*map(F.min, values))
+        .toDF(key, "valid_from", "valid_until", *values)
     )
 
 
 def interval_lookup(
-    facts: DataFrame, intervals: DataFrame, key: str, day: str, value: str
+    facts: DataFrame, intervals: DataFrame, key: str, day: str, *values: str
 ) -> DataFrame:
-    """Add to each fact the least `value` among its key's intervals that hold its `day`.
+    """Add to each fact the least of each value among its key's intervals that hold its `day`.
 
-    The value is null without such an interval. Overlaps are settled among the intervals first,
+    The values are null without such an interval. Overlaps are settled among the intervals first,
     so the facts pass through one join and are neither multiplied nor regrouped.
     """
-    pieces = flatten_intervals(intervals, key, value).withColumnRenamed(key, "_key")
-    # The hash lets adaptive execution split a hot key; see `joins.lookup`.
-    same_key = F.expr(f"xxhash64({key}) = xxhash64(_key) AND {key} = _key")
-    return facts.join(pieces, same_key & covers(day), "left").select(*facts.columns, value)
+    pieces = flatten_intervals(intervals, key, *values).withColumnRenamed(key, "_key")
+    same_key = (join_hash([key], pieces) == join_hash(["_key"], pieces)) & F.expr(f"{key} = _key")
+    return facts.join(pieces, same_key & covers(day), "left").select(*facts.columns, *values)
 
 
 def _longest_per_start(intervals: DataFrame, keys: Sequence[str]) -> DataFrame:

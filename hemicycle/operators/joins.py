@@ -1,26 +1,34 @@
 """Combining tables."""
 
+import zlib
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.sources.scratch import materialize
 
 
+def join_hash(keys: Sequence[str], dimension: DataFrame) -> Column:
+    """An extra join key that lets adaptive execution split a hot key over tasks.
+
+    Spark splits oversized partitions of a join only where both sides come straight from a shuffle
+    and nothing downstream relies on its partitioning. A dimension that was just deduplicated on
+    its key, or a later grouping or join on that key, would switch the splitting off. Joining on
+    this hash as well gives each join a partitioning of its own.
+    """
+    return F.xxhash64(F.lit(zlib.crc32(" ".join(dimension.columns).encode())), *keys)
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many facts to few dimension rows per key, such that a hot key is split over tasks.
+    """Join many facts to few dimension rows per key.
 
-    Adaptive execution broadcasts the dimension if it turns out small, and otherwise splits
-    oversized partitions of the facts. But it splits only where both sides come straight from a
-    shuffle and nothing downstream relies on the join's partitioning. A dimension that was just
-    deduplicated on its key, or a later grouping by that key, would switch the splitting off.
-    Joining on the key's hash as well gives the join a partitioning of its own.
+    Spark broadcasts the dimension if it turns out small, and otherwise splits hot keys.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    key_hash = join_hash(keys, dimension).alias("_key_hash")
     return (
         facts.select("*", key_hash)
         .join(dimension.select("*", key_hash), ["_key_hash", *keys], how)

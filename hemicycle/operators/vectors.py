@@ -30,7 +30,7 @@ def vote_cells(votes: DataFrame, group: str, item: str, voter: str) -> DataFrame
 
 def inner_products(cells: DataFrame, group: str) -> DataFrame:
     """The `product` of the vectors of voters `a` <= `b`, for those that share an item."""
-    stances = cells.selectExpr(group, "item", "voter", "side > 0 AS in_favour", "abs(side) AS weight")
+    stances = cells.selectExpr("*", "side > 0 AS in_favour", "abs(side) AS weight")
     pairs = pair_counts(stances, [group], diagonal=True)
     return pairs.selectExpr(group, "a", "b", "2 * same - both AS product")
 

@@ -83,7 +83,8 @@ def version_history(
     def chain(rows: DataFrame, hot: bool) -> DataFrame:
         versions = newest_rows(rows, ("id", "source_updated"))
         versions = versions.select("id", "source_updated", "deleted", *columns)
-        return number_and_peek(versions, ["id"], "source_updated", ["source_updated", "deleted"], hot)
+        peek = ["source_updated", "deleted"]
+        return number_and_peek(versions, ["id"], "source_updated", peek, hot)
 
     chained = split_by_heat(log, ["id"], chain, hot_key_rows)
     return chained.where("NOT deleted").selectExpr(

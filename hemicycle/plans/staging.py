@@ -7,9 +7,10 @@ from hemicycle.operators.versions import current_rows
 from hemicycle.plans.codes import VOTES
 
 
-def name_votes(rows: DataFrame) -> DataFrame:
-    """Rows of the vote log with the columns of `stg_votes`."""
-    return rows.withColumn("vote", recode("soort", VOTES)).selectExpr(
+def stg_votes(log: DataFrame) -> DataFrame:
+    """Votes of parties and, where `member_id` is set, of members."""
+    votes = current_rows(log).withColumn("vote", recode("soort", VOTES))
+    return votes.selectExpr(
         "id AS vote_id",
         "besluit_id AS decision_id",
         "persoon_id AS member_id",
@@ -24,11 +25,6 @@ def name_votes(rows: DataFrame) -> DataFrame:
     )
 
 
-def stg_votes(log: DataFrame) -> DataFrame:
-    """Votes of parties and, where `member_id` is set, of members."""
-    return name_votes(current_rows(log))
-
-
 def stg_decisions(log: DataFrame) -> DataFrame:
     """Decisions, each under one agenda item and about any number of cases."""
     return _staged(

@@ -36,7 +36,8 @@ FROM (
     UNION ALL
     SELECT 'dim_decision', 'decision_id', decision_id::TEXT FROM dim_decision
     UNION ALL
-    SELECT 'bridge_party_membership', 'assignment_id', assignment_id::TEXT FROM bridge_party_membership
+    SELECT 'bridge_party_membership', 'assignment_id', assignment_id::TEXT
+    FROM bridge_party_membership
     UNION ALL
     SELECT 'bridge_case_submitter', 'case_actor_id', case_actor_id::TEXT FROM bridge_case_submitter
     UNION ALL

@@ -1,6 +1,6 @@
 """The parameters that jobs and models share."""
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime, timedelta
 from zoneinfo import ZoneInfo
 
@@ -43,3 +43,4 @@ class Settings:
 
 # The named queries run at a fixed instant by default, so that the same data gives the same rows.
 PINNED = Settings(now=datetime(2026, 9, 28, 6, tzinfo=UTC))
+UNLIMITED = replace(PINNED, storage_limit=None)

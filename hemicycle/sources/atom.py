@@ -8,6 +8,7 @@ in Spark.
 
 import sys
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,25 +19,35 @@ from pyspark.sql.pandas.types import from_arrow_type
 # Executors then need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TEXT = pa.string()
-_NODE = pa.struct({"name": _TEXT, "text": _TEXT, "attributes": pa.map_(_TEXT, _TEXT)})
-_NODES = pa.list_(_NODE)
-_ENTRY = pa.struct({"links": _NODES, "updated": _TEXT, "record": _NODE, "children": _NODES})
-_PAGE = pa.struct({"links": _NODES, "entries": pa.list_(_ENTRY)})
+
+def _texts(*names: str) -> pa.DataType:
+    return pa.struct(dict.fromkeys(names, pa.string()))
+
+
+_RECORD_ATTRIBUTES = ("id", "bijgewerkt", "verwijderd")
+_LINKS = pa.list_(_texts("rel", "href"))
+_ENTRY = {
+    "links": _LINKS,
+    "updated": pa.string(),
+    "record": _texts("name", *_RECORD_ATTRIBUTES),
+    "children": pa.list_(_texts("name", "text", "ref", "nil")),
+}
+_PAGE = pa.struct({"links": _LINKS, "entries": pa.list_(pa.struct(_ENTRY))})
 
 
 def atom_page(body: Column | str) -> Column:
     """A page's `links` and `entries`; null unless it is well-formed XML with the root `feed`.
 
     Elements and attributes go by local name. An entry's `record` is the first child of its
-    `content`, and `children` are that record's.
+    `content`, and `children` are that record's. An entry without a record is null.
     """
     return F.arrow_udf(_split_pages, from_arrow_type(_PAGE))(body)
 
 
 def _split_pages(bodies: pa.Array) -> pa.Array:
-    pages = (_split_page(body.as_py()) for body in bodies.cast(pa.large_binary()))
-    return pa.array(pages, _PAGE, size=len(bodies))
+    # Converting page by page keeps few Python objects alive, and the garbage collector idle.
+    pages = [pa.array([_split_page(body.as_py())], _PAGE) for body in bodies.cast("large_binary")]
+    return pa.chunked_array(pages, _PAGE).combine_chunks()
 
 
 def _split_page(body: bytes | None) -> tuple | None:
@@ -46,21 +57,23 @@ def _split_page(body: bytes | None) -> tuple | None:
         return None
     for element in root.iter():
         element.tag = element.tag.rpartition("}")[2]
+        for name, value in element.items():
+            if name[0] == "{":
+                element.set(name.rpartition("}")[2], value)
     if root.tag != "feed":
         return None
-    return _nodes(root.findall("link")), [_split_entry(entry) for entry in root.findall("entry")]
+    return _links(root), [_split_entry(entry) for entry in root.findall("entry")]
 
 
-def _split_entry(entry: ElementTree.Element) -> tuple | None:
+def _split_entry(entry: Element) -> tuple | None:
     content = entry.find("content")
     if content is None or len(content) == 0:
         return None
-    updated = entry.findtext("updated") or None
-    return _nodes(entry.findall("link")), updated, _nodes(content)[0], _nodes(content[0])
+    record = content[0]
+    about = (record.tag, *map(record.get, _RECORD_ATTRIBUTES))
+    children = [(child.tag, child.text, child.get("ref"), child.get("nil")) for child in record]
+    return _links(entry), entry.findtext("updated") or None, about, children
 
 
-def _nodes(elements) -> list[tuple]:
-    return [
-        (node.tag, node.text, {name.rpartition("}")[2]: value for name, value in node.items()})
-        for node in elements
-    ]
+def _links(parent: Element) -> list[tuple]:
+    return [(link.get("rel"), link.get("href")) for link in parent.findall("link")]

@@ -1,5 +1,7 @@
 """Paths on whichever file system Spark itself reads: local, HDFS or an object store."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -36,9 +38,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
-        """Write a small new file. An existing one is an error, and is left alone."""
-        stream = self.file_system.create(self.hadoop_path, False)
+        """Write a small new file, which appears whole or not at all."""
+        if self.exists():
+            raise FileExistsError(self.absolute())
+        unfinished = self.hadoop_path.suffix(f".{uuid4().hex}")
+        stream = self.file_system.create(unfinished)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if not self.file_system.rename(unfinished, self.hadoop_path):
+            raise OSError(f"could not create {self.absolute()}")

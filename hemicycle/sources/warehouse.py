@@ -6,10 +6,12 @@
     quarantine             pages that were not allowed to land
     marts/<mart>           the stored models
     results/<name>         data check results and run summaries
+    report                 the editions of the report document
+    streams/<job>          the progress of streaming jobs
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +39,10 @@ class Warehouse:
         self._origin = Extract(spark, origin["extract"]) if origin else None
         self._origin_logs = origin["logs"] if origin else []
         self.checkpoint_table = self.table(
-            f"raw/{CHECKPOINTS}", CHECKPOINT_SCHEMA, self._origin and self._origin.checkpoints
+            f"raw/{CHECKPOINTS}", CHECKPOINT_SCHEMA, self._origin.checkpoints if origin else None
         )
         self.ledger_table = self.table(
-            f"raw/{LEDGER}", LEDGER_SCHEMA, self._origin and self._origin.ledger
+            f"raw/{LEDGER}", LEDGER_SCHEMA, self._origin.ledger if origin else None
         )
         self.quarantine = self.table("quarantine", QUARANTINE_SCHEMA)
 
@@ -59,6 +61,8 @@ class Warehouse:
         changed. Without `root`, the copy lasts as long as the application.
         """
         root = root or scratch_path(extract.spark, "warehouse")
+        if Location(extract.spark, root).children():
+            raise FileExistsError(f"{root} is not empty")
         origin = {
             "extract": Location(extract.spark, extract.folder).absolute(),
             "logs": [entity.table for entity in entities if extract.has_log(entity)],
@@ -66,7 +70,7 @@ class Warehouse:
         Location(extract.spark, f"{root}/{_ORIGIN_FILE}").create_text(json.dumps(origin))
         return cls(extract.spark, root)
 
-    def table(self, name: str, schema: str, seed=None) -> Table:
+    def table(self, name: str, schema: str, seed: Callable[[], DataFrame] | None = None) -> Table:
         return Table(self.spark, f"{self.root}/{name}", schema, seed)
 
     def log_table(self, entity: Entity) -> Table:

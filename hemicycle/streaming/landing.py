@@ -4,7 +4,6 @@ import json
 from collections.abc import Callable
 from dataclasses import replace
 from datetime import UTC, datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from hemicycle.entities import ENTITIES, Entity
 from hemicycle.ingest import journal, landing
 from hemicycle.ingest.journal import Checkpoint
-from hemicycle.ingest.loader import append_to_logs
+from hemicycle.ingest.loader import OVER_BUDGET, Refused, append_to_logs
 from hemicycle.ingest.positions import token_of
 from hemicycle.ingest.validation import check_pages, quarantine
 from hemicycle.settings import Settings
@@ -44,20 +43,23 @@ class FeedLanding(StreamingJob):
         setup_file = Location(self.spark, f"{self.path}/setup.json")
         if not setup_file.exists():
             starts = journal.feed_positions(warehouse.checkpoints(), ENTITIES)
-            setup_file.create_text(json.dumps({"name": uuid4().hex[:8], "starts": starts}))
+            setup_file.create_text(json.dumps({"since": clock().isoformat(), "starts": starts}))
         setup = json.loads(setup_file.read_text())
-        self.name, self.starts = setup["name"], setup["starts"]
+        self.since, self.starts = datetime.fromisoformat(setup["since"]), setup["starts"]
 
     def process(self, batch: DataFrame, number: int) -> None:
         settings = replace(self.settings, now=self.clock())
-        label = f"{self.name}-{number}"
+        if journal.over_budget(self.warehouse.ledger(), settings.storage_limit):
+            raise Refused(dict.fromkeys(self.starts, OVER_BUDGET))
+        # Labels and batch ids must come out the same if this batch is repeated.
+        label = f"{self.since:%Y%m%dT%H%M%S}-{number}"
         with materialized(check_pages(batch.where(F.col("api") == FEED)), "entity") as checked:
             quarantine(self.warehouse, checked)
             records = landing.page_records(checked, settings.zone)
             changes = records.where(F.col("resume_token") > token_of(self.starts))
             heads = dict(changes.groupBy("entity").agg(F.max("resume_token")).collect())
             changed = [entity for entity in ENTITIES if entity.name in heads]
-            batch_ids = {e.name: landing.batch_id(FEED, e, settings.now, number) for e in changed}
+            batch_ids = {e.name: landing.batch_id(FEED, e, self.since, number) for e in changed}
 
             def rows_of(entity: Entity) -> DataFrame:
                 rows = landing.typed_rows(changes, entity, settings.zone)

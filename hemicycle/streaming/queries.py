@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.entities import CASE, CASE_ACTOR, ENTITIES, VOTE
 from hemicycle.plans.models import Models
-from hemicycle.settings import PINNED
+from hemicycle.settings import PINNED, UNLIMITED
 from hemicycle.sources.extract import Extract, all_logs
 from hemicycle.sources.pages import FEED
 from hemicycle.sources.scratch import scratch_path
@@ -21,7 +21,7 @@ def stream_feed_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Land the feed pages in empty logs as they arrive, and count each change's deliveries."""
     extract = Extract(spark, folder)
     warehouse = Warehouse.copy_of(extract, entities=[])
-    job = FeedLanding(warehouse, PINNED, clock=lambda: PINNED.now)
+    job = FeedLanding(warehouse, UNLIMITED, clock=lambda: PINNED.now)
     replay_pages(job, extract.pages().where(F.col("api") == FEED))
     change = ["entity", "resume_token", "id", "deleted", "source_updated"]
     return all_logs(warehouse.log).groupBy(change).agg(F.count("*").alias("deliveries"))

@@ -54,7 +54,10 @@ class SignerMatches(StreamingJob):
             .withColumn("relation", recode("relatie", SIGNING_RELATIONS))
             .where("NOT deleted AND relation IS NOT NULL")
             .selectExpr(
-                "id AS case_actor_id", "zaak_id AS case_id", "relation", "actor_fractie AS actor_party"
+                "id AS case_actor_id",
+                "zaak_id AS case_id",
+                "relation",
+                "actor_fractie AS actor_party",
             )
         )
         their_cases = self._cases.table.read(signers.selectExpr("case_id AS id"))

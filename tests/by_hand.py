@@ -42,7 +42,10 @@ def all_pages(folder: str) -> list[Page]:
         entity = next((e for e in ENTITIES if e.name == page.entity), None)
         read = {"feed": _read_feed, "snapshot": _read_snapshot}.get(page.api)
         try:
-            read(page, entity, fetched["body"]) if entity and read else page.reasons.add("undeclared")
+            if entity and read:
+                read(page, entity, fetched["body"])
+            else:
+                page.reasons.add("undeclared")
         except (ExpatError, json.JSONDecodeError, LookupError):
             page.reasons = {"malformed"}
         pages.append(page)
@@ -53,7 +56,8 @@ def valid_pages(folder: str, api: str | None = None, entity: Entity | None = Non
     return [
         page
         for page in all_pages(folder)
-        if not page.reasons and api in (None, page.api) and (not entity or page.entity == entity.name)
+        if not page.reasons and api in (None, page.api)
+        if entity is None or page.entity == entity.name
     ]
 
 
@@ -64,7 +68,7 @@ def landed(folder: str, api: str | None, entity: Entity) -> list[dict]:
 
 def checkpoint(folder: str, entity: Entity) -> int | None:
     own = [row for row in table(folder, "load_journal") if row["entity"] == entity.name]
-    return max((row["resume_token"] for row in own if row["resume_token"] is not None), default=None)
+    return max({row["resume_token"] for row in own} - {None}, default=None)
 
 
 def snapshot_head(folder: str, entity: Entity) -> int | None:
@@ -171,7 +175,8 @@ def _read_snapshot(page: Page, entity: Entity, body: str) -> None:
 
 
 def _elements(node, name: str | None = None) -> list:
-    return [n for n in node.childNodes if n.nodeType == n.ELEMENT_NODE and name in (None, n.localName)]
+    elements = [child for child in node.childNodes if child.nodeType == child.ELEMENT_NODE]
+    return [element for element in elements if name in (None, element.localName)]
 
 
 def _attributes(node) -> dict[str, str]:

@@ -32,7 +32,8 @@ def only(rows: Iterable[dict], columns: Iterable[str]) -> list[dict]:
 
 def on_each(spark: SparkSession, query: Callable, *folders: str) -> dict[str, pa.Table]:
     """The query's result on each of these extracts."""
-    return dict(concurrently(spark, lambda folder: (folder, query(spark, folder).toArrow()), folders))
+    results = concurrently(spark, lambda folder: query(spark, folder).toArrow(), folders)
+    return dict(zip(folders, results))
 
 
 def run_sql(folder: str, sql: str, loaded_before: str | None = None) -> pa.Table:

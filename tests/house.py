@@ -26,8 +26,8 @@ def house_logs() -> dict[str, list[dict]]:
         ],
         "agendapunt_changes": [version(f"i{n}", activiteit_id=f"s{n}") for n in "12"],
         "besluit_changes": [
-            version("d1", agendapunt_id="i1", besluit_soort="Stemmen - aangenomen", zaak_ids=["c1"]),
-            version("d2", agendapunt_id="i2", besluit_soort="Stemmen - verworpen", zaak_ids=["c2"]),
+            version(f"d{n}", agendapunt_id=f"i{n}", besluit_soort=outcome, zaak_ids=[f"c{n}"])
+            for n, outcome in [(1, "Stemmen - aangenomen"), (2, "Stemmen - verworpen")]
         ],
         "zaak_changes": [version(f"c{n}", soort="Motie") for n in "12"],
         "zaak_actor_changes": [

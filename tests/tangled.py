@@ -180,7 +180,7 @@ def _entry(draw: random.Random, entity: Entity, token: int) -> str:
             links = value if isinstance(value, list) else [value]
             children += [f'<d:{name} ref="{link}"/>' for link in links]
         else:
-            text = draw.choice([str(value), str(value).lower()]) if kind == "boolean" else str(value)
+            text = str(value).lower() if kind == "boolean" and draw.random() < 0.5 else str(value)
             children.append(f"<d:{name}>{escape(text)}</d:{name}>")
     draw.shuffle(children)
     record, deleted = _record_id(draw, entity), draw.random() < 0.1

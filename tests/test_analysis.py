@@ -78,8 +78,9 @@ def test_member_clusters_are_stable(spark, extracts):
         found = rows.to_pandas().set_index(["term_id", "member_id"]).sort_index()
         assert found["votes"].to_dict() == votes.groupby(["term_id", "member_id"]).size().to_dict()
         for term, own in votes.groupby("term_id"):
-            clusters, distances = (found.loc[term][name].to_numpy() for name in ("cluster", "distance"))
-            assert_stable_clusters(vote_matrix(own, "member_id").to_numpy().T, clusters, distances)
+            clusters, distances = found.loc[term, "cluster"], found.loc[term, "distance"]
+            vectors = vote_matrix(own, "member_id").to_numpy().T
+            assert_stable_clusters(vectors, clusters.to_numpy(), distances.to_numpy())
 
 
 def test_clusters_are_whole_when_the_start_sees_only_some_voters(spark):
@@ -145,7 +146,8 @@ def test_motion_model_never_sees_the_outcomes_that_it_predicts(spark, tangled):
     links = distinct_case_links(models.decisions_in_scope)
 
     def scores(links, since=SINCE):
-        scored = predictions.motion_outcomes(links, models.dim_case, models.bridge_case_submitter, since)
+        signers = models.bridge_case_submitter
+        scored = predictions.motion_outcomes(links, models.dim_case, signers, since)
         return [row[-1] for row in tuples(scored)]
 
     hidden = F.expr(f"if(decided_on >= '{SINCE}' AND outcome IS NOT NULL, 'rejected', outcome)")

@@ -18,10 +18,12 @@ def extract(tmp_path):
     moved = entry("stemming", "d1-C", 101, '<besluit ref="gone"/><soort>Voor</soort>')
     pages = [feed_page(VOTE, [moved]), snapshot_page(VOTE, [{"Id": "v"}])]
     recorded = {"recorded_at": utc("2026-08-01")}
-    journal = [{**recorded, "kind": "checkpoint", "entity": e.name, "resume_token": 100} for e in ENTITIES]
+    checkpoint = {**recorded, "kind": "checkpoint", "resume_token": 100}
+    journal = [{**checkpoint, "entity": entity.name} for entity in ENTITIES]
     journal.append({**recorded, "kind": "ledger", "table_name": VOTE.table, "bytes_written": 10})
     pages = [{"page_id": number, **page} for number, page in enumerate(pages)]
-    return write_extract(tmp_path / "extract", **house_logs(), api_pages=pages, load_journal=journal)
+    tables = {**house_logs(), "api_pages": pages, "load_journal": journal}
+    return write_extract(tmp_path / "extract", **tables)
 
 
 def test_the_daily_chain_can_be_repeated(spark, extract, warehouse, tmp_path, capsys):

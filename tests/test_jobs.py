@@ -106,7 +106,7 @@ def test_a_sample_builds_like_its_rows_without_the_trip_through_files(spark, ext
     for folder, rows in on_each(spark, queries.sample_load_and_build, *extracts).items():
         chosen = set(tuples(expected_by_sql(folder, "day_sample_export"), "entity", "id"))
         logs = {
-            e.table: [row for row in by_hand.table(folder, e.table) if (e.name, row["id"]) in chosen]
+            e.table: [r for r in by_hand.table(folder, e.table) if (e.name, r["id"]) in chosen]
             for e in ENTITIES
         }
         assert_same_rows(rows, expected_by_sql(write_extract(tmp_path, **logs), "mart_overview"))
@@ -124,7 +124,11 @@ def test_a_refreshed_mart_equals_a_full_build(spark, extracts):
     [
         ("stemming_changes", party_vote("d1", "C", "Voor", "2026-09-01"), [MAY]),
         ("stemming_changes", version("d2-A", "2026-09-01", deleted=True), [JUNE]),
-        ("stemming_changes", party_vote("d1", "C", "Voor", "2026-09-01", besluit_id="d2"), [MAY, JUNE]),
+        (
+            "stemming_changes",
+            party_vote("d1", "C", "Voor", "2026-09-01", besluit_id="d2"),
+            [MAY, JUNE],
+        ),
         ("besluit_changes", version("d1", "2026-09-01", deleted=True), [MAY]),
         ("activiteit_changes", version("s1", "2026-09-01", datum=utc("2026-07-07")), [MAY, JULY]),
         ("fractie_changes", version("A", "2026-09-01", afkorting="Z"), [MAY, JUNE]),
@@ -136,6 +140,7 @@ def test_a_refresh_replaces_only_the_touched_months(spark, tmp_path, table, chan
     logs[table].append({**change, "loaded_at": since})
     folder = write_extract(tmp_path / "logs", **logs)
     mart = MonthlyAgreement(spark, str(tmp_path / "mart"))
-    mart.table.put(spark.createDataFrame(expected_by_sql(folder, "mart_party_agreement", "2026-09-02")))
+    before = expected_by_sql(folder, "mart_party_agreement", "2026-09-02")
+    mart.table.put(spark.createDataFrame(before))
     assert mart.refresh(Models.of_extract(spark, folder, PINNED), since) == months
     assert_same_rows(mart.table.read(), expected_by_sql(folder, "mart_party_agreement"))

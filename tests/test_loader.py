@@ -17,7 +17,8 @@ from tests import by_hand
 from tests.builders import entry, feed_page, page, pages_frame, snapshot_page
 from tests.compare import assert_same_rows, on_each, only, tuples
 
-SNAPSHOT = snapshot_page(VOTE, [{"Id": v, "Soort": "old", "GewijzigdOp": "2026-09-01"} for v in "abc"])
+ITEMS = [{"Id": vote, "Soort": "old", "GewijzigdOp": "2026-09-01"} for vote in "abc"]
+SNAPSHOT = snapshot_page(VOTE, ITEMS)
 CHANGES = feed_page(
     VOTE,
     [
@@ -71,15 +72,16 @@ def test_changes_update_delete_and_insert_and_a_second_run_is_idle(started):
 def test_a_stop_before_the_checkpoint_is_replayed(started):
     def states():
         logs = all_logs(started.log, [VOTE])
-        return tuples(monitoring.reconcile_batches(logs, started.checkpoints()), "last_token", "state")
+        batches = monitoring.reconcile_batches(logs, started.checkpoints())
+        return tuples(batches, "state", "last_token")
 
     change_load(started, [CHANGES], batches=3).write_rows(0)
     assert checkpoints(started) == [(100, "bootstrap")]
-    assert states() == [(101, "open")]
+    assert states() == [("open", 101)]
     change_load(started, [CHANGES], later(hours=1), batches=3).run()
     assert current(started) == AFTER_CHANGES
     assert checkpoints(started) == [(100, "bootstrap"), (101, "feed"), (102, "feed"), (103, "feed")]
-    assert states() == [(101, "committed"), (101, "replayed"), (102, "committed"), (103, "committed")]
+    assert states() == [*(("committed", token) for token in (101, 102, 103)), ("replayed", 101)]
 
 
 def test_a_rejected_page_holds_the_load_up_until_it_is_fetched_again(started):
@@ -115,7 +117,8 @@ def test_a_second_bootstrap_needs_force(spark, started):
 
 
 def test_one_unready_entity_refuses_the_load_and_recovery_repairs_only_that(spark, started):
-    journal.record_checkpoints(started, [journal.Checkpoint("Besluit", 70, "feed", "b")], PINNED.now)
+    surviving = journal.Checkpoint("Besluit", 70, "feed", "b")
+    journal.record_checkpoints(started, [surviving], PINNED.now)
     pages = pages_frame(spark, [SNAPSHOT, CHANGES, snapshot_page(DECISION, [{"Id": "d"}])])
     entities = [VOTE, DECISION, CASE]
     unready = {"Besluit": "recovery_needed", "Zaak": "not_bootstrapped"}
@@ -165,7 +168,13 @@ def test_raw_tables_are_renewed_together_once_one_is_due(started):
 
 @pytest.mark.parametrize(
     "seconds, status",
-    [(-1, "error"), (108_000, "pass"), (108_000.5, "warn"), (194_400, "warn"), (194_400.5, "error")],
+    [
+        (-1, "error"),
+        (30 * 3600, "pass"),
+        (30 * 3600 + 0.5, "warn"),
+        (54 * 3600, "warn"),
+        (54 * 3600 + 0.5, "error"),
+    ],
 )
 def test_freshness(warehouse, seconds, status):
     journal.record_checkpoints(warehouse, [journal.Checkpoint("Zaak", 1, "idle", "b")], PINNED.now)
@@ -175,7 +184,8 @@ def test_freshness(warehouse, seconds, status):
 
 def test_bootstrap_of_all_entities(spark, extracts):
     for folder, rows in on_each(spark, queries.bootstrap_snapshot_load, *extracts).items():
-        rejected = [p.entity for p in by_hand.all_pages(folder) if p.api == "snapshot" and p.reasons]
+        pages = by_hand.all_pages(folder)
+        rejected = [p.entity for p in pages if p.api == "snapshot" and p.reasons]
         expected = []
         for entity in ENTITIES:
             items = by_hand.landed(folder, "snapshot", entity)
@@ -203,7 +213,8 @@ def test_change_load_of_all_entities(spark, extracts):
 
 def test_a_restarted_load_ends_like_an_undisturbed_one(spark, extracts):
     for folder, rows in on_each(spark, queries.change_load_crash_restart, *extracts).items():
-        assert_same_rows(rows, only(by_hand.current(by_hand.loaded(folder, VOTE)), rows.column_names))
+        log = by_hand.loaded(folder, VOTE)
+        assert_same_rows(rows, only(by_hand.current(log), rows.column_names))
 
 
 def test_a_lost_log_is_rebuilt_from_the_higher_checkpoint(spark, extracts):

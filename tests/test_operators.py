@@ -61,7 +61,8 @@ def test_interval_lookup_takes_the_least_value_and_keeps_every_fact(spark, rows)
     )
 
     def least(key, day):
-        return min((v for k, v, *span in rows if k and v and k == key and holds(*span, day)), default=None)
+        values = [v for k, v, *span in rows if k and v and k == key and holds(*span, day)]
+        return min(values, default=None)
 
     assert Counter(tuples(found)) == Counter((*fact, least(*fact)) for fact in facts)
 
@@ -75,7 +76,8 @@ def test_merged_intervals_cover_the_same_days_and_never_touch(spark, rows):
         assert sum(k == key and holds(start, end, day) for k, start, end, _ in merged) == covered
     ends = {(key, end) for key, _, end, _ in merged}
     assert not any((key, start - timedelta(1)) in ends for key, start, _, _ in merged)
-    assert sum(row[-1] for row in merged) == sum(holds(start, end, start) for *_, start, end in rows)
+    not_empty = sum(holds(start, end, start) for *_, start, end in rows)
+    assert sum(row[-1] for row in merged) == not_empty
 
 
 @few_examples
@@ -83,7 +85,7 @@ def test_merged_intervals_cover_the_same_days_and_never_touch(spark, rows):
 def test_daily_counts(spark, rows):
     table = literal_table(spark, rows, INTERVAL_SCHEMA)
     counted = tuples(intervals.daily_counts(table, "key", DAYS[2], DAYS[9]))
-    expected = Counter((key, day) for key, _, *span in rows for day in DAYS[2:10] if holds(*span, day))
+    expected = Counter((k, day) for k, _, *span in rows for day in DAYS[2:10] if holds(*span, day))
     assert {(key, day): count for key, day, count in counted} == expected
 
 
@@ -91,9 +93,9 @@ def test_daily_counts(spark, rows):
 @given(st.randoms(use_true_random=True))
 def test_pair_counts_equal_pairing_every_two_votes(spark, draw):
     # More items than fit one word in each lane, one hot item, and a null group.
-    items = [0] * 60 + list(range(900))
+    items, voters = [0] * 60 + list(range(900)), ["a", "B", "é", None]
     votes = [
-        (item % 7 // 6 or None, item, draw.choice(["a", "B", "é", None]), draw.choice(["for", "against", None]))
+        (None if item % 7 else 1, item, draw.choice(voters), draw.choice(["for", "against", None]))
         for item in draw.choices(items, k=4000)
     ]
     table = literal_table(spark, votes, "term int, item int, voter string, vote string")

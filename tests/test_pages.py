@@ -6,6 +6,7 @@ import pytest
 
 from hemicycle.entities import DECISION, PERSON, SITTING, VOTE, Entity
 from hemicycle.ingest import landing, queries, validation
+from hemicycle.sources.extract import Extract
 from hemicycle.sources.pages import read_pages, write_response_files
 from tests import by_hand
 from tests.builders import entry, feed_page, page, pages_frame, snapshot_page, utc
@@ -24,7 +25,8 @@ def vote_page(children="", token=1, **entry_options):
 
 
 def test_each_fault_gets_its_reason(spark):
-    two_links, no_number = '<besluit ref="a"/><besluit ref="a"/>', "<fractieGrootte>1.5</fractieGrootte>"
+    two_links = '<besluit ref="a"/><besluit ref="a"/>'
+    no_number = "<fractieGrootte>1.5</fractieGrootte>"
     cases = [
         (feed_page(VOTE, []), []),
         (snapshot_page(VOTE, []), []),
@@ -77,7 +79,8 @@ def test_feed_fields_are_read_exactly(spark):
     entries = [entry("Stemming", "v", 1, fields, deleted="True") for fields in children]
     entries.append(entry("stemming", "v", 2, children[0], deleted=True))
     rows = land(spark, VOTE, feed_page(VOTE, entries))
-    assert tuples(rows, "entry_no", "deleted", "soort", "actor_naam", "vergissing", "besluit_id") == [
+    columns = ("entry_no", "deleted", "soort", "actor_naam", "vergissing", "besluit_id")
+    assert tuples(rows, *columns) == [
         (1, False, " Voor\n", "a & <b>", None, None),
         (2, False, "last", None, None, None),
         (3, False, None, " ", True, None),
@@ -161,10 +164,25 @@ def test_response_files_are_read_whole(spark, tmp_path):
         read_pages(spark, str(tmp_path)).collect()
 
 
+def test_an_extract_of_response_files_gives_the_same_rows(spark, realistic, tmp_path):
+    write_response_files(Extract(spark, realistic).pages(), str(tmp_path / "api_pages"))
+    for query in (queries.page_validation, queries.feed_entries, queries.land_decisions):
+        assert_same_rows(*on_each(spark, query, realistic, str(tmp_path)).values())
+
+
+def test_a_response_cut_inside_a_character_is_malformed(spark, tmp_path):
+    folder = tmp_path / "api=feed" / "entity=Stemming"
+    folder.mkdir(parents=True)
+    (folder / "page=1_0.xml").write_bytes("<feed><title>é".encode()[:-1])
+    checked = validation.check_pages(read_pages(spark, str(tmp_path)))
+    assert tuples(validation.rejections(checked)) == [(1, "malformed", "feed", "Stemming")]
+
+
 def test_page_validation(spark, extracts):
     for folder, rows in on_each(spark, queries.page_validation, *extracts).items():
         pages = by_hand.all_pages(folder)
-        assert tuples(rows) == sorted((p.page_id, r, p.api, p.entity) for p in pages for r in p.reasons)
+        expected = [(p.page_id, reason, p.api, p.entity) for p in pages for reason in p.reasons]
+        assert tuples(rows) == sorted(expected)
 
 
 @pytest.mark.parametrize(
@@ -194,7 +212,8 @@ def test_page_positions(spark, extracts):
         for p in pages:
             siblings = [other for other in pages if other.entity == p.entity]
             tokens = {row["resume_token"] for other in siblings for row in other.rows}
-            gap = p.after_token > min(o.after_token for o in siblings) and p.after_token not in tokens
+            first = min(other.after_token for other in siblings)
+            gap = p.after_token > first and p.after_token not in tokens
             extent = (len(p.rows), p.rows[-1]["resume_token"] if p.rows else None, p.next_token)
             place = (len(p.rows) < 250, max(tokens, default=None), gap)
             expected.append((p.page_id, p.entity, p.after_token, *extent, *place))

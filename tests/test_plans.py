@@ -40,7 +40,8 @@ def nothing_is_small(spark_conf):
     ],
 )
 def test_no_forced_broadcast_no_nested_loop_and_no_python(spark, realistic, name):
-    assert not re.search("Broadcast|Cartesian|Python|Pandas", plan_of(QUERIES[name](spark, realistic)))
+    plan = plan_of(QUERIES[name](spark, realistic))
+    assert not re.search("Broadcast|Cartesian|Python|Pandas", plan)
 
 
 @pytest.mark.parametrize("name", ["fct_member_vote", "mart_overview", "member_votes_bitemporal"])
@@ -56,7 +57,8 @@ def test_versions_are_reduced_before_the_shuffle(spark, realistic):
 
 
 def test_each_page_is_parsed_once(spark, realistic):
-    feed, snapshot = (plan_of(QUERIES[n](spark, realistic)) for n in ("feed_entries", "snapshot_items"))
+    feed = plan_of(QUERIES["feed_entries"](spark, realistic))
+    snapshot = plan_of(QUERIES["snapshot_items"](spark, realistic))
     assert feed.count("ArrowEvalPython") == 1 and "from_json" not in feed
     assert snapshot.count("from_json") == 1 and "Python" not in snapshot
     assert "EqualTo(api,snapshot)" in snapshot
@@ -81,7 +83,10 @@ def test_a_hot_key_is_split_over_tasks(spark, spark_conf, join):
         "if(id % 3 = 0, 0, id % 1000) AS key", "date_from_unix_date(int(id)) AS day"
     )
     periods = spark.range(1000).selectExpr(
-        "id % 1000 AS key", "id AS value", "DATE '1970-01-01' AS valid_from", "date(NULL) AS valid_until"
+        "id % 1000 AS key",
+        "id AS value",
+        "DATE '1970-01-01' AS valid_from",
+        "date(NULL) AS valid_until",
     )
     per_key = join(facts, periods).groupBy("key").agg({"day": "max", "value": "max"})
     assert len(per_key.collect()) == 1000

@@ -32,9 +32,10 @@ def test_warnings_alone_do_not_fail_the_build(house_with):
     models = house_with(
         zaak_actor_changes=[version("stray", zaak_id="gone", relatie="Medeindiener")],
         fractie_zetel_persoon_changes=[version("sat", "2026-01-01", deleted=True)],
-        fractie_changes=[version("C", "2026-01-01", afkorting="C", datum_inactief=utc("2026-05-12"))],
+        fractie_changes=[version("C", token=1, afkorting="C", datum_inactief=utc("2026-05-12"))],
     )
-    assert failures(models) == ({"actor_has_case": 1, "member_has_seat": 1, "party_active": 1}, True)
+    found = {"actor_has_case": 1, "member_has_seat": 1, "party_active": 1}
+    assert failures(models) == (found, True)
 
 
 def test_faults_in_the_source_fail_the_build(house_with):
@@ -71,7 +72,8 @@ def test_faults_in_the_models_fail_the_build(house_with):
             "mart_overview": models.mart_overview.limit(0),
         }
     )
-    found = {"unique": 1, "not_null": 1, "accepted_values": 1, "agreement_counts": 4, "single_row": 1}
+    found = dict.fromkeys(["unique", "not_null", "accepted_values", "single_row"], 1)
+    found["agreement_counts"] = 4
     assert failures(models) == (found, False)
 
 
@@ -85,5 +87,6 @@ def test_a_signer_without_a_case_id_is_reported_only_if_there_are_no_cases(house
 def test_only_a_matching_candidate_is_published(spark, warehouse):
     table = warehouse.table("numbers", "id bigint")
     candidates = {"good": spark.range(2), "narrow": spark.sql("SELECT 7 AS id")}
-    assert tuples(publish_matching(table, candidates)) == [("narrow", "id", "wrong_type", "bigint", "int")]
+    refused = publish_matching(table, candidates)
+    assert tuples(refused) == [("narrow", "id", "wrong_type", "bigint", "int")]
     assert tuples(table.read()) == [(0,), (1,)]

@@ -82,7 +82,9 @@ def with_stops(monkeypatch):
 @pytest.mark.parametrize(
     "statement", ["stream_current_votes", "stream_decision_tally", "mart_party_agreement"]
 )
-def test_vote_jobs_equal_a_batch_run_wherever_they_stop(spark, tmp_path, inbox, with_stops, statement):
+def test_vote_jobs_equal_a_batch_run_wherever_they_stop(
+    spark, tmp_path, inbox, with_stops, statement
+):
     path = str(tmp_path / "job")
     models = Models.of_extract(spark, write_extract(tmp_path / "house", **house_logs()), PINNED)
     new_job = {
@@ -101,7 +103,8 @@ def test_vote_jobs_equal_a_batch_run_wherever_they_stop(spark, tmp_path, inbox,
     inbox.deliver(VOTE, LATER_VOTES)
     with_stops(lambda: new_job().drain(inbox.stream(VOTE)))
     assert_result_covers(FIRST_VOTES + LATER_VOTES)
-    removals = [version(row["id"], "2027-01-01", 9, deleted=True) for row in FIRST_VOTES + LATER_VOTES]
+    every_id = {row["id"] for row in FIRST_VOTES + LATER_VOTES}
+    removals = [version(vote, "2027-01-01", 9, deleted=True) for vote in every_id]
     inbox.deliver(VOTE, removals)
     inbox.deliver(VOTE, FIRST_VOTES)
     new_job().drain(inbox.stream(VOTE))
@@ -133,7 +136,8 @@ def test_a_signer_follows_their_case_whichever_arrives_first(spark, tmp_path, in
 
 
 def test_late_pages_land_and_restarts_add_nothing(spark, tmp_path, warehouse, with_stops):
-    journal.record_checkpoints(warehouse, [journal.Checkpoint("Stemming", 100, "feed", "b")], PINNED.now)
+    start = journal.Checkpoint("Stemming", 100, "feed", "b")
+    journal.record_checkpoints(warehouse, [start], PINNED.now)
 
     def arrive(page_id, entity, *tokens):
         folder = tmp_path / "pages" / "api=feed" / f"entity={entity.name}"
