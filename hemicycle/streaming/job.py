@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hemicycle.entities import Entity
+from hemicycle.session import is_local
 
 # State grows with the logs, and Spark's default store would keep all of it on the heap.
 STATE_STORE = {
@@ -48,7 +49,7 @@ class StreamingJob(ABC):
             .foreachBatch(self.process)
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_on_disk(self.spark):
+        with _state_defaults(self.spark):
             return writer.trigger(**trigger).start()
 
     def drain(self, stream: DataFrame) -> None:
@@ -57,11 +58,15 @@ class StreamingJob(ABC):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply `STATE_STORE` to the queries started in this block, unless the session has a choice."""
-    unset = [key for key in STATE_STORE if spark.conf.get(key, None) is None]
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for the queries started in this block, where the session has none of its own."""
+    defaults = dict(STATE_STORE)
+    if is_local(spark):
+        # Each partition gets a store of its own, and adaptive execution does not merge them.
+        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_STORE[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
