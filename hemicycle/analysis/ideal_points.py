@@ -25,7 +25,7 @@ from hemicycle.sources.scratch import materialize
 # Executors then need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CELLS_PER_TILE = 500_000
+CELLS_PER_TILE = 200_000
 DECISION_PRIOR_PRECISION = 0.25
 DECISION_STEPS = 8
 

@@ -17,7 +17,7 @@ from hemicycle.jobs.build import build_warehouse
 from hemicycle.jobs.daily import NEEDS_ATTENTION, run_daily
 from hemicycle.plans.models import Models
 from hemicycle.plans.schemas import CORE, MARTS, STAGING
-from hemicycle.plans.storage import stored_marts
+from hemicycle.plans.storage import mart_table, stored_marts
 from hemicycle.quality.suite import failing_rows
 from hemicycle.report.document import write_report
 from hemicycle.session import start_session
@@ -193,6 +193,16 @@ def freshness(run: Run) -> bool:
     return run.show(rows, fails_if="status = 'error'")
 
 
+@command("warehouse")
+def superseded(run: Run) -> None:
+    """List the folders of raw tables and marts that can be removed once no job reads them."""
+    warehouse = run.warehouse
+    marts = (mart_table(warehouse, name) for name in MARTS)
+    for table in (*warehouse.raw_tables().values(), *marts):
+        for folder in table.writes.superseded():
+            print(folder)
+
+
 @command("warehouse", "check", "--column", "--output", "--scope-start", "--now")
 def failures(run: Run) -> None:
     """Show what a data check finds."""

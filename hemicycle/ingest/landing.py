@@ -77,5 +77,6 @@ def _typed(text: str, kind: str, zone: str) -> Column:
     if kind == "boolean":
         return F.expr(f"{text} = 'true'")
     if kind == "array<string>":
-        return F.expr(f"sort_array(coalesce(from_json({text}, '{kind}'), array()))")
+        ids = F.from_json(F.expr(text), "array<struct<Id string>>")["Id"]
+        return F.sort_array(F.coalesce(ids, F.array()))
     return F.expr(f"CAST({text} AS {kind})")

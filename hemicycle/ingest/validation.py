@@ -32,8 +32,8 @@ def check_pages(pages: DataFrame, entities: Sequence[Entity] = ENTITIES) -> Data
     """Each page with the `reasons` to reject it or, if there are none, its `records`.
 
     A record keeps only declared fields: `values` has the text for each of its entity's columns,
-    with lists as JSON. `body` stays only on rejected pages, and not even there if it describes
-    persons. So the result holds nothing private, and may be stored.
+    with lists as a snapshot writes them. `body` stays only on rejected pages, and not even there
+    if it describes persons. So the result holds nothing private, and may be stored.
     """
     withheld = f"{IS_VALID} OR startswith(entity, '{PERSONAL_PREFIX}')"
     return _inspect(pages, entities).selectExpr(
@@ -116,15 +116,15 @@ def _declared_fields(entities: Sequence[Entity]) -> Column:
 
 def _allowlisted() -> Column:
     """The entries with one value for each declared column, and no others."""
-    text = "get(e.values, array_position(e.names, c.name) - 1)"
+    links = "filter(e.values, (id, n) -> e.names[n] = c.name)"
     return F.expr(f"""
         transform(entries, e -> struct(
             e.id, e.deleted, e.resume_token, e.source_updated, e.api_updated,
-            transform(declared, c -> CASE
-                WHEN c.kind != 'array<string>' THEN {text}
-                WHEN api = '{FEED}' THEN to_json(filter(e.values, (id, n) -> e.names[n] = c.name))
-                ELSE to_json(from_json({text}, 'array<struct<Id string>>').Id)
-            END) AS values
+            transform(declared, c -> if(
+                c.kind = 'array<string>' AND api = '{FEED}',
+                to_json(transform({links}, id -> struct(id AS Id))),
+                get(e.values, array_position(e.names, c.name) - 1)
+            )) AS values
         ))""")
 
 

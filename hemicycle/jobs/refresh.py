@@ -18,6 +18,9 @@ from hemicycle.sources.literals import literal_table
 from hemicycle.sources.scratch import materialize
 from hemicycle.sources.tables import KeyedTable
 
+# Beyond this share of the decisions, picking out their votes costs more than resolving all.
+WORTH_NARROWING = 0.5
+
 
 class MonthlyAgreement:
     """`mart_party_agreement`, stored such that single months can be replaced."""
@@ -33,7 +36,7 @@ class MonthlyAgreement:
     def refresh(self, models: Models, since: datetime) -> list[date]:
         """Take in the log rows loaded from `since` on, and return the months that were replaced.
 
-        Only the votes of those months are resolved and compared. A month without pairs is emptied.
+        Only the votes of those months are compared. A month that is left without pairs is emptied.
         """
         earlier = models.as_loaded_before(since)
         dates = [_decision_dates(earlier), _decision_dates(models)]
@@ -44,7 +47,7 @@ class MonthlyAgreement:
         # The calendar bounds the number of months.
         months = sorted(month for (month,) in dated.select("month_start").distinct().collect())
         if months:
-            recounted = _agreement_on(dates_now.where(F.col("month_start").isin(months)), models)
+            recounted = _agreement_in(months, dates_now, models)
             self.table.put(recounted, literal_table(self.spark, zip(months), "month_start date"))
         return months
 
@@ -59,11 +62,13 @@ def _decisions_with_other_votes(earlier: Models, models: Models, since: datetime
     return changed.unionByName(of_renamed).selectExpr("besluit_id AS decision_id")
 
 
-def _agreement_on(decisions: DataFrame, models: Models) -> DataFrame:
-    """The mart over just these decisions, from just the votes that were ever cast on them."""
-    votes = models.log(VOTE)
-    ever_cast = matching(votes, decisions.selectExpr("decision_id AS besluit_id"))
-    inputs = {"stg_votes": stg_votes(whole_records(votes, ever_cast)), "dim_decision": decisions}
+def _agreement_in(months: list[date], dates: DataFrame, models: Models) -> DataFrame:
+    """The mart for just these months, if possible from just the votes ever cast in them."""
+    decisions, votes = dates.where(F.col("month_start").isin(months)), models.log(VOTE)
+    if decisions.count() <= dates.count() * WORTH_NARROWING:
+        ever_cast = matching(votes, decisions.selectExpr("decision_id AS besluit_id"))
+        votes = whole_records(votes, ever_cast)
+    inputs = {"stg_votes": stg_votes(votes), "dim_decision": decisions}
     return Models(models.spark, models.log, models.settings).use(inputs).mart_party_agreement
 
 

@@ -15,6 +15,8 @@ MAX_CONCURRENT_JOBS = 12
 # No result depends on these settings, so the library also runs in a session made elsewhere.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
+    # Unlike the default encoding, this one has statistics, so filters on time skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A build runs hundreds of stages, many of them alike. These let them share compiled code.

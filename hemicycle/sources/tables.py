@@ -2,8 +2,8 @@
 
 Every write goes to a new numbered folder under the table and counts once Spark has marked it
 complete. `000007-full` replaces what came before and `000008-more` adds to it. Nothing is changed
-or removed, so readers keep a whole table during a write and after a failed one. Superseded
-folders are left to the storage's retention rule. A table has one writer at a time.
+or removed, so readers keep a whole table during a write and after a failed one. Removing
+superseded folders is left to whoever runs the storage. A table has one writer at a time.
 """
 
 import re
@@ -55,6 +55,12 @@ class Writes:
         """The folder of the last complete write, if there is one."""
         return next((write.path for write in self.current()), None)
 
+    def superseded(self) -> list[str]:
+        """The folders that new readers no longer need: replaced ones, and failed attempts."""
+        current = list(self.current())
+        finished = [w for w in self._started() if current and w.number < current[0].number]
+        return [write.path for write in finished if write not in current]
+
     def add(self, writer: DataFrameWriter, kind: str, label: str | None = None) -> str:
         """Write the next folder and return its path.
 

@@ -49,6 +49,8 @@ def test_the_daily_chain_can_be_repeated(spark, extract, warehouse, tmp_path, ca
     capsys.readouterr()
     assert main(["sql", root, "SELECT display_name FROM dim_member"]) == 0
     assert "Proef" in capsys.readouterr().out
+    assert main(["superseded", root]) == 0
+    assert f"{root}/marts/mart_overview/000001-full" in capsys.readouterr().out.splitlines()
 
 
 def test_loads_of_a_chosen_entity(extract, warehouse, capsys):

@@ -154,6 +154,14 @@ def test_nothing_is_written_once_the_budget_is_reached(spark, started):
     assert started.ledger().count() == started.checkpoints().count() == 1
 
 
+def test_a_load_ends_after_the_batch_that_uses_up_the_budget(started):
+    ((used,),) = tuples(started.ledger(), "bytes_written")
+    with pytest.raises(Refused, match="over_budget"):
+        change_load(started, [CHANGES], replace(PINNED, storage_limit=used + 1), batches=3).run()
+    assert checkpoints(started) == [(100, "bootstrap"), (101, "feed")]
+    assert started.log(VOTE).count() == 4
+
+
 def test_raw_tables_are_renewed_together_once_one_is_due(started):
     before = tuples(started.log(VOTE))
     assert not renew_raw_tables(started, later(days=45, seconds=-1)).renewed

@@ -46,7 +46,10 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows):
         table.replace(spark.range(1))
     assert tuples(table.read()) == [("a", 1)]
     table.replace(rows(("c", 3)), label="retried")
-    assert tuples(table.read()) == [("c", 3)]
+    table.append(rows(("d", 4)))
+    assert tuples(table.read()) == [("c", 3), ("d", 4)]
+    superseded = [Path(path).name for path in table.writes.superseded()]
+    assert superseded == ["000002-full-retried", "000001-more"]
 
 
 def test_a_labelled_write_happens_once(spark, tmp_path, rows):
