@@ -30,7 +30,7 @@ class CurrentState:
     def changes(self, batch: DataFrame) -> DataFrame:
         """For each record on which `batch` takes effect: its `old` row, if any, and its `new`."""
         offered = newest_rows(batch).select("id", F.struct(*self.columns).alias("new"))
-        stored = self.table.read(batch).select("id", F.struct(*self.columns).alias("old"))
+        stored = self.table.read_at_least(batch).select("id", F.struct(*self.columns).alias("old"))
         compared = offered.join(stored, "id", "left")
         outranks = F.isnull("old") | (version_rank("new") > version_rank("old"))
         return compared.where(outranks).select("old", "new")

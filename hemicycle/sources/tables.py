@@ -13,12 +13,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hemicycle.operators.joins import lookup
+from hemicycle.operators.joins import possibly_matching
 from hemicycle.operators.schemas import conform
 from hemicycle.sources.files import Location
 from hemicycle.sources.literals import literal_table
 
 FULL, MORE = "full", "more"
+# A keyed table is rewritten after this many writes, however small they were.
+MAX_WRITES = 500
 _FOLDER_NAME = re.compile(rf"(\d+)-({FULL}|{MORE})(?:-(.+))?")
 
 
@@ -125,8 +127,8 @@ class KeyedTable:
     """A table in which a write replaces the rows of some keys and leaves the rest as stored.
 
     A write costs as much as the keys it touches, and readers take each key from its newest
-    write. After `compact_after` writes the next one rewrites the table, which keeps reads short.
-    Each key is meant to have few rows.
+    write. Each key is meant to have few rows. Every `compact_after` writes the table is rewritten
+    if they have grown to half its size, which keeps reads short at a steady cost per written row.
     """
 
     def __init__(
@@ -137,23 +139,18 @@ class KeyedTable:
         self.compact_after = compact_after
         self._table = Table(spark, path, f"{schema}, _present boolean, _write int")
 
-    def exists(self) -> bool:
-        return self._table.exists()
+    def read(self) -> DataFrame:
+        """The rows as of now."""
+        return self._resolve(self._table.read()).drop("_present", "_write")
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The rows as of now: all of them, or those whose key occurs in `keys`."""
-        stored = self._table.read()
-        if keys is not None:
-            stored = stored.join(keys.select(self.key).distinct(), self.key, "left_semi")
+    def read_at_least(self, keys: DataFrame) -> DataFrame:
+        """The rows of these keys and maybe of a few others. The rest is scanned, not shuffled."""
+        stored = possibly_matching(self._table.read(), keys.select(self.key))
         return self._resolve(stored).drop("_present", "_write")
 
-    def keys_ever_with(self, values: DataFrame) -> DataFrame:
-        """The keys that have, or lately had, a row matching a row of `values`.
-
-        This scans the table without the shuffle that resolving all its keys would take.
-        """
-        stored = self._table.read()
-        return lookup(stored, values.distinct(), values.columns, "left_semi").select(self.key)
+    def keys_possibly_with(self, values: DataFrame) -> DataFrame:
+        """Every key that has a row matching a row of `values`, and maybe a few others."""
+        return possibly_matching(self._table.read(), values).select(self.key)
 
     def put(self, rows: DataFrame, keys: DataFrame | None = None, label: str | None = None) -> None:
         """Replace the rows of every key in `rows`. Any other key in `keys` is left empty."""
@@ -161,13 +158,19 @@ class KeyedTable:
         if keys is not None:
             cleared = keys.select(self.key, F.lit(False).alias("_present")).distinct()
             changes = changes.unionByName(cleared, allowMissingColumns=True)
-        writes = len(list(self._table.writes.current()))
-        changes = changes.withColumn("_write", F.lit(writes))
-        if writes < self.compact_after:
-            self._table.append(changes, label)
-        else:
+        writes = list(self._table.writes.current())
+        changes = changes.withColumn("_write", F.lit(len(writes)))
+        if self._needs_rewrite(writes):
             whole = self._resolve(self._table.read().unionByName(changes))
             self._table.replace(whole.withColumn("_write", F.lit(0)), label)
+        else:
+            self._table.append(changes, label)
+
+    def _needs_rewrite(self, writes: list[Write]) -> bool:
+        if not writes or len(writes) % self.compact_after:
+            return False
+        *later, first = (Location(self._table.spark, write.path).size() for write in writes)
+        return 2 * sum(later) >= first or len(writes) >= MAX_WRITES
 
     def _resolve(self, stored: DataFrame) -> DataFrame:
         rank = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_write")))

@@ -23,9 +23,9 @@ MATCH_SCHEMA = """case_actor_id string, case_id string, relation string, actor_p
 
 def actors_and_cases(log: LogReader) -> DataFrame:
     """The two logs as the one stream that `SignerMatches` takes."""
-    return log(CASE_ACTOR).withColumn("is_case", F.lit(False)).unionByName(
-        log(CASE).withColumn("is_case", F.lit(True)), allowMissingColumns=True
-    )
+    actors = log(CASE_ACTOR).withColumn("is_case", F.lit(False))
+    cases = log(CASE).withColumn("is_case", F.lit(True))
+    return actors.unionByName(cases, allowMissingColumns=True)
 
 
 class SignerMatches(StreamingJob):
@@ -47,10 +47,10 @@ class SignerMatches(StreamingJob):
         sides = {self._actors: actors, self._cases: cases}
         concurrently(self.spark, lambda state: state.merge(sides[state]), sides)
 
-        of_new_cases = self._actors.table.keys_ever_with(cases.selectExpr("id AS zaak_id"))
+        of_new_cases = self._actors.table.keys_possibly_with(cases.selectExpr("id AS zaak_id"))
         touched = actors.select("id").unionByName(of_new_cases)
         signers = (
-            self._actors.table.read(touched)
+            self._actors.table.read_at_least(touched)
             .withColumn("relation", recode("relatie", SIGNING_RELATIONS))
             .where("NOT deleted AND relation IS NOT NULL")
             .selectExpr(
@@ -60,7 +60,7 @@ class SignerMatches(StreamingJob):
                 "actor_fractie AS actor_party",
             )
         )
-        their_cases = self._cases.table.read(signers.selectExpr("case_id AS id"))
+        their_cases = self._cases.table.read_at_least(signers.selectExpr("case_id AS id"))
         matches = _matched(signers, their_cases.withColumnRenamed("id", "case_id"))
         self._matches.put(matches, actors.selectExpr("id AS case_actor_id"), str(number))
 

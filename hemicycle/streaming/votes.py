@@ -68,7 +68,7 @@ class LiveTally(VoteCounter):
 
     def count(self, votes: DataFrame, label: str) -> None:
         moves = votes.groupBy("decision_id").agg(F.sum("sign").alias("votes"), *seat_sums("sign"))
-        tally = _added(self._tally.read(votes), moves, ["decision_id"])
+        tally = _added(self._tally.read_at_least(votes), moves, ["decision_id"])
         self._tally.put(tally, label=label)
 
     def result(self) -> DataFrame:
@@ -96,7 +96,8 @@ class LiveAgreement(VoteCounter):
         keyed = lookup(dated, self._parties, "party_id")
         moves = count_stances(keyed, MONTH, "decision_id", "party", weight="sign")
         stance = [name for name in moves.columns if name != "weight"]
-        before = self._stances.read(moves).withColumn("was", F.col("weight"))
+        before = self._stances.read_at_least(votes.selectExpr("decision_id AS item"))
+        before = before.withColumn("was", F.col("weight"))
         with materialized(_added(before, moves.withColumn("was", F.lit(0)), stance)) as touched:
             # The touched decisions' pairs are counted as they were and as they are now.
             twice = touched.selectExpr(*stance, "stack(2, -1, was, 1, weight) AS (sign, weight)")

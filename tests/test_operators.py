@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hemicycle.operators import intervals, sequences
 from hemicycle.operators.agreement import count_stances, pair_counts
 from hemicycle.operators.components import connected_components
-from hemicycle.operators.joins import lookup
+from hemicycle.operators.joins import lookup, matching, possibly_matching
 from hemicycle.operators.schemas import SchemaMismatch, conform, schema_differences
 from hemicycle.sources.literals import literal_table
 from tests.compare import tuples
@@ -166,6 +166,15 @@ def test_lookup_gives_the_rows_of_a_plain_join(spark, how):
     assert tuples(lookup(facts, dimension, "key", how)) == tuples(facts.join(dimension, "key", how))
 
 
+def test_a_crowded_filter_lets_other_keys_through_but_loses_none(spark):
+    rows = spark.range(20_000).selectExpr("string(id DIV 2) AS key")
+    keys = spark.range(0, 10_000, 10).selectExpr("string(id) AS key")
+    passed = Counter(tuples(possibly_matching(rows, keys, words=100)))
+    assert set(tuples(keys)) < set(passed) and set(passed.values()) == {2}
+    assert len(passed) < 1000 + 0.08 * 9000
+    assert tuples(matching(rows, keys)) == sorted(tuples(keys) * 2)
+
+
 def test_columns_must_match_by_name_and_exact_type(spark):
     rows = spark.sql("SELECT 1 AS size, 'x' AS note, 'y' AS name")
     assert schema_differences(rows, "name string, size bigint, day date") == [

@@ -65,7 +65,8 @@ def test_a_keyed_table_replaces_and_empties_single_keys(spark, tmp_path, rows, c
     table.put(rows(("a", 3)), keys=rows(("a", None), ("b", None)))
     table.put(rows(("d", 1), ("d", 1)))
     assert tuples(table.read()) == [("a", 3), ("c", 1), ("d", 1), ("d", 1)]
-    assert tuples(table.read(rows(("a", 0), ("b", 0)))) == [("a", 3)]
+    assert tuples(table.read_at_least(rows(("a", 0), ("b", 0)))) == [("a", 3)]
+    assert any(tmp_path.glob("*-full")) == (compact_after < 3)
 
 
 def test_a_copy_of_an_extract_can_be_reopened_and_never_changes_it(spark, tmp_path):

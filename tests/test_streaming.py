@@ -1,4 +1,5 @@
 from collections import Counter
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -7,8 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from hemicycle.entities import CASE, CASE_ACTOR, ENTITIES, VOTE
 from hemicycle.ingest import journal
+from hemicycle.operators.joins import possibly_matching
 from hemicycle.plans.models import Models
 from hemicycle.settings import PINNED
+from hemicycle.sources import tables
 from hemicycle.sources.extract import all_logs
 from hemicycle.sources.pages import stream_pages
 from hemicycle.sources.tables import Writes
@@ -111,6 +114,19 @@ def test_vote_jobs_equal_a_batch_run_wherever_they_stop(
     assert_result_covers(removals)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.stream_decision_tally,
+        queries.stream_party_agreement,
+        queries.stream_actor_case_match,
+    ],
+)
+def test_other_keys_that_pass_a_crowded_filter_change_nothing(spark, tangled, monkeypatch, query):
+    monkeypatch.setattr(tables, "possibly_matching", partial(possibly_matching, words=1))
+    assert_same_rows(query(spark, tangled), expected_by_sql(tangled, query.__name__))
+
+
 def test_a_change_counts_once_however_late_it_is_repeated(spark, tmp_path, inbox, with_stops):
     job, changes = ChangeCounts(spark, str(tmp_path / "job")), all_logs(inbox.stream, [VOTE])
     inbox.deliver(VOTE, [version("a", token=1), version("from the snapshot")])
