@@ -20,7 +20,7 @@ SCHEMA = "key string, value int"
 
 @pytest.fixture
 def rows(spark):
-    return lambda *pairs: literal_table(spark, pairs, SCHEMA)
+    return lambda *pairs: literal_table(spark, pairs, SCHEMA).coalesce(1)
 
 
 def test_a_table_grows_by_appends_and_is_replaced_whole(spark, tmp_path, rows):
@@ -69,6 +69,16 @@ def test_a_keyed_table_replaces_and_empties_single_keys(spark, tmp_path, rows, c
     assert any(tmp_path.glob("*-full")) == (compact_after < 3)
 
 
+def test_a_keyed_table_is_rewritten_only_once_its_later_writes_are_large(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, "key", compact_after=1)
+    rewritten = []
+    for value, keys in enumerate([5000, 10, 4000, 1]):
+        table.put(spark.range(keys).selectExpr("md5(string(id)) AS key", f"{value} AS value"))
+        rewritten.append(table.read().inputFiles()[0].count("-full"))
+    assert rewritten == [0, 0, 0, 1]
+    assert tuples(table.read().groupBy("value").count()) == [(0, 1000), (2, 3999), (3, 1)]
+
+
 def test_a_copy_of_an_extract_can_be_reopened_and_never_changes_it(spark, tmp_path):
     extract = Extract(spark, write_extract(tmp_path / "in", stemming_changes=[version("old")]))
     copy = Warehouse.copy_of(extract, str(tmp_path / "copy"), [VOTE])
