@@ -75,4 +75,9 @@ def report_build(spark: SparkSession, folder: str, output: str | None = None) ->
 
 def _vote_models(spark: SparkSession, folder: str) -> Models:
     """Models for work on several marts, which then resolve votes and decisions only once."""
-    return Models.of_extract(spark, folder, PINNED).compute_once("stg_votes", "decisions_in_scope")
+    models = Models.of_extract(spark, folder, PINNED)
+    without_texts = {
+        "stg_votes": models.stg_votes.drop("vote_nl", "actor_name", "actor_party"),
+        "decisions_in_scope": models.decisions_in_scope.drop("decision_text"),
+    }
+    return models.use(without_texts).compute_once(*without_texts)
