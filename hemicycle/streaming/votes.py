@@ -23,8 +23,7 @@ from hemicycle.plans.core import party_keys
 from hemicycle.plans.marts import MONTH
 from hemicycle.plans.models import Models
 from hemicycle.plans.schemas import MARTS
-from hemicycle.session import concurrently
-from hemicycle.sources.scratch import materialize, materialized
+from hemicycle.sources.scratch import materialized
 from hemicycle.sources.tables import KeyedTable, Table
 from hemicycle.streaming.job import StreamingJob
 
@@ -78,14 +77,15 @@ class LiveTally(VoteCounter):
 class LiveAgreement(VoteCounter):
     """Keeps `mart_party_agreement` equal to a full build over the votes seen so far.
 
-    Decisions and parties are those of `models` when the job is set up.
+    Decisions and parties are stored as `models` has them when the job is first set up, so that a
+    vote is always withdrawn from the month and the party under which it was counted.
     """
 
     def __init__(self, models: Models, path: str) -> None:
         super().__init__(models.spark, path)
         dated = on_calendar(models.dim_decision, "decided_on", models.settings)
-        dimensions = [dated.select("decision_id", *MONTH), party_keys(models.stg_parties)]
-        self._decisions, self._parties = concurrently(self.spark, materialize, dimensions)
+        self._decisions = self._fixed("decisions", dated.select("decision_id", *MONTH))
+        self._parties = self._fixed("parties", party_keys(models.stg_parties))
         stance_schema = """term_id bigint, month_start date, item string, voter string,
             in_favour boolean, weight bigint"""
         self._stances = KeyedTable(self.spark, f"{path}/stances", stance_schema, "item")
@@ -115,6 +115,11 @@ class LiveAgreement(VoteCounter):
     def result(self) -> DataFrame:
         return self._mart.read()
 
+    def _fixed(self, name: str, rows: DataFrame) -> DataFrame:
+        table = Table(self.spark, f"{self.path}/{name}", rows.schema.toDDL())
+        table.replace(rows, label="setup")
+        return table.read()
+
 
 def _added(stored: DataFrame, moves: DataFrame, keys: list[str]) -> DataFrame:
     """The sums of all other columns of both tables, per key."""

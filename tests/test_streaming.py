@@ -59,7 +59,7 @@ def inbox(spark, tmp_path):
 
 @pytest.fixture
 def with_stops(monkeypatch):
-    """Runs a stream again and again, making it fail right after each write that is new."""
+    """Runs a job again and again, making it fail once after its write to each table."""
 
     def run(drain):
         add, written = Writes.add, set()
@@ -76,7 +76,7 @@ def with_stops(monkeypatch):
             while True:
                 try:
                     return drain()
-                except StreamingQueryException as stop:
+                except (StreamingQueryException, OSError) as stop:
                     assert "stopped for the test" in str(stop)
 
     return run
@@ -127,6 +127,19 @@ def test_other_keys_that_pass_a_crowded_filter_change_nothing(spark, tangled, mo
     assert_same_rows(query(spark, tangled), expected_by_sql(tangled, query.__name__))
 
 
+def test_agreement_keeps_its_parties_across_a_restart(spark, tmp_path, inbox):
+    def run(name, votes, **other_logs):
+        folder = write_extract(tmp_path / name, **{**house_logs(), **other_logs})
+        job = LiveAgreement(Models.of_extract(spark, folder, PINNED), str(tmp_path / "job"))
+        inbox.deliver(VOTE, votes)
+        job.drain(inbox.stream(VOTE))
+        return folder, job.result()
+
+    original, _ = run("original", FIRST_VOTES, stemming_changes=FIRST_VOTES + LATER_VOTES)
+    _, result = run("renamed", LATER_VOTES, fractie_changes=[version("C", afkorting="Z")])
+    assert_same_rows(result, expected_by_sql(original, "mart_party_agreement"))
+
+
 def test_a_change_counts_once_however_late_it_is_repeated(spark, tmp_path, inbox, with_stops):
     job, changes = ChangeCounts(spark, str(tmp_path / "job")), all_logs(inbox.stream, [VOTE])
     inbox.deliver(VOTE, [version("a", token=1), version("from the snapshot")])
