@@ -47,16 +47,20 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+def materialized(
+    rows: DataFrame, partition_by: str | None = None, compression: str | None = None
+) -> Iterator[DataFrame]:
     """`materialize` for the length of a block, for jobs that would otherwise pile up tables."""
     path = scratch_path(rows.sparkSession, "table")
     try:
-        yield _store(rows, path, partition_by)
+        yield _store(rows, path, partition_by, compression)
     finally:
         own = Location(rows.sparkSession, path)
         own.file_system.delete(own.hadoop_path, True)
 
 
-def _store(rows: DataFrame, path: str, partition_by: str | None) -> DataFrame:
-    rows.write.parquet(path, partitionBy=partition_by)
+def _store(
+    rows: DataFrame, path: str, partition_by: str | None = None, compression: str | None = None
+) -> DataFrame:
+    rows.write.parquet(path, partitionBy=partition_by, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
