@@ -5,15 +5,16 @@ sequences that have room for exactly `g` more tokens, each piece goes where the
 squared becomes least. That keeps every size of gap on offer, so most sequences end up exactly full.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from hemicycle.llm.frames import ranked
-from hemicycle.llm.tasks import Batches, map_batches
+from hemicycle.llm.tasks import ship_library
 from hemicycle.operators.joins import lookup
 from hemicycle.sources.scratch import materialized
 
@@ -51,29 +52,24 @@ def pack(
 
     The pieces are dealt out by length into groups of at most `group_pieces`, so every group has the
     same mix of lengths, however many copies or equal lengths there are. Each group is packed on its
-    own, longest piece first. Repeated rows and null ids are packed like any others, and the layout
-    does not depend on how the input is partitioned. A piece that cannot fit fails the job.
+    own. Repeated rows and null ids are packed like any others, and the layout does not depend on
+    how the input is partitioned. A piece that cannot fit fails the job.
     """
     with materialized(pieces.select(_PIECE)) as stored:
         numbered, total = ranked(stored, "length", "doc_id", "piece", "start", "ids_crc32")
     groups = max(-(-total // group_pieces), 1)
-    dealt = numbered.withColumn("group", F.col("rank") % groups).repartition("group")
-
-    def place(batches: Batches) -> Iterator[list]:
-        current, packer = None, None
-        for batch in batches:
-            places = np.empty((len(batch), 2), np.int64)
-            rows = zip(batch["group"].to_numpy().tolist(), batch["length"].to_numpy().tolist())
-            for at, (group, length) in enumerate(rows):
-                if group != current:
-                    current, packer = group, SumOfSquares(capacity)
-                sequence, offset = packer.place(length)
-                places[at] = sequence * groups + group, offset
-            yield [*batch.select(_PIECE).columns, *places.T]
+
+    def place(group: pa.Table) -> pa.Table:
+        group = group.sort_by("rank")
+        sequences, offsets = pack_lengths(group["length"].to_pylist(), capacity)
+        sequence_ids = sequences * groups + group["group"].to_numpy()
+        return pa.table([*group.select(_PIECE).columns, sequence_ids, offsets], schema.names)
 
     schema = StructType([numbered.schema[name] for name in _PIECE])
     schema = schema.add("sequence_id", LongType()).add("offset", LongType())
-    return map_batches(dealt.sortWithinPartitions("group", F.desc("rank")), place, schema)
+    ship_library(pieces.sparkSession)
+    dealt = numbered.withColumn("group", F.col("rank") % groups)
+    return dealt.groupBy("group").applyInArrow(place, schema)
 
 
 def assemble(layout: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -91,6 +87,24 @@ def assemble(layout: DataFrame, pieces: DataFrame) -> DataFrame:
     )
 
 
+def pack_lengths(lengths: list[int], capacity: int) -> np.ndarray:
+    """The sequences and the offsets of one group's pieces.
+
+    The longest piece has its turn, unless another is exactly as long as the gap just left.
+    """
+    waiting = defaultdict(list)
+    for at, length in enumerate(lengths):
+        waiting[length].append(at)
+    packer, places = SumOfSquares(capacity), np.empty((2, len(lengths)), np.int64)
+    for longest in sorted(waiting, reverse=True):
+        gap = longest
+        while waiting[length := gap if waiting[gap] else longest]:
+            sequence, offset = packer.place(length)
+            places[:, waiting[length].pop()] = sequence, offset
+            gap = capacity - offset - length
+    return places
+
+
 class SumOfSquares:
     """The open sequences of one group, by the size of their gap."""
 

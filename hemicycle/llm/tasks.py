@@ -27,7 +27,7 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """`mapInArrow` for a function that yields its columns in the order of `schema`."""
-    _ship_library(rows.sparkSession)
+    ship_library(rows.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema)
 
@@ -128,7 +128,7 @@ def sum_over_tasks(
 
 
 @cache
-def _ship_library(spark: SparkSession) -> None:
+def ship_library(spark: SparkSession) -> None:
     """Let the executors import this package whether or not it is installed there."""
     package = Path(__file__).parents[1]
     if not package.is_dir():
