@@ -1,8 +1,12 @@
 -- uses: all_log_rows
 WITH changes AS (
-    SELECT DISTINCT ON (entity, id, resume_token, source_updated) *,
+    SELECT *,
         count(*) OVER (PARTITION BY entity, id, resume_token, source_updated) - 1 AS repeats
-    FROM all_log_rows WHERE resume_token IS NOT NULL ORDER BY loaded_at
+    FROM all_log_rows WHERE resume_token IS NOT NULL
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY entity, id, resume_token, source_updated
+        ORDER BY loaded_at
+    )
 )
 SELECT entity, date_trunc('month', timezone('UTC', loaded_at))::DATE AS load_month,
     count(*) AS changes, count(*) FILTER (deleted) AS tombstones, sum(repeats)::BIGINT AS replays,

@@ -1,14 +1,20 @@
 -- uses: fct_member_vote
 WITH days AS (SELECT DISTINCT decided_on AS day FROM fct_member_vote),
 seats AS (
-    SELECT DISTINCT ON (day, id) * FROM days JOIN fractie_zetel_changes
+    SELECT * FROM days JOIN fractie_zetel_changes
         ON (timezone('Europe/Amsterdam', source_updated)::DATE > day) IS NOT TRUE
-    ORDER BY source_updated DESC NULLS LAST, resume_token DESC NULLS LAST, loaded_at DESC
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY day, id
+        ORDER BY source_updated DESC NULLS LAST, resume_token DESC NULLS LAST, loaded_at DESC
+    )
 ),
 assignments AS (
-    SELECT DISTINCT ON (day, id) * FROM days JOIN fractie_zetel_persoon_changes
+    SELECT * FROM days JOIN fractie_zetel_persoon_changes
         ON (timezone('Europe/Amsterdam', source_updated)::DATE > day) IS NOT TRUE
-    ORDER BY source_updated DESC NULLS LAST, resume_token DESC NULLS LAST, loaded_at DESC
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY day, id
+        ORDER BY source_updated DESC NULLS LAST, resume_token DESC NULLS LAST, loaded_at DESC
+    )
 ),
 known AS (
     SELECT a.day AS decided_on, a.persoon_id AS member_id, min(s.fractie_id) AS known_party_id

@@ -9,9 +9,12 @@ SELECT coalesce(o.id, n.id) AS id,
     o.source_updated AS old_updated, n.source_updated AS new_updated
 FROM (
     SELECT * FROM (
-        SELECT DISTINCT ON (id) * FROM besluit_changes
+        SELECT * FROM besluit_changes
         WHERE loaded_at < TIMESTAMPTZ '2026-01-01 00:00:00+00'
-        ORDER BY source_updated DESC NULLS LAST, resume_token DESC NULLS LAST, loaded_at DESC
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY id
+            ORDER BY source_updated DESC NULLS LAST, resume_token DESC NULLS LAST, loaded_at DESC
+        )
     ) WHERE NOT deleted
 ) o FULL JOIN live_decisions n ON n.id = o.id
 WHERE change <> 'update' OR changed_columns <> []

@@ -1,2 +1,6 @@
-SELECT DISTINCT ON (id, source_updated) *, count(*) OVER (PARTITION BY id, source_updated) AS copies
-FROM stemming_changes ORDER BY resume_token DESC NULLS LAST, loaded_at DESC
+SELECT *, count(*) OVER (PARTITION BY id, source_updated) AS copies
+FROM stemming_changes
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY id, source_updated
+    ORDER BY resume_token DESC NULLS LAST, loaded_at DESC
+)

@@ -1,5 +1,5 @@
 WITH delivered AS (
-    SELECT DISTINCT ON (entity, id, source_updated, origin)
+    SELECT
         entity, id, source_updated, origin, resume_token, content
     FROM (
         SELECT 'Stemming' AS entity, *, to_json(t) AS content FROM stemming_changes t
@@ -22,7 +22,11 @@ WITH delivered AS (
         UNION ALL BY NAME
         SELECT 'FractieZetelPersoon' AS entity, *, to_json(t) AS content
         FROM fractie_zetel_persoon_changes t
-    ) ORDER BY resume_token DESC NULLS LAST, loaded_at DESC
+    )
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY entity, id, source_updated, origin
+        ORDER BY resume_token DESC NULLS LAST, loaded_at DESC
+    )
 )
 SELECT f.entity, f.id, f.source_updated, column_name, f.resume_token
 FROM delivered f

@@ -38,7 +38,8 @@ def on_each(spark: SparkSession, query: Callable, *folders: str) -> dict[str, pa
 
 def run_sql(folder: str, sql: str, loaded_before: str | None = None) -> pa.Table:
     """The result in DuckDB over an extract, or over its logs as loaded before a day."""
-    with duckdb.connect() as database:
+    # With one thread, the expected rows cannot depend on timing.
+    with duckdb.connect(config={"threads": 1}) as database:
         database.sql("SET TimeZone = 'UTC'")
         for file in Path(folder).glob("*.parquet"):
             rows = database.read_parquet(str(file))

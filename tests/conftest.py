@@ -42,9 +42,16 @@ def warehouse(spark, tmp_path):
 
 
 @pytest.fixture(scope="session")
-def realistic():
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def realistic(data_folder):
     """An extract with the volumes and the faults of real data."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return os.path.join(data_folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")
