@@ -1,9 +1,9 @@
-"""How often each two voters took the same side, computed as a product of bit matrices.
+"""How often each two voters took the same side.
 
-Votes are never paired one by one. Items are numbered and each voter's votes on 64 of them are
-packed into one word per side. Two voters are then compared on 64 items at once with AND and a
-bit count. Votes are counted up before they are shuffled, so an item weighs at most two rows per
-voter however many votes it drew.
+Votes are counted up before they are shuffled, so an item weighs at most two rows per voter however
+many votes it drew. A few voters, such as parties, are then paired item by item. For many voters,
+each one's votes on 64 items are packed into one word per side, and two voters are compared on 64
+items at once with AND and a bit count.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hemicycle.sources.scratch import materialize
+
 WORD_BITS = 64
+ITEMS_PER_LANE = 32 * WORD_BITS
 
 
 def count_stances(
@@ -26,12 +29,27 @@ def count_stances(
     return sided.groupBy(*groups, *stance).agg(F.expr(f"sum({weight}) AS weight"))
 
 
-def pair_counts(stances: DataFrame, groups: Sequence[str], *, diagonal: bool = False) -> DataFrame:
+def pair_counts_by_item(stances: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group and voters `a` < `b`: `both` pairs of votes on one item, `same` of them alike.
 
-    `stances` has the shape that `count_stances` gives. Voters that never met have no row. With
-    `diagonal`, each voter is also compared with themselves.
+    `stances` has the shape that `count_stances` gives. Voters that never met have no row.
     """
+    cast = F.collect_list(F.struct("voter", "in_favour", "weight")).alias("stances")
+    pairs = (
+        stances.groupBy(*groups, "item")
+        .agg(cast)
+        .withColumn("one", F.explode_outer("stances"))
+        .withColumn("other", F.explode_outer("stances"))
+        .where("one.voter < other.voter")
+    )
+    return pairs.groupBy(*groups, F.expr("one.voter AS a"), F.expr("other.voter AS b")).agg(
+        F.expr("sum(one.weight * other.weight)").alias("both"),
+        F.expr("sum(if(one.in_favour = other.in_favour, one.weight * other.weight, 0)) AS same"),
+    )
+
+
+def pair_counts(stances: DataFrame, groups: Sequence[str], *, diagonal: bool = False) -> DataFrame:
+    """`pair_counts_by_item` for many voters. With `diagonal`, each also meets themselves."""
     words = _pack(stances, groups)
     left = words.toDF("tile", "a", "a_weight", "a_for", "a_against")
     right = words.toDF("tile", "b", "b_weight", "b_for", "b_against")
@@ -60,7 +78,10 @@ def pair_counts(stances: DataFrame, groups: Sequence[str], *, diagonal: bool = F
 def _pack(stances: DataFrame, groups: Sequence[str]) -> DataFrame:
     """A word per side for each tile of 64 items, voter and weight."""
     # Items are numbered within lanes, so that even a single large group spreads over all tasks.
-    lanes = int(stances.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Their number follows the items, which keeps the words full on a cluster of any size.
+    stances = materialize(stances.select(*groups, "item", "voter", "in_favour", "weight"))
+    lanes = stances.agg(F.approx_count_distinct("item")).first()[0] // ITEMS_PER_LANE + 1
+    cores = stances.sparkSession.sparkContext.defaultParallelism
     slots = (
         stances.withColumn("lane", F.xxhash64(*groups, F.pmod(F.xxhash64("item"), lanes)))
         .withColumn("slot", F.dense_rank().over(Window.partitionBy("lane").orderBy("item")) - 1)
@@ -75,5 +96,5 @@ def _pack(stances: DataFrame, groups: Sequence[str]) -> DataFrame:
         .withColumn("tile", F.struct("lane", "word", *groups))
         .select("tile", "voter", "weight", "for_bits", "against_bits")
         # Words are few bytes but much work, so their partitions must not be merged by size.
-        .repartition(lanes, "tile")
+        .repartition(max(lanes, cores), "tile")
     )

@@ -5,23 +5,28 @@ from pyspark.sql import functions as F
 
 from hemicycle.functions.numbers import total
 from hemicycle.functions.times import local_date
-from hemicycle.operators.agreement import count_stances, pair_counts
+from hemicycle.operators.agreement import count_stances, pair_counts_by_item
 from hemicycle.operators.joins import lookup
 from hemicycle.plans.calendar import on_calendar
 from hemicycle.settings import Settings
 
 MONTH = ("term_id", "month_start")
 NO_PARTY = "no party recorded"
+# The columns that the marts read of the other models, beside those that link them.
+DETAILS = frozenset(
+    """vote party_size is_mistake source_updated abbreviation name_nl decision_type_nl outcome
+    case_type_nl relation actor_party""".split()
+)
 
 
 def party_stances(keyed_votes: DataFrame) -> DataFrame:
-    """Each party's votes for and against per decision, in the shape that `pair_counts` takes."""
+    """Each party's votes for and against per decision."""
     return count_stances(keyed_votes, MONTH, "decision_id", "party")
 
 
 def mart_party_agreement(stances: DataFrame) -> DataFrame:
     """Per month and pair of parties: how often both took a side, and how often the same one."""
-    return pair_counts(stances, MONTH).toDF(
+    return pair_counts_by_item(stances, MONTH).toDF(
         *MONTH, "party_a", "party_b", "decisions_both_voted", "decisions_same_vote"
     )
 
