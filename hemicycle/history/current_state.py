@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.entities import Entity
 from hemicycle.operators.versions import VERSION_ORDER, newest_rows, version_rank
-from hemicycle.sources.tables import KeyedTable
+from hemicycle.sources.bucketed import BucketedTable
 
 
 class CurrentState:
@@ -15,6 +15,9 @@ class CurrentState:
 
     Tombstones are kept, so that an older version that arrives later cannot undo a deletion. The
     outcome is the same for any split, order or repetition of the batches.
+
+    What is stored is itself a change log: the rows that took effect, bucketed by id. A merge writes
+    only its own changes, and neither a merge nor a read shuffles the stored rows.
     """
 
     def __init__(
@@ -22,22 +25,30 @@ class CurrentState:
     ) -> None:
         self.columns = ["id", "deleted", *VERSION_ORDER, *(columns or entity.columns)]
         schema = ", ".join(f"{name} {entity.log_columns[name]}" for name in self.columns)
-        self.table = KeyedTable(spark, path, schema, "id")
+        self.table = BucketedTable(spark, path, schema, ["id"])
+
+    def rows(self, of: DataFrame | None = None) -> DataFrame:
+        """The highest row of all records or of those with these ids, tombstones included."""
+        return newest_rows(self.table.read() if of is None else self.table.rows_of(of))
 
     def live_rows(self) -> DataFrame:
-        return self.table.read().where("NOT deleted").drop("deleted")
+        return self.rows().where("NOT deleted").drop("deleted")
 
     def changes(self, batch: DataFrame) -> DataFrame:
         """For each record on which `batch` takes effect: its `old` row, if any, and its `new`."""
         offered = newest_rows(batch).select("id", F.struct(*self.columns).alias("new"))
-        stored = self.table.read_at_least(batch).select("id", F.struct(*self.columns).alias("old"))
-        compared = offered.join(stored, "id", "left")
+        stored = self.rows(of=batch).select("id", F.struct(*self.columns).alias("old"))
+        compared = self.table.aligned(offered).join(stored.hint("merge"), "id", "left")
         outranks = F.isnull("old") | (version_rank("new") > version_rank("old"))
         return compared.where(outranks).select("old", "new")
 
     def apply(self, changes: DataFrame, label: str | None = None) -> None:
         """Store `changes`. Only they are written, and a failed write leaves the table as it was."""
-        self.table.put(changes.select("new.*"), label=label)
+        self.table.append(changes.select("new.*"), label)
+
+    def rewrite(self) -> None:
+        """Store the table anew, without the versions that later ones have replaced."""
+        self.table.replace(self.rows())
 
     def merge(self, batch: DataFrame) -> None:
         """Insert, update and delete records as a batch of log rows says."""

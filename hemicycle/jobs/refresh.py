@@ -1,6 +1,7 @@
 """Refreshing the agreement mart for just the months that new loads have touched."""
 
 from datetime import date, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,24 +15,37 @@ from hemicycle.plans.models import Models
 from hemicycle.plans.schemas import MARTS
 from hemicycle.plans.staging import stg_votes
 from hemicycle.session import concurrently
-from hemicycle.sources.literals import literal_table
 from hemicycle.sources.scratch import materialize
-from hemicycle.sources.tables import KeyedTable
+from hemicycle.sources.tables import Table
 
 # Beyond this share of the decisions, picking out their votes costs more than resolving all.
 WORTH_NARROWING = 0.5
 
 
 class MonthlyAgreement:
-    """`mart_party_agreement`, stored such that single months can be replaced."""
+    """`mart_party_agreement` as two tables: the counts of every run, and each month's last run."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.table = KeyedTable(spark, path, MARTS["mart_party_agreement"], "month_start")
+        self._counts = Table(spark, f"{path}/counts", f"{MARTS['mart_party_agreement']}, run string")
+        self._months = Table(spark, f"{path}/months", "month_start date, run string")
+
+    def read(self) -> DataFrame:
+        counts, months = self._counts.read(), F.broadcast(self._months.read())
+        return counts.join(months, months.columns, "left_semi").select(counts.columns).drop("run")
+
+    def store(self, mart: DataFrame, months: list[date] | None = None) -> None:
+        """Let these rows stand for some months or for all. The others stay as they are stored."""
+        run = uuid4().hex
+        self._counts.append(mart.withColumn("run", F.lit(run)))
+        listed = self._counts.read().where(F.col("run") == run).select("month_start", "run")
+        if months is not None:
+            listed = listed.union(self._months.read().where(~F.col("month_start").isin(months)))
+        self._months.replace(listed.distinct())
 
     def build(self, models: Models) -> None:
         """Store the mart for all months."""
-        self.table.put(models.mart_party_agreement, keys=self.table.read())
+        self.store(models.mart_party_agreement)
 
     def refresh(self, models: Models, since: datetime) -> list[date]:
         """Take in the log rows loaded from `since` on, and return the months that were replaced.
@@ -47,8 +61,7 @@ class MonthlyAgreement:
         # The calendar bounds the number of months.
         months = sorted(month for (month,) in dated.select("month_start").distinct().collect())
         if months:
-            recounted = _agreement_in(months, dates_now, models)
-            self.table.put(recounted, literal_table(self.spark, zip(months), "month_start date"))
+            self.store(_agreement_in(months, dates_now, models), months)
         return months
 
 
@@ -58,8 +71,9 @@ def _decisions_with_other_votes(earlier: Models, models: Models, since: datetime
     # Any version of a changed vote may be the one that counted, or the one that counts now.
     changed = whole_records(votes, votes.where(F.col("loaded_at") >= since))
     renamed = _differences(party_keys(earlier.stg_parties), party_keys(models.stg_parties))
-    of_renamed = matching(votes, renamed.selectExpr("party_id AS fractie_id"))
-    return changed.unionByName(of_renamed).selectExpr("besluit_id AS decision_id")
+    if not renamed.isEmpty():
+        changed = changed.unionByName(matching(votes, renamed.selectExpr("party_id AS fractie_id")))
+    return changed.selectExpr("besluit_id AS decision_id")
 
 
 def _agreement_in(months: list[date], dates: DataFrame, models: Models) -> DataFrame:

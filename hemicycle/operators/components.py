@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.operators.joins import lookup
-from hemicycle.sources.scratch import materialize
+from hemicycle.sources.scratch import Steps
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +19,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.toDF("a", "b").where("a != b")
     links = links.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
-    links = materialize(links)
+    steps = Steps()
+    links = steps.store(links)
     while not _is_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = steps.store(_small_star(_large_star(links)))
     return links.toDF("node", "component")
 
 

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 
 from hemicycle.sources.scratch import materialize
 
-# 16 MB at most. With ten million keys, about one other key in twenty gets through.
-FILTER_WORDS = 1 << 20
-
 
 def join_hash(keys: Sequence[str], dimension: DataFrame) -> Column:
     """An extra join key that lets adaptive execution split a hot key over tasks.
@@ -39,24 +36,12 @@ def lookup(
     )
 
 
-def possibly_matching(rows: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
-    """The rows that equal some row of `keys` in its columns, and all rows of a few other keys.
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal some row of `keys`, for picking few out of very many.
 
-    The rows are not shuffled. The keys are folded into a Bloom filter of at most `words` words, so
-    what is broadcast has a fixed bound. More keys only let more other rows through.
+    The keys are stored first, so that Spark knows their true size before it shuffles any row.
     """
-    key_hash = f"xxhash64({', '.join(keys.columns)})"
-    word = F.expr(f"pmod({key_hash}, {words})")
-    bits = F.expr(" | ".join(f"(1L << ({key_hash} >> {shift} & 63))" for shift in (40, 46, 52)))
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
-
-
-def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Exactly the rows that equal some row of `keys`, for picking few out of very many."""
-    keys = materialize(keys.distinct())
-    return lookup(possibly_matching(rows, keys), keys, keys.columns, "left_semi")
+    return lookup(rows, materialize(keys.distinct()), keys.columns, "left_semi")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -40,6 +40,13 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def fixed_partitions(spark: SparkSession) -> int:
+    """How many ways to split stored state, which adaptive execution cannot merge later on."""
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -26,6 +26,11 @@ class Location:
         listing = self.file_system.listStatus(self.hadoop_path)
         return sorted(status.getPath().getName() for status in listing)
 
+    def folders(self) -> list[str]:
+        """Those of the `children` that are folders."""
+        listing = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
+        return sorted(status.getPath().getName() for status in listing if status.isDirectory())
+
     def size(self) -> int:
         """The bytes stored at and below this path."""
         return self.file_system.getContentSummary(self.hadoop_path).getLength()

@@ -55,8 +55,26 @@ def materialized(
     try:
         yield _store(rows, path, partition_by, compression)
     finally:
-        own = Location(rows.sparkSession, path)
-        own.file_system.delete(own.hadoop_path, True)
+        _free(rows.sparkSession, path)
+
+
+class Steps:
+    """`materialize` for a loop: each step is freed once the next one is stored."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        previous, self._path = self._path, scratch_path(rows.sparkSession, "step")
+        stored = _store(rows, self._path)
+        if previous:
+            _free(rows.sparkSession, previous)
+        return stored
+
+
+def _free(spark: SparkSession, own_path: str) -> None:
+    own = Location(spark, own_path)
+    own.file_system.delete(own.hadoop_path, True)
 
 
 def _store(

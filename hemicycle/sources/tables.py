@@ -10,17 +10,13 @@ import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from hemicycle.operators.joins import possibly_matching
 from hemicycle.operators.schemas import conform
 from hemicycle.sources.files import Location
 from hemicycle.sources.literals import literal_table
 
 FULL, MORE = "full", "more"
-# A keyed table is rewritten after this many writes, however small they were.
-MAX_WRITES = 500
 _FOLDER_NAME = re.compile(rf"(\d+)-({FULL}|{MORE})(?:-(.+))?")
 
 
@@ -63,7 +59,13 @@ class Writes:
         finished = [w for w in self._started() if current and w.number < current[0].number]
         return [write.path for write in finished if write not in current]
 
-    def add(self, writer: DataFrameWriter, kind: str, label: str | None = None) -> str:
+    def add(
+        self,
+        writer: DataFrameWriter,
+        kind: str,
+        label: str | None = None,
+        save: Callable[[DataFrameWriter, str], None] = DataFrameWriter.save,
+    ) -> str:
         """Write the next folder and return its path.
 
         A write with a label happens once: repeating it, as a restarted stream does, only
@@ -75,7 +77,7 @@ class Writes:
                 return write.path
         number = started[0].number + 1 if started else 1
         path = f"{self.path}/{number:06d}-{kind}" + (f"-{label}" if label else "")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
+        save(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"), path)
         return path
 
 
@@ -101,12 +103,16 @@ class Table:
     def exists(self) -> bool:
         return self._seed is not None or self.writes.newest() is not None
 
+    def without_seed(self) -> "Table":
+        """Just what has been written here."""
+        return Table(self.spark, self.writes.path, self.schema)
+
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not show in the result."""
         writes = list(self.writes.current())
         if not writes:
             return self._seed() if self._seed else literal_table(self.spark, [], self.schema)
-        stored = self.spark.read.schema(self.schema).parquet(*(write.path for write in writes))
+        stored = self._load([write.path for write in writes])
         replaced = writes[-1].kind == FULL
         return stored.unionByName(self._seed()) if self._seed and not replaced else stored
 
@@ -120,58 +126,18 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> int:
         writer = conform(rows, self.schema).write.format("parquet")
-        return Location(self.spark, self.writes.add(writer, kind, label)).size()
+        return Location(self.spark, self.writes.add(writer, kind, label, self._save)).size()
 
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.save(folder)
 
-class KeyedTable:
-    """A table in which a write replaces the rows of some keys and leaves the rest as stored.
-
-    A write costs as much as the keys it touches, and readers take each key from its newest
-    write. Each key is meant to have few rows. Every `compact_after` writes the table is rewritten
-    if they have grown to half its size, which keeps reads short at a steady cost per written row.
-    """
+    def _load(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: str, compact_after: int = 20
-    ) -> None:
-        self.key = key
-        self.schema = schema
-        self.compact_after = compact_after
-        self._table = Table(spark, path, f"{schema}, _present boolean, _write int")
 
-    def read(self) -> DataFrame:
-        """The rows as of now."""
-        return self._resolve(self._table.read()).drop("_present", "_write")
-
-    def read_at_least(self, keys: DataFrame) -> DataFrame:
-        """The rows of these keys and maybe of a few others. The rest is scanned, not shuffled."""
-        stored = possibly_matching(self._table.read(), keys.select(self.key))
-        return self._resolve(stored).drop("_present", "_write")
-
-    def keys_possibly_with(self, values: DataFrame) -> DataFrame:
-        """Every key that has a row matching a row of `values`, and maybe a few others."""
-        return possibly_matching(self._table.read(), values).select(self.key)
-
-    def put(self, rows: DataFrame, keys: DataFrame | None = None, label: str | None = None) -> None:
-        """Replace the rows of every key in `rows`. Any other key in `keys` is left empty."""
-        changes = conform(rows, self.schema).withColumn("_present", F.lit(True))
-        if keys is not None:
-            cleared = keys.select(self.key, F.lit(False).alias("_present")).distinct()
-            changes = changes.unionByName(cleared, allowMissingColumns=True)
-        writes = list(self._table.writes.current())
-        changes = changes.withColumn("_write", F.lit(len(writes)))
-        if self._needs_rewrite(writes):
-            whole = self._resolve(self._table.read().unionByName(changes))
-            self._table.replace(whole.withColumn("_write", F.lit(0)), label)
-        else:
-            self._table.append(changes, label)
-
-    def _needs_rewrite(self, writes: list[Write]) -> bool:
-        if not writes or len(writes) % self.compact_after:
-            return False
-        *later, first = (Location(self._table.spark, write.path).size() for write in writes)
-        return 2 * sum(later) >= first or len(writes) >= MAX_WRITES
-
-    def _resolve(self, stored: DataFrame) -> DataFrame:
-        rank = F.rank().over(Window.partitionBy(self.key).orderBy(F.desc("_write")))
-        return stored.withColumn("_rank", rank).where("_rank = 1 AND _present").drop("_rank")
+def superseded_under(spark: SparkSession, path: str) -> Iterator[str]:
+    """The superseded folders of every table, export and report at or below `path`."""
+    yield from Writes(spark, path).superseded()
+    for name in Location(spark, path).folders():
+        if not _FOLDER_NAME.fullmatch(name):
+            yield from superseded_under(spark, f"{path}/{name}")

@@ -4,6 +4,7 @@
     raw/checkpoints        the feed positions that loads have reached
     raw/storage_ledger     the size of every write
     quarantine             pages that were not allowed to land
+    page_index             the tokens on each feed page that a load has parsed
     marts/<mart>           the stored models
     results/<name>         data check results and run summaries
     report                 the editions of the report document
@@ -25,6 +26,9 @@ from hemicycle.sources.tables import Table
 
 CHECKPOINTS, LEDGER = "checkpoints", "storage_ledger"
 QUARANTINE_SCHEMA = f"{PAGE_SCHEMA}, reasons array<string>"
+PAGE_INDEX_SCHEMA = "page_id bigint, entity string, after_token bigint, last_token bigint"
+STREAMED_PAGES_SCHEMA = f"{PAGE_INDEX_SCHEMA}, start_token bigint"
+LANDING_STREAM = "streams/feed_landing"
 _ORIGIN_FILE = "origin.json"
 
 
@@ -45,6 +49,8 @@ class Warehouse:
             f"raw/{LEDGER}", LEDGER_SCHEMA, self._origin.ledger if origin else None
         )
         self.quarantine = self.table("quarantine", QUARANTINE_SCHEMA)
+        self.page_index = self.table("page_index", PAGE_INDEX_SCHEMA)
+        self.streamed_pages = self.table(f"{LANDING_STREAM}/pages", STREAMED_PAGES_SCHEMA)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from hemicycle.entities import Entity
-from hemicycle.session import is_local
+from hemicycle.session import fixed_partitions
 
 # State grows with the logs, and Spark's default store would keep all of it on the heap.
 STATE_STORE = {
@@ -17,6 +17,8 @@ STATE_STORE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# After so many batches, a job's small appended files are rewritten as large ones.
+REWRITE_EVERY = 100
 
 
 def stream_log(spark: SparkSession, entity: Entity, path: str, files_per_batch: int) -> DataFrame:
@@ -40,13 +42,16 @@ class StreamingJob(ABC):
     def process(self, batch: DataFrame, number: int) -> None:
         """Store the effect of one batch. After a stop, the last batch may come again."""
 
+    def rewrite(self) -> None:
+        """Store the tables that the batches append to anew. This changes no result."""
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the stored progress: at an interval like `1 minute`, or until drained."""
         writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.path}/progress")
-            .foreachBatch(self.process)
+            .foreachBatch(self._on_batch)
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with _state_defaults(self.spark):
@@ -56,14 +61,20 @@ class StreamingJob(ABC):
         """Process what has arrived since the last run, and stop."""
         self.start(stream).awaitTermination()
 
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        batch.persist()
+        try:
+            self.process(batch, number)
+        finally:
+            batch.unpersist()
+        if (number + 1) % REWRITE_EVERY == 0:
+            self.rewrite()
+
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Settings for the queries started in this block, where the session has none of its own."""
-    defaults = dict(STATE_STORE)
-    if is_local(spark):
-        # Each partition gets a store of its own, and adaptive execution does not merge them.
-        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    defaults = {**STATE_STORE, "spark.sql.shuffle.partitions": fixed_partitions(spark)}
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

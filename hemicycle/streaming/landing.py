@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from hemicycle.entities import ENTITIES, Entity
 from hemicycle.ingest import journal, landing
 from hemicycle.ingest.journal import Checkpoint
-from hemicycle.ingest.loader import OVER_BUDGET, Refused, append_to_logs
-from hemicycle.ingest.positions import token_of
+from hemicycle.ingest.loader import append_to_logs, check_budget
+from hemicycle.ingest.positions import page_extents, token_of
 from hemicycle.ingest.validation import check_pages, quarantine
 from hemicycle.settings import Settings
 from hemicycle.sources.files import Location
 from hemicycle.sources.pages import FEED
 from hemicycle.sources.scratch import materialized
-from hemicycle.sources.warehouse import Warehouse
+from hemicycle.sources.warehouse import LANDING_STREAM, Warehouse
 from hemicycle.streaming.job import StreamingJob
 
 
@@ -26,8 +26,8 @@ class FeedLanding(StreamingJob):
     """Appends every change on arriving pages to its entity's log, and quarantines invalid pages.
 
     Pages may come in any order, so a moving checkpoint would lose those that come late. Instead
-    each entity's start is fixed when the job is first set up, and all changes after it land. For
-    the same reason, don't run batch change loads on a warehouse while pages are still due here.
+    each entity's start is fixed when the job is first set up, and all changes after it land. The
+    job records which tokens its pages covered, and batch loads are refused while those leave a gap.
     """
 
     def __init__(
@@ -36,7 +36,7 @@ class FeedLanding(StreamingJob):
         settings: Settings,
         clock: Callable[[], datetime] = lambda: datetime.now(UTC),
     ) -> None:
-        super().__init__(warehouse.spark, f"{warehouse.root}/streams/feed_landing")
+        super().__init__(warehouse.spark, f"{warehouse.root}/{LANDING_STREAM}")
         self.warehouse = warehouse
         self.settings = settings
         self.clock = clock
@@ -49,8 +49,7 @@ class FeedLanding(StreamingJob):
 
     def process(self, batch: DataFrame, number: int) -> None:
         settings = replace(self.settings, now=self.clock())
-        if journal.over_budget(self.warehouse.ledger(), settings.storage_limit):
-            raise Refused(dict.fromkeys(self.starts, OVER_BUDGET))
+        check_budget(self.warehouse, settings, [e for e in ENTITIES if e.name in self.starts])
         # Labels and batch ids must come out the same if this batch is repeated.
         label = f"{self.since:%Y%m%dT%H%M%S}-{number}"
         with materialized(check_pages(batch.where(F.col("api") == FEED)), "entity") as checked:
@@ -66,5 +65,12 @@ class FeedLanding(StreamingJob):
                 return landing.log_rows(rows, entity, batch_ids[entity.name], settings.now)
 
             append_to_logs(self.warehouse, changed, rows_of, FEED, settings, label)
+            if changed:
+                covered = page_extents(checked).withColumn("start_token", token_of(self.starts))
+                self.warehouse.streamed_pages.append(covered.hint("rebalance"), label)
         reached = [Checkpoint(name, head, FEED, batch_ids[name]) for name, head in heads.items()]
         journal.record_checkpoints(self.warehouse, reached, settings.now, label)
+
+    def rewrite(self) -> None:
+        if (covered := self.warehouse.streamed_pages).exists():
+            covered.replace(covered.read())

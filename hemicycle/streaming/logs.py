@@ -1,6 +1,6 @@
 """Jobs over any change log whose state Spark keeps in its state store.
 
-A batch brings the full new value of each key that it touched, so storing it twice does no harm.
+A batch brings only the keys that it touched, so its cost does not grow with what came before.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from hemicycle.entities import Entity
 from hemicycle.functions.times import local_date
 from hemicycle.history.current_state import CurrentState
 from hemicycle.operators.versions import version_rank
-from hemicycle.sources.tables import KeyedTable
+from hemicycle.sources.tables import Table
 from hemicycle.streaming.job import StreamingJob
 
 
@@ -27,10 +27,13 @@ class NewestVersions(StreamingJob):
         return newest.select("id", "row.*")
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self._output.table.put(batch)
+        self._output.table.append(batch)
+
+    def rewrite(self) -> None:
+        self._output.rewrite()
 
     def result(self) -> DataFrame:
-        return self._output.table.read()
+        return self._output.rows()
 
 
 class ChangeCounts(StreamingJob):
@@ -41,26 +44,39 @@ class ChangeCounts(StreamingJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        schema = """day struct<entity string, published_on date>, changes bigint,
-            tombstones bigint, last_token bigint"""
-        self._counts = KeyedTable(spark, f"{path}/counts", schema, "day")
+        schema = """entity string, published_on date, changes bigint, tombstones bigint,
+            last_token bigint"""
+        self._counts = Table(spark, f"{path}/counts", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        changes = stream.where("resume_token IS NOT NULL")
-        changes = changes.select("entity", "id", "resume_token", "api_updated", "deleted")
-        day = F.struct("entity", local_date("api_updated", "UTC").alias("published_on"))
+        # Unlike `dropDuplicates`, an aggregation folds a mass of copies before the shuffle. Within
+        # a stream the current time is that of the batch, also when the batch is repeated.
         return (
-            changes.dropDuplicates()
-            .groupBy(day.alias("day"))
-            .agg(
-                F.count("*").alias("changes"),
-                F.count_if("deleted").alias("tombstones"),
-                F.max("resume_token").alias("last_token"),
-            )
+            stream.where("resume_token IS NOT NULL")
+            .withColumn("seen", F.current_timestamp())
+            .groupBy("entity", "id", "resume_token", "api_updated", "deleted")
+            .agg(F.min("seen").alias("first_seen"))
+            .where(F.col("first_seen") == F.current_timestamp())
         )
 
     def process(self, batch: DataFrame, number: int) -> None:
-        self._counts.put(batch)
+        # The state is saved only by running the batch, which a repeated write would not do.
+        if not batch.count():
+            return
+        new = batch.select(
+            "entity",
+            local_date("api_updated", "UTC").alias("published_on"),
+            F.expr("1L AS changes"),
+            F.expr("if(deleted, 1L, 0L) AS tombstones"),
+            F.expr("resume_token AS last_token"),
+        )
+        totals = new.unionByName(self.result()).groupBy("entity", "published_on")
+        totals = totals.agg(
+            F.sum("changes").alias("changes"),
+            F.sum("tombstones").alias("tombstones"),
+            F.max("last_token").alias("last_token"),
+        )
+        self._counts.replace(totals, str(number))
 
     def result(self) -> DataFrame:
-        return self._counts.read().select("day.*", "changes", "tombstones", "last_token")
+        return self._counts.read()

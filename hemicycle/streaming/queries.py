@@ -1,63 +1,109 @@
-"""The streaming jobs as named queries: an extract is replayed through each, with restarts."""
+"""The streaming jobs over the files of an extract, which they read where they lie.
+
+A job that is given the same `Following.path` again takes up only the files that have arrived since.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemicycle.entities import CASE, CASE_ACTOR, ENTITIES, VOTE
+from hemicycle.entities import VOTE
 from hemicycle.plans.models import Models
-from hemicycle.settings import PINNED, UNLIMITED
-from hemicycle.sources.extract import Extract, all_logs
-from hemicycle.sources.pages import FEED
+from hemicycle.settings import UNLIMITED, Settings
+from hemicycle.sources.extract import Extract, LogReader, all_logs
+from hemicycle.sources.files import Location
+from hemicycle.sources.pages import stream_pages
 from hemicycle.sources.scratch import scratch_path
 from hemicycle.sources.warehouse import Warehouse
+from hemicycle.streaming.job import StreamingJob, stream_log
 from hemicycle.streaming.landing import FeedLanding
 from hemicycle.streaming.logs import ChangeCounts, NewestVersions
-from hemicycle.streaming.replay import replay_logs, replay_pages
 from hemicycle.streaming.signers import SignerMatches, actors_and_cases
 from hemicycle.streaming.votes import LiveAgreement, LiveTally
 
 
-def stream_feed_landing(spark: SparkSession, folder: str) -> DataFrame:
+@dataclass(frozen=True)
+class Following:
+    """How a job follows its input.
+
+    Attributes:
+        path: where it keeps its progress and results; by default a temporary folder.
+        inbox: where the streamed tables arrive, if not in the folder of the fixed ones.
+        files_per_batch: the most files of a table in one batch.
+        every: keep running at this interval, like `1 minute`, instead of ending once drained.
+        settings: the clock and the scope.
+    """
+
+    path: str | None = None
+    inbox: str | None = None
+    files_per_batch: int = 1000
+    every: str | None = None
+    settings: Settings = UNLIMITED
+
+    def job_path(self, spark: SparkSession) -> str:
+        return self.path or scratch_path(spark, "stream")
+
+    def logs(self, spark: SparkSession, folder: str) -> LogReader:
+        inbox = self.inbox or folder
+        return lambda e: stream_log(spark, e, f"{inbox}/{e.table}*", self.files_per_batch)
+
+    def run(self, job: StreamingJob, stream: DataFrame) -> StreamingJob:
+        job.start(stream, self.every).awaitTermination()
+        return job
+
+
+def stream_feed_landing(
+    spark: SparkSession, folder: str, how: Following = Following()
+) -> DataFrame:
     """Land the feed pages in empty logs as they arrive, and count each change's deliveries."""
-    extract = Extract(spark, folder)
-    warehouse = Warehouse.copy_of(extract, entities=[])
-    job = FeedLanding(warehouse, UNLIMITED, clock=lambda: PINNED.now)
-    replay_pages(job, extract.pages().where(F.col("api") == FEED))
+    root, inbox = how.job_path(spark), how.inbox or folder
+    if not Location(spark, root).children():
+        Warehouse.copy_of(Extract(spark, folder), root, entities=[])
+    warehouse = Warehouse(spark, root)
+    as_files = Location(spark, f"{inbox}/api_pages").exists()
+    pages = f"{inbox}/api_pages" if as_files else f"{inbox}/api_pages.parquet*"
+    job = FeedLanding(warehouse, how.settings, clock=lambda: how.settings.now)
+    how.run(job, stream_pages(spark, pages, how.files_per_batch))
     change = ["entity", "resume_token", "id", "deleted", "source_updated"]
     return all_logs(warehouse.log).groupBy(change).agg(F.count("*").alias("deliveries"))
 
 
-def stream_current_votes(spark: SparkSession, folder: str) -> DataFrame:
+def stream_current_votes(
+    spark: SparkSession, folder: str, how: Following = Following()
+) -> DataFrame:
     """The newest version of every vote, tombstones included, as kept over the vote stream."""
-    job = NewestVersions(spark, scratch_path(spark, "stream"), VOTE)
-    replay_logs(job, Extract(spark, folder).log, [VOTE])
-    return job.result()
+    job = NewestVersions(spark, how.job_path(spark), VOTE)
+    return how.run(job, how.logs(spark, folder)(VOTE)).result()
 
 
-def stream_change_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_change_counts(
+    spark: SparkSession, folder: str, how: Following = Following()
+) -> DataFrame:
     """The changes published per entity and day, as counted over the streams of all logs."""
-    job = ChangeCounts(spark, scratch_path(spark, "stream"))
-    replay_logs(job, Extract(spark, folder).log, ENTITIES, all_logs)
-    return job.result()
+    job = ChangeCounts(spark, how.job_path(spark))
+    return how.run(job, all_logs(how.logs(spark, folder))).result()
 
 
-def stream_decision_tally(spark: SparkSession, folder: str) -> DataFrame:
+def stream_decision_tally(
+    spark: SparkSession, folder: str, how: Following = Following()
+) -> DataFrame:
     """The seats for and against each decision, as kept over the vote stream."""
-    job = LiveTally(spark, scratch_path(spark, "stream"))
-    replay_logs(job, Extract(spark, folder).log, [VOTE])
-    return job.result()
+    job = LiveTally(spark, how.job_path(spark))
+    return how.run(job, how.logs(spark, folder)(VOTE)).result()
 
 
-def stream_party_agreement(spark: SparkSession, folder: str) -> DataFrame:
+def stream_party_agreement(
+    spark: SparkSession, folder: str, how: Following = Following()
+) -> DataFrame:
     """The agreement mart, as kept over the vote stream."""
-    models = Models.of_extract(spark, folder, PINNED)
-    job = LiveAgreement(models, scratch_path(spark, "stream"))
-    replay_logs(job, models.log, [VOTE])
-    return job.result()
+    job = LiveAgreement(Models.of_extract(spark, folder, how.settings), how.job_path(spark))
+    return how.run(job, how.logs(spark, folder)(VOTE)).result()
 
 
-def stream_actor_case_match(spark: SparkSession, folder: str) -> DataFrame:
+def stream_actor_case_match(
+    spark: SparkSession, folder: str, how: Following = Following()
+) -> DataFrame:
     """Each signer with the state of their case, as kept over the actor and case streams."""
-    job = SignerMatches(spark, scratch_path(spark, "stream"))
-    replay_logs(job, Extract(spark, folder).log, [CASE_ACTOR, CASE], actors_and_cases)
-    return job.result()
+    job = SignerMatches(spark, how.job_path(spark))
+    return how.run(job, actors_and_cases(how.logs(spark, folder))).result()

@@ -12,13 +12,17 @@ from hemicycle.functions.text import recode
 from hemicycle.history.current_state import CurrentState
 from hemicycle.operators.joins import lookup
 from hemicycle.plans.codes import CASE_TYPES, OTHER_CASE_TYPE, SIGNING_RELATIONS
-from hemicycle.session import concurrently
 from hemicycle.sources.extract import LogReader
-from hemicycle.sources.tables import KeyedTable
+from hemicycle.sources.scratch import materialized
 from hemicycle.streaming.job import StreamingJob
+from hemicycle.streaming.sums import RunningSums
 
 MATCH_SCHEMA = """case_actor_id string, case_id string, relation string, actor_party string,
-    state string, case_type string"""
+    state string, case_type string, lane int, sign bigint"""
+# The signers of one case are spread over so many buckets.
+LANES = 16
+
+_SIGNER = ("case_actor_id", "case_id", "relation", "actor_party", "sign")
 
 
 def actors_and_cases(log: LogReader) -> DataFrame:
@@ -40,32 +44,42 @@ class SignerMatches(StreamingJob):
         about_actor = ["zaak_id", "relatie", "actor_fractie"]
         self._actors = CurrentState(spark, f"{path}/actors", CASE_ACTOR, about_actor)
         self._cases = CurrentState(spark, f"{path}/cases", CASE, ["soort"])
-        self._matches = KeyedTable(spark, f"{path}/matches", MATCH_SCHEMA, "case_actor_id")
+        self._matches = RunningSums(
+            spark, f"{path}/matches", MATCH_SCHEMA, ["case_id", "lane"], ["sign"]
+        )
 
     def process(self, batch: DataFrame, number: int) -> None:
-        actors, cases = batch.where("NOT is_case"), batch.where("is_case")
-        sides = {self._actors: actors, self._cases: cases}
-        concurrently(self.spark, lambda state: state.merge(sides[state]), sides)
-
-        of_new_cases = self._actors.table.keys_possibly_with(cases.selectExpr("id AS zaak_id"))
-        touched = actors.select("id").unionByName(of_new_cases)
-        signers = (
-            self._actors.table.read_at_least(touched)
-            .withColumn("relation", recode("relatie", SIGNING_RELATIONS))
-            .where("NOT deleted AND relation IS NOT NULL")
-            .selectExpr(
-                "id AS case_actor_id",
-                "zaak_id AS case_id",
-                "relation",
-                "actor_fractie AS actor_party",
-            )
-        )
-        their_cases = self._cases.table.read_at_least(signers.selectExpr("case_id AS id"))
-        matches = _matched(signers, their_cases.withColumnRenamed("id", "case_id"))
-        self._matches.put(matches, actors.selectExpr("id AS case_actor_id"), str(number))
+        # The actors are stored last, so a repeated batch finds the same changes among them.
+        cases, label = batch.where("is_case"), str(number)
+        self._cases.apply(self._cases.changes(cases), label)
+        lanes = cases.selectExpr("id AS case_id", f"explode(sequence(0, {LANES - 1})) AS lane")
+        outdated = self._matches.totals(of=lanes)
+        with materialized(self._actors.changes(batch.where("NOT is_case"))) as changes:
+            signers = _signer_moves(changes).unionByName(outdated.select(*_SIGNER))
+            their_cases = self._cases.rows(of=signers.selectExpr("case_id AS id"))
+            matches = _matched(signers, their_cases.withColumnRenamed("id", "case_id"))
+            matches = matches.withColumn("lane", F.pmod(F.hash("case_actor_id"), F.lit(LANES)))
+            withdrawn = outdated.withColumn("sign", -F.col("sign"))
+            self._matches.add(matches.unionByName(withdrawn), label)
+            self._actors.apply(changes, label)
+
+    def rewrite(self) -> None:
+        for stored in (self._actors, self._cases, self._matches):
+            stored.rewrite()
 
     def result(self) -> DataFrame:
-        return self._matches.read()
+        return self._matches.totals().drop("lane", "sign")
+
+
+def _signer_moves(changes: DataFrame) -> DataFrame:
+    """The signers to withdraw, with the `sign` -1, and those to add."""
+    return (
+        changes.selectExpr("stack(2, -1L, old, 1L, new) AS (sign, row)")
+        .withColumn("relation", recode("row.relatie", SIGNING_RELATIONS))
+        .where("NOT row.deleted AND relation IS NOT NULL")
+        .select("row.id", "row.zaak_id", "relation", "row.actor_fractie", "sign")
+        .toDF(*_SIGNER)
+    )
 
 
 def _matched(signers: DataFrame, cases: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from hemicycle.analysis.decisions import seat_sums
 from hemicycle.entities import VOTE
 from hemicycle.functions.text import recode
 from hemicycle.history.current_state import CurrentState
-from hemicycle.operators.agreement import count_stances, pair_counts
+from hemicycle.operators.agreement import count_stances, pair_counts_by_item
 from hemicycle.operators.joins import lookup
 from hemicycle.plans.calendar import on_calendar
 from hemicycle.plans.codes import VOTES
@@ -24,8 +24,9 @@ from hemicycle.plans.marts import MONTH
 from hemicycle.plans.models import Models
 from hemicycle.plans.schemas import MARTS
 from hemicycle.sources.scratch import materialized
-from hemicycle.sources.tables import KeyedTable, Table
+from hemicycle.sources.tables import Table
 from hemicycle.streaming.job import StreamingJob
+from hemicycle.streaming.sums import RunningSums, summed
 
 
 class VoteCounter(StreamingJob):
@@ -55,23 +56,29 @@ class VoteCounter(StreamingJob):
             self.count(votes.where("decision_id IS NOT NULL"), str(number))
             self._votes.apply(changes, str(number))
 
+    def rewrite(self) -> None:
+        self._votes.rewrite()
+
 
 class LiveTally(VoteCounter):
     """Keeps the votes and the seats for and against of every decision that has votes."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        schema = """decision_id string, votes bigint, seats_for bigint, seats_against bigint,
-            seats_not_voted bigint"""
-        self._tally = KeyedTable(spark, f"{path}/tally", schema, "decision_id")
+        amounts = ["votes", *(f"seats_{vote}" for vote in VOTES.values())]
+        schema = ", ".join(["decision_id string", *(f"{name} bigint" for name in amounts)])
+        self._tally = RunningSums(spark, f"{path}/tally", schema, ["decision_id"], amounts)
 
     def count(self, votes: DataFrame, label: str) -> None:
         moves = votes.groupBy("decision_id").agg(F.sum("sign").alias("votes"), *seat_sums("sign"))
-        tally = _added(self._tally.read_at_least(votes), moves, ["decision_id"])
-        self._tally.put(tally, label=label)
+        self._tally.add(moves, label)
+
+    def rewrite(self) -> None:
+        super().rewrite()
+        self._tally.rewrite()
 
     def result(self) -> DataFrame:
-        return self._tally.read().where("votes > 0")
+        return self._tally.totals()
 
 
 class LiveAgreement(VoteCounter):
@@ -88,29 +95,29 @@ class LiveAgreement(VoteCounter):
         self._parties = self._fixed("parties", party_keys(models.stg_parties))
         stance_schema = """term_id bigint, month_start date, item string, voter string,
             in_favour boolean, weight bigint"""
-        self._stances = KeyedTable(self.spark, f"{path}/stances", stance_schema, "item")
+        self._stances = RunningSums(
+            self.spark, f"{path}/stances", stance_schema, ["item"], ["weight"]
+        )
         self._mart = Table(self.spark, f"{path}/mart", MARTS["mart_party_agreement"])
 
     def count(self, votes: DataFrame, label: str) -> None:
         dated = lookup(votes.where("member_id IS NULL"), self._decisions, "decision_id")
         keyed = lookup(dated, self._parties, "party_id")
         moves = count_stances(keyed, MONTH, "decision_id", "party", weight="sign")
-        stance = [name for name in moves.columns if name != "weight"]
-        before = self._stances.read_at_least(votes.selectExpr("decision_id AS item"))
-        before = before.withColumn("was", F.col("weight"))
-        with materialized(_added(before, moves.withColumn("was", F.lit(0)), stance)) as touched:
-            # The touched decisions' pairs are counted as they were and as they are now.
-            twice = touched.selectExpr(*stance, "stack(2, -1, was, 1, weight) AS (sign, weight)")
-            difference = pair_counts(twice.where("weight > 0"), [*MONTH, "sign"]).selectExpr(
-                *MONTH,
-                "a AS party_a",
-                "b AS party_b",
-                "sign * both AS decisions_both_voted",
-                "sign * same AS decisions_same_vote",
-            )
-            mart = _added(self._mart.read(), difference, [*MONTH, "party_a", "party_b"])
-            self._mart.replace(mart.where("decisions_both_voted > 0"), label)
-            self._stances.put(touched.drop("was"), label=label)
+        before = self._stances.totals(of=votes.selectExpr("decision_id AS item"))
+        # The touched decisions' pairs are counted as they were and as they are now.
+        twice = before.withColumn("sign", F.explode(F.lit([-1, 1])))
+        twice = summed(twice.unionByName(moves.withColumn("sign", F.lit(1))), ["weight"])
+        counts = ["decisions_both_voted", "decisions_same_vote"]
+        difference = pair_counts_by_item(twice.where("weight > 0"), [*MONTH, "sign"])
+        difference = difference.selectExpr(*MONTH, "a", "b", "sign * both", "sign * same")
+        mart = summed(self._mart.read().union(difference), counts)
+        self._mart.replace(mart.where("decisions_both_voted > 0"), label)
+        self._stances.add(moves, label)
+
+    def rewrite(self) -> None:
+        super().rewrite()
+        self._stances.rewrite()
 
     def result(self) -> DataFrame:
         return self._mart.read()
@@ -119,9 +126,3 @@ class LiveAgreement(VoteCounter):
         table = Table(self.spark, f"{self.path}/{name}", rows.schema.toDDL())
         table.replace(rows, label="setup")
         return table.read()
-
-
-def _added(stored: DataFrame, moves: DataFrame, keys: list[str]) -> DataFrame:
-    """The sums of all other columns of both tables, per key."""
-    sums = (F.sum(name).alias(name) for name in stored.columns if name not in keys)
-    return stored.unionByName(moves).groupBy(*keys).agg(*sums)

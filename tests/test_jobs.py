@@ -141,6 +141,6 @@ def test_a_refresh_replaces_only_the_touched_months(spark, tmp_path, table, chan
     folder = write_extract(tmp_path / "logs", **logs)
     mart = MonthlyAgreement(spark, str(tmp_path / "mart"))
     before = expected_by_sql(folder, "mart_party_agreement", "2026-09-02")
-    mart.table.put(spark.createDataFrame(before))
+    mart.store(spark.createDataFrame(before))
     assert mart.refresh(Models.of_extract(spark, folder, PINNED), since) == months
-    assert_same_rows(mart.table.read(), expected_by_sql(folder, "mart_party_agreement"))
+    assert_same_rows(mart.read(), expected_by_sql(folder, "mart_party_agreement"))

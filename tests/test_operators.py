@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from hemicycle.operators import intervals, sequences
-from hemicycle.operators.agreement import count_stances, pair_counts
+from hemicycle.operators.agreement import count_stances, pair_counts, pair_counts_by_item
 from hemicycle.operators.components import connected_components
-from hemicycle.operators.joins import lookup, matching, possibly_matching
+from hemicycle.operators.joins import lookup, matching
 from hemicycle.operators.schemas import SchemaMismatch, conform, schema_differences
 from hemicycle.sources.literals import literal_table
 from tests.compare import tuples
@@ -93,13 +93,13 @@ def test_daily_counts(spark, rows):
 @given(st.randoms(use_true_random=True))
 def test_pair_counts_equal_pairing_every_two_votes(spark, draw):
     # More items than fit one word in each lane, one hot item, and a null group.
-    items, voters = [0] * 60 + list(range(900)), ["a", "B", "é", None]
+    items, voters = [0] * 200 + list(range(3000)), ["a", "B", "é", None]
     votes = [
         (None if item % 7 else 1, item, draw.choice(voters), draw.choice(["for", "against", None]))
-        for item in draw.choices(items, k=4000)
+        for item in draw.choices(items, k=12_000)
     ]
     table = literal_table(spark, votes, "term int, item int, voter string, vote string")
-    counted = pair_counts(count_stances(table, ["term"], "item", "voter"), ["term"])
+    stances = count_stances(table, ["term"], "item", "voter")
 
     by_item, both, same = {}, Counter(), Counter()
     for term, item, voter, vote in votes:
@@ -110,7 +110,8 @@ def test_pair_counts_equal_pairing_every_two_votes(spark, draw):
             if a < b:
                 both[term, a, b] += 1
                 same[term, a, b] += a_vote == b_vote
-    assert Counter(tuples(counted)) == Counter((*pair, both[pair], same[pair]) for pair in both)
+    for counted in (pair_counts(stances, ["term"]), pair_counts_by_item(stances, ["term"])):
+        assert Counter(tuples(counted)) == Counter((*pair, both[pair], same[pair]) for pair in both)
 
 
 @few_examples
@@ -166,12 +167,9 @@ def test_lookup_gives_the_rows_of_a_plain_join(spark, how):
     assert tuples(lookup(facts, dimension, "key", how)) == tuples(facts.join(dimension, "key", how))
 
 
-def test_a_crowded_filter_lets_other_keys_through_but_loses_none(spark):
+def test_matching_keeps_exactly_the_rows_of_some_keys(spark):
     rows = spark.range(20_000).selectExpr("string(id DIV 2) AS key")
     keys = spark.range(0, 10_000, 10).selectExpr("string(id) AS key")
-    passed = Counter(tuples(possibly_matching(rows, keys, words=100)))
-    assert set(tuples(keys)) < set(passed) and set(passed.values()) == {2}
-    assert len(passed) < 1000 + 0.08 * 9000
     assert tuples(matching(rows, keys)) == sorted(tuples(keys) * 2)
 
 

@@ -6,11 +6,12 @@ import pytest
 
 from hemicycle.entities import DECISION, VOTE
 from hemicycle.operators.schemas import SchemaMismatch
+from hemicycle.sources.bucketed import BucketedTable
 from hemicycle.sources.extract import Extract
 from hemicycle.sources.jsonl import read_log_lines, write_log_lines
 from hemicycle.sources.literals import literal_table
-from hemicycle.sources.scratch import materialize, materialized, shared_folder
-from hemicycle.sources.tables import KeyedTable, Table
+from hemicycle.sources.scratch import Steps, materialize, materialized, shared_folder
+from hemicycle.sources.tables import Table, superseded_under
 from hemicycle.sources.warehouse import Warehouse
 from tests.builders import log_frame, utc, version, write_extract
 from tests.compare import assert_same_rows, tuples
@@ -58,25 +59,37 @@ def test_a_labelled_write_happens_once(spark, tmp_path, rows):
     assert tuples(table.read()) == [("a", 1)]
 
 
-@pytest.mark.parametrize("compact_after", [1, 2, 20])
-def test_a_keyed_table_replaces_and_empties_single_keys(spark, tmp_path, rows, compact_after):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, "key", compact_after)
-    table.put(rows(("a", 1), ("a", 2), ("b", 1), ("c", 1)))
-    table.put(rows(("a", 3)), keys=rows(("a", None), ("b", None)))
-    table.put(rows(("d", 1), ("d", 1)))
-    assert tuples(table.read()) == [("a", 3), ("c", 1), ("d", 1), ("d", 1)]
-    assert tuples(table.read_at_least(rows(("a", 0), ("b", 0)))) == [("a", 3)]
-    assert any(tmp_path.glob("*-full")) == (compact_after < 3)
-
-
-def test_a_keyed_table_is_rewritten_only_once_its_later_writes_are_large(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, "key", compact_after=1)
-    rewritten = []
-    for value, keys in enumerate([5000, 10, 4000, 1]):
-        table.put(spark.range(keys).selectExpr("md5(string(id)) AS key", f"{value} AS value"))
-        rewritten.append(table.read().inputFiles()[0].count("-full"))
-    assert rewritten == [0, 0, 0, 1]
-    assert tuples(table.read().groupBy("value").count()) == [(0, 1000), (2, 3999), (3, 1)]
+def test_a_bucketed_table_keeps_its_buckets_and_leaves_no_catalog_entry(
+    spark, spark_conf, tmp_path, rows
+):
+    path = str(tmp_path / "it's here")
+    BucketedTable(spark, path, SCHEMA, ["key"]).append(rows(("a", 1), ("b", 1), (None, 1)))
+    spark_conf({"spark.sql.shuffle.partitions": "3"})
+    table = BucketedTable(spark, path, SCHEMA, ["key"])
+    with pytest.raises(Exception, match="stop"):
+        table.append(spark.range(1).selectExpr("'a' AS key", "int(raise_error('stop')) AS value"))
+    before = table.read()
+    table.append(rows(("a", 2)))
+    assert tuples(table.read().groupBy("key").sum()) == [(None, 1), ("a", 3), ("b", 1)]
+    assert tuples(table.rows_of(rows(("a", 0), ("a", 0), ("c", 0)))) == [("a", 1), ("a", 2)]
+    assert (table.buckets, before.count()) == (8, 3)
+    assert spark.sql("SHOW TABLES LIKE 'hemicycle_*'").isEmpty()
+
+
+def test_superseded_folders_are_found_at_any_depth_and_in_any_format(spark, tmp_path, rows):
+    for _ in range(2):
+        Table(spark, f"{tmp_path}/results/run", SCHEMA).replace(rows())
+        write_log_lines(log_frame(spark, VOTE, []), VOTE, f"{tmp_path}/export")
+    found = [Path(path) for path in superseded_under(spark, str(tmp_path))]
+    assert sorted(found) == sorted(tmp_path.rglob("000001-full")) and len(found) == 2
+
+
+def test_a_loops_step_is_freed_once_the_next_is_stored(spark):
+    steps = Steps()
+    first = steps.store(spark.range(3))
+    second = steps.store(first.selectExpr("id + 1 AS id"))
+    assert not any(Path(name.removeprefix("file://")).exists() for name in first.inputFiles())
+    assert tuples(second) == [(1,), (2,), (3,)]
 
 
 def test_a_copy_of_an_extract_can_be_reopened_and_never_changes_it(spark, tmp_path):

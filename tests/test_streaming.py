@@ -1,5 +1,4 @@
 from collections import Counter
-from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -8,13 +7,13 @@ from pyspark.errors import StreamingQueryException
 
 from hemicycle.entities import CASE, CASE_ACTOR, ENTITIES, VOTE
 from hemicycle.ingest import journal
-from hemicycle.operators.joins import possibly_matching
+from hemicycle.ingest.loader import ChangeLoad
 from hemicycle.plans.models import Models
 from hemicycle.settings import PINNED
-from hemicycle.sources import tables
 from hemicycle.sources.extract import all_logs
 from hemicycle.sources.pages import stream_pages
 from hemicycle.sources.tables import Writes
+from hemicycle.streaming import job as streaming_job
 from hemicycle.streaming import queries
 from hemicycle.streaming.job import stream_log
 from hemicycle.streaming.landing import FeedLanding
@@ -22,7 +21,7 @@ from hemicycle.streaming.logs import ChangeCounts, NewestVersions
 from hemicycle.streaming.signers import SignerMatches, actors_and_cases
 from hemicycle.streaming.votes import LiveAgreement, LiveTally
 from tests import by_hand
-from tests.builders import arrow_table, entry, feed_page, version, write_extract
+from tests.builders import arrow_table, entry, feed_page, page, pages_frame, version, write_extract
 from tests.compare import assert_same_rows, expected_by_sql, on_each, tuples
 from tests.house import house_logs, party_vote
 
@@ -117,14 +116,20 @@ def test_vote_jobs_equal_a_batch_run_wherever_they_stop(
 @pytest.mark.parametrize(
     "query",
     [
+        queries.stream_current_votes,
+        queries.stream_change_counts,
         queries.stream_decision_tally,
         queries.stream_party_agreement,
         queries.stream_actor_case_match,
     ],
 )
-def test_other_keys_that_pass_a_crowded_filter_change_nothing(spark, tangled, monkeypatch, query):
-    monkeypatch.setattr(tables, "possibly_matching", partial(possibly_matching, words=1))
-    assert_same_rows(query(spark, tangled), expected_by_sql(tangled, query.__name__))
+def test_tangled_logs_in_several_batches_with_a_rewrite(spark, tangled, inbox, monkeypatch, query):
+    monkeypatch.setattr(streaming_job, "REWRITE_EVERY", 2)
+    for entity in ENTITIES:
+        for part in range(3):
+            inbox.deliver(entity, by_hand.table(tangled, entity.table)[part::3])
+    how = queries.Following(inbox=str(inbox.folder), files_per_batch=1)
+    assert_same_rows(query(spark, tangled, how), expected_by_sql(tangled, query.__name__))
 
 
 def test_agreement_keeps_its_parties_across_a_restart(spark, tmp_path, inbox):
@@ -190,6 +195,22 @@ def test_late_pages_land_and_restarts_add_nothing(spark, tmp_path, warehouse, wi
     assert not warehouse.has_log(CASE)
 
 
+def test_a_batch_load_is_refused_until_the_stream_has_its_missing_page(spark, warehouse):
+    start = journal.Checkpoint("Stemming", 100, "feed", "b")
+    journal.record_checkpoints(warehouse, [start], PINNED.now)
+    job = FeedLanding(warehouse, PINNED)
+
+    def refusals_after(number, *pages):
+        job.process(pages_frame(spark, pages), number)
+        return ChangeLoad(warehouse, pages_frame(spark, []), PINNED, [VOTE]).refusals
+
+    first, second = (feed_page(VOTE, [entry("stemming", "v", at + 1)], at) for at in (100, 101))
+    assert refusals_after(0, page("feed", "Stemming", "<"), second) == {
+        "Stemming": "stream_unresolved"
+    }
+    assert refusals_after(1, first) == {}
+
+
 def test_every_delivery_after_the_start_lands(spark, extracts):
     for folder, rows in on_each(spark, queries.stream_feed_landing, *extracts).items():
         starts = {entity: by_hand.checkpoint(folder, entity) for entity in ENTITIES}
