@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hemicycle.entities import ENTITIES, PERSONAL_PREFIX, Entity
+from hemicycle.entities import ENTITIES, PERSONAL_PREFIX, PRIVATE_FIELDS, Entity
 from hemicycle.functions.text import name_key
 from hemicycle.functions.times import parse_instant
 from hemicycle.ingest.decoding import LINK_MARK, decode_pages, evaluated_once
@@ -27,22 +27,40 @@ from hemicycle.sources.warehouse import Warehouse
 
 IS_VALID = "size(reasons) = 0"
 
-
-def check_pages(pages: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
+# What gives a person's record away in a body that may not parse. A mere reference to one does not.
+_ELEMENT = r"<(?:[\w.-]+:)?"
+_PERSONAL_FIELD = f"(?:{'|'.join([*PRIVATE_FIELDS, 'achternaam'])})"
+_PERSON_RECORD = "(?i)" + "|".join(
+    [
+        rf"{_ELEMENT}content\b[^<>]*>\s*{_ELEMENT}{PERSONAL_PREFIX}",
+        rf"{_ELEMENT}{PERSONAL_PREFIX}[^<>]*[\s:]id\s*=",
+        rf"{_ELEMENT}{_PERSONAL_FIELD}[\s>]",
+        rf'"{_PERSONAL_FIELD}"\s*:',
+        rf"metadata#{PERSONAL_PREFIX}",
+    ]
+)
+
+
+def check_pages(
+    pages: DataFrame, entities: Sequence[Entity] = ENTITIES, *, withhold_persons: bool = True
+) -> DataFrame:
     """Each page with the `reasons` to reject it or, if there are none, its `records`.
 
     A record keeps only declared fields: `values` has the text for each of its entity's columns,
-    with lists as a snapshot writes them. `body` stays only on rejected pages, and not even there
-    if it describes persons. So the result holds nothing private, and may be stored.
+    with lists as a snapshot writes them. `body` stays only on rejected pages. With
+    `withhold_persons` it goes there too if the page is about persons, or shows a person's record
+    under any other entity.
     """
-    withheld = f"{IS_VALID} OR startswith(entity, '{PERSONAL_PREFIX}')"
-    return _inspect(pages, entities).selectExpr(
+    personal = F.col("entity").startswith(PERSONAL_PREFIX) | F.col("body").rlike(_PERSON_RECORD)
+    withheld = F.expr(IS_VALID) | (F.lit(withhold_persons) & personal)
+    inspected = _inspect(pages, entities).withColumn("withheld", withheld)
+    return inspected.selectExpr(
         "page_id",
         "api",
         "entity",
         "after_token",
         "fetched_at",
-        f"if({withheld}, NULL, body) AS body",
+        "if(withheld, NULL, body) AS body",
         "reasons",
         "next_token",
         f"if({IS_VALID}, records, array()) AS records",
@@ -55,10 +73,17 @@ def rejections(checked: DataFrame) -> DataFrame:
 
 
 def quarantine(warehouse: Warehouse, checked: DataFrame) -> None:
-    """Set the rejected pages aside with their reasons, each only once."""
+    """Set the rejected pages aside with their reasons, each once. No new ones, no write."""
     rejected = checked.where(f"NOT {IS_VALID}").drop("next_token", "records")
-    known = warehouse.quarantine.read().select("page_id", "api", "entity", "after_token")
-    warehouse.quarantine.append(rejected.join(known, known.columns, "left_anti").hint("rebalance"))
+    if rejected.isEmpty():
+        return
+    if warehouse.quarantine.exists():
+        fetch = F.struct("page_id", "api", "entity", "after_token").alias("fetch")
+        known = warehouse.quarantine.read().select(fetch)
+        rejected = rejected.select("*", fetch).join(known, "fetch", "left_anti").drop("fetch")
+        if rejected.isEmpty():
+            return
+    warehouse.quarantine.append(rejected.hint("rebalance"))
 
 
 def audit_fields(pages: DataFrame, entities: Sequence[Entity] = ENTITIES) -> DataFrame:

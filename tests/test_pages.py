@@ -138,6 +138,29 @@ def test_a_rejected_page_is_quarantined_once_with_its_body(spark, warehouse):
     validation.quarantine(warehouse, checked)
     validation.quarantine(warehouse, checked)
     assert tuples(warehouse.quarantine.read(), "body", "reasons") == [("<", ["malformed"])]
+    assert len(list(warehouse.quarantine.writes.current())) == 1
+
+
+def test_clean_pages_add_nothing_to_the_quarantine(spark, warehouse):
+    validation.quarantine(warehouse, validation.check_pages(pages_frame(spark, [vote_page()])))
+    assert not warehouse.quarantine.exists()
+
+
+def test_a_persons_record_is_withheld_on_any_entitys_page(spark):
+    # The person is made up for the test.
+    stray = feed_page(VOTE, [entry("persoon", "p", 1, "<geboortedatum>1970-01-01</geboortedatum>")])
+    pages = [
+        stray,
+        {**stray, "body": stray["body"].partition("<geboortedatum")[0]},
+        page("snapshot", "Zaak", '{"value": [{"Id": "p", "Geboortedatum": "1970-01-01"'),
+        feed_page(VOTE, [entry("stemming", "v", None, '<persoon ref="p"/><persoon i:nil="true"/>')]),
+        page("snapshot", "Stemming", '{"value": [{"Id": "v", "Persoon_Id": "p"'),
+    ]
+    bodies, frame = [own["body"] for own in pages], pages_frame(spark, pages)
+    kept = tuples(validation.check_pages(frame), "page_id", "body")
+    assert kept == list(enumerate([None] * 3 + bodies[3:]))
+    whole = validation.check_pages(frame, withhold_persons=False)
+    assert tuples(whole, "page_id", "body") == list(enumerate(bodies))
 
 
 def test_an_entity_of_ones_own_lands_like_any_other(spark):
