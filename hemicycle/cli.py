@@ -12,20 +12,23 @@ from hemicycle.catalog import QUERIES
 from hemicycle.entities import ENTITIES, Entity
 from hemicycle.ingest import journal, loader, monitoring
 from hemicycle.ingest.renewal import renew_raw_tables
+from hemicycle.ingest.resync import resync as resync_logs
 from hemicycle.jobs import sample
 from hemicycle.jobs.build import build_warehouse
 from hemicycle.jobs.daily import NEEDS_ATTENTION, run_daily
 from hemicycle.plans.models import Models
 from hemicycle.plans.schemas import CORE, MARTS, STAGING
-from hemicycle.plans.storage import mart_table, stored_marts
+from hemicycle.plans.storage import stored_marts
 from hemicycle.quality.suite import failing_rows
 from hemicycle.report.document import write_report
 from hemicycle.session import start_session
 from hemicycle.settings import Settings
 from hemicycle.sources.extract import Extract
 from hemicycle.sources.pages import read_pages, stream_pages
+from hemicycle.sources.tables import superseded_under
 from hemicycle.sources.warehouse import Warehouse
 from hemicycle.streaming.landing import FeedLanding
+from hemicycle.streaming.queries import Following
 
 
 def _instant(text: str) -> datetime:
@@ -39,21 +42,25 @@ ARGUMENTS = {
     "extract": {"help": "a folder with the logs, the journal and the pages as Parquet"},
     "folder": {"help": "where the files are written or read"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of: %(choices)s"},
+    "job": {"choices": sorted(name for name in QUERIES if name.startswith("stream_"))},
     "check": {"help": "a check_name from the build's summary"},
     "statement": {"help": "a Spark SQL query over the models"},
     "day": {"type": date.fromisoformat, "help": "a local date like 2026-06-02"},
     "--entity": {"action": "append", "choices": [entity.name for entity in ENTITIES]},
     "--force": {"action": "store_true", "help": "also load entities that have a checkpoint"},
-    "--batches": {"type": int, "default": 1, "help": "checkpointed batches per entity"},
+    "--batch-rows": {"type": int, "help": "how many rows of an entity are written at once"},
+    "--pass-gaps": {"action": "store_true", "help": "go on beyond pages that were never fetched"},
     "--files-per-batch": {"type": int, "default": 1000},
     "--every": {"help": "keep running at this interval, like '1 minute'"},
     "--column": {"help": "model.column, for the checks not_null and relationships"},
     "--output": {"help": "write the whole result to this new folder as Parquet"},
     "--now": {"type": _instant, "help": "run as if at this instant; UTC unless it has an offset"},
     "--scope-start": {"type": date.fromisoformat, "help": "the first day that the models cover"},
-    "--storage-limit": {"type": int, "help": "the storage budget in bytes"},
+    "--storage-limit": {"type": int, "help": "the storage budget in bytes; none by default"},
     "--renew-after-days": {"type": int, "help": "the age at which raw tables are rewritten"},
 }
+SNAPSHOT_OPTIONS = ("--batch-rows", "--storage-limit", "--now")
+LOAD_OPTIONS = ("--pass-gaps", *SNAPSHOT_OPTIONS)
 SHOWN_ROWS = 50
 
 
@@ -112,21 +119,29 @@ def adopt(run: Run) -> None:
     Warehouse.copy_of(Extract(run.spark, run.args.extract), run.args.warehouse)
 
 
-@command("warehouse", "pages", "--entity", "--force", "--storage-limit", "--now")
+@command("warehouse", "pages", "--entity", "--force", *SNAPSHOT_OPTIONS)
 def bootstrap(run: Run) -> bool:
     """Land a snapshot and set the first checkpoints."""
     loader.bootstrap(run.warehouse, run.pages, run.settings, run.entities, force=run.args.force)
     return status(run)
 
 
-@command("warehouse", "pages", "--entity", "--batches", "--storage-limit", "--now")
+@command("warehouse", "pages", "--entity", *LOAD_OPTIONS)
 def load(run: Run) -> bool:
     """Append the feed's changes from each checkpoint on."""
-    job = loader.ChangeLoad(run.warehouse, run.pages, run.settings, run.entities, run.args.batches)
-    return run.show(job.run().summary(), fails_if="stopped")
+    job = loader.ChangeLoad(run.warehouse, run.pages, run.settings, run.entities).run()
+    summary = job.summary().join(job.gaps(), "entity", "left")
+    return run.show(summary, fails_if="stopped OR beyond_gap > 0")
 
 
-@command("warehouse", "pages", "--entity", "--storage-limit", "--now")
+@command("warehouse", "pages", "--entity", "--output", *SNAPSHOT_OPTIONS)
+def resync(run: Run) -> None:
+    """Land a new snapshot in a running warehouse, and show the records that had drifted."""
+    findings = resync_logs(run.warehouse, run.pages, run.settings, run.entities)
+    run.show(findings.where("finding != 'equal'"))
+
+
+@command("warehouse", "pages", "--entity", *LOAD_OPTIONS)
 def recover(run: Run) -> bool:
     """Rebuild lost or never loaded logs from a snapshot, and catch up from the feed."""
     loader.catch_up(run.warehouse, run.pages, run.settings, run.entities)
@@ -140,6 +155,14 @@ def stream(run: Run) -> None:
     FeedLanding(run.warehouse, run.settings).start(pages, run.args.every).awaitTermination()
 
 
+@command("job", "extract", "folder", "--files-per-batch", "--every", "--output", "--now")
+def follow(run: Run) -> None:
+    """Run a streaming job over the files that arrive in an extract, resuming from its folder."""
+    args = run.args
+    how = Following(args.folder, None, args.files_per_batch, args.every, run.settings)
+    run.show(QUERIES[args.job](run.spark, args.extract, how))
+
+
 @command("warehouse", "--renew-after-days", "--storage-limit", "--now")
 def renew(run: Run) -> None:
     """Rewrite all raw tables if the oldest is due."""
@@ -153,7 +176,7 @@ def build(run: Run) -> bool:
     return run.show(build_warehouse(run.warehouse, run.settings).checks, fails_if="NOT build_ok")
 
 
-@command("warehouse", "pages", "--scope-start", "--storage-limit", "--now")
+@command("warehouse", "pages", "--scope-start", *LOAD_OPTIONS)
 def cold_start(run: Run) -> bool:
     """Go from API pages alone to stored marts."""
     loader.catch_up(run.warehouse, run.pages, run.settings)
@@ -166,7 +189,7 @@ def report(run: Run) -> None:
     print(write_report(stored_marts(run.warehouse), run.args.folder, run.settings.min_shared))
 
 
-@command("warehouse", "pages", "--scope-start", "--renew-after-days", "--storage-limit", "--now")
+@command("warehouse", "pages", "--scope-start", "--renew-after-days", *LOAD_OPTIONS)
 def daily(run: Run) -> bool:
     """Load changes, renew old tables, rebuild the marts and write the report."""
     return run.show(run_daily(run.warehouse, run.pages, run.settings), fails_if=NEEDS_ATTENTION)
@@ -193,14 +216,11 @@ def freshness(run: Run) -> bool:
     return run.show(rows, fails_if="status = 'error'")
 
 
-@command("warehouse")
+@command("folder")
 def superseded(run: Run) -> None:
-    """List the folders of raw tables and marts that can be removed once no job reads them."""
-    warehouse = run.warehouse
-    marts = (mart_table(warehouse, name) for name in MARTS)
-    for table in (*warehouse.raw_tables().values(), *marts):
-        for folder in table.writes.superseded():
-            print(folder)
+    """List what can be removed from a warehouse, export or job folder once no job reads it."""
+    for folder in superseded_under(run.spark, run.args.folder.rstrip("/")):
+        print(folder)
 
 
 @command("warehouse", "check", "--column", "--output", "--scope-start", "--now")

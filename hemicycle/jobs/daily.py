@@ -16,9 +16,10 @@ from hemicycle.sources.warehouse import Warehouse
 RUN_SUMMARY_SCHEMA = """
     run_at timestamp, entity string, mode string, refusal string, stopped boolean,
     rows_loaded bigint, raw_rows bigint, checkpoint_token bigint, last_run_at timestamp,
-    age_days bigint, state string, renewed boolean, over_budget boolean, build_ok boolean"""
+    age_days bigint, state string, renewed boolean, over_budget boolean, build_ok boolean,
+    beyond_gap bigint, gap_after bigint, gap_through bigint"""
 
-NEEDS_ATTENTION = "mode = 'refused' OR stopped OR over_budget OR NOT build_ok"
+NEEDS_ATTENTION = "mode = 'refused' OR stopped OR beyond_gap > 0 OR over_budget OR NOT build_ok"
 
 
 def run_daily(
@@ -26,8 +27,8 @@ def run_daily(
 ) -> DataFrame:
     """Load changes, renew old tables, rebuild the marts and write the report.
 
-    A refused load, a stopped feed, a spent budget and failing checks don't end the run. They are
-    recorded in the run summary, which has one row per entity and is stored and returned.
+    A refused load, a stop or a gap in the feed, a spent budget and failing checks don't end the
+    run. They are recorded in the run summary, which has a row per entity and is stored and returned.
     """
     load = ChangeLoad(warehouse, pages, settings)
     if not load.refusals:
@@ -42,6 +43,7 @@ def run_daily(
         build_ok = build.ok
 
     loaded = load.summary().select("entity", "mode", "stopped", "rows_loaded")
+    loaded = loaded.join(load.gaps(), "entity", "left").fillna(0, ["beyond_gap"])
     of_run = {
         "run_at": F.lit(settings.now),
         "refusal": recode("entity", load.refusals).cast("string"),

@@ -1,5 +1,7 @@
 """The jobs as named queries. Each runs in a temporary warehouse and leaves the extract alone."""
 
+from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 
@@ -7,14 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hemicycle.entities import DECISION, ENTITIES, VOTE, Entity
-from hemicycle.ingest.journal import current_checkpoints
-from hemicycle.ingest.loader import ChangeLoad, bootstrap, catch_up
+from hemicycle.ingest.journal import current_checkpoints, feed_positions
+from hemicycle.ingest.loader import ChangeLoad, OverBudget, bootstrap, catch_up, finish_bootstrap
 from hemicycle.ingest.renewal import renew_raw_tables
+from hemicycle.ingest.resync import resync
 from hemicycle.jobs.build import build_warehouse, model_inventory
 from hemicycle.jobs.daily import run_daily
 from hemicycle.jobs.refresh import MonthlyAgreement
 from hemicycle.jobs.sample import export_sample, load_sample
 from hemicycle.operators.assertions import row_counts
+from hemicycle.operators.joins import union_all
 from hemicycle.operators.versions import current_rows
 from hemicycle.plans.models import Models
 from hemicycle.plans.storage import mart_table
@@ -25,6 +29,7 @@ from hemicycle.sources.literals import literal_table
 from hemicycle.sources.scratch import scratch_path
 from hemicycle.sources.warehouse import Warehouse
 
+BATCH_ROWS = 5000
 SAMPLE_DAY = date(2026, 6, 2)
 LAST_REFRESH = datetime(2026, 8, 25, tzinfo=UTC)
 
@@ -62,18 +67,79 @@ def daily_change_load(spark: SparkSession, folder: str) -> DataFrame:
     return load.summary().join(sizes.toDF("entity", "log_rows"), "entity")
 
 
-def change_load_crash_restart(spark: SparkSession, folder: str, batches: int = 2) -> DataFrame:
+def change_load_crash_restart(
+    spark: SparkSession, folder: str, batch_rows: int = BATCH_ROWS
+) -> DataFrame:
     """The current votes after a load that stopped before its first checkpoint, and its rerun."""
-    extract = Extract(spark, folder)
+    extract, settings = Extract(spark, folder), replace(UNLIMITED, batch_rows=batch_rows)
     warehouse = Warehouse.copy_of(extract, entities=[VOTE])
-    interrupted = ChangeLoad(warehouse, extract.pages(), UNLIMITED, [VOTE], batches)
+    interrupted = ChangeLoad(warehouse, extract.pages(), settings, [VOTE])
     if not interrupted.refusals:
         interrupted.write_rows(0)
-        later = replace(UNLIMITED, now=UNLIMITED.now + timedelta(hours=1))
-        ChangeLoad(Warehouse(spark, warehouse.root), extract.pages(), later, [VOTE], batches).run()
+        later = replace(settings, now=settings.now + timedelta(hours=1))
+        ChangeLoad(Warehouse(spark, warehouse.root), extract.pages(), later, [VOTE]).run()
     return _current(warehouse, VOTE)
 
 
+def feed_catch_up(
+    spark: SparkSession,
+    folder: str,
+    entities: Sequence[Entity] = ENTITIES,
+    batch_rows: int = BATCH_ROWS,
+    storage_limit: int | None = None,
+) -> DataFrame:
+    """Work off the feed's backlog up to the first gap, and list the stored batches and the gaps."""
+    extract = Extract(spark, folder)
+    warehouse = Warehouse.copy_of(extract)
+    settings = replace(PINNED, batch_rows=batch_rows, storage_limit=storage_limit, pass_gaps=False)
+    started = feed_positions(warehouse.checkpoints(), entities)
+    ready = [entity for entity in entities if entity.name in started]
+    load = ChangeLoad(warehouse, extract.pages(), settings, ready).run()
+
+    written = all_logs(lambda entity: warehouse.log_table(entity).without_seed().read())
+    sizes = written.groupBy("entity", "batch_id").agg(F.count("*").alias("rows_loaded"))
+    closed = warehouse.checkpoint_table.without_seed().read()
+    return (
+        closed.join(sizes, ["entity", "batch_id"], "left")
+        .join(load.gaps(), "entity", "left")
+        .fillna(0, ["rows_loaded", "beyond_gap"])
+        .selectExpr(
+            "entity",
+            "bigint(substring_index(batch_id, '-', -1)) AS batch_no",
+            "rows_loaded",
+            "resume_token AS checkpoint_token",
+            "mode",
+            "beyond_gap",
+            "gap_after",
+            "gap_through",
+        )
+    )
+
+
+def bootstrap_budget_restart(
+    spark: SparkSession, folder: str, batch_rows: int = BATCH_ROWS, first_limit: int | None = 1
+) -> DataFrame:
+    """What is stored after a bootstrap that its budget stops, and after a second run without one."""
+    root, pages = scratch_path(spark, "warehouse"), Extract(spark, folder).pages()
+    first = replace(PINNED, batch_rows=batch_rows, storage_limit=first_limit)
+    second = replace(first, now=first.now + timedelta(hours=1), storage_limit=None)
+    stored = []
+    for run, settings in enumerate([first, second], start=1):
+        warehouse = Warehouse(spark, root)
+        with suppress(OverBudget):
+            finish_bootstrap(warehouse, pages, settings)
+        stored.append(_stored_logs(warehouse).selectExpr(f"{run}L AS run", "*"))
+    return union_all(stored)
+
+
+def snapshot_resync(
+    spark: SparkSession, folder: str, entities: Sequence[Entity] = ENTITIES
+) -> DataFrame:
+    """Reload the snapshot into a copy of the logs, and show per record how they had drifted."""
+    extract = Extract(spark, folder)
+    return resync(Warehouse.copy_of(extract), extract.pages(), UNLIMITED, entities)
+
+
 def lost_log_recovery(spark: SparkSession, folder: str, entity: Entity = DECISION) -> DataFrame:
     """The current rows of a log that was lost, and rebuilt under its surviving checkpoints."""
     extract = Extract(spark, folder)
@@ -92,7 +158,7 @@ def cold_start_to_marts(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_build(spark: SparkSession, folder: str, settings: Settings = PINNED) -> DataFrame:
     """Build all models, store the marts and run the checks; return the size of each model."""
     warehouse = Warehouse.copy_of(Extract(spark, folder))
-    return model_inventory(build_warehouse(warehouse, settings).models)
+    return model_inventory(build_warehouse(warehouse, settings).resolved)
 
 
 def daily_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,10 +200,10 @@ def agreement_incremental_refresh(
     models = Models.of_extract(spark, folder, PINNED)
     mart = MonthlyAgreement(spark, scratch_path(spark, "agreement"))
     mart.build(models.as_loaded_before(since))
-    first = mart.table.read()
+    first = mart.read()
     mart.refresh(models, since)
     unchanged = first.withColumn("changed", F.lit(False))
-    return mart.table.read().join(unchanged, first.columns, "left").fillna(True, ["changed"])
+    return mart.read().join(unchanged, first.columns, "left").fillna(True, ["changed"])
 
 
 def _current(warehouse: Warehouse, entity: Entity) -> DataFrame:
@@ -145,6 +211,20 @@ def _current(warehouse: Warehouse, entity: Entity) -> DataFrame:
     return rows.select("id", "source_updated", "resume_token", "origin", *entity.columns)
 
 
+def _stored_logs(warehouse: Warehouse) -> DataFrame:
+    names = [(entity.name, entity.table) for entity in ENTITIES]
+    contents = F.count("*").alias("log_rows"), F.count_distinct("id").alias("distinct_ids")
+    writes = warehouse.ledger().groupBy("table_name").agg(F.count("*").alias("ledger_rows"))
+    return (
+        literal_table(warehouse.spark, names, "entity string, table_name string")
+        .join(all_logs(warehouse.log).groupBy("entity").agg(*contents), "entity", "left")
+        .join(writes, "table_name", "left")
+        .fillna(0)
+        .join(current_checkpoints(warehouse.checkpoints()), "entity", "left")
+        .drop("table_name", "last_run_at")
+    )
+
+
 def _exported(spark: SparkSession, folder: str, day: date) -> str:
     export = scratch_path(spark, "sample")
     export_sample(spark, Extract(spark, folder).log, day, export, PINNED)

@@ -17,6 +17,8 @@ class Settings:
         min_shared: the fewest shared votes for which an agreement share is shown.
         storage_limit: loads and renewals stop once the ledger holds this many bytes, if set.
         renew_after_days: the age at which the raw tables are rewritten.
+        batch_rows: how many rows of an entity a load writes at once.
+        pass_gaps: whether a load goes on beyond a stretch of the feed that was never fetched.
     """
 
     now: datetime = field(default_factory=lambda: datetime.now(UTC))
@@ -24,12 +26,16 @@ class Settings:
     zone: str = "Europe/Amsterdam"
     house_seats: int = 150
     min_shared: int = 20
-    storage_limit: int | None = 8 * 1024**3
+    storage_limit: int | None = None
     renew_after_days: int = 45
+    batch_rows: int = 10_000_000
+    pass_gaps: bool = False
 
     def __post_init__(self) -> None:
         if self.now.tzinfo is None:
             raise ValueError("now needs a time zone")
+        if self.batch_rows < 1:
+            raise ValueError("batch_rows must be positive")
 
     @property
     def today(self) -> date:
@@ -42,5 +48,5 @@ class Settings:
 
 
 # The named queries run at a fixed instant by default, so that the same data gives the same rows.
-PINNED = Settings(now=datetime(2026, 9, 28, 6, tzinfo=UTC))
+PINNED = Settings(datetime(2026, 9, 28, 6, tzinfo=UTC), storage_limit=8 * 1024**3, pass_gaps=True)
 UNLIMITED = replace(PINNED, storage_limit=None)

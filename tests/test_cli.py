@@ -60,6 +60,8 @@ def test_loads_of_a_chosen_entity(extract, warehouse, capsys):
     assert [main(["bootstrap", *where]) for _ in range(2)] == [0, 1]
     assert main(["load", *where]) == 0
     assert tuples(warehouse.log(VOTE), "id") == [("d1-C",), ("v",)]
+    assert main(["resync", *where]) == 0
+    assert tuples(warehouse.log(VOTE), "id") == [("d1-C",), ("v",), ("v",)]
     assert main(["status", warehouse.root]) == main(["build", warehouse.root]) == 1
 
 
@@ -71,6 +73,13 @@ def test_a_sample_becomes_a_warehouse_of_its_own(spark, extract, warehouse, tmp_
     assert tuples(spark.table("dim_decision"), "decision_id") == [("d2",)]
 
 
+def test_a_stream_follows_the_files_where_they_lie(spark, extract, tmp_path):
+    job = ["follow", "stream_decision_tally", extract, str(tmp_path / "tally")]
+    assert main(job) == main([*job, "--output", str(tmp_path / "out")]) == 0
+    tally = spark.read.parquet(str(tmp_path / "out"))
+    assert tuples(tally, "decision_id", "votes") == [("d1", 3), ("d2", 4)]
+
+
 def test_a_named_query_is_written_whole(spark, extract, tmp_path):
     assert main(["query", "stg_votes", extract, "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 7

@@ -2,16 +2,19 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
+from operator import itemgetter
 
 import pytest
 
 from hemicycle.entities import CASE, DECISION, ENTITIES, VOTE
-from hemicycle.ingest import journal, monitoring
-from hemicycle.ingest.loader import ChangeLoad, Refused, bootstrap, catch_up
+from hemicycle.ingest import journal, loader, monitoring
+from hemicycle.ingest.loader import ChangeLoad, OverBudget, Refused, bootstrap, catch_up
 from hemicycle.ingest.renewal import renew_raw_tables
 from hemicycle.jobs import queries
-from hemicycle.operators.versions import current_rows
-from hemicycle.settings import PINNED
+from hemicycle.operators.schemas import SchemaMismatch
+from hemicycle.operators.versions import VERSION_ORDER, current_rows
+from hemicycle.settings import PINNED, Settings
 from hemicycle.sources.extract import all_logs
 from tests import by_hand
 from tests.builders import entry, feed_page, page, pages_frame, snapshot_page
@@ -44,8 +47,17 @@ def checkpoints(warehouse):
     return tuples(warehouse.checkpoints(), "resume_token", "mode")
 
 
-def change_load(warehouse, pages, settings=PINNED, batches=1):
-    return ChangeLoad(warehouse, pages_frame(warehouse.spark, pages), settings, [VOTE], batches)
+def change_load(warehouse, pages, settings=PINNED, **options):
+    settings = replace(settings, **options)
+    return ChangeLoad(warehouse, pages_frame(warehouse.spark, pages), settings, [VOTE])
+
+
+def votes_page(after, *tokens):
+    return feed_page(VOTE, [entry("stemming", f"v{token}", token) for token in tokens], after)
+
+
+def landed_tokens(warehouse):
+    return [token for (token,) in tuples(warehouse.log(VOTE), "resume_token") if token]
 
 
 @pytest.fixture
@@ -75,10 +87,10 @@ def test_a_stop_before_the_checkpoint_is_replayed(started):
         batches = monitoring.reconcile_batches(logs, started.checkpoints())
         return tuples(batches, "state", "last_token")
 
-    change_load(started, [CHANGES], batches=3).write_rows(0)
+    change_load(started, [CHANGES], batch_rows=1).write_rows(0)
     assert checkpoints(started) == [(100, "bootstrap")]
     assert states() == [("open", 101)]
-    change_load(started, [CHANGES], later(hours=1), batches=3).run()
+    change_load(started, [CHANGES], later(hours=1), batch_rows=1).run()
     assert current(started) == AFTER_CHANGES
     assert checkpoints(started) == [(100, "bootstrap"), (101, "feed"), (102, "feed"), (103, "feed")]
     assert states() == [*(("committed", token) for token in (101, 102, 103)), ("replayed", 101)]
@@ -157,11 +169,63 @@ def test_nothing_is_written_once_the_budget_is_reached(spark, started):
 def test_a_load_ends_after_the_batch_that_uses_up_the_budget(started):
     ((used,),) = tuples(started.ledger(), "bytes_written")
     with pytest.raises(Refused, match="over_budget"):
-        change_load(started, [CHANGES], replace(PINNED, storage_limit=used + 1), batches=3).run()
+        change_load(started, [CHANGES], replace(PINNED, storage_limit=used + 1), batch_rows=1).run()
     assert checkpoints(started) == [(100, "bootstrap"), (101, "feed")]
     assert started.log(VOTE).count() == 4
 
 
+@pytest.mark.parametrize("batch_rows, ends", [(2, [1, 3]), (5, [3])])
+def test_batches_end_exactly_on_tokens_that_a_double_cannot_hold(started, batch_rows, ends):
+    tokens = [101, 2**53 + 1, 2**53 + 3]
+    change_load(started, [votes_page(100, *tokens)], batch_rows=batch_rows).run()
+    assert landed_tokens(started) == tokens
+    assert checkpoints(started)[1:] == [(2**53 + end, "feed") for end in ends]
+    assert started.ledger().where("step = 'feed'").count() == len(ends)
+
+
+def test_a_load_waits_at_a_gap_and_parses_no_landed_page_again(started, monkeypatch):
+    parsed, check_pages = [], loader.check_pages
+
+    def recording(pages, entities):
+        parsed.append([page_id for (page_id,) in tuples(pages, "page_id")])
+        return check_pages(pages, entities)
+
+    monkeypatch.setattr(loader, "check_pages", recording)
+    overlapping = [votes_page(90, 95, 101), votes_page(100, 101, 102), votes_page(100, 101, 102)]
+    pages = [page("feed", "Stemming", "<", 50), *overlapping, votes_page(104, 105, 107)]
+    held_up = change_load(started, pages, Settings()).run()
+    assert landed_tokens(started) == [101, 102]
+    assert tuples(held_up.gaps()) == [("Stemming", 2, 102, 104)]
+
+    pages.append(votes_page(101, 102, 104))
+    assert tuples(change_load(started, pages, Settings()).run().gaps()) == []
+    change_load(started, pages, Settings()).run()
+    assert landed_tokens(started) == [101, 102, 104, 105, 107]
+    assert parsed == [[0, 1, 2, 3, 4], [4, 5], []]
+
+
+def test_a_write_is_in_the_ledger_even_if_another_fails(spark, warehouse):
+    def rows_of(entity):
+        return warehouse.log(entity) if entity is VOTE else spark.range(1)
+
+    with pytest.raises(SchemaMismatch):
+        loader.append_to_logs(warehouse, [CASE, VOTE], rows_of, "feed", PINNED)
+    assert tuples(warehouse.ledger(), "table_name") == [(VOTE.table,)]
+
+
+def test_a_bootstrap_stops_between_batches_and_is_finished_later(spark, warehouse):
+    sizes = [1, 0, 2, 2, 1]
+    items = [[{"Id": f"{at}-{n}"} for n in range(size)] for at, size in enumerate(sizes)]
+    pages = pages_frame(spark, [snapshot_page(VOTE, own) for own in items])
+    with pytest.raises(OverBudget, match="limit 1") as stop:
+        bootstrap(warehouse, pages, replace(PINNED, batch_rows=2, storage_limit=1), [VOTE])
+    assert tuples(warehouse.ledger(), "bytes_written") == [(stop.value.used,)]
+    assert checkpoints(warehouse) == []
+    loader.finish_bootstrap(warehouse, pages, Settings(later(hours=1).now, batch_rows=2), [VOTE])
+    assert [n for _, n in tuples(warehouse.log(VOTE).groupBy("batch_id").count())] == [3, 3, 2, 1]
+    assert tuples(warehouse.checkpoints(), "batch_id") == [("snapshot-Stemming-20260928T070000-2",)]
+
+
 def test_raw_tables_are_renewed_together_once_one_is_due(started):
     before = tuples(started.log(VOTE))
     assert not renew_raw_tables(started, later(days=45, seconds=-1)).renewed
@@ -229,3 +293,71 @@ def test_a_lost_log_is_rebuilt_from_the_higher_checkpoint(spark, extracts):
     for folder, rows in on_each(spark, queries.lost_log_recovery, *extracts).items():
         log = by_hand.rebuilt(folder, DECISION, by_hand.checkpoint(folder, DECISION))
         assert_same_rows(rows, only(by_hand.current(log), rows.column_names))
+
+
+def test_a_backlog_lands_in_batches_up_to_its_first_gap(spark, extracts):
+    size = 1000
+    query = partial(queries.feed_catch_up, batch_rows=size)
+    for folder, rows in on_each(spark, query, *extracts).items():
+        expected = []
+        for entity in ENTITIES:
+            if (start := by_hand.checkpoint(folder, entity)) is None:
+                continue
+            pages = [
+                (p.after_token, {row["resume_token"] for row in p.rows})
+                for p in by_hand.all_pages(folder)
+                if (p.api, p.entity) == ("feed", entity.name) and p.rows and not p.reasons
+            ]
+            reach = start
+            while further := [max(own) for after, own in pages if after <= reach < max(own)]:
+                reach = max(further)
+            tokens = sorted(set().union(*(own for _, own in pages)))
+            due = [token for token in tokens if start < token <= reach]
+            through = min((after for after, own in pages if max(own) > reach), default=None)
+            gap = sum(token > reach for token in tokens), None if through is None else reach, through
+            batches = [due[at : at + size] for at in range(0, len(due), size)]
+            landed = [(n, len(own), own[-1], "feed") for n, own in enumerate(batches)]
+            expected += [(entity.name, *batch, *gap) for batch in landed or [(0, 0, start, "idle")]]
+        assert tuples(rows) == sorted(expected)
+
+
+def test_a_budget_of_one_byte_lets_one_batch_through(spark, realistic, empty):
+    query = partial(queries.bootstrap_budget_restart, batch_rows=1000)
+    for folder, rows in on_each(spark, query, realistic, empty).items():
+        expected, written, stopped = [], 0, False
+        for entity in ENTITIES:
+            batches = []
+            for item in sorted(by_hand.landed(folder, "snapshot", entity), key=itemgetter("page_id")):
+                if not batches or (len(batches[-1]) >= 1000 and item["entry_no"] == 1):
+                    batches.append([])
+                batches[-1].append(item["id"])
+            first, head = [] if written else batches[:1], by_hand.snapshot_head(folder, entity)
+            written, stopped = written + len(first), stopped or first != batches
+            for run, stored, token in (1, first, None if stopped else head), (2, first, head):
+                stored = stored + batches * (run == 2 and stopped)
+                ids = sum(stored, [])
+                expected.append((run, entity.name, len(ids), len(set(ids)), len(stored), token))
+        assert tuples(rows) == sorted(expected)
+
+
+def test_a_resync_finds_the_drift_of_each_record(spark, extracts):
+    def rank(row, names=VERSION_ORDER):
+        return [(row[name] is not None, row[name]) for name in names]
+
+    for folder, rows in on_each(spark, queries.snapshot_resync, *extracts).items():
+        expected = []
+        for entity in ENTITIES:
+            stored = {row["id"]: row for row in sorted(by_hand.table(folder, entity.table), key=rank)}
+            listed = partial(rank, names=("source_updated", "page_id", "entry_no"))
+            items = sorted(by_hand.landed(folder, "snapshot", entity), key=listed)
+            for key, item in {item["id"]: item for item in items}.items():
+                found = None, "unseen", [], True
+                if old := stored.get(key):
+                    ours, theirs = rank(old), rank({**item, "loaded_at": PINNED.now})
+                    differing = [n for n in sorted(["deleted", *entity.columns]) if old[n] != item[n]]
+                    same_time = "conflict" if differing else "equal"
+                    other_time = "behind" if ours[0] < theirs[0] else "ahead"
+                    finding = same_time if ours[0] == theirs[0] else other_time
+                    found = old["source_updated"], finding, differing, theirs > ours
+                expected.append((entity.name, key, item["source_updated"], *found))
+        assert tuples(rows) == sorted(expected)
