@@ -1,5 +1,7 @@
 """A full build: from the logs of a warehouse to stored marts and check results."""
 
+import operator
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,18 +12,23 @@ from hemicycle.operators.schemas import conform
 from hemicycle.plans.models import Models
 from hemicycle.plans.schemas import CORE, LAYERS, MARTS, STAGING
 from hemicycle.plans.storage import store_marts, stored_marts
-from hemicycle.quality.suite import run_checks, summary_table
+from hemicycle.quality.suite import DETAILS, run_checks, summary_table
+from hemicycle.session import concurrently
 from hemicycle.settings import Settings
 from hemicycle.sources.literals import literal_table
 from hemicycle.sources.warehouse import Warehouse
 
 
 class Build(NamedTuple):
-    """The models, with the marts as stored; the check results; and whether none is an error."""
+    """The models, with the marts as stored; the check results; and whether none is an error.
+
+    `resolved` has the same rows as `models` from the build's own tables, without the free text.
+    """
 
     models: Models
     checks: DataFrame
     ok: bool
+    resolved: Models
 
 
 def build_warehouse(warehouse: Warehouse, settings: Settings) -> Build:
@@ -33,15 +40,21 @@ def build_warehouse(warehouse: Warehouse, settings: Settings) -> Build:
     missing = [entity.table for entity in STAGING.values() if not warehouse.has_log(entity)]
     if missing:
         raise FileNotFoundError(f"cannot build without the logs {', '.join(missing)}")
-    models = Models(warehouse.spark, warehouse.log, settings).compute_shared()
-    for name, schema in CORE.items():
-        conform(models[name], schema)
-    record_writes(warehouse, BUILD_STEP, store_marts(warehouse, models), settings.now)
-    models.use(stored_marts(warehouse))
-    models.offer_views(*STAGING, *CORE, *MARTS)
-    checks = run_checks(models)
+    models, resolved = (Models(warehouse.spark, warehouse.log, settings) for _ in range(2))
+
+    def offer_lazy_views() -> None:
+        for name, schema in CORE.items():
+            conform(models[name], schema)
+        models.offer_views(*STAGING, *CORE)
+
+    steps = (offer_lazy_views, partial(resolved.compute_shared, DETAILS))
+    concurrently(warehouse.spark, operator.call, steps)
+    record_writes(warehouse, BUILD_STEP, store_marts(warehouse, resolved), settings.now)
+    marts = stored_marts(warehouse)
+    models.use(marts).offer_views(*MARTS)
+    checks = run_checks(resolved.use(marts))
     summary_table(warehouse).replace(checks.coalesce(1))
-    return Build(models, checks, checks.first().build_ok)
+    return Build(models, checks, checks.first().build_ok, resolved)
 
 
 def model_inventory(models: Models) -> DataFrame:

@@ -1,6 +1,6 @@
 """All models over one set of change logs."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 from functools import cached_property
 
@@ -15,6 +15,15 @@ from hemicycle.settings import Settings
 from hemicycle.sources.extract import Extract, LogReader
 from hemicycle.sources.scratch import materialize
 
+# Besides the ids, these columns decide which rows the models have.
+STRUCTURE = ("case_ids", "sitting_at", "decided_on", "relation_nl", "valid_from", "valid_until")
+# The models that several others read, each layer from those before it.
+SHARED_LAYERS = (
+    tuple(STAGING),
+    ("decisions_in_scope", "bridge_party_membership", "bridge_case_submitter"),
+    ("fct_party_vote", "fct_member_vote", "dim_member"),
+)
+
 
 class Models:
     """Each attribute is a model as a lazy DataFrame; only the logs it needs are opened.
@@ -44,16 +53,29 @@ class Models:
         vars(self).update(stored)
         return self
 
-    def compute_once(self, *names: str) -> "Models":
-        """Store these models now, side by side; models first used afterwards read the result."""
-        stored = concurrently(self.spark, materialize, [self[name] for name in names])
-        return self.use(dict(zip(names, stored)))
+    def compute_once(self, *names: str, details: Collection[str] | None = None) -> "Models":
+        """Store these models now, side by side; models first used afterwards read the result.
+
+        Given `details`, only the columns of those names are stored beside the ids and `STRUCTURE`.
+        The models keep their schemas, but a query that needs any other column then fails.
+        """
+
+        def stored(model: DataFrame) -> DataFrame:
+            if details is None:
+                return materialize(model)
+            kept = [c for c in model.columns if c.endswith("_id") or c in {*STRUCTURE, *details}]
+            absent = "CAST(raise_error('{0} was not stored') AS {1}) AS {0}"
+            columns = (c if c in kept else absent.format(c, kind) for c, kind in model.dtypes)
+            return materialize(model.select(kept)).selectExpr(*columns)
 
-    def compute_shared(self) -> "Models":
-        """Store what several marts and checks read, so that each log is resolved only once."""
-        self.compute_once(*STAGING)
-        self.compute_once("decisions_in_scope", "bridge_party_membership", "bridge_case_submitter")
-        return self.compute_once("fct_party_vote", "fct_member_vote", "dim_member")
+        tables = concurrently(self.spark, stored, [self[name] for name in names])
+        return self.use(dict(zip(names, tables)))
+
+    def compute_shared(self, details: Collection[str], *names: str) -> "Models":
+        """`compute_once` for models that build on each other; by default, all that a build shares."""
+        for layer in SHARED_LAYERS:
+            self.compute_once(*(n for n in layer if not names or n in names), details=details)
+        return self
 
     def offer_views(self, *names: str) -> None:
         """Make these models available to `spark.sql` under their names."""

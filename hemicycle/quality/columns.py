@@ -2,6 +2,9 @@
 
 from hemicycle.plans import codes
 
+# What a member's `display_name` is made of.
+NAME_PARTS = ("first_name", "initials", "surname_prefix", "surname", "actor_name")
+
 # Unique and never null.
 KEYS = (
     "stg_votes.vote_id",

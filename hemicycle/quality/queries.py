@@ -8,21 +8,27 @@ from pyspark.sql import functions as F
 
 from hemicycle.operators import assertions
 from hemicycle.plans.models import Models
-from hemicycle.plans.schemas import MARTS
+from hemicycle.plans.schemas import MARTS, STAGING
 from hemicycle.quality import columns, rules, suite
 from hemicycle.settings import PINNED
 from hemicycle.sources.warehouse import Warehouse
 
+# A check of all keys reads each of these for its own key, and again for other models.
+_KEYED_AND_BUILT_ON = (*STAGING, "decisions_in_scope", "bridge_party_membership", "fct_party_vote")
+
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated values in model keys, and in the numbers and abbreviations used as keys."""
-    models = Models.of_extract(spark, folder, PINNED).compute_shared()
+    models = Models.of_extract(spark, folder, PINNED)
+    models.compute_shared(("abbreviation", "member_number", "number"), *_KEYED_AND_BUILT_ON)
     return assertions.repeated_values(models, columns.KEYS + columns.INFORMAL_KEYS)
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """The nulls in each required column. A model's key is listed only if it has any."""
-    models = Models.of_extract(spark, folder, PINNED).compute_shared()
+    models = Models.of_extract(spark, folder, PINNED)
+    details = ("vote", "party_size", "abbreviation", "name_nl", *columns.NAME_PARTS)
+    models.compute_shared(details, *_KEYED_AND_BUILT_ON)
     counts = assertions.null_counts(models, columns.REQUIRED + columns.KEYS)
     required = F.concat_ws(".", "model", "column_name").isin(*columns.REQUIRED)
     return counts.where(required | (F.col("failures") > 0))
@@ -31,13 +37,16 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     """Codes outside the accepted lists, in the models and in the columns that they translate."""
     models = Models.of_extract(spark, folder, PINNED)
-    models.compute_once("stg_votes", "decisions_in_scope")
+    details = ("vote", "vote_nl", "vote_method", "outcome")
+    models.compute_shared(details, "stg_votes", "decisions_in_scope")
     return assertions.unaccepted_values(models, columns.MODEL_CODES | columns.SOURCE_CODES)
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
     """The references without a parent row, for each reference in the star schema."""
-    models = Models.of_extract(spark, folder, PINNED).compute_shared()
+    models = Models.of_extract(spark, folder, PINNED)
+    read_twice = ("stg_votes", "stg_cases", "stg_case_actors")
+    models.compute_shared((), *read_twice, "decisions_in_scope", "bridge_party_membership")
     return assertions.orphan_counts(models, columns.PARENT_OF)
 
 
@@ -82,7 +91,8 @@ def check_party_active(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Run all checks of a build, store their summary and read it back."""
-    models = Models.of_extract(spark, folder, PINNED).compute_shared().compute_once(*MARTS)
+    models = Models.of_extract(spark, folder, PINNED)
+    models.compute_shared(suite.DETAILS).compute_once(*MARTS)
     summary = suite.summary_table(Warehouse.temporary(spark))
     summary.replace(suite.run_checks(models))
     return summary.read()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hemicycle.functions.numbers import total
 from hemicycle.operators import assertions
+from hemicycle.plans import marts
 from hemicycle.plans.models import Models
 from hemicycle.quality import columns, rules
 from hemicycle.session import concurrently
@@ -18,6 +19,11 @@ SUMMARY_SCHEMA = (
 
 # Known faults of the source that the models work around.
 WARNINGS = ("actor_has_case", "member_has_seat", "party_active")
+# The columns that the checks read, directly or through the marts, beside those that link models.
+DETAILS = marts.DETAILS.union(
+    columns.NAME_PARTS,
+    ("display_name", "has_source_profile", "vote_method_nl", "vote_method", "active_until"),
+)
 
 
 def findings(models: Models) -> dict[str, DataFrame]:

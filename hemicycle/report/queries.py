@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hemicycle.plans import marts
 from hemicycle.plans.models import Models
 from hemicycle.plans.storage import store_marts, stored_marts
 from hemicycle.report import display, tables
@@ -76,8 +77,4 @@ def report_build(spark: SparkSession, folder: str, output: str | None = None) ->
 def _vote_models(spark: SparkSession, folder: str) -> Models:
     """Models for work on several marts, which then resolve votes and decisions only once."""
     models = Models.of_extract(spark, folder, PINNED)
-    without_texts = {
-        "stg_votes": models.stg_votes.drop("vote_nl", "actor_name", "actor_party"),
-        "decisions_in_scope": models.decisions_in_scope.drop("decision_text"),
-    }
-    return models.use(without_texts).compute_once(*without_texts)
+    return models.compute_shared(marts.DETAILS, "stg_votes", "decisions_in_scope")

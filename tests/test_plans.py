@@ -5,9 +5,15 @@ import re
 import pytest
 
 from hemicycle.catalog import QUERIES
+from hemicycle.entities import VOTE
+from hemicycle.history.current_state import CurrentState
 from hemicycle.operators.intervals import interval_lookup
 from hemicycle.operators.joins import lookup
 from hemicycle.operators.versions import first_per_key
+from hemicycle.plans import models
+from hemicycle.streaming.sums import RunningSums
+from tests.builders import log_frame, version, write_extract
+from tests.house import house_logs
 
 
 def plan_of(rows) -> str:
@@ -91,3 +97,41 @@ def test_a_hot_key_is_split_over_tasks(spark, spark_conf, join):
     per_key = join(facts, periods).groupBy("key").agg({"day": "max", "value": "max"})
     assert len(per_key.collect()) == 1000
     assert "skew=true" in plan_of(per_key)
+
+
+def shuffles_a_stored_table(rows) -> bool:
+    def walk(node, shuffled: bool) -> bool:
+        children = [node.children().apply(at) for at in range(node.children().size())]
+        shuffled = shuffled or "Exchange" in node.nodeName()
+        is_stored = node.nodeName().startswith("Scan parquet")
+        return (shuffled and is_stored) or any(walk(child, shuffled) for child in children)
+
+    assert "Bucketed: true" in plan_of(rows)
+    return walk(rows._jdf.queryExecution().executedPlan(), False)
+
+
+def test_stored_state_is_shuffled_neither_by_a_merge_nor_by_a_read(spark, spark_conf, tmp_path):
+    batch = log_frame(spark, VOTE, [version(name, token=1) for name in "abc"])
+    state = CurrentState(spark, str(tmp_path / "state"), VOTE)
+    sums = RunningSums(spark, str(tmp_path / "sums"), "id string, n bigint", ["id"], ["n"])
+    state.merge(batch)
+    sums.add(batch.selectExpr("id", "1L AS n"), "first")
+    spark_conf({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "50"})
+    for rows in (state.changes(batch), state.live_rows(), sums.totals(), sums.totals(of=batch)):
+        assert not shuffles_a_stored_table(rows)
+    assert shuffles_a_stored_table(state.live_rows().groupBy("soort").count())
+
+
+@pytest.mark.parametrize("name", ["warehouse_build", "check_unique", "check_relationships"])
+def test_no_free_text_is_copied_to_intermediate_tables(spark, tmp_path, monkeypatch, name):
+    stored, materialize = set(), models.materialize
+
+    def recording(rows):
+        stored.update(rows.columns)
+        return materialize(rows)
+
+    monkeypatch.setattr(models, "materialize", recording)
+    QUERIES[name](spark, write_extract(tmp_path, **house_logs())).collect()
+    assert "vote_id" in stored
+    assert not stored & {"title", "subject", "decision_text", "remark", "status", "citation_title"}
+    assert name == "warehouse_build" or not stored & {"vote", "actor_name", "source_updated"}
