@@ -20,27 +20,34 @@ from pyspark.sql import functions as F
 
 from hemicycle.operators.joins import lookup
 from hemicycle.operators.vectors import principal_axes, vote_cells
-from hemicycle.sources.scratch import materialize
+from hemicycle.sources.scratch import Steps, materialize
 
 # Executors then need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELLS_PER_TILE = 200_000
 DECISION_PRIOR_PRECISION = 0.25
-DECISION_STEPS = 8
+DECISION_TOLERANCE = 1e-6
+MAX_DECISION_STEPS = 200
 
 # Per member: the gradient and the curvature of the log-likelihood, and the votes it explains.
 _SUMS = ("g_x", "g_y", "h_xx", "h_xy", "h_yy", "votes", "explained")
 
 
-def ideal_points(sided_votes: DataFrame, sweeps: int = 8, tolerance: float = 0.05) -> DataFrame:
+class NotConverged(RuntimeError):
+    """A fit was still moving after the most steps it may take. No estimates are returned."""
+
+
+def ideal_points(
+    sided_votes: DataFrame, tolerance: float = 0.02, max_sweeps: int = 200
+) -> DataFrame:
     """Each member's two coordinates with their standard errors.
 
     Positions have mean 0. The first dimension is the one along which members differ most, and has
     variance 1; the second is on the same scale. The errors come from the curvature of the
     posterior given the decisions, so they are wide for members with few votes. `explained` is the
-    share of a member's votes that the model gets right. Fitting ends after `sweeps`, or once the
-    positions move by less than `tolerance` on average.
+    share of a member's votes that the model gets right. Fitting goes on until a sweep moves the
+    positions by less than `tolerance` of their spread, and fails if `max_sweeps` do not get there.
 
     Members start out at their party's place, which ties the terms together from the first sweep.
     After that only their own votes count.
@@ -56,11 +63,14 @@ def ideal_points(sided_votes: DataFrame, sweeps: int = 8, tolerance: float = 0.0
     )
     tiles = max(math.ceil(cells.count() / CELLS_PER_TILE), 1)
 
-    fit = materialize(_start(votes, members))
-    for _ in range(sweeps):
-        fit = materialize(_sweep(cells, _standardized(fit), tiles))
-        if (fit.agg(F.avg("moved")).first()[0] or 0) < tolerance:
+    steps = Steps()
+    fit = steps.store(_start(votes, members))
+    for _ in range(max_sweeps):
+        fit = steps.store(_sweep(cells, _standardized(fit), tiles))
+        if _change_of_shape(fit) < tolerance:
             break
+    else:
+        raise NotConverged(f"the positions have not settled in {max_sweeps} sweeps")
     return members.join(_standardized(fit), "voter").selectExpr(
         "voter AS member_id",
         "party AS last_party_id",
@@ -112,7 +122,19 @@ def _sweep(cells: DataFrame, fit: DataFrame, tiles: int) -> DataFrame:
         "hypot(step_x, step_y) AS moved",
     )
     # Far from the optimum a full step overshoots, so none is longer than 1.
-    return newton.withColumns({c: F.expr(f"{c} + step_{c} / greatest(moved, 1)") for c in "xy"})
+    stepped = {c: F.expr(f"{c} + step_{c} / greatest(moved, 1)") for c in "xy"}
+    return newton.selectExpr("*", "x AS old_x", "y AS old_y").withColumns(stepped)
+
+
+def _change_of_shape(fit: DataFrame) -> float:
+    """How far a sweep moved the positions for their spread, beyond shifting, turning and scaling."""
+    moments = fit.selectExpr(
+        "covar_pop(x, old_x) + covar_pop(y, old_y)",
+        "covar_pop(x, old_y) - covar_pop(y, old_x)",
+        "(var_pop(x) + var_pop(y)) * (var_pop(old_x) + var_pop(old_y))",
+    )
+    along, across, spreads = moments.first()
+    return math.sqrt(max(1 - (along**2 + across**2) / spreads, 0)) if spreads else 0.0
 
 
 def _fit_decisions(tile: pd.DataFrame) -> pd.DataFrame:
@@ -125,13 +147,18 @@ def _fit_decisions(tile: pd.DataFrame) -> pd.DataFrame:
     in_favour = tile["side"].to_numpy() > 0
 
     coefficients, chance = np.zeros((len(starts), 3)), np.full(len(tile), 0.5)
-    for _ in range(DECISION_STEPS):
+    for _ in range(MAX_DECISION_STEPS):
         gradient = np.add.reduceat((in_favour - chance)[:, None] * design, starts)
         curvature = np.add.reduceat((chance * (1 - chance))[:, None, None] * outer, starts)
         gradient -= DECISION_PRIOR_PRECISION * coefficients
         curvature += DECISION_PRIOR_PRECISION * np.eye(3)
-        coefficients += np.linalg.solve(curvature, gradient[:, :, None])[:, :, 0]
+        step = np.linalg.solve(curvature, gradient[:, :, None])[:, :, 0]
+        coefficients += step / np.maximum(np.linalg.norm(step, axis=1, keepdims=True), 1)
         chance = (1 + np.tanh((design * coefficients[decision]).sum(axis=1) / 2)) / 2
+        if np.abs(step).max() < DECISION_TOLERANCE:
+            break
+    else:
+        raise NotConverged(f"a decision has not settled in {MAX_DECISION_STEPS} steps")
 
     _, b_x, b_y = coefficients[decision].T
     error, weight = in_favour - chance, chance * (1 - chance)

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from hemicycle.functions.numbers import share, total
 from hemicycle.operators.agreement import count_stances, pair_counts
 from hemicycle.operators.clustering import cluster_voters
-from hemicycle.operators.intervals import covers, merge_intervals
+from hemicycle.operators.intervals import covers, daily_counts, merge_intervals
 from hemicycle.operators.joins import lookup
 from hemicycle.operators.vectors import vote_cells
 from hemicycle.plans.calendar import on_calendar
 from hemicycle.settings import Settings
+from hemicycle.sources.scratch import materialize
 
 
 def sided_votes(member_votes: DataFrame, settings: Settings) -> DataFrame:
@@ -67,6 +68,40 @@ def votes_per_spell(spells: DataFrame, member_votes: DataFrame) -> DataFrame:
     )
 
 
+def roll_call_attendance(
+    member_votes: DataFrame, decisions: DataFrame, membership: DataFrame, settings: Settings
+) -> DataFrame:
+    """Per term and member: the roll calls held while they had a seat, by what they did there.
+
+    They `took_part`, are recorded as `not_voted`, have only `unreadable` votes, or are
+    `unrecorded`. Seats meet the roll calls as counts per day, so that the calendar bounds the work
+    on seats however many roll calls there are.
+    """
+    by_roll_call = decisions.where("vote_method = 'roll_call'").select("decision_id")
+    ballots = materialize(
+        lookup(member_votes, by_roll_call, "decision_id", "left_semi")
+        .groupBy("decided_on", "decision_id", "member_id")
+        .agg(F.expr("count_if(vote IN ('for', 'against')) AS sided"), F.count("vote").alias("read"))
+    )
+    held = ballots.groupBy("decided_on").agg(F.count_distinct("decision_id").alias("roll_calls"))
+    recorded = ballots.groupBy("decided_on", "member_id").agg(
+        F.expr("count_if(sided > 0) AS took_part"),
+        F.expr("count_if(sided = 0 AND read > 0) AS not_voted"),
+        F.expr("count_if(read = 0) AS unreadable"),
+    )
+    seats = membership.where("member_id IS NOT NULL")
+    seated = daily_counts(seats, "member_id", settings.scope_start, settings.calendar_end)
+    counts = ("roll_calls", "took_part", "not_voted", "unreadable")
+    return (
+        seated.withColumnRenamed("day", "decided_on")
+        .join(on_calendar(held, "decided_on", settings), "decided_on")
+        .join(recorded, ["decided_on", "member_id"], "left")
+        .groupBy("term_id", "member_id")
+        .agg(*(total(name).alias(name) for name in counts))
+        .withColumn("unrecorded", F.expr(" - ".join(counts)))
+    )
+
+
 def member_vote_clusters(member_votes: DataFrame, settings: Settings, k: int = 4) -> DataFrame:
     """Each term's members in `k` clusters by their roll-call record alone."""
     cells = vote_cells(sided_votes(member_votes, settings), "term_id", "decision_id", "member_id")

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hemicycle.analysis import cases, decisions, members, parties, predictions
+from hemicycle.analysis import cases, coalitions, decisions, members, parties, predictions
 from hemicycle.analysis.ideal_points import ideal_points
 from hemicycle.plans.models import Models
 from hemicycle.report.tables import term_agreement, term_participation
@@ -36,6 +36,14 @@ def membership_spells(spark: SparkSession, folder: str) -> DataFrame:
     return members.votes_per_spell(spells, models.member_votes)
 
 
+def roll_call_attendance(spark: SparkSession, folder: str) -> DataFrame:
+    """The roll calls held while each member had a seat, also those without a vote of theirs."""
+    models = Models.of_extract(spark, folder, PINNED)
+    models.compute_shared(["vote_method"], "decisions_in_scope")
+    seats = models.bridge_party_membership
+    return members.roll_call_attendance(models.member_votes, models.dim_decision, seats, PINNED)
+
+
 def party_seats_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Each party's seated members per day, compared with the size on its votes."""
     models = Models.of_extract(spark, folder, PINNED)
@@ -74,6 +82,13 @@ def voting_blocs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def voting_coalitions(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of parties that often vote for the same decisions, and how often those pass."""
+    models = Models.of_extract(spark, folder, PINNED)
+    models.compute_shared(["outcome"], "decisions_in_scope")
+    return coalitions.voting_coalitions(models.int_party_votes_keyed, models.dim_decision)
+
+
 def party_axes(spark: SparkSession, folder: str) -> DataFrame:
     """Each term's parties on the two main axes of their voting."""
     return parties.party_axes(Models.of_extract(spark, folder, PINNED).int_party_votes_keyed)

@@ -1,40 +1,29 @@
 """K-means over voters' sparse vectors, for all groups at once.
 
 MLlib would need each vector in one row and every centre in each task, and both grow with the
-items. Here Lloyd's steps are joins and sums over the cells. They start from a clustering of each
-group's most active voters, which usually leaves a single pass to confirm it.
+items. Here Lloyd's steps are joins and sums over the cells. They start with all voters dealt out
+by hash, and run until no voter moves.
 """
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemicycle.operators.joins import lookup
-from hemicycle.operators.vectors import as_matrix, inner_products
-from hemicycle.sources.scratch import materialize
-
-# Executors then need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-START_ATTEMPTS = 8
-START_STEPS = 100
+from hemicycle.sources.scratch import Steps, materialize
 
 
-def cluster_voters(cells: DataFrame, group: str, k: int, start_voters: int = 1000) -> DataFrame:
+def cluster_voters(cells: DataFrame, group: str, k: int) -> DataFrame:
     """Each `voter` with their `votes`, their `cluster` and their `distance` from its mean.
 
     A group gets `k` clusters, or as many as it has distinct vectors, numbered from 0 by their
     least voter. No voter is nearer to another cluster's mean. The result is deterministic.
     """
-    cells = materialize(cells)
-    assignment = materialize(_starting_clusters(cells, group, k, start_voters))
+    cells, fits, sums = materialize(cells), Steps(), Steps()
+    voters = cells.select(group, "voter").distinct()
+    assignment = voters.withColumn("cluster", F.pmod(F.hash("voter"), F.lit(k)))
     while True:
-        fit = materialize(_lloyd_step(cells, assignment, group, k))
-        if fit.where("NOT cluster <=> next").isEmpty():
+        fit = fits.store(_lloyd_step(cells, assignment, group, k, sums))
+        if fit.where("cluster != next").isEmpty():
             break
         assignment = fit.selectExpr(group, "voter", "next AS cluster")
     by_least_voter = Window.partitionBy(group).orderBy(F.min("voter"))
@@ -44,18 +33,20 @@ def cluster_voters(cells: DataFrame, group: str, k: int, start_voters: int = 100
     )
 
 
-def _lloyd_step(cells: DataFrame, assignment: DataFrame, group: str, k: int) -> DataFrame:
-    """Each voter's `cluster`, if any, the `next` one, and the `least_square` distance to a mean."""
+def _lloyd_step(
+    cells: DataFrame, assignment: DataFrame, group: str, k: int, steps: Steps
+) -> DataFrame:
+    """Each voter's `cluster`, the `next` one, and the `least_square` distance to a mean."""
 
     def per_cluster(template: str) -> str:
         return f"array({', '.join(template.format(j=j) for j in range(k))})"
 
-    placed = lookup(cells, assignment, [group, "voter"], "left")
+    placed = lookup(cells, assignment, [group, "voter"])
     sums = placed.groupBy(group, "item").agg(
         F.expr(per_cluster("sum(if(cluster = {j}, side, 0))")).alias("sums")
     )
     voters = lookup(placed, sums, [group, "item"]).groupBy(group, "voter", "cluster")
-    voters = materialize(
+    voters = steps.store(
         voters.agg(
             F.expr("sum(votes) AS votes"),
             F.expr("CAST(sum(side * side) AS decimal(19, 0)) AS square"),
@@ -74,14 +65,14 @@ def _lloyd_step(cells: DataFrame, assignment: DataFrame, group: str, k: int) ->
         "*",
         f"{per_cluster(to_mean)} AS squares",
         "array_min(squares) AS least_square",
-        "int(coalesce(array_position(squares, least_square) - 1, 0)) AS nearest",
+        "int(array_position(squares, least_square) - 1) AS nearest",
     )
-    # Once a group has settled, its farthest voter founds a cluster that is still empty.
+    # A group's farthest voter founds a cluster that is empty, which lowers the cost as well.
     founders = nearest.groupBy(group).agg(
         F.expr("max_by(voter, struct(least_square, voter)) AS founder"),
-        F.expr("every(cluster <=> nearest) AND max(least_square) > 0 AS settled"),
+        F.expr("max(least_square) > 0 AS divisible"),
     )
-    founds = "settled AND voter = founder AND array_contains(sizes, 0)"
+    founds = "divisible AND voter = founder AND array_contains(sizes, 0)"
     return lookup(nearest, founders, group).selectExpr(
         group,
         "voter",
@@ -90,36 +81,3 @@ def _lloyd_step(cells: DataFrame, assignment: DataFrame, group: str, k: int) ->
         f"if({founds}, int(array_position(sizes, 0) - 1), nearest) AS next",
         "least_square",
     )
-
-
-def _starting_clusters(cells: DataFrame, group: str, k: int, start_voters: int) -> DataFrame:
-    def start(products: pd.DataFrame) -> pd.DataFrame:
-        voters, gram = as_matrix(products)
-        attempts = (_kernel_k_means(gram, k, seed) for seed in range(START_ATTEMPTS))
-        _, clusters = min(attempts, key=lambda attempt: attempt[0])
-        return pd.DataFrame({group: products[group].iloc[0], "voter": voters, "cluster": clusters})
-
-    by_activity = Window.partitionBy(group).orderBy(F.count("*").desc(), "voter")
-    ranked = cells.groupBy(group, "voter").agg(F.row_number().over(by_activity).alias("place"))
-    active = lookup(cells, ranked.where(f"place <= {start_voters}"), [group, "voter"], "left_semi")
-    schema = f"{group} {dict(cells.dtypes)[group]}, voter string, cluster int"
-    return inner_products(active, group).groupBy(group).applyInPandas(start, schema)
-
-
-def _kernel_k_means(gram: np.ndarray, k: int, seed: int) -> tuple[float, np.ndarray]:
-    """K-means++ from inner products alone: the sum of squared distances, and the clusters."""
-    random, squares = np.random.default_rng(seed), np.diag(gram)
-    apart = squares[:, None] + squares - 2 * gram
-    centres = [random.integers(len(gram))]
-    while len(centres) < k and (gaps := apart[:, centres].min(axis=1)).any():
-        centres.append(random.choice(len(gram), p=gaps / gaps.sum()))
-    clusters = apart[:, centres].argmin(axis=1)
-    for _ in range(START_STEPS):
-        members = clusters[:, None] == np.unique(clusters)
-        weights = members / members.sum(axis=0)
-        dots = gram @ weights
-        to_means = squares[:, None] - 2 * dots + (weights * dots).sum(axis=0)
-        previous, clusters = clusters, to_means.argmin(axis=1)
-        if np.array_equal(previous, clusters):
-            break
-    return to_means.min(axis=1).sum(), clusters

@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 
 from hemicycle.analysis import predictions, queries
 from hemicycle.analysis.cases import distinct_case_links
-from hemicycle.analysis.ideal_points import ideal_points
+from hemicycle.analysis.ideal_points import NotConverged, ideal_points
+from hemicycle.analysis.members import sided_votes
 from hemicycle.operators.clustering import cluster_voters
 from hemicycle.operators.vectors import principal_axes
 from hemicycle.plans.models import Models
 from hemicycle.settings import PINNED
 from hemicycle.sources.literals import literal_table
+from hemicycle.sources.scratch import materialize
 from tests.compare import expected_by_sql, on_each, tuples
 
+SIDED_VOTES = """decision_id string, member_id string, party_id string, seat_party_id string,
+    decided_on date, vote string"""
 SINCE = queries.FIRST_PREDICTED_DAY
 
 
@@ -83,14 +87,16 @@ def test_member_clusters_are_stable(spark, extracts):
             assert_stable_clusters(vectors, clusters.to_numpy(), distances.to_numpy())
 
 
-def test_clusters_are_whole_when_the_start_sees_only_some_voters(spark):
+def test_clusters_are_stable_for_very_many_voters_and_for_equal_ones(spark):
     random = np.random.default_rng(3)
+    blocs = random.choice([-1, 1], (4, 12)).tolist()
     groups = {
         1: {f"v{n:02d}": random.integers(-1, 2, 6).tolist() for n in range(14)},
         2: {"a": [1, 1], "b": [1, 1], "c": [1, 1], "d": [0, 0], "e": [-1, 1]},
         3: {"a": [0], "b": [0]},
+        4: {f"v{n:04d}": [*blocs[n % 4], n % 3 - 1] for n in range(1200)},
     }
-    found = cluster_voters(cells_of(spark, groups), "term", 4, start_voters=2).toPandas()
+    found = cluster_voters(cells_of(spark, groups), "term", 4).toPandas()
     for term, own in found.sort_values("voter").groupby("term"):
         vectors = np.array(list(groups[term].values()))
         assert_stable_clusters(vectors, own["cluster"].to_numpy(), own["distance"].to_numpy())
@@ -108,9 +114,7 @@ def test_ideal_points_recover_a_simulated_house_across_terms(spark):
             vote = "for" if truth[member] @ slope + level > random.logistic() else "against"
             party = str(np.round(truth[member]).clip(-1, 1) + 0)
             rows.append((f"d{decision}", f"m{member:02d}", None, party, date(2024, 1, 1), vote))
-    schema = """decision_id string, member_id string, party_id string, seat_party_id string,
-        decided_on date, vote string"""
-    found = ideal_points(literal_table(spark, rows, schema)).orderBy("member_id").toPandas()
+    found = ideal_points(literal_table(spark, rows, SIDED_VOTES)).orderBy("member_id").toPandas()
 
     positions = found[["position_1", "position_2"]].to_numpy()
     assert positions.mean(axis=0) == pytest.approx([0, 0], abs=1e-9)
@@ -123,6 +127,59 @@ def test_ideal_points_recover_a_simulated_house_across_terms(spark):
     assert errors[0, 0] > 3 * np.median(errors[:, 0])
 
 
+def test_a_slow_fit_runs_on_until_it_settles_or_fails(spark):
+    # Without parties the start is arbitrary, and each member meets only a few others.
+    random = np.random.default_rng(1)
+    truth, rows = random.normal(size=(40, 2)), []
+    for decision in range(150):
+        slope, first = random.normal(size=2) * 2, decision % 30
+        for member in range(first, first + 11):
+            vote = "for" if truth[member] @ slope > random.logistic() else "against"
+            rows.append((f"d{decision}", f"m{member}", None, None, date(2024, 1, 1), vote))
+    votes = literal_table(spark, rows, SIDED_VOTES)
+    with pytest.raises(NotConverged):
+        ideal_points(votes, max_sweeps=8)
+    assert ideal_points(votes).count() == 40
+
+
+def test_ideal_points_predict_held_out_votes(spark, realistic):
+    votes = sided_votes(Models.of_extract(spark, realistic, PINNED).fct_member_vote, PINNED)
+    votes = materialize(votes.withColumn("held_out", F.pmod(F.hash("vote_id"), F.lit(5)) == 0))
+    placed = votes.join(ideal_points(votes.where("NOT held_out")), "member_id").toPandas()
+    right, by_majority = [], []
+    for _, own in placed.groupby("decision_id"):
+        design = np.column_stack([np.ones(len(own)), own["position_1"], own["position_2"]])
+        sides, held_out = np.where(own["vote"] == "for", 1, -1), own["held_out"].to_numpy()
+        line = np.linalg.lstsq(design[~held_out], sides[~held_out])[0]
+        right += list(design[held_out] @ line * sides[held_out] > 0)
+        by_majority += list(sides[~held_out].sum() * sides[held_out] > 0)
+    assert np.mean(right) > max(0.85, np.mean(by_majority) + 0.1)
+
+
+def test_coalitions_are_the_frequent_intersections_of_supporters(spark, extracts):
+    for folder, rows in on_each(spark, queries.voting_coalitions, *extracts).items():
+        votes = expected_by_sql(folder, "int_party_votes_keyed").to_pandas()
+        votes["side"] = votes["vote"].map({"for": 1, "against": -1})
+        outcomes = dict(tuples(expected_by_sql(folder, "dim_decision"), "decision_id", "outcome"))
+        expected = []
+        for term, own in votes.dropna(subset=["party", "side"]).groupby("term_id"):
+            support = own.pivot_table("side", "decision_id", "party", "sum") > 0
+            masks = support.to_numpy() @ (1 << np.arange(support.shape[1]))
+            passed = np.array([outcomes[decision] == "accepted" for decision in support.index])
+            closed = set()
+            for mask in set(masks.tolist()):
+                closed |= {mask, *(mask & other for other in closed)}
+            found = []
+            for mask in closed:
+                backed = masks & mask == mask
+                if mask.bit_count() > 1 and 10 * backed.sum() >= len(masks):
+                    parties = [name for at, name in enumerate(support.columns) if mask >> at & 1]
+                    found.append((parties, backed.sum(), (masks == mask).sum(), passed[backed].sum()))
+            found.sort(key=lambda row: (-row[1], row[0]))
+            expected += [(term, rank, *row, len(masks)) for rank, row in enumerate(found, start=1)]
+        assert tuples(rows) == expected
+
+
 def test_ideal_points_explain_the_roll_calls(spark, realistic, empty):
     found = on_each(spark, queries.member_ideal_points, realistic, empty)
     members = found[realistic].to_pandas()
@@ -132,8 +189,8 @@ def test_ideal_points_explain_the_roll_calls(spark, realistic, empty):
     assert len(found[empty]) == 0
 
 
-def test_motion_model_ranks_later_motions(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def test_motion_model_ranks_later_motions(spark, data_folder):
+    folder = os.path.join(data_folder, "sf0.1")
     scored = queries.motion_outcome_model(spark, folder).toPandas()
     assert len(scored) > 1000 and not scored.duplicated(["decision_id", "case_id"]).any()
     assert scored["p_accepted"].between(0, 1).all() and (scored["decided_on"] >= SINCE).all()
