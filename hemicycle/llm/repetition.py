@@ -57,7 +57,8 @@ def drop_repetitive(docs: DataFrame, rules: RepetitionRules = RepetitionRules())
         return batch.filter(_measure(batch["text"], rules)["kept"]).columns
 
     # `mapInArrow` would read a dot in a column's name as a path.
-    plain = docs.toDF(*(name if name == "text" else f"_{at}" for at, name in enumerate(docs.columns)))
+    names = [name if name == "text" else f"_{at}" for at, name in enumerate(docs.columns)]
+    plain = docs.toDF(*names)
     return map_slices(plain, passing, plain.schema).toDF(*docs.columns)
 
 

@@ -58,8 +58,8 @@ def assign_shards(
         raise ValueError("shards and virtual_nodes must be positive, and slack not negative")
     positions, owners = zip(*ring(shards, virtual_nodes))
     placed = rows.select(F.xxhash64(key).alias("position"), F.struct("*").alias("row"))
-    placed = placed.withColumn("content", F.xxhash64(F.col("row").cast("string")))
-    placed, total = ranked(placed, "position", "content")
+    content = F.xxhash64(F.col("row").dropFields("shard", "slot").cast("string"))
+    placed, total = ranked(placed.withColumn("content", content), "position", "content")
 
     arc_of_row = count_up_to(positions, F.col("position")).alias("arc")
     arcs = dict(placed.select(arc_of_row).groupBy("arc").count().collect())

@@ -36,8 +36,8 @@ ODD_ROWS = [
     (3, " \t\n\r\v\f "),
     (4, "one"),
     (5, "ONE"),
-    (6, "Ünï çödé İ K ΟΔΟΣ é 日本語 no break 🙂🙂\x00 \x1c end"),
-    (7, "It's  we'll\n\n'RE 12,5. <|endoftext|> a<|startoftext|>b, c.́  "),
+    (6, "Ünï çödé İ \u212a ΟΔΟΣ e\u0301 日本語 no\xa0break 🙂🙂\x00 \x1c end"),
+    (7, "It's  we'll\n\n'RE 12,5. <|endoftext|> a<|startoftext|>b, c.\u0301 \u2003"),
     (8, prose(8, 60)),
     (8, prose(8, 60)),
     (8, prose(9, 60)),

@@ -11,7 +11,9 @@ from tests.llm.corpus import CLASHING, ODD_ROWS, documents, in_order, plan_of, w
 
 def by_hand(rows, max_ratio, min_pages):
     totals = Counter(host for *_, host in rows)
-    pages = Counter((host, line) for _, text, host in rows for line in set((text or "").split("\n")))
+    pages = Counter(
+        (host, line) for _, text, host in rows for line in set((text or "").split("\n"))
+    )
     for doc_id, text, host in rows:
         lines = (text or "").split("\n")
         kept = [
@@ -43,7 +45,7 @@ def test_odd_rows_equal_a_count_by_hand_and_keep_their_columns(spark):
 
 def test_the_ratio_is_relative_to_the_site_and_must_be_exceeded(spark):
     small = [(n, f"menu\nsmall {n}", "http://small.example/" + str(n)) for n in range(3)]
-    large = [(n, "menu\nmenu" if n < 5 else f"large {n}", "http://large.example") for n in range(10)]
+    large = [(n, "menu\nmenu" if n < 5 else f"own {n}", "http://large.example") for n in range(10)]
     host = F.parse_url("source", F.lit("HOST"))
     found = boilerplate_lines(documents(spark, small + large), host, max_ratio=0.5, min_pages=2)
     assert tuples(found, "host", "pages", "host_pages") == [("small.example", 3, 3)]

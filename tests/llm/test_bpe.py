@@ -29,8 +29,9 @@ both_tokenizers = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZE
 many_examples = settings(max_examples=300, deadline=None, derandomize=True, database=None)
 
 FRAGMENTS = [
-    *" \n\t\r\x1c\x85   　'',.!sS1٣ẹ́́İΣ日🙂각",
-    *["re", "ll", "the", " ~", "~", "aaaaaaaaaaaa", "!!!!!!!!!!!'", " " * 12, "<|endoftext|>", "<|end"],
+    *" \n\t\r\x1c\x85\xa0\u2003\u2028\u3000",
+    *"'',.!~sS1\u0663e\u0301\u0323İΣ日🙂\u1100\u1161\u11a8",
+    *["re", "ll", "the", " ~", "a" * 12, "!" * 11 + "'", " " * 12, "<|endoftext|>", "<|end"],
 ]
 texts = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=25).map("".join)
 
@@ -126,8 +127,8 @@ def test_odd_rows_are_encoded_and_decoded_like_the_library(spark, name):
     assert tuples(encoded) == expected
     decoded = in_order((doc_id, library(name).decode(ids, False)) for doc_id, ids in expected)
     assert tuples(decode_ids(encoded, path)) == decoded
-    packed = in_order((i, len(ids) + 1, np.array([*ids, 7], "<u2").tobytes()) for i, ids in expected)
-    assert tuples(tokenize(docs, path, end_id=7)) == packed
+    packed = [(i, len(ids) + 1, np.array([*ids, 7], "<u2").tobytes()) for i, ids in expected]
+    assert tuples(tokenize(docs, path, end_id=7)) == in_order(packed)
 
 
 def test_null_lists_and_null_ids_and_no_rows(spark):

@@ -99,9 +99,9 @@ def test_every_order_keeps_every_link_and_together_they_filter_more():
 
 def test_one_whole_row_of_each_group_stays(spark):
     text = prose(1, 100)
-    rows = [(3, text), (3, text), (None, text), (4, text + " more"), (3, "other"), (5, ""), (6, None)]
-    kept = drop_near_duplicates(documents(spark, rows, extra=True))
     expected = [(3, text), (3, "other"), (5, ""), (6, None)]
+    rows = [*expected, (3, text), (None, text), (4, text + " more")]
+    kept = drop_near_duplicates(documents(spark, rows, extra=True))
     assert tuples(kept) == in_order((*row, "site", *CLASHING) for row in expected)
 
 

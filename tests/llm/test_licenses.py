@@ -68,7 +68,7 @@ def test_the_query_reports_the_key_phrases_and_further_labels(spark, realistic):
 
 def test_edited_notices_are_verified_across_neighbouring_diagonals(spark):
     notice, before = words_of(MIT), prose(1, 30)
-    edited = [*notice[:10], "extra", "words", *notice[10:25], "changed", *notice[26:35], *notice[36:]]
+    edited = [*notice[:10], "two", "more", *notice[10:25], "changed", *notice[26:35], *notice[36:]]
     scrambled = [*notice[30:], *notice[15:30], *notice[:15]]
     found = matches_by_id(
         spark,

@@ -10,7 +10,7 @@ from tests.llm.test_packing import PIECE, gapless_sizes, pieces_by_hand
 
 
 def folder_with(tmp_path, rows):
-    types = {"doc_id": "int64", "text": "utf8", "lang": "utf8", "source": "utf8", "n_chars": "int64"}
+    types = dict(doc_id="int64", text="utf8", lang="utf8", source="utf8", n_chars="int64")
     records = [dict(zip(types, (*row, "en", "site", len(row[1] or "")))) for row in rows]
     table = pa.Table.from_pylist(records, pa.schema(types.items()))
     pq.write_table(table, tmp_path / "documents.parquet")

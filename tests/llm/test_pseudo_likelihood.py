@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from hemicycle.llm.pseudo_likelihood import MaskedModel, Training, score_documents, train_model
-from hemicycle.llm.queries import pseudo_likelihood_scores
+from hemicycle.llm.queries import pseudo_likelihood_scores, read_documents
 from hemicycle.llm.window_network import WindowNetwork
 from tests.compare import tuples
-from tests.llm.corpus import ODD_ROWS, documents, in_order, words_of
+from tests.llm.corpus import ODD_ROWS, documents, in_order, stored_rows, words_of
 
 SMALL = WindowNetwork(side=6)
 
@@ -57,7 +57,8 @@ def test_probabilities_add_up_to_one():
 def test_held_out_words_are_predicted_better_than_one_side_allows(spark, model):
     rows = [(n, walk(n)) for n in range(1000, 1050)]
     backwards = [(-n, " ".join(reversed(text.split()))) for n, text in rows]
-    found = tuples(score_documents(documents(spark, rows + backwards), model), "doc_id", "perplexity")
+    scores = score_documents(documents(spark, rows + backwards), model)
+    found = tuples(scores, "doc_id", "perplexity")
     # One side alone cannot beat 2; both sides together allow the square root of 2.
     assert np.mean([perplexity for n, perplexity in found if n > 0]) < 1.7
     assert min(perplexity for n, perplexity in found if n < 0) > 3
@@ -71,8 +72,8 @@ def test_every_word_of_the_corpus_is_counted(model):
 
 def test_a_score_is_the_sum_over_masked_words_of_its_own_text(spark, model):
     rows = [(1, "w1 W2 unseen w4 w5 w8"), (2, "w3"), (3, walk(1, 5000))]
-    found = tuples(score_documents(documents(spark, rows).coalesce(1), model), "doc_id", "log_likelihood")
-    for (_, text), (_, score) in zip(rows, found):
+    scores = score_documents(documents(spark, rows).coalesce(1), model)
+    for (_, text), (_, score) in zip(rows, tuples(scores, "doc_id", "log_likelihood")):
         tokens = model.vocabulary.encode(pa.array([text]))[0]
         padded = [SMALL.tokens] * 2 + tokens.tolist() + [SMALL.tokens] * 2
         contexts = [padded[at : at + 2] + padded[at + 3 : at + 5] for at in range(len(tokens))]
@@ -88,7 +89,7 @@ def test_odd_rows_train_and_score_and_the_model_can_be_stored(spark, tmp_path):
     trained.save(spark, path)
     found = tuples(score_documents(docs, MaskedModel.load(spark, path)))
     assert found == tuples(score_documents(docs, trained))
-    assert in_order(row[:2] for row in found) == in_order((i, len(words_of(t))) for i, t in ODD_ROWS)
+    assert [row[:2] for row in found] == in_order((i, len(words_of(t))) for i, t in ODD_ROWS)
     for _, count, score, perplexity in found:
         assert -math.inf < score < 0 if count else (score, perplexity) == (0, None)
 
@@ -100,8 +101,23 @@ def test_no_rows_give_a_uniform_model(spark):
     assert found == [(pytest.approx(SMALL.tokens, rel=1e-4),)]
 
 
-def test_the_query_ranks_good_documents_above_junk(spark, realistic):
-    perplexity = dict(tuples(pseudo_likelihood_scores(spark, realistic), "doc_id", "perplexity"))
+def test_a_model_of_good_documents_ranks_held_out_ones_above_junk(spark, realistic):
+    texts = dict(stored_rows(realistic))
     labels = tuples(pq.read_table(f"{realistic}/labels.parquet"), "doc_id", "quality")
-    good, junk = ([perplexity[i] for i, quality in labels if quality == kind] for kind in (1, 0))
-    assert np.median(good) < np.median(junk)
+    good, junk = ([(i, texts[i]) for i, quality in labels if quality == kind] for kind in (1, 0))
+    trained = train_model(documents(spark, good[::2]))
+
+    def typical(rows):
+        return np.median(tuples(score_documents(documents(spark, rows), trained), "perplexity"))
+
+    assert 2 * typical(good[1::2]) < typical(junk)
+
+
+def test_the_query_scores_every_word_better_than_the_counts_alone(spark, realistic):
+    found = pseudo_likelihood_scores(spark, realistic).toArrow()
+    expected = sorted((doc_id, len(words_of(text))) for doc_id, text in stored_rows(realistic))
+    assert tuples(found, "doc_id", "n_tokens") == expected
+    docs = read_documents(spark, realistic)
+    untrained = score_documents(docs, train_model(docs, training=Training(epochs=0))).toArrow()
+    gain = found["log_likelihood"].to_numpy().sum() - untrained["log_likelihood"].to_numpy().sum()
+    assert gain > 0.3 * sum(count for _, count in expected)

@@ -25,7 +25,7 @@ def by_hand(doc_id, text):
         }
 
     line_chars = sum((count - 1) * len("".join(words_of(line))) for line, count in lines.items())
-    shares = {n: sum(len(words[at]) for at in covered(n, False)) / (chars or 1) for n in GRAM_LIMITS}
+    shares = {n: sum(len(words[i]) for i in covered(n, False)) / (chars or 1) for n in GRAM_LIMITS}
     repeats = len(covered(5, True))
     failed = len(words) < 10 or 100 * repeats > 20 * len(words)
     within = line_chars / (chars or 1) <= 0.2 and all(shares[n] <= GRAM_LIMITS[n] for n in shares)

@@ -36,8 +36,8 @@ def test_a_key_only_passes_shards_that_are_full(spark):
 @pytest.mark.parametrize("slack, most_moved", [(0.0, 0.09), (1.0, 0.035)])
 def test_one_more_shard_moves_few_rows(spark, slack, most_moved):
     keys = spark.range(20_000).toDF("doc_id")
-    before, after = (tuples(assign_shards(keys, n, slack=slack), "doc_id", "shard") for n in (40, 41))
-    moved = [new for (_, old), (_, new) in zip(before, after) if old != new]
+    before, after = (tuples(assign_shards(keys, shards, slack=slack)) for shards in (40, 41))
+    moved = [new for (_, old, _), (_, new, _) in zip(before, after) if old != new]
     assert len(moved) < most_moved * len(before)
     assert not slack or set(moved) == {40}
 
@@ -70,4 +70,5 @@ def test_the_query_balances_rows_without_python(spark, realistic):
 
 def test_no_rows_and_fewer_rows_than_shards(spark):
     assert tuples(assign_shards(documents(spark, []), 3)) == []
-    assert set(loads_with_gapless_slots(assign_shards(documents(spark, ODD_ROWS), 40)).values()) == {1}
+    loads = loads_with_gapless_slots(assign_shards(documents(spark, ODD_ROWS), 40))
+    assert set(loads.values()) == {1}
