@@ -12,7 +12,7 @@ from hemicycle.llm.boilerplate import remove_boilerplate
 from hemicycle.llm.jaccard import drop_near_duplicates
 from hemicycle.llm.queries import read_documents, sequence_layout
 from hemicycle.llm.repetition import drop_repetitive
-from hemicycle.sources.scratch import materialize
+from hemicycle.sources.scratch import Steps
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +52,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The last stage's result for the `documents` table in the folder `sf_dir`."""
-    docs = read_documents(spark, sf_dir)
+    docs, steps = read_documents(spark, sf_dir), Steps()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = steps.store(stage(spark, docs, sf_dir))
     return docs
