@@ -52,7 +52,8 @@ def voting_coalitions(
     keys = ("term_id", "first", "second")
     # The parts are few bytes but much work, so their partitions must not be merged by size.
     parts = parts.repartition(fixed_partitions(parts.sparkSession), *keys)
-    rank = F.row_number().over(Window.partitionBy("term_id").orderBy(F.desc("decisions"), "parties"))
+    by_support = Window.partitionBy("term_id").orderBy(F.desc("decisions"), "parties")
+    rank = F.row_number().over(by_support)
     return (
         parts.groupBy(*keys)
         .applyInPandas(search, schema)
@@ -84,14 +85,16 @@ def _closed_sets(part: pd.DataFrame, min_percent: int) -> Iterator[tuple]:
     about = part.iloc[0]
     least = -(-about["term_decisions"] * min_percent // 100)
 
-    stack = [(np.arange(len(part)), parties == about["first"], parties.searchsorted(about["second"]))]
+    second = parties.searchsorted(about["second"])
+    stack = [(np.arange(len(part)), parties == about["first"], second)]
     while stack:
         rows, before, added = stack.pop()
         counts = weights[rows] @ supports[rows]
         members = counts == counts[added]
         # A set that takes in an earlier party as well is reached from that one.
-        if np.array_equal(members[:added], before[:added]):
+        if counts[added] >= least and np.array_equal(members[:added], before[:added]):
             alone = weights[rows[sizes[rows] == members.sum()]].sum()
             yield parties[members], counts[added], alone, accepted[rows].sum()
             frequent = np.flatnonzero(~members & (counts >= least))
-            stack += [(rows[supports[rows, more]], members, more) for more in frequent if more > added]
+            for more in frequent[frequent > added]:
+                stack.append((rows[supports[rows, more]], members, more))

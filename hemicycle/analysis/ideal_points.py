@@ -127,7 +127,7 @@ def _sweep(cells: DataFrame, fit: DataFrame, tiles: int) -> DataFrame:
 
 
 def _change_of_shape(fit: DataFrame) -> float:
-    """How far a sweep moved the positions for their spread, beyond shifting, turning and scaling."""
+    """How far a sweep moved the positions for their spread, beyond a shift, turn or scaling."""
     moments = fit.selectExpr(
         "covar_pop(x, old_x) + covar_pop(y, old_y)",
         "covar_pop(x, old_y) - covar_pop(y, old_x)",

@@ -28,7 +28,7 @@ def run_daily(
     """Load changes, renew old tables, rebuild the marts and write the report.
 
     A refused load, a stop or a gap in the feed, a spent budget and failing checks don't end the
-    run. They are recorded in the run summary, which has a row per entity and is stored and returned.
+    run. They show in the run summary, which has a row per entity and is stored and returned.
     """
     load = ChangeLoad(warehouse, pages, settings)
     if not load.refusals:

@@ -119,7 +119,7 @@ def feed_catch_up(
 def bootstrap_budget_restart(
     spark: SparkSession, folder: str, batch_rows: int = BATCH_ROWS, first_limit: int | None = 1
 ) -> DataFrame:
-    """What is stored after a bootstrap that its budget stops, and after a second run without one."""
+    """What is stored after a bootstrap that its budget stops, and after a rerun without one."""
     root, pages = scratch_path(spark, "warehouse"), Extract(spark, folder).pages()
     first = replace(PINNED, batch_rows=batch_rows, storage_limit=first_limit)
     second = replace(first, now=first.now + timedelta(hours=1), storage_limit=None)

@@ -27,7 +27,8 @@ class MonthlyAgreement:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self._counts = Table(spark, f"{path}/counts", f"{MARTS['mart_party_agreement']}, run string")
+        mart = MARTS["mart_party_agreement"]
+        self._counts = Table(spark, f"{path}/counts", f"{mart}, run string")
         self._months = Table(spark, f"{path}/months", "month_start date, run string")
 
     def read(self) -> DataFrame:

@@ -142,8 +142,9 @@ def test_a_slow_fit_runs_on_until_it_settles_or_fails(spark):
     assert ideal_points(votes).count() == 40
 
 
-def test_ideal_points_predict_held_out_votes(spark, realistic):
-    votes = sided_votes(Models.of_extract(spark, realistic, PINNED).fct_member_vote, PINNED)
+def test_ideal_points_predict_held_out_votes(spark, data_folder):
+    folder = os.path.join(data_folder, "sf0.1")
+    votes = sided_votes(Models.of_extract(spark, folder, PINNED).fct_member_vote, PINNED)
     votes = materialize(votes.withColumn("held_out", F.pmod(F.hash("vote_id"), F.lit(5)) == 0))
     placed = votes.join(ideal_points(votes.where("NOT held_out")), "member_id").toPandas()
     right, by_majority = [], []
@@ -174,7 +175,7 @@ def test_coalitions_are_the_frequent_intersections_of_supporters(spark, extracts
                 backed = masks & mask == mask
                 if mask.bit_count() > 1 and 10 * backed.sum() >= len(masks):
                     parties = [name for at, name in enumerate(support.columns) if mask >> at & 1]
-                    found.append((parties, backed.sum(), (masks == mask).sum(), passed[backed].sum()))
+                    found.append((parties, *map(np.sum, (backed, masks == mask, passed[backed]))))
             found.sort(key=lambda row: (-row[1], row[0]))
             expected += [(term, rank, *row, len(masks)) for rank, row in enumerate(found, start=1)]
         assert tuples(rows) == expected

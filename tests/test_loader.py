@@ -3,7 +3,6 @@
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
-from operator import itemgetter
 
 import pytest
 
@@ -314,7 +313,8 @@ def test_a_backlog_lands_in_batches_up_to_its_first_gap(spark, extracts):
             tokens = sorted(set().union(*(own for _, own in pages)))
             due = [token for token in tokens if start < token <= reach]
             through = min((after for after, own in pages if max(own) > reach), default=None)
-            gap = sum(token > reach for token in tokens), None if through is None else reach, through
+            beyond = sum(token > reach for token in tokens)
+            gap = beyond, reach if beyond else None, through
             batches = [due[at : at + size] for at in range(0, len(due), size)]
             landed = [(n, len(own), own[-1], "feed") for n, own in enumerate(batches)]
             expected += [(entity.name, *batch, *gap) for batch in landed or [(0, 0, start, "idle")]]
@@ -327,7 +327,7 @@ def test_a_budget_of_one_byte_lets_one_batch_through(spark, realistic, empty):
         expected, written, stopped = [], 0, False
         for entity in ENTITIES:
             batches = []
-            for item in sorted(by_hand.landed(folder, "snapshot", entity), key=itemgetter("page_id")):
+            for item in by_hand.landed(folder, "snapshot", entity):
                 if not batches or (len(batches[-1]) >= 1000 and item["entry_no"] == 1):
                     batches.append([])
                 batches[-1].append(item["id"])
@@ -347,14 +347,15 @@ def test_a_resync_finds_the_drift_of_each_record(spark, extracts):
     for folder, rows in on_each(spark, queries.snapshot_resync, *extracts).items():
         expected = []
         for entity in ENTITIES:
-            stored = {row["id"]: row for row in sorted(by_hand.table(folder, entity.table), key=rank)}
+            log, compared = by_hand.table(folder, entity.table), ["deleted", *entity.columns]
+            stored = {row["id"]: row for row in sorted(log, key=rank)}
             listed = partial(rank, names=("source_updated", "page_id", "entry_no"))
             items = sorted(by_hand.landed(folder, "snapshot", entity), key=listed)
             for key, item in {item["id"]: item for item in items}.items():
                 found = None, "unseen", [], True
                 if old := stored.get(key):
                     ours, theirs = rank(old), rank({**item, "loaded_at": PINNED.now})
-                    differing = [n for n in sorted(["deleted", *entity.columns]) if old[n] != item[n]]
+                    differing = sorted(name for name in compared if old[name] != item[name])
                     same_time = "conflict" if differing else "equal"
                     other_time = "behind" if ours[0] < theirs[0] else "ahead"
                     finding = same_time if ours[0] == theirs[0] else other_time

@@ -153,7 +153,8 @@ def test_a_persons_record_is_withheld_on_any_entitys_page(spark):
         stray,
         {**stray, "body": stray["body"].partition("<geboortedatum")[0]},
         page("snapshot", "Zaak", '{"value": [{"Id": "p", "Geboortedatum": "1970-01-01"'),
-        feed_page(VOTE, [entry("stemming", "v", None, '<persoon ref="p"/><persoon i:nil="true"/>')]),
+        feed_page(VOTE, [entry("stemming", "v", None, '<persoon ref="p"/>')]),
+        feed_page(VOTE, [entry("stemming", "v", None, '<persoon i:nil="true"/>')]),
         page("snapshot", "Stemming", '{"value": [{"Id": "v", "Persoon_Id": "p"'),
     ]
     bodies, frame = [own["body"] for own in pages], pages_frame(spark, pages)
