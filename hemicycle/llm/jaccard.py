@@ -19,10 +19,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemicycle.llm.frames import ROW_KEY_TYPE, freeing_shuffles, row_key
-from hemicycle.llm.shingles import FIRST_HOT_TOKEN, ShingleSets, frequency_levels
+from hemicycle.llm.shingles import (
+    FIRST_HOT_TOKEN,
+    SHINGLES_PER_EXTRA_TOKEN,
+    ShingleSets,
+    frequency_levels,
+)
 from hemicycle.llm.tasks import lists, map_slices
 from hemicycle.operators.components import connected_components
 from hemicycle.operators.joins import lookup
+from hemicycle.operators.versions import first_per_key
 from hemicycle.sources.scratch import materialize
 
 WIDTH = 5
@@ -59,10 +65,14 @@ def drop_near_duplicates(
     Rows without words all stay, unless they repeat both the id and the text of another.
     """
     firsts = _grouped(docs, width, percent, orders).where("row_key = first").select("row_key")
-    copies = Window.partitionBy("row_key").orderBy(F.xxhash64(F.col("row").cast("string")))
     rows = docs.select(row_key(), F.struct("*").alias("row"))
-    once = rows.withColumn("copy", F.row_number().over(copies)).where("copy = 1")
-    return once.join(firsts.distinct(), "row_key", "left_semi").select("row.*")
+    by_content = F.xxhash64(F.col("row").cast("string"))
+    return _one_row_of_each(rows, firsts.distinct(), by_content).select("row.*")
+
+
+def _one_row_of_each(rows: DataFrame, keys: DataFrame, order: Column) -> DataFrame:
+    """Repeated rows are dropped before the one shuffle too, which the join then shares."""
+    return first_per_key(rows, ["row_key"], [order]).join(keys, "row_key", "left_semi")
 
 
 def _grouped(docs: DataFrame, width: int, percent: int, orders: int) -> DataFrame:
@@ -88,7 +98,7 @@ class _Join:
 
         def index(batch: pa.RecordBatch) -> tuple:
             sets = ShingleSets.of(batch["text"], width)
-            prefix = lists(*sets.prefixes(levels.value, 0, percent))
+            prefix = lists(*sets.prefixes(levels.value, 0, percent, extended=True))
             return batch["row_key"], sets.digests(), sets.sizes, prefix
 
         def profile(batch: pa.RecordBatch) -> tuple:
@@ -105,10 +115,10 @@ class _Join:
 
         one_each = self.members.groupBy("node").agg(F.min("row_key").alias("row_key"))
         wanted = one_each.join(self.blocks.select("node").distinct(), "node").select("row_key")
-        chosen = lookup(texts, wanted, "row_key", "left_semi").select("text")
+        chosen = _one_row_of_each(texts, wanted, F.length("text")).select("text")
         prefixes = "".join(f", {name} array<int>" for name in self.filters)
-        profiles = map_slices(chosen, profile, f"node binary, shingles array<long>{prefixes}")
-        self.profiles = materialize(profiles.dropDuplicates(["node"]))
+        schema = f"node binary, shingles array<long>{prefixes}"
+        self.profiles = materialize(map_slices(chosen, profile, schema))
 
     def components(self) -> DataFrame:
         """Each linked `node` with its `component`."""
@@ -155,8 +165,14 @@ def _blocks(indexed: DataFrame, percent: int) -> DataFrame:
     # Similar texts share many tokens. Their lists are united, which loses no pair.
     block = F.when(hot, F.col("token")).otherwise(F.xxhash64("least", "greatest"))
     entries = shared.groupBy(block.alias("block"), hot.alias("hot"), "node", "size").agg(
-        F.max("reach").alias("reach")
+        F.max("reach").alias("reach"), F.count("*").alias("tokens")
     )
+    # Long texts share single tokens by chance. A link needs the smaller set's extra tokens as well.
+    entries = materialize(entries)
+    sharers = entries.groupBy("node", "size").agg(F.sum("tokens").alias("tokens"))
+    sharers = sharers.where(f"tokens > size * {percent} div {100 * SHINGLES_PER_EXTRA_TOKEN}")
+    entries = entries.where(f"100 * reach >= {percent} * size")
+    entries = lookup(entries, sharers.select("node"), "node", "left_semi")
     by_size = Window.partitionBy("block", F.when(F.col("hot"), F.col("node"))).orderBy("size")
     reached = F.max("reach").over(by_size.rowsBetween(Window.unboundedPreceding, -1))
     partnered = (F.col("size") <= reached) | (F.lead("size").over(by_size) <= F.col("reach"))

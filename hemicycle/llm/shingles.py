@@ -13,6 +13,7 @@ from hemicycle.llm.words import Words, gram_hashes, mix
 
 COUNTER_BITS = 20
 HOT_SHINGLE_COUNT = 256
+SHINGLES_PER_EXTRA_TOKEN = 32
 # A token is a shingle's sort key: its level of frequency in the top byte, then a hash.
 _LEVEL_SHIFT = 56
 _HOT_LEVEL = 64
@@ -45,16 +46,20 @@ class ShingleSets:
         sets = (self.hashes[start:end] for start, end in pairwise(self.offsets.tolist()))
         return pa.array([xxhash.xxh3_128_digest(s) if len(s) else None for s in sets], pa.binary())
 
-    def prefixes(self, levels: np.ndarray, order: int, percent: int) -> tuple[np.ndarray, ...]:
+    def prefixes(
+        self, levels: np.ndarray, order: int, percent: int, extended: bool = False
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each set's first tokens under one order, end to end, and their offsets.
 
         Two sets that are `percent` similar share a token of their prefixes under every order. All
         orders put frequent shingles last, and each shuffles those of one level in its own way.
+        If both prefixes are `extended` by some tokens, they share so many more.
         """
         level = levels.take(_counter(self.hashes)).astype(np.uint64)
         tokens = level << _LEVEL_SHIFT | mix(self.hashes + np.uint64(order)) >> 64 - _LEVEL_SHIFT
         _sort_each(tokens, self.offsets)
-        lengths = np.minimum(self.sizes * (100 - percent) // 100 + 1, self.sizes)
+        extra = self.sizes // SHINGLES_PER_EXTRA_TOKEN if extended else 0
+        lengths = np.minimum(self.sizes * (100 - percent) // 100 + 1 + extra, self.sizes)
         return tokens[ranges(self.offsets[:-1], lengths)].view(np.int64), offsets_of(lengths)
 
 
