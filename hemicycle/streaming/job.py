@@ -30,6 +30,9 @@ def stream_log(spark: SparkSession, entity: Entity, path: str, files_per_batch:
 class StreamingJob(ABC):
     """A stream whose batches update stored tables under `path`."""
 
+    # Whether `process` uses its batch more than once, so that it pays to keep it.
+    rereads_batch = True
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
@@ -62,7 +65,8 @@ class StreamingJob(ABC):
         self.start(stream).awaitTermination()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        batch.persist()
+        if self.rereads_batch:
+            batch.persist()
         try:
             self.process(batch, number)
         finally:

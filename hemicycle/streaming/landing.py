@@ -30,6 +30,8 @@ class FeedLanding(StreamingJob):
     job records which tokens its pages covered, and batch loads are refused while those leave a gap.
     """
 
+    rereads_batch = False
+
     def __init__(
         self,
         warehouse: Warehouse,

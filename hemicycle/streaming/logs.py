@@ -17,6 +17,8 @@ from hemicycle.streaming.job import StreamingJob
 class NewestVersions(StreamingJob):
     """Keeps each record's highest row. Tombstones stay, so that consumers see deletions."""
 
+    rereads_batch = False
+
     def __init__(self, spark: SparkSession, path: str, entity: Entity) -> None:
         super().__init__(spark, path)
         self._output = CurrentState(spark, f"{path}/newest", entity)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hemicycle.plans.models import Models
 from hemicycle.quality import rules
 from hemicycle.quality.publishing import publish_matching
-from hemicycle.quality.suite import failing_rows, run_checks
+from hemicycle.quality.suite import DETAILS, failing_rows, run_checks
 from hemicycle.settings import PINNED
 from tests.builders import utc, version, write_extract
 from tests.compare import tuples
@@ -17,7 +17,8 @@ from tests.house import house_logs, party_vote
 def house_with(spark, tmp_path):
     def models(**added):
         logs = {table: rows + added.get(table, []) for table, rows in house_logs().items()}
-        return Models.of_extract(spark, write_extract(tmp_path, **logs), PINNED).compute_shared()
+        folder = write_extract(tmp_path, **logs)
+        return Models.of_extract(spark, folder, PINNED).compute_shared(DETAILS)
 
     return models
 
