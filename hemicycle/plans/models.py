@@ -71,7 +71,7 @@ class Models:
         tables = concurrently(self.spark, stored, [self[name] for name in names])
         return self.use(dict(zip(names, tables)))
 
-    def compute_shared(self, details: Collection[str], *names: str) -> "Models":
+    def compute_shared(self, details: Collection[str] | None = None, *names: str) -> "Models":
         """`compute_once` for models that build on each other; by default, all shared ones."""
         for layer in SHARED_LAYERS:
             self.compute_once(*(n for n in layer if not names or n in names), details=details)
