@@ -2,7 +2,7 @@
 
 See Rong et al., "Efficient and Scalable Processing of String Similarity Join" (2013). The first
 order's prefixes form an inverted index, which proposes pairs. A pair must then share a prefix token
-under each further order, and only those that do have their whole sets fetched and compared.
+under each further order, and only those that do have their whole sets compared.
 
 Documents with equal sets are one `node`. A `block` is a list of nodes that share a prefix token,
 and a node's `reach` there is the largest set it can still be similar to if no earlier token is
@@ -10,8 +10,7 @@ shared. Groups are found without listing their pairs: the nodes of a block are f
 its hubs, and afterwards only nodes that are still in different groups are paired.
 """
 
-from functools import reduce
-from itertools import count
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +28,11 @@ from hemicycle.llm.tasks import lists, map_slices
 from hemicycle.operators.components import connected_components
 from hemicycle.operators.joins import lookup
 from hemicycle.operators.versions import first_per_key
-from hemicycle.sources.scratch import materialize
+from hemicycle.sources.scratch import materialize, materialized
 
 WIDTH = 5
 PERCENT = 75
 ORDERS = 3
-# Hubs are tried again while more pairs than this remain for each entry of an unsettled block.
-PAIRS_PER_ENTRY = 32
 
 _WITHIN_REACH = "size <= other.reach AND other.size <= reach"
 
@@ -77,11 +74,26 @@ def _one_row_of_each(rows: DataFrame, keys: DataFrame, order: Column) -> DataFra
 
 def _grouped(docs: DataFrame, width: int, percent: int, orders: int) -> DataFrame:
     """Each row's `row_key`, `size`, and the key of the `first` row of its group."""
-    if width < 1 or orders < 2 or not 0 < percent <= 100:
-        raise ValueError("width must be positive, orders at least 2, and percent from 1 to 100")
-    with freeing_shuffles(docs.sparkSession):
+    if width < 1 or orders < 1 or not 0 < percent <= 100:
+        raise ValueError("width and orders must be positive, and percent from 1 to 100")
+    with freeing_shuffles(docs.sparkSession), ExitStack() as tables:
+
+        def store(rows: DataFrame) -> DataFrame:
+            return tables.enter_context(materialized(rows))
+
         join = _Join(docs, width, percent, orders)
-        members = materialize(_labelled(join.members, join.components()))
+        indexed = store(join.indexed())
+        entries = store(_with_hubs(_partnered(store(_blocks(indexed, percent)), percent)))
+        profiles = store(join.profiles(indexed, entries))
+
+        by_hubs = connected_components(join.links(_hub_pairs(entries), profiles))
+        # A hub has met its whole block already.
+        rest = entries.where("NOT array_contains(hubs.node, node)").drop("hubs")
+        rest = store(_relabelled(rest, by_hubs))
+        by_rest = connected_components(join.links(_crossing_pairs(rest), profiles))
+
+        members = indexed.selectExpr("row_key", "size", "node AS component")
+        members = materialize(_relabelled(_relabelled(members, by_hubs), by_rest))
     by_id = F.struct(F.isnull("row_key.doc_id"), "row_key")
     firsts = members.groupBy("component").agg(F.min(by_id)["row_key"].alias("first"))
     grouped = lookup(members, firsts, "component", "left")
@@ -89,68 +101,59 @@ def _grouped(docs: DataFrame, width: int, percent: int, orders: int) -> DataFram
 
 
 class _Join:
-    """The stored tables of one join: its `members`, its `blocks` and their nodes' `profiles`."""
+    """The steps of a join that look at shingles."""
 
     def __init__(self, docs: DataFrame, width: int, percent: int, orders: int) -> None:
-        self.percent, self.filters = percent, [f"prefix_{order}" for order in range(1, orders)]
-        texts = docs.select(row_key(), "text")
-        levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, width))
+        self.width, self.percent, self.further_orders = width, percent, range(1, orders)
+        self.texts = docs.select(row_key(), "text")
+        self.levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, width))
+
+    def indexed(self) -> DataFrame:
+        """Each row's `node`, the `size` of its set, and its `prefix` under the first order."""
+        width, percent, levels = self.width, self.percent, self.levels
 
         def index(batch: pa.RecordBatch) -> tuple:
             sets = ShingleSets.of(batch["text"], width)
             prefix = lists(*sets.prefixes(levels.value, 0, percent, extended=True))
             return batch["row_key"], sets.digests(), sets.sizes, prefix
 
+        schema = f"row_key {ROW_KEY_TYPE}, node binary, size long, prefix array<long>"
+        return map_slices(self.texts, index, schema)
+
+    def profiles(self, indexed: DataFrame, entries: DataFrame) -> DataFrame:
+        """The `shingles` and the further prefixes of just the nodes that have entries."""
+        width, percent, levels, orders = self.width, self.percent, self.levels, self.further_orders
+
         def profile(batch: pa.RecordBatch) -> tuple:
             sets = ShingleSets.of(batch["text"], width)
-            prefixes = (sets.prefixes(levels.value, order, percent) for order in range(1, orders))
+            prefixes = (sets.prefixes(levels.value, order, percent) for order in orders)
             # Half a token is enough for a filter: it can only let a few more pairs through.
             short = (lists(tokens.astype(np.int32), offsets) for tokens, offsets in prefixes)
             return sets.digests(), lists(sets.hashes.view(np.int64), sets.offsets), *short
 
-        schema = f"row_key {ROW_KEY_TYPE}, node binary, size long, prefix array<long>"
-        indexed = materialize(map_slices(texts, index, schema))
-        self.members = indexed.drop("prefix")
-        self.blocks = materialize(_blocks(indexed, percent))
-
-        one_each = self.members.groupBy("node").agg(F.min("row_key").alias("row_key"))
-        wanted = one_each.join(self.blocks.select("node").distinct(), "node").select("row_key")
-        chosen = _one_row_of_each(texts, wanted, F.length("text")).select("text")
-        prefixes = "".join(f", {name} array<int>" for name in self.filters)
-        schema = f"node binary, shingles array<long>{prefixes}"
-        self.profiles = materialize(map_slices(chosen, profile, schema))
-
-    def components(self) -> DataFrame:
-        """Each linked `node` with its `component`."""
-        entries = self.blocks.withColumn("component", F.col("node"))
-        labels, pairs_before = entries.select("node", "component").limit(0), float("inf")
-        for seed in count():
-            labels = self._merged(labels, _hub_pairs(entries, seed))
-            entries, n_entries, pairs = _unsettled(entries, labels)
-            if pairs <= PAIRS_PER_ENTRY * n_entries or 2 * pairs > pairs_before:
-                break
-            pairs_before = pairs
-        return self._merged(labels, _crossing_pairs(entries)) if pairs else labels
-
-    def _merged(self, labels: DataFrame, candidates: DataFrame) -> DataFrame:
-        """The components once those candidates are linked that pass all filters and the test."""
-        shared = (F.arrays_overlap(f"of_a.{name}", f"of_b.{name}") for name in self.filters)
-        filtered = self._where(candidates, self.filters, reduce(lambda a, b: a & b, shared))
-        common = F.size(F.array_intersect("of_a.shingles", "of_b.shingles")).cast("long")
-        sizes = F.size("of_a.shingles").cast("long") + F.size("of_b.shingles")
-        similar = (100 + self.percent) * common >= self.percent * sizes
-        links = materialize(self._where(filtered, ["shingles"], similar))
-        return labels if links.isEmpty() else connected_components(labels.union(links))
+        one_each = indexed.groupBy("node").agg(F.min("row_key").alias("row_key"))
+        wanted = one_each.join(entries.select("node").distinct(), "node").select("row_key")
+        chosen = _one_row_of_each(self.texts, wanted, F.octet_length("text")).select("text")
+        prefixes = "".join(f", prefix_{order} array<int>" for order in orders)
+        return map_slices(chosen, profile, f"node binary, shingles array<long>{prefixes}")
 
-    def _where(self, pairs: DataFrame, columns: list[str], condition: Column) -> DataFrame:
+    def links(self, pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+        """The two components of each pair that passes every order's filter, and then the test."""
+        # Both joins take the profiles in the same shape, so they share one shuffle of them.
+        profiles = profiles.select("node", F.struct(*profiles.columns[1:]).alias("profile"))
         for side in ("a", "b"):
-            profiles = self.profiles.select("node", F.struct(*columns)).toDF(side, f"of_{side}")
-            pairs = lookup(pairs, profiles, side)
-        return pairs.where(condition).select("a", "b")
+            joined = lookup(pairs.withColumnRenamed(side, "node"), profiles, "node")
+            pairs = joined.withColumnsRenamed({"node": side, "profile": f"of_{side}"})
+        common = F.size(F.array_intersect("of_a.shingles", "of_b.shingles")).cast("long")
+        sizes = F.size("of_a.shingles").cast("long") + F.size("of_b.shingles")
+        passes = (100 + self.percent) * common >= self.percent * sizes
+        for order in self.further_orders:
+            passes = F.arrays_overlap(f"of_a.prefix_{order}", f"of_b.prefix_{order}") & passes
+        return pairs.where(passes).select("component_a", "component_b")
 
 
 def _blocks(indexed: DataFrame, percent: int) -> DataFrame:
-    """The entries `block`, `node`, `size` and `reach` that may have a partner in their block."""
+    """An entry per `block` and `node`, with its `size`, `reach` and number of shared `tokens`."""
     postings = indexed.selectExpr("*", "posexplode(prefix) AS (position, token)").selectExpr(
         "token",
         "node",
@@ -164,11 +167,14 @@ def _blocks(indexed: DataFrame, percent: int) -> DataFrame:
     shared = postings.withColumns(ends).where(hot | (F.col("least") != F.col("greatest")))
     # Similar texts share many tokens. Their lists are united, which loses no pair.
     block = F.when(hot, F.col("token")).otherwise(F.xxhash64("least", "greatest"))
-    entries = shared.groupBy(block.alias("block"), hot.alias("hot"), "node", "size").agg(
+    return shared.groupBy(block.alias("block"), hot.alias("hot"), "node", "size").agg(
         F.max("reach").alias("reach"), F.count("*").alias("tokens")
     )
-    # Long texts share single tokens by chance. A link needs the smaller set's extra tokens as well.
-    entries = materialize(entries)
+
+
+def _partnered(entries: DataFrame, percent: int) -> DataFrame:
+    """The entries that may have a partner in their block."""
+    # Many texts share a passage or two. A link needs the smaller set's extra tokens as well.
     sharers = entries.groupBy("node", "size").agg(F.sum("tokens").alias("tokens"))
     sharers = sharers.where(f"tokens > size * {percent} div {100 * SHINGLES_PER_EXTRA_TOKEN}")
     entries = entries.where(f"100 * reach >= {percent} * size")
@@ -177,12 +183,13 @@ def _blocks(indexed: DataFrame, percent: int) -> DataFrame:
     reached = F.max("reach").over(by_size.rowsBetween(Window.unboundedPreceding, -1))
     partnered = (F.col("size") <= reached) | (F.lead("size").over(by_size) <= F.col("reach"))
     entries = entries.withColumn("partnered", partnered).where("hot OR partnered")
-    return entries.select("block", "node", "size", "reach")
+    return entries.selectExpr("block", "node", "size", "reach", "node AS component")
 
 
-def _labelled(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    labelled = lookup(rows.drop("component"), labels, "node", "left")
-    return labelled.withColumn("component", F.coalesce("component", "node"))
+def _relabelled(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """The rows with each `component` replaced by the one it was `merged` into, if any."""
+    joined = lookup(rows, merged.toDF("component", "into"), "component", "left")
+    return joined.withColumn("component", F.coalesce("into", "component")).drop("into")
 
 
 def _entry() -> Column:
@@ -191,38 +198,30 @@ def _entry() -> Column:
 
 def _pairs(joined: DataFrame) -> DataFrame:
     """The distinct pairs of an entry and an `other` one that are apart and within reach."""
+    ends = "struct(node, component), struct(other.node, other.component)"
     return (
         joined.where(f"component != other.component AND {_WITHIN_REACH}")
-        .selectExpr("least(node, other.node) AS a", "greatest(node, other.node) AS b")
+        .selectExpr(f"least({ends}) AS low", f"greatest({ends}) AS high")
+        .select("low.*", "high.*")
+        .toDF("a", "component_a", "b", "component_b")
         .distinct()
     )
 
 
-def _hub_pairs(entries: DataFrame, seed: int) -> DataFrame:
-    """Each entry with two hubs of its block.
+def _with_hubs(entries: DataFrame) -> DataFrame:
+    """Each entry with the `hubs` of its block.
 
     One has the fewest rare shingles, as the original of many edited copies does. The other is drawn
     by hash, and so most likely belongs to the block's largest group.
     """
     central = F.min_by(_entry(), F.struct(-F.col("reach") / F.col("size"), "node"))
-    drawn = F.min_by(_entry(), F.xxhash64("node", F.lit(seed)))
+    drawn = F.min_by(_entry(), F.xxhash64("node"))
     hubs = entries.groupBy("block").agg(F.array_distinct(F.array(central, drawn)).alias("hubs"))
-    return _pairs(lookup(entries, hubs, "block").withColumn("other", F.explode("hubs")))
-
-
-def _unsettled(entries: DataFrame, labels: DataFrame) -> tuple[DataFrame, int, float]:
-    """The entries of blocks that may hide a link, their number, and how many pairs are apart."""
-    entries = materialize(_labelled(entries, labels))
-    squares = F.pow(F.sum("count"), 2) - F.sum(F.pow("count", 2))
-    blocks = materialize(
-        entries.groupBy("block", "component")
-        .count()
-        .groupBy("block")
-        .agg(F.count("*").alias("groups"), F.sum("count").alias("n"), (squares / 2).alias("pairs"))
-        .where("groups > 1 AND n > 2")  # Of two entries one was the hub.
-    )
-    n_entries, pairs = blocks.agg(F.sum("n"), F.sum("pairs")).first()
-    return lookup(entries, blocks.select("block"), "block", "left_semi"), n_entries or 0, pairs or 0
+    return lookup(entries, hubs, "block")
+
+
+def _hub_pairs(entries: DataFrame) -> DataFrame:
+    return _pairs(entries.withColumn("other", F.explode("hubs")))
 
 
 def _crossing_pairs(entries: DataFrame) -> DataFrame:
@@ -231,7 +230,6 @@ def _crossing_pairs(entries: DataFrame) -> DataFrame:
     An entry first meets one summary row per component, so its own is passed over in one step, and
     so is any that is out of reach. The smaller set of a pair reaches its own size at least.
     """
-    entries = materialize(entries)
     smaller = entries.where("reach >= size")
     summaries = smaller.groupBy("block", "component").agg(
         F.struct(F.min("size").alias("size"), F.max("reach").alias("reach")).alias("other")

@@ -13,7 +13,7 @@ from hemicycle.llm.words import Words, gram_hashes, mix
 
 COUNTER_BITS = 20
 HOT_SHINGLE_COUNT = 256
-SHINGLES_PER_EXTRA_TOKEN = 32
+SHINGLES_PER_EXTRA_TOKEN = 8
 # A token is a shingle's sort key: its level of frequency in the top byte, then a hash.
 _LEVEL_SHIFT = 56
 _HOT_LEVEL = 64

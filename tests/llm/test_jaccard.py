@@ -71,13 +71,13 @@ def test_dense_short_texts_under_other_settings(spark):
 
 
 def test_a_large_group_of_near_copies_is_not_paired_out(spark, monkeypatch):
-    chance, tested, merged = random.Random(7), [], jaccard._Join._merged
+    chance, tested, links = random.Random(7), [], jaccard._Join.links
 
-    def counting(join, labels, candidates):
+    def counting(join, candidates, profiles):
         tested.append(candidates.count())
-        return merged(join, labels, candidates)
+        return links(join, candidates, profiles)
 
-    monkeypatch.setattr(jaccard._Join, "_merged", counting)
+    monkeypatch.setattr(jaccard._Join, "links", counting)
     rows = [(n, edited(prose(1, 200), chance, n % 3)) for n in range(3000)]
     assert set(tuples(similarity_groups(documents(spark, rows)), "component_id")) == {(0,)}
     assert sum(tested) < 5 * len(rows)
