@@ -54,6 +54,28 @@ def similarity_groups(
     )
 
 
+def similar_pairs(
+    docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, orders: int = ORDERS
+) -> tuple[DataFrame, DataFrame]:
+    """The links behind `similarity_groups`, for when their number is worth the work.
+
+    Rows with equal sets form a class, named by its least id. The first table has each row's
+    `doc_id` and `class_id`, and the second every link between two classes, `a` <= `b`, with its
+    `similarity`. A row without words is a class of its own.
+    """
+    with _Join(docs, width, percent, orders) as join:
+        members = materialize(join.indexed.select("row_key.doc_id", "node"))
+        links = materialize(join.links(_crossing_pairs(join.entries)))
+    classes = members.groupBy("node").agg(F.min("doc_id").alias("class_id"))
+    for side in ("a", "b"):
+        links = lookup(links, classes.toDF(f"component_{side}", side), f"component_{side}")
+    members = lookup(members, classes, "node", "left")
+    return (
+        members.selectExpr("doc_id", "coalesce(class_id, doc_id) AS class_id"),
+        links.selectExpr("if(a <= b, a, b) AS a", "if(a <= b, b, a) AS b", "similarity"),
+    )
+
+
 def drop_near_duplicates(
     docs: DataFrame, width: int = WIDTH, percent: int = PERCENT, orders: int = ORDERS
 ) -> DataFrame:
@@ -74,25 +96,14 @@ def _one_row_of_each(rows: DataFrame, keys: DataFrame, order: Column) -> DataFra
 
 def _grouped(docs: DataFrame, width: int, percent: int, orders: int) -> DataFrame:
     """Each row's `row_key`, `size`, and the key of the `first` row of its group."""
-    if width < 1 or orders < 1 or not 0 < percent <= 100:
-        raise ValueError("width and orders must be positive, and percent from 1 to 100")
-    with freeing_shuffles(docs.sparkSession), ExitStack() as tables:
-
-        def store(rows: DataFrame) -> DataFrame:
-            return tables.enter_context(materialized(rows))
-
-        join = _Join(docs, width, percent, orders)
-        indexed = store(join.indexed())
-        entries = store(_with_hubs(_partnered(store(_blocks(indexed, percent)), percent)))
-        profiles = store(join.profiles(indexed, entries))
-
-        by_hubs = connected_components(join.links(_hub_pairs(entries), profiles))
+    with _Join(docs, width, percent, orders) as join:
+        by_hubs = connected_components(join.links(_hub_pairs(join.entries)).drop("similarity"))
         # A hub has met its whole block already.
-        rest = entries.where("NOT array_contains(hubs.node, node)").drop("hubs")
-        rest = store(_relabelled(rest, by_hubs))
-        by_rest = connected_components(join.links(_crossing_pairs(rest), profiles))
+        rest = join.entries.where("NOT array_contains(hubs.node, node)").drop("hubs")
+        rest = join.store(_relabelled(rest, by_hubs))
+        by_rest = connected_components(join.links(_crossing_pairs(rest)).drop("similarity"))
 
-        members = indexed.selectExpr("row_key", "size", "node AS component")
+        members = join.indexed.selectExpr("row_key", "size", "node AS component")
         members = materialize(_relabelled(_relabelled(members, by_hubs), by_rest))
     by_id = F.struct(F.isnull("row_key.doc_id"), "row_key")
     firsts = members.groupBy("component").agg(F.min(by_id)["row_key"].alias("first"))
@@ -101,14 +112,49 @@ def _grouped(docs: DataFrame, width: int, percent: int, orders: int) -> DataFram
 
 
 class _Join:
-    """The steps of a join that look at shingles."""
+    """The stored tables of one join, for the length of a `with` block."""
 
     def __init__(self, docs: DataFrame, width: int, percent: int, orders: int) -> None:
+        if width < 1 or orders < 1 or not 0 < percent <= 100:
+            raise ValueError("width and orders must be positive, and percent from 1 to 100")
         self.width, self.percent, self.further_orders = width, percent, range(1, orders)
         self.texts = docs.select(row_key(), "text")
-        self.levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, width))
 
-    def indexed(self) -> DataFrame:
+    def __enter__(self) -> "_Join":
+        spark = self.texts.sparkSession
+        with ExitStack() as self._open:
+            self._open.enter_context(freeing_shuffles(spark))
+            self.levels = spark.sparkContext.broadcast(frequency_levels(self.texts, self.width))
+            self.indexed = self.store(self._indexed())
+            blocks = self.store(_blocks(self.indexed, self.percent))
+            self.entries = self.store(_with_hubs(_partnered(blocks, self.percent)))
+            self.profiles = self.store(self._profiles())
+            self._open = self._open.pop_all()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._open.close()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        return self._open.enter_context(materialized(rows))
+
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """The components and the similarity of each pair that passes all filters and the test."""
+        # Both joins take the profiles in the same shape, so they share one shuffle of them.
+        profile = F.struct(*self.profiles.columns[1:]).alias("profile")
+        profiles = self.profiles.select("node", profile)
+        for side in ("a", "b"):
+            joined = lookup(pairs.withColumnRenamed(side, "node"), profiles, "node")
+            pairs = joined.withColumnsRenamed({"node": side, "profile": f"of_{side}"})
+        common = F.size(F.array_intersect("of_a.shingles", "of_b.shingles")).cast("long")
+        sizes = F.size("of_a.shingles").cast("long") + F.size("of_b.shingles")
+        passes = (100 + self.percent) * common >= self.percent * sizes
+        for order in self.further_orders:
+            passes = F.arrays_overlap(f"of_a.prefix_{order}", f"of_b.prefix_{order}") & passes
+        similarity = (common / (sizes - common)).alias("similarity")
+        return pairs.where(passes).select("component_a", "component_b", similarity)
+
+    def _indexed(self) -> DataFrame:
         """Each row's `node`, the `size` of its set, and its `prefix` under the first order."""
         width, percent, levels = self.width, self.percent, self.levels
 
@@ -120,7 +166,7 @@ class _Join:
         schema = f"row_key {ROW_KEY_TYPE}, node binary, size long, prefix array<long>"
         return map_slices(self.texts, index, schema)
 
-    def profiles(self, indexed: DataFrame, entries: DataFrame) -> DataFrame:
+    def _profiles(self) -> DataFrame:
         """The `shingles` and the further prefixes of just the nodes that have entries."""
         width, percent, levels, orders = self.width, self.percent, self.levels, self.further_orders
 
@@ -131,26 +177,12 @@ class _Join:
             short = (lists(tokens.astype(np.int32), offsets) for tokens, offsets in prefixes)
             return sets.digests(), lists(sets.hashes.view(np.int64), sets.offsets), *short
 
-        one_each = indexed.groupBy("node").agg(F.min("row_key").alias("row_key"))
-        wanted = one_each.join(entries.select("node").distinct(), "node").select("row_key")
+        one_each = self.indexed.groupBy("node").agg(F.min("row_key").alias("row_key"))
+        wanted = one_each.join(self.entries.select("node").distinct(), "node").select("row_key")
         chosen = _one_row_of_each(self.texts, wanted, F.octet_length("text")).select("text")
         prefixes = "".join(f", prefix_{order} array<int>" for order in orders)
         return map_slices(chosen, profile, f"node binary, shingles array<long>{prefixes}")
 
-    def links(self, pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-        """The two components of each pair that passes every order's filter, and then the test."""
-        # Both joins take the profiles in the same shape, so they share one shuffle of them.
-        profiles = profiles.select("node", F.struct(*profiles.columns[1:]).alias("profile"))
-        for side in ("a", "b"):
-            joined = lookup(pairs.withColumnRenamed(side, "node"), profiles, "node")
-            pairs = joined.withColumnsRenamed({"node": side, "profile": f"of_{side}"})
-        common = F.size(F.array_intersect("of_a.shingles", "of_b.shingles")).cast("long")
-        sizes = F.size("of_a.shingles").cast("long") + F.size("of_b.shingles")
-        passes = (100 + self.percent) * common >= self.percent * sizes
-        for order in self.further_orders:
-            passes = F.arrays_overlap(f"of_a.prefix_{order}", f"of_b.prefix_{order}") & passes
-        return pairs.where(passes).select("component_a", "component_b")
-
 
 def _blocks(indexed: DataFrame, percent: int) -> DataFrame:
     """An entry per `block` and `node`, with its `size`, `reach` and number of shared `tokens`."""

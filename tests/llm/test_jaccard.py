@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from hemicycle.llm import jaccard
-from hemicycle.llm.jaccard import drop_near_duplicates, similarity_groups
+from hemicycle.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_groups
 from hemicycle.llm.queries import near_duplicate_groups
 from hemicycle.llm.shingles import COUNTER_BITS, ShingleSets
 from tests.compare import assert_same_rows, expected_by_sql, tuples
@@ -70,12 +70,25 @@ def test_dense_short_texts_under_other_settings(spark):
     assert tuples(found) == by_hand(rows, width=1, percent=60)
 
 
+def test_pairs_are_all_links_between_classes(spark):
+    rows = [*enumerate(list(borderline_rows())[::2]), (1000, None), (1001, "")]
+    sets = {doc_id: frozenset(shingles(text, 5)) for doc_id, text in rows}
+    classes = {own: doc_id for doc_id, own in reversed(sets.items()) if own}
+    members, pairs = similar_pairs(documents(spark, rows))
+    assert tuples(members) == [(doc_id, classes.get(own, doc_id)) for doc_id, own in sets.items()]
+    assert tuples(pairs) == [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(classes.values()), 2)
+        if is_link(sets[a], sets[b], 75)
+    ]
+
+
 def test_a_large_group_of_near_copies_is_not_paired_out(spark, monkeypatch):
     chance, tested, links = random.Random(7), [], jaccard._Join.links
 
-    def counting(join, candidates, profiles):
+    def counting(join, candidates):
         tested.append(candidates.count())
-        return links(join, candidates, profiles)
+        return links(join, candidates)
 
     monkeypatch.setattr(jaccard._Join, "links", counting)
     rows = [(n, edited(prose(1, 200), chance, n % 3)) for n in range(3000)]
