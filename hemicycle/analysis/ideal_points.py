@@ -64,9 +64,10 @@ def ideal_points(
     tiles = max(math.ceil(cells.count() / CELLS_PER_TILE), 1)
 
     steps = Steps()
-    fit = steps.store(_start(votes, members))
+    fit = _standardized(steps.store(_start(votes, members)))
+    # The priors fix the scale from here on. Rescaling between sweeps would work against them.
     for _ in range(max_sweeps):
-        fit = steps.store(_sweep(cells, _standardized(fit), tiles))
+        fit = steps.store(_sweep(cells, fit, tiles))
         if _change_of_shape(fit) < tolerance:
             break
     else:
