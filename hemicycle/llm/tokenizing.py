@@ -2,9 +2,10 @@
 
 import json
 import os
+import re
 from array import array
-from collections.abc import Callable, Iterable
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, partial
 from itertools import islice
 from pathlib import Path
 
@@ -17,7 +18,8 @@ from hemicycle.llm.tasks import binaries, bytes_of, map_slices
 from hemicycle.llm.words import WHITE_SPACE, among
 
 SLICE_BYTES = 4 << 20
-MEMO_WORDS = 600_000
+# A full memo takes about 170 MB of a worker.
+MEMO_WORDS = 1_200_000
 MEMO_WORD_BYTES = 40
 
 # The normalizer steps and the pre-tokenizer steps under which `_word_starts` changes no token.
@@ -34,6 +36,10 @@ _WORDWISE_STEPS = (
 )
 # The bytes that a white-space character of Unicode can start with in UTF-8.
 _MAYBE_SPACE = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
+# A word of one token to set between others, and the words that neither hold it nor fuse with it.
+_SEPARATOR = " ~"
+_JOINABLE = re.compile(r"[ \n]\w[^~]*")
+_WORDS_PER_CALL = 256
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -134,19 +140,32 @@ class WordMemo:
 
 @lru_cache(maxsize=1)
 def library_memo(definition: str) -> WordMemo:
-    """This process's encoder for a tokenizer. It outlives the task, and so do the words it knows."""
+    """This process's encoder for a tokenizer. It outlives the task, with the words it knows."""
     # Spark gives each task one core already.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode_new(words: list[str]) -> Iterable[bytes]:
-        for at in range(0, len(words), 256):
-            batch = tokenizer.encode_batch_fast(words[at : at + 256], add_special_tokens=False)
-            yield from [array("I", encoding.ids).tobytes() for encoding in batch]
-
-    return WordMemo(encode_new, is_wordwise(json.loads(definition)))
+    def encode(text: str) -> array:
+        return array("I", tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+    if is_wordwise(json.loads(definition)) and len(encode(_SEPARATOR)) == 1:
+        return WordMemo(partial(_encode_joined, encode), wordwise=True)
+    return WordMemo(lambda texts: [encode(text).tobytes() for text in texts], wordwise=False)
+
+
+def _encode_joined(encode: Callable[[str], array], words: list[str]) -> Iterator[bytes]:
+    """A call costs the library more than a word does, so it gets many words as one text."""
+    (separator,) = encode(_SEPARATOR)
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        some = words[first : first + _WORDS_PER_CALL]
+        joined = [word if _JOINABLE.fullmatch(word) else "" for word in some]
+        ids, start = encode(_SEPARATOR.join([*joined, ""])), 0
+        for word, is_joined in zip(some, joined):
+            end = ids.index(separator, start)
+            yield (ids[start:end] if is_joined else encode(word)).tobytes()
+            start = end + 1
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
