@@ -24,7 +24,7 @@ from hemicycle.sources.files import Location
 from hemicycle.sources.scratch import materialized
 
 ENDING_BYTES = 3
-SCORING_BATCH = 2048
+SCORING_BATCH = 4096
 _SLICE_BYTES = 4 << 20
 
 

@@ -7,6 +7,7 @@ tokens lie on a square grid, and the network predicts first the row and then the
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
@@ -14,6 +15,10 @@ from hemicycle.llm.tasks import offsets_of
 
 # Adam's decay rates and its guard against division by zero.
 _MOMENTUM, _SCALE_DECAY, _EPSILON = 0.9, 0.99, 1e-7
+# Within this bound, odds and their sums fit 32-bit floats.
+_MAX_LOGIT = 50.0
+
+Groups = list[tuple[int, slice]]
 
 
 @dataclass(frozen=True)
@@ -36,10 +41,10 @@ class WindowNetwork:
         embeddings, weights, _, rows, places = self._split(parameters)
         random = np.random.default_rng(seed)
         embeddings[:] = random.normal(0, 0.3, embeddings.shape)
-        weights[:] = random.normal(0, weights.shape[1] ** -0.5, weights.shape)
+        weights[:] = random.normal(0, len(weights) ** -0.5, weights.shape)
         grid = counts.reshape(self.side, self.side) + 0.1
-        rows[:, -1] = np.log(grid.sum(1) / grid.sum())
-        places[:, :, -1] = np.log(grid / grid.sum(1, keepdims=True))
+        rows[0, -1] = np.log(grid.sum(1) / grid.sum())
+        places[:, -1] = np.log(grid / grid.sum(1, keepdims=True))
         return parameters
 
     def log_probabilities(
@@ -47,37 +52,51 @@ class WindowNetwork:
     ) -> np.ndarray:
         """The natural logarithm of each target's probability, given its row of `contexts`."""
         order = np.argsort(targets, kind="stable")
-        *_, odds, truth = self._forward(parameters, contexts.take(order, 0), targets[order])
-        chosen = np.maximum(odds[truth] / odds.sum(1), np.finfo(np.float32).tiny)
-        result = np.empty(len(targets))
-        result[order] = np.log(chosen).sum(0)
-        return result
+        embeddings, weights, bias, *outputs = self._split(parameters)
+        inputs = embeddings.take(contexts.take(order, 0), 0).reshape(len(targets), -1)
+        state = _with_ones(_hidden(inputs, weights, bias))
+        odds, logs = np.empty((len(targets), self.side), state.dtype), np.zeros(len(targets))
+        for matrices, (groups, truth) in zip(outputs, self._levels(targets[order])):
+            totals = _fill_odds(odds, state, matrices, groups)
+            logs[order] += np.log(odds.take(truth)) - np.log(totals)
+        return logs
 
     def gradient(
         self, parameters: np.ndarray, contexts: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
         """The gradient of the targets' mean negative log-probability."""
         order = np.argsort(targets, kind="stable")
-        contexts, targets = contexts.take(order, 0), targets[order]
-        inputs, state, errors, truth = self._forward(parameters, contexts, targets)
-        errors *= 1 / errors.sum(1, keepdims=True)
-        errors[truth] -= 1
-
-        gradient = np.zeros_like(parameters)
-        _, weights, _, rows, places = self._split(parameters)
-        d_embeddings, d_weights, d_bias, d_rows, d_places = self._split(gradient)
-        d_rows[:], d_state = errors[0] @ state.T, rows.T @ errors[0]
-        for row, members in self._by_row(targets):
-            d_places[row] = errors[1, :, members] @ state[:, members].T
-            d_state[:, members] += places[row].T @ errors[1, :, members]
-        d_sums = d_state[:-1] * (1 - state[:-1] ** 2)
-        d_weights[:], d_bias[:] = d_sums @ inputs, d_sums.sum(1, keepdims=True)
-        d_inputs = (weights.T @ d_sums).reshape(2 * self.radius, self.embedding, -1)
-        neighbours = contexts.T.ravel().astype(np.intp)
+        contexts, gradient = contexts.take(order, 0).astype(np.intp), np.zeros_like(parameters)
+        embeddings, weights, bias, *outputs = self._split(parameters)
+        d_embeddings, d_weights, d_bias, *d_outputs = self._split(gradient)
+        inputs = embeddings.take(contexts, 0).reshape(len(targets), -1)
+        hidden = _hidden(inputs, weights, bias)
+        state, d_hidden, d_level = _with_ones(hidden), np.zeros_like(hidden), np.empty_like(hidden)
+
+        errors = np.empty((len(targets), self.side), state.dtype)
+        levels = zip(outputs, d_outputs, self._levels(targets[order]))
+        for matrices, d_matrices, (groups, truth) in levels:
+            totals = _fill_odds(errors, state, matrices, groups)
+            errors.ravel()[truth] -= totals
+            # The errors are left unscaled, because their factors are narrower than they are.
+            scale = (1 / len(targets) / totals)[:, None]
+            scaled = state * scale
+            for index, members in groups:
+                np.matmul(scaled[members].T, errors[members], out=d_matrices[index])
+                np.matmul(errors[members], matrices[index, :-1].T, out=d_level[members])
+            d_level *= scale
+            d_hidden += d_level
+
+        hidden *= hidden
+        d_hidden *= np.subtract(1, hidden, out=hidden)
+        np.matmul(inputs.T, d_hidden, out=d_weights)
+        np.matmul(np.ones(len(targets), state.dtype), d_hidden, out=d_bias)
+        d_inputs = np.matmul(weights, d_hidden.T, out=inputs.reshape(len(weights), -1))
+        d_inputs = d_inputs.reshape(-1, self.embedding, len(targets))
+        neighbours = contexts.T.ravel()
         for axis in range(self.embedding):
-            amounts = d_inputs[:, axis].ravel()
-            d_embeddings[:, axis] = np.bincount(neighbours, amounts, self.tokens + 1)
-        gradient /= len(targets)
+            amounts = d_inputs[:, axis].astype(np.float64).ravel()
+            d_embeddings[:, axis] = np.bincount(neighbours, amounts, len(d_embeddings))
         return gradient
 
     def train(
@@ -85,46 +104,67 @@ class WindowNetwork:
     ) -> tuple[np.ndarray, int]:
         """The parameters after one Adam step per batch, and the number of targets seen."""
         parameters, seen = parameters.copy(), 0
-        mean, scale = np.zeros_like(parameters), np.zeros_like(parameters)
-        for step, (contexts, targets) in enumerate(batches, start=1):
+        sums, squares = np.zeros_like(parameters), np.zeros_like(parameters)
+        sums_weight = squares_weight = 0.0
+        for contexts, targets in batches:
+            work = self.gradient(parameters, contexts, targets)
             # The tiny offset keeps unused entries from decaying into slow subnormal numbers.
-            gradient = self.gradient(parameters, contexts, targets) + 1e-15
-            mean += (1 - _MOMENTUM) * (gradient - mean)
-            scale += (1 - _SCALE_DECAY) * (gradient**2 - scale)
-            unbiased = rate * math.sqrt(1 - _SCALE_DECAY**step) / (1 - _MOMENTUM**step)
-            parameters -= unbiased * mean / (np.sqrt(scale) + _EPSILON)
+            work += 1e-15
+            sums *= _MOMENTUM
+            sums += work
+            squares *= _SCALE_DECAY
+            squares += np.square(work, out=work)
+            sums_weight = sums_weight * _MOMENTUM + 1
+            squares_weight = squares_weight * _SCALE_DECAY + 1
+            np.sqrt(squares, out=work)
+            work += _EPSILON
+            np.divide(sums, work, out=work)
+            work *= rate * math.sqrt(squares_weight) / sums_weight
+            parameters -= work
             seen += len(targets)
         return parameters, seen
 
-    def _forward(self, parameters: np.ndarray, contexts: np.ndarray, targets: np.ndarray) -> tuple:
-        """For ascending targets: inputs, hidden state, both levels' odds, and the true entries."""
-        embeddings, weights, bias, rows, places = self._split(parameters)
-        inputs = embeddings.take(contexts, axis=0).reshape(len(targets), -1)
-        state = np.ones((self.hidden + 1, len(targets)), parameters.dtype)
-        np.tanh(weights @ inputs.T + bias, out=state[:-1])
-        odds = np.empty((2, self.side, len(targets)), parameters.dtype)
-        np.matmul(rows, state, out=odds[0])
-        for row, members in self._by_row(targets):
-            np.matmul(places[row], state[:, members], out=odds[1, :, members])
-        odds -= odds.max(1, keepdims=True)
-        truth = [[0], [1]], np.stack(np.divmod(targets, self.side)), np.arange(len(targets))
-        return inputs, state, np.exp(odds, out=odds), truth
-
-    def _by_row(self, targets: np.ndarray) -> list[tuple[int, slice]]:
-        bounds = np.searchsorted(targets, np.arange(self.side + 1) * self.side).tolist()
-        spans = enumerate(map(slice, bounds, bounds[1:]))
-        return [(row, members) for row, members in spans if members.stop > members.start]
+    def _levels(self, targets: np.ndarray) -> list[tuple[Groups, np.ndarray]]:
+        """For ascending targets, per level: which share a matrix, and where their true odds lie."""
+        rows, places = np.divmod(targets, self.side)
+        bounds = np.searchsorted(rows, np.arange(self.side + 1)).tolist()
+        by_row = [(row, slice(a, b)) for row, (a, b) in enumerate(pairwise(bounds)) if a < b]
+        firsts = np.arange(len(targets)) * self.side
+        return [([(0, slice(None))], firsts + rows), (by_row, firsts + places)]
 
     def _shapes(self) -> list[tuple[int, ...]]:
         return [
             (self.tokens + 1, self.embedding),
-            (self.hidden, 2 * self.radius * self.embedding),
-            (self.hidden, 1),
-            (self.side, self.hidden + 1),
-            (self.side, self.side, self.hidden + 1),
+            (2 * self.radius * self.embedding, self.hidden),
+            (self.hidden,),
+            (1, self.hidden + 1, self.side),
+            (self.side, self.hidden + 1, self.side),
         ]
 
     def _split(self, parameters: np.ndarray) -> list[np.ndarray]:
         shapes = self._shapes()
         parts = np.split(parameters, offsets_of(list(map(math.prod, shapes)))[1:-1])
         return [part.reshape(shape) for part, shape in zip(parts, shapes)]
+
+
+def _hidden(inputs: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    sums = inputs @ weights
+    sums += bias
+    return np.tanh(sums, out=sums)
+
+
+def _with_ones(hidden: np.ndarray) -> np.ndarray:
+    """With a last column of ones, the last row of each output matrix is its bias."""
+    state = np.empty((len(hidden), hidden.shape[1] + 1), hidden.dtype)
+    state[:, :-1], state[:, -1] = hidden, 1
+    return state
+
+
+def _fill_odds(
+    odds: np.ndarray, state: np.ndarray, matrices: np.ndarray, groups: Groups
+) -> np.ndarray:
+    """Write one level's unnormalized probabilities to `odds`, and return each row's total."""
+    for index, members in groups:
+        np.matmul(state[members], matrices[index], out=odds[members])
+    np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
+    return odds @ np.ones(odds.shape[1], odds.dtype)
