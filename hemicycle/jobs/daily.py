@@ -1,11 +1,13 @@
 """The daily chain. Every stage can be repeated, so after a stop the chain is simply run again."""
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hemicycle.functions.text import recode
 from hemicycle.ingest.journal import over_budget
-from hemicycle.ingest.loader import ChangeLoad
+from hemicycle.ingest.loader import ChangeLoad, Refused
 from hemicycle.ingest.monitoring import load_status
 from hemicycle.ingest.renewal import renew_raw_tables
 from hemicycle.jobs.build import build_warehouse
@@ -31,7 +33,7 @@ def run_daily(
     run. They show in the run summary, which has a row per entity and is stored and returned.
     """
     load = ChangeLoad(warehouse, pages, settings)
-    if not load.refusals:
+    with suppress(Refused):
         load.run()
     renewal = renew_raw_tables(warehouse, settings)
     budget_spent = over_budget(warehouse.ledger(), settings.storage_limit)

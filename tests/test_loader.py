@@ -167,8 +167,10 @@ def test_nothing_is_written_once_the_budget_is_reached(spark, started):
 
 def test_a_load_ends_after_the_batch_that_uses_up_the_budget(started):
     ((used,),) = tuples(started.ledger(), "bytes_written")
+    load = change_load(started, [CHANGES], storage_limit=used + 1, batch_rows=1)
     with pytest.raises(Refused, match="over_budget"):
-        change_load(started, [CHANGES], replace(PINNED, storage_limit=used + 1), batch_rows=1).run()
+        load.run()
+    assert tuples(load.summary(), "rows_loaded", "new_token") == [(1, 101)]
     assert checkpoints(started) == [(100, "bootstrap"), (101, "feed")]
     assert started.log(VOTE).count() == 4
 
