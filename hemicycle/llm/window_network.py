@@ -17,6 +17,7 @@ from hemicycle.llm.tasks import offsets_of
 _MOMENTUM, _SCALE_DECAY, _EPSILON = 0.9, 0.99, 1e-7
 # Within this bound, odds and their sums fit 32-bit floats.
 _MAX_LOGIT = 50.0
+_TILE = 1024
 
 Groups = list[tuple[int, slice]]
 
@@ -51,52 +52,52 @@ class WindowNetwork:
         self, parameters: np.ndarray, contexts: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
         """The natural logarithm of each target's probability, given its row of `contexts`."""
-        order = np.argsort(targets, kind="stable")
         embeddings, weights, bias, *outputs = self._split(parameters)
-        inputs = embeddings.take(contexts.take(order, 0), 0).reshape(len(targets), -1)
-        state = _with_ones(_hidden(inputs, weights, bias))
-        odds, logs = np.empty((len(targets), self.side), state.dtype), np.zeros(len(targets))
-        for matrices, (groups, truth) in zip(outputs, self._levels(targets[order])):
-            totals = _fill_odds(odds, state, matrices, groups)
-            logs[order] += np.log(odds.take(truth)) - np.log(totals)
+        logs = np.empty(len(targets))
+        for tile in _tiles(targets):
+            inputs = embeddings.take(contexts.take(tile, 0), 0).reshape(len(tile), -1)
+            state = _with_ones(_hidden(inputs, weights, bias))
+            odds, chances = np.empty((len(tile), self.side), state.dtype), np.ones(len(tile))
+            for matrices, (groups, truth) in zip(outputs, self._levels(targets[tile])):
+                chances /= _fill_odds(odds, state, matrices, groups)
+                chances *= odds.take(truth)
+            logs[tile] = np.log(chances)
         return logs
 
     def gradient(
         self, parameters: np.ndarray, contexts: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
         """The gradient of the targets' mean negative log-probability."""
-        order = np.argsort(targets, kind="stable")
-        contexts, gradient = contexts.take(order, 0).astype(np.intp), np.zeros_like(parameters)
+        gradient, tiles, d_inputs = np.zeros_like(parameters), _tiles(targets), []
         embeddings, weights, bias, *outputs = self._split(parameters)
         d_embeddings, d_weights, d_bias, *d_outputs = self._split(gradient)
-        inputs = embeddings.take(contexts, 0).reshape(len(targets), -1)
-        hidden = _hidden(inputs, weights, bias)
-        state, d_hidden, d_level = _with_ones(hidden), np.zeros_like(hidden), np.empty_like(hidden)
-
-        errors = np.empty((len(targets), self.side), state.dtype)
-        levels = zip(outputs, d_outputs, self._levels(targets[order]))
-        for matrices, d_matrices, (groups, truth) in levels:
-            totals = _fill_odds(errors, state, matrices, groups)
-            errors.ravel()[truth] -= totals
-            # The errors are left unscaled, because their factors are narrower than they are.
-            scale = (1 / len(targets) / totals)[:, None]
-            scaled = state * scale
-            for index, members in groups:
-                np.matmul(scaled[members].T, errors[members], out=d_matrices[index])
-                np.matmul(errors[members], matrices[index, :-1].T, out=d_level[members])
-            d_level *= scale
-            d_hidden += d_level
-
-        hidden *= hidden
-        d_hidden *= np.subtract(1, hidden, out=hidden)
-        np.matmul(inputs.T, d_hidden, out=d_weights)
-        np.matmul(np.ones(len(targets), state.dtype), d_hidden, out=d_bias)
-        d_inputs = np.matmul(weights, d_hidden.T, out=inputs.reshape(len(weights), -1))
-        d_inputs = d_inputs.reshape(-1, self.embedding, len(targets))
-        neighbours = contexts.T.ravel()
+        for tile in tiles:
+            inputs = embeddings.take(contexts.take(tile, 0), 0).reshape(len(tile), -1)
+            hidden = _hidden(inputs, weights, bias)
+            state, errors = _with_ones(hidden), np.empty((len(tile), self.side), hidden.dtype)
+            d_hidden, d_level = np.zeros_like(hidden), np.empty_like(hidden)
+            levels = zip(outputs, d_outputs, self._levels(targets[tile]))
+            for matrices, d_matrices, (groups, truth) in levels:
+                totals = _fill_odds(errors, state, matrices, groups)
+                errors.ravel()[truth] -= totals
+                # The errors are left unscaled, because their factors are narrower than they are.
+                scale = (1 / len(targets) / totals)[:, None]
+                scaled = state * scale
+                for index, members in groups:
+                    d_matrices[index] += scaled[members].T @ errors[members]
+                    np.matmul(errors[members], matrices[index, :-1].T, out=d_level[members])
+                d_level *= scale
+                d_hidden += d_level
+            hidden *= hidden
+            d_hidden *= np.subtract(1, hidden, out=hidden)
+            d_weights += inputs.T @ d_hidden
+            d_bias += np.ones(len(tile), hidden.dtype) @ d_hidden
+            d_inputs.append((weights @ d_hidden.T).reshape(-1, self.embedding, len(tile)))
+
+        neighbours = contexts.take(np.concatenate(tiles), 0).T.ravel().astype(np.intp)
         for axis in range(self.embedding):
-            amounts = d_inputs[:, axis].astype(np.float64).ravel()
-            d_embeddings[:, axis] = np.bincount(neighbours, amounts, len(d_embeddings))
+            amounts = np.concatenate([part[:, axis] for part in d_inputs], 1, dtype=np.float64)
+            d_embeddings[:, axis] = np.bincount(neighbours, amounts.ravel(), len(d_embeddings))
         return gradient
 
     def train(
@@ -147,6 +148,12 @@ class WindowNetwork:
         return [part.reshape(shape) for part, shape in zip(parts, shapes)]
 
 
+def _tiles(targets: np.ndarray) -> list[np.ndarray]:
+    """The places of the targets in ascending order, in runs whose arrays fit a core's cache."""
+    order = np.argsort(targets, kind="stable")
+    return [order[start : start + _TILE] for start in range(0, len(order), _TILE)]
+
+
 def _hidden(inputs: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
     sums = inputs @ weights
     sums += bias
