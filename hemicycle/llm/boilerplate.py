@@ -40,19 +40,21 @@ def remove_boilerplate(
     through, except one named like `count_column`.
 
     Lines are counted and matched as hashes. The texts are shuffled once, by document and never by
-    host, so a huge site or a line on every page weighs on no single task.
+    host, so a huge site or a line on every page weighs on no single task. Lines are cut out by
+    their numbers, so a text takes time in proportion to its length however many of them go.
     """
     pages = materialize(_line_hashes(docs, host))
     frequent = _frequent(pages, max_ratio, min_pages).select("host", "line_hash")
-    lines = pages.select("page", "page.host", F.explode("hashes").alias("line_hash"))
+    lines = pages.select("page", "page.host", F.posexplode("hashes").alias("number", "line_hash"))
     unwanted = (
         lookup(lines, frequent, ["host", "line_hash"], "left_semi")
         .groupBy("page")
-        .agg(F.collect_set("line_hash").alias("unwanted"))
+        .agg(F.collect_set("number").alias("unwanted"))
     )
     rows = lookup(docs.select(_page(host), F.struct("*").alias("row")), unwanted, "page", "left")
     rows = rows.withColumn("lines", F.when(F.isnotnull("unwanted"), F.split("row.text", "\n")))
-    wanted = F.filter("lines", lambda line: ~F.array_contains("unwanted", F.xxhash64(line)))
+    numbers = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "unwanted")
+    wanted = F.transform(numbers, lambda number: F.get("lines", number))
     text = F.coalesce(F.array_join("kept", "\n"), "row.text")
     dropped = F.coalesce(F.array_size("lines") - F.array_size("kept"), F.lit(0)).cast("long")
     cleaned = F.col("row").withField("text", text).withField(count_column, dropped)
@@ -66,15 +68,17 @@ def _page(host: Column | str) -> Column:
 
 
 def _line_hashes(docs: DataFrame, host: Column | str) -> DataFrame:
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
-    hashes = F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
+    """Each `page` with the `hashes` of its lines in order, null for a blank one."""
+    lines = F.split("text", "\n")
+    hashes = F.transform(lines, lambda line: F.when(line.rlike(r"\S"), F.xxhash64(line)))
     return docs.select(_page(host), hashes.alias("hashes"))
 
 
 def _frequent(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     totals = pages.groupBy("page.host").agg(F.count("*").alias("host_pages"))
     repeated = (
-        pages.select("page.host", F.explode("hashes").alias("line_hash"))
+        pages.select("page.host", F.explode(F.array_distinct("hashes")).alias("line_hash"))
+        .where(F.isnotnull("line_hash"))
         .groupBy("host", "line_hash")
         .agg(F.count("*").alias("pages"))
         .where(F.col("pages") >= min_pages)

@@ -51,6 +51,14 @@ def test_the_ratio_is_relative_to_the_site_and_must_be_exceeded(spark):
     assert tuples(found, "host", "pages", "host_pages") == [("small.example", 3, 3)]
 
 
+def test_a_page_can_lose_a_hundred_thousand_different_lines(spark):
+    listing = "\n".join(f"entry {n}" for n in range(50_000))
+    rows = [(n, f"{listing}\nown {n}\n\n{listing.upper()}\nend {n}") for n in range(2)]
+    found = remove_boilerplate(documents(spark, rows), min_pages=2)
+    expected = [(f"own {n}\n\nend {n}", 100_000) for n in range(2)]
+    assert tuples(found, "text", "n_lines_dropped") == expected
+
+
 def test_the_query_equals_its_sql_and_runs_no_python(spark, realistic):
     cleaned = boilerplate_removal(spark, realistic)
     assert_same_rows(cleaned, expected_by_sql(realistic, "boilerplate_removal"))
