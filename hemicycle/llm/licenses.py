@@ -71,9 +71,11 @@ def scan_licenses(
     bands = _bands(_hits(texts, patterns, sizes), edits, quorums)
     schema = f"row_key {ROW_KEY_TYPE}, found array<{_MATCH}>"
     verified = map_slices(bands, verify, schema, "hits", _HITS_PER_SLICE)
-    found = verified.groupBy("row_key").agg(F.flatten(F.collect_list("found")).alias("found"))
+    # Bands that lie close together see the same words, and so can find the same match.
+    each = verified.select("row_key", F.explode("found").alias("match"))
+    found = each.groupBy("row_key").agg(F.collect_set("match").alias("found"))
     counted = map_slices(texts, _count_words, f"row_key {ROW_KEY_TYPE}, n_words long")
-    matches = F.coalesce(F.array_distinct(F.sort_array("found")), F.array())
+    matches = F.coalesce(F.sort_array("found"), F.array())
     return lookup(counted, found, "row_key", "left").select(
         "row_key.doc_id", "n_words", matches.alias("matches")
     )

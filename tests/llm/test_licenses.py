@@ -95,6 +95,11 @@ def test_exact_phrases_may_overlap_and_be_one_word(spark):
     assert [(m["start"], m["label"]) for m in found[1]] == [(0, "twice"), (1, "twice"), (3, "once")]
 
 
+def test_a_text_made_of_notices_has_each_of_them_once(spark):
+    found = matches_by_id(spark, [(1, "cc by " * 20_000)], templates=KEY_PHRASES)
+    assert [match["start"] for match in found[1]] == list(range(0, 40_000, 2))
+
+
 def test_no_rows_and_no_shuffled_text(spark, realistic):
     assert tuples(scan_licenses(documents(spark, []))) == []
     lines = plan_of(license_scan(spark, realistic)).splitlines()
