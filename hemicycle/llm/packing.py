@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from hemicycle.llm.frames import ranked
+from hemicycle.llm.frames import let, ranked
 from hemicycle.llm.tasks import ship_library
 from hemicycle.operators.joins import lookup
 from hemicycle.sources.scratch import materialized
@@ -33,15 +33,19 @@ def cut_pieces(tokens: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     count = F.expr(f"(n_tokens + {capacity - 1}) div {capacity}").cast("int")
 
-    def piece(number: Column) -> Column:
+    def piece(whole: Column, number: Column) -> Column:
         end = F.col("n_tokens") - (count - 1 - number).cast("long") * capacity
         start, width = F.greatest(end - capacity, F.lit(0)), F.col("width")
-        ids = F.substr("ids", (start * width + 1).cast("int"), ((end - start) * width).cast("int"))
+        ids = F.substr(whole, (start * width + 1).cast("int"), ((end - start) * width).cast("int"))
         fields = {"piece": number, "start": start, "length": end - start, "ids": ids}
         return F.struct(*(value.alias(name) for name, value in fields.items()))
 
+    def cut(whole: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), count - 1), lambda number: piece(whole, number))
+
     docs = tokens.where("n_tokens > 0").withColumn("width", F.expr("length(ids) div n_tokens"))
-    pieces = docs.select("doc_id", F.inline(F.transform(F.sequence(F.lit(0), count - 1), piece)))
+    # Reading a binary column copies it, which must not happen once per piece.
+    pieces = docs.select("doc_id", F.inline(let(F.col("ids"), cut)))
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(*_PIECE, "ids")
 
 

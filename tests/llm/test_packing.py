@@ -3,6 +3,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -72,6 +73,13 @@ def test_odd_rows_in_several_groups_assemble_into_their_tokens(spark):
         assert zlib.crc32(sequences[key][4 * offset : 4 * (offset + length)]) == checksum
 
 
+def test_millions_of_tokens_in_one_document_are_cut_whole(spark):
+    ids = np.arange(3000 * 2048 + 5, dtype="<u4")
+    document = pa.table({"doc_id": [1], "n_tokens": [len(ids)], "ids": [ids.tobytes()]})
+    found = cut_pieces(materialize(spark.createDataFrame(document))).select("piece", "ids_crc32")
+    assert tuples(found) == list(enumerate(map(zlib.crc32, [ids[:5], *ids[5:].reshape(-1, 2048)])))
+
+
 def test_the_query_wastes_little(spark, realistic):
     found = packed_sequences(spark, realistic).toArrow()
     assert tuples(found, *PIECE) == pieces_by_hand(stored_rows(realistic))
