@@ -56,8 +56,9 @@ def drop_repetitive(docs: DataFrame, rules: RepetitionRules = RepetitionRules())
     def passing(batch: pa.RecordBatch) -> list[pa.Array]:
         return batch.filter(_measure(batch["text"], rules)["kept"]).columns
 
-    # `mapInArrow` would read a dot in a column's name as a path.
-    names = [name if name == "text" else f"_{at}" for at, name in enumerate(docs.columns)]
+    # `mapInArrow` would read a dot in a column's name as a path, and Arrow minds the case.
+    given = docs.columns if "text" in docs.columns else map(str.lower, docs.columns)
+    names = [name if name == "text" else f"_{at}" for at, name in enumerate(given)]
     plain = docs.toDF(*names)
     return map_slices(plain, passing, plain.schema).toDF(*docs.columns)
 

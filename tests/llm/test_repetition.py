@@ -93,3 +93,8 @@ def test_the_filter_keeps_whole_rows(spark):
 
 def test_no_rows(spark):
     assert tuples(repetition_signals(documents(spark, []))) == []
+
+
+def test_columns_are_found_in_any_case_and_keep_their_names(spark):
+    docs = documents(spark, [(1, prose(1, 30)), (2, "short")]).toDF("Doc_Id", "TEXT", "Source")
+    assert tuples(drop_repetitive(docs), "Doc_Id", "TEXT") == [(1, prose(1, 30))]
