@@ -5,6 +5,7 @@ products, and only that matrix is ever decomposed.
 """
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,8 @@ from hemicycle.operators.agreement import pair_counts
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 AXES = ("axis_1", "axis_2")
+# The products and the matrix of so many voters take a few hundred megabytes of one task.
+MAX_VOTERS = 2000
 
 
 def vote_cells(votes: DataFrame, group: str, item: str, voter: str) -> DataFrame:
@@ -35,18 +38,21 @@ def inner_products(cells: DataFrame, group: str) -> DataFrame:
     return pairs.selectExpr(group, "a", "b", "2 * same - both AS product")
 
 
-def principal_axes(cells: DataFrame, group: str) -> DataFrame:
+def principal_axes(cells: DataFrame, group: str, max_voters: int = MAX_VOTERS) -> DataFrame:
     """Each voter's entries in the two directions along which their group's votes differ most.
 
     These are the leading right singular vectors of the items-by-voters matrix, after subtracting
     each item's mean. The entry of greatest magnitude is positive, ties going to the first voter.
     An axis without any variation is null.
+
+    One task decomposes a group, so one with over `max_voters` voters fails the job.
     """
 
-    def axes_of(products: pd.DataFrame) -> pd.DataFrame:
+    def axes_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        products = pd.concat(_within_bound(batches, max_voters))
         voters, gram = as_matrix(products)
         axes = dict(zip(AXES, _leading_axes(gram, len(AXES))))
-        return pd.DataFrame({group: products[group].iloc[0], "voter": voters, **axes})
+        yield pd.DataFrame({group: products[group].iloc[0], "voter": voters, **axes})
 
     schema = f"{group} {dict(cells.dtypes)[group]}, voter string, axis_1 double, axis_2 double"
     return inner_products(cells, group).groupBy(group).applyInPandas(axes_of, schema)
@@ -61,6 +67,16 @@ def as_matrix(products: pd.DataFrame) -> tuple[pd.Index, np.ndarray]:
     return voters, gram
 
 
+def _within_bound(batches: Iterator[pd.DataFrame], max_voters: int) -> Iterator[pd.DataFrame]:
+    """The batches of one group's products, checked as they arrive and so before memory is full."""
+    voters: set[str] = set()
+    for products in batches:
+        voters.update(products["a"], products["b"])
+        if len(voters) > max_voters:
+            raise ValueError(f"a group has over {max_voters} voters; raise max_voters to allow it")
+        yield products
+
+
 def _leading_axes(gram: np.ndarray, count: int) -> np.ndarray:
     centred = gram - gram.mean(axis=0) - gram.mean(axis=1, keepdims=True) + gram.mean()
     variations, directions = np.linalg.eigh(centred)

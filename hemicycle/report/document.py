@@ -13,6 +13,9 @@ from hemicycle.report import tables
 from hemicycle.sources.jsonl import JSON_OUTPUT
 from hemicycle.sources.tables import FULL, Writes
 
+# A term with so many parties has a quarter of a million cells, some 15 MB of the document.
+MAX_PARTIES = 500
+
 DOCUMENT_SCHEMA = f"""
     overview struct<{MARTS["mart_overview"]}>,
     terms array<struct<
@@ -29,9 +32,15 @@ DOCUMENT_SCHEMA = f"""
     min_shared int"""
 
 
-def report_document(marts: Mapping[str, DataFrame], min_shared: int) -> DataFrame:
-    """The document as a single row: terms newest first, and months in ascending order."""
-    terms = _terms(marts, min_shared)
+def report_document(
+    marts: Mapping[str, DataFrame], min_shared: int, max_parties: int = MAX_PARTIES
+) -> DataFrame:
+    """The document as a single row: terms newest first, and months in ascending order.
+
+    One task holds that row, so a term with over `max_parties` parties fails the job. The functions
+    of `tables` give the same content at any size.
+    """
+    terms = _terms(marts, min_shared, max_parties)
     months = tables.monthly_motions(marts["mart_outcomes_monthly"])
     term_starts = (
         F.struct(
@@ -64,8 +73,10 @@ def read_report(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(DOCUMENT_SCHEMA).option("mode", "FAILFAST").json(newest)
 
 
-def _terms(marts: Mapping[str, DataFrame], min_shared: int) -> DataFrame:
+def _terms(marts: Mapping[str, DataFrame], min_shared: int, max_parties: int) -> DataFrame:
     parties = tables.term_participation(marts["mart_party_participation"])
+    too_many = f"a term has over {max_parties} parties, too many for one document"
+    parties = parties.where(F.isnull(F.assert_true(F.col("party_rank") <= max_parties, too_many)))
     motions = tables.motions_by_party(marts["mart_outcomes_by_submitter"], parties)
     pairs = tables.term_agreement(marts["mart_party_agreement"], min_shared)
     turnout = F.struct("party", "seats", "decisions", "took_part", "share")

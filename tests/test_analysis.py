@@ -6,6 +6,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from hemicycle.analysis import predictions, queries
@@ -76,6 +77,14 @@ def test_an_axis_without_variation_is_null(spark):
     ]
 
 
+def test_axes_refuse_a_group_too_large_for_one_task(spark, spark_conf):
+    spark_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    cells = cells_of(spark, {1: {"a": [1, -1], "b": [-1, 1], "c": [1, 1]}, 2: {"d": [1]}})
+    assert tuples(principal_axes(cells, "term", max_voters=3), "voter") == list(zip("abcd"))
+    with pytest.raises(PythonException, match="over 2 voters"):
+        principal_axes(cells, "term", max_voters=2).collect()
+
+
 def test_member_clusters_are_stable(spark, extracts):
     for folder, rows in on_each(spark, queries.member_vote_clusters, *extracts).items():
         votes = expected_by_sql(folder, "sided_member_votes").to_pandas()

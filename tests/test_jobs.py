@@ -3,6 +3,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from hemicycle.entities import ENTITIES
 from hemicycle.jobs import queries
@@ -13,7 +14,7 @@ from hemicycle.plans.models import Models
 from hemicycle.plans.schemas import MARTS
 from hemicycle.plans.storage import mart_table, store_marts, stored_marts
 from hemicycle.quality.suite import summary_table
-from hemicycle.report.document import write_report
+from hemicycle.report.document import report_document, write_report
 from hemicycle.settings import PINNED
 from hemicycle.sources.extract import Extract
 from hemicycle.sources.warehouse import Warehouse
@@ -77,6 +78,14 @@ def test_the_report_lists_the_newest_term_first(spark, tangled, tmp_path):
     assert [term["term_id"] for term in json.loads(file.read_text())["terms"]] == [2025, 2023, 2021]
 
 
+def test_a_report_refuses_more_parties_than_one_document_may_hold(spark, tmp_path):
+    models = Models.of_extract(spark, write_extract(tmp_path, **house_logs()), PINNED)
+    models.compute_once(*MARTS)
+    assert report_document(models, 2, max_parties=3).first().terms[0].parties == ["A", "B", "C"]
+    with pytest.raises(Py4JJavaError, match="over 2 parties"):
+        report_document(models, 2, max_parties=2).first()
+
+
 def test_no_mart_is_written_if_one_has_other_columns(spark, empty, warehouse):
     models = Models.of_extract(spark, empty, PINNED)
     models.use({"mart_overview": models.mart_overview.drop("party_votes")})
