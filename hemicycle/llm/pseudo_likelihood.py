@@ -4,6 +4,10 @@ Each word in turn is masked and predicted from both sides, and a document's scor
 those log-probabilities (Salazar et al., "Masked Language Model Scoring", 2020). Training mixes
 parameters (McDonald et al. 2010): in each pass, every partition trains its own copy of the network,
 and the copies are averaged.
+
+The model is class-based (Brown et al. 1992): the network reads and predicts tokens, and a word's
+probability is its token's times the word's own share of that token. The shares come from the count
+of every word of the corpus, which stays a Spark table however large it grows.
 """
 
 import json
@@ -17,15 +21,25 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hemicycle.llm.tasks import Batches, binaries, bytes_of, map_slices, slices, sum_over_tasks
+from hemicycle.llm.tasks import (
+    Batches,
+    binaries,
+    bytes_of,
+    lists,
+    map_slices,
+    slices,
+    sum_over_tasks,
+)
 from hemicycle.llm.window_network import WindowNetwork
 from hemicycle.llm.words import Words, span_hashes
 from hemicycle.sources.files import Location
-from hemicycle.sources.scratch import materialized
+from hemicycle.sources.scratch import materialize, materialized
 
 ENDING_BYTES = 3
 SCORING_BATCH = 4096
 _SLICE_BYTES = 4 << 20
+# Shuffled logarithms are added as whole numbers, so that their order cannot change a score.
+_UNITS_PER_NAT = 1 << 26
 
 
 @dataclass(frozen=True)
@@ -44,7 +58,8 @@ class Vocabulary:
     """Which token stands for a word.
 
     The most frequent words have a token each. Every other word, seen or not, has the token of its
-    ending, and shares its probability evenly with the corpus's other words of that token.
+    ending, and a share of it in proportion to its own count plus one. Unseen words count as one
+    further word of that token.
     """
 
     words: np.ndarray  # the hashes of the frequent words
@@ -55,32 +70,47 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all texts, end to end, and each text's offsets in them."""
         words = Words(texts, lower=True)
+        return self.look_up(words)[0], words.first
+
+    def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's token, and the places of the words that share theirs."""
         entries = pc.index_in(words.hashes.view(np.int64), pa.array(self.words, pa.int64()))
         entries = entries.fill_null(-1).to_numpy().copy()
         rare = np.flatnonzero(entries < 0)
         buckets = len(self.tokens) - len(self.words)
         entries[rare] = len(self.words) + _endings(words, rare) % buckets
-        return self.tokens.astype(np.uint16)[entries], words.first
+        return self.tokens.astype(np.uint16)[entries], rare
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained network with its vocabulary. Its size depends on the network's shape alone."""
+    """A trained network with its vocabulary, and the corpus's table from `count_words`."""
 
     network: WindowNetwork
     vocabulary: Vocabulary
     parameters: np.ndarray
+    word_counts: DataFrame
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model as a new JSON file."""
-        Location(spark, path).create_text(json.dumps(asdict(self), default=np.ndarray.tolist))
+        """Write the model as a new JSON file, and its word counts as Parquet in `<path>.words`."""
+        target = Location(spark, path)
+        if target.exists():
+            raise FileExistsError(target.absolute())
+        self.word_counts.write.parquet(f"{path}.words")
+        saved = {
+            "network": asdict(self.network),
+            "vocabulary": asdict(self.vocabulary),
+            "parameters": self.parameters,
+        }
+        target.create_text(json.dumps(saved, default=np.ndarray.tolist))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "MaskedModel":
         saved = json.loads(Location(spark, path).read_text())
         tables = {name: np.array(values, np.int64) for name, values in saved["vocabulary"].items()}
         parameters = np.array(saved["parameters"], np.float32)
-        return cls(WindowNetwork(**saved["network"]), Vocabulary(**tables), parameters)
+        word_counts = spark.read.parquet(f"{path}.words")
+        return cls(WindowNetwork(**saved["network"]), Vocabulary(**tables), parameters, word_counts)
 
 
 def train_model(
@@ -93,7 +123,8 @@ def train_model(
     """
     if not 2 <= network.side < 256:
         raise ValueError("tokens are stored in 16 bits, so the grid's side must be from 2 to 255")
-    vocabulary = count_vocabulary(docs, network.tokens)
+    word_counts = materialize(count_words(docs))
+    vocabulary = choose_vocabulary(word_counts, network.tokens)
     parameters = network.initial(vocabulary.counts, training.seed)
 
     def encode(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -105,34 +136,54 @@ def train_model(
             sums = sum_over_tasks(encoded, train, np.float64, len(parameters) + 1)
             if sums[-1]:
                 parameters = (sums[:-1] / sums[-1]).astype(np.float32)
-    return MaskedModel(network, vocabulary, parameters)
+    return MaskedModel(network, vocabulary, parameters, word_counts)
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Each row's `doc_id`, `n_tokens`, `log_likelihood` in nats, and `perplexity` per token.
 
     A null, empty or blank text has no tokens, a log-likelihood of 0 and a null perplexity. Rows are
-    scored one by one, whatever their ids, and other columns are ignored. Nothing is shuffled.
+    scored one by one, whatever their ids, and other columns are ignored. No text is shuffled: the
+    word counts are joined to the hashes of each row's distinct rare words.
     """
-    network, vocabulary = model.network, model.vocabulary
-    shared_by = np.log(np.maximum(vocabulary.spellings, 1))
+    network, vocabulary, parameters = model.network, model.vocabulary, model.parameters
+    log_totals = np.log1p(vocabulary.counts + vocabulary.spellings)
 
-    def score(batch: pa.RecordBatch) -> tuple:
-        tokens, offsets = vocabulary.encode(batch["text"])
-        windows = _Windows(network, tokens, offsets)
-        logs = -shared_by[tokens]
+    def score_as_unseen(batch: pa.RecordBatch) -> tuple:
+        words = Words(batch["text"], lower=True)
+        tokens, rare = vocabulary.look_up(words)
+        windows = _Windows(network, tokens, words.first)
+        logs = np.empty(len(tokens))
         for start in range(0, len(tokens), SCORING_BATCH):
             some = slice(start, start + SCORING_BATCH)
-            logs[some] += network.log_probabilities(model.parameters, *windows.masking(some))
-        return batch["doc_id"], np.diff(offsets), np.bincount(windows.text_of, logs, len(batch))
-
-    schema = "doc_id long, n_tokens long, log_likelihood double"
-    scores = map_slices(docs.select("doc_id", "text"), score, schema)
+            logs[some] = network.log_probabilities(parameters, *windows.masking(some))
+        logs[rare] -= log_totals[tokens[rare]]
+        sums = np.bincount(windows.text_of, logs, len(batch))
+        tallies = _tallies(words.hashes[rare], windows.text_of[rare], len(batch))
+        return batch["doc_id"], words.counts, sums, tallies
+
+    schema = "doc_id long, n_tokens long, unseen double, rare array<struct<word: long, times: int>>"
+    rows = map_slices(docs.select("doc_id", "text"), score_as_unseen, schema)
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    # A word that was seen n times is n + 1 times as likely as an unseen one of its token.
+    weights = model.word_counts.select(
+        "word", F.rint(F.log1p("n") * _UNITS_PER_NAT).cast("long").alias("weight")
+    )
+    gains = (
+        rows.select("row", F.inline("rare"))
+        .join(weights, "word")
+        .groupBy("row")
+        .agg(F.sum(F.col("times") * F.col("weight")).alias("gain"))
+    )
+    total = F.col("unseen") + F.coalesce("gain", F.lit(0)) / _UNITS_PER_NAT
+    scores = rows.join(gains, "row", "left").select(
+        "doc_id", "n_tokens", total.alias("log_likelihood")
+    )
     return scores.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
-def count_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
-    """A vocabulary of `size` tokens, up to three quarters of them words, from exact counts."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """The hash of every distinct `word`, that of its `ending`, and its exact count `n`."""
 
     def count(batch: pa.RecordBatch) -> tuple:
         words = Words(batch["text"], lower=True)
@@ -145,10 +196,14 @@ def count_vocabulary(docs: DataFrame, size: int) -> Vocabulary:
     partial_counts = map_slices(
         docs.select("text"), count, "word long, ending int, n long", size=_SLICE_BYTES
     )
-    with materialized(partial_counts.groupBy("word", "ending").agg(F.sum("n").alias("n"))) as words:
-        frequent = words.orderBy(F.desc("n"), "word").limit(size * 3 // 4).collect()
-        buckets = size - len(frequent)
-        endings = words.groupBy(F.col("ending") % buckets).agg(F.sum("n"), F.count("*")).collect()
+    return partial_counts.groupBy("word", "ending").agg(F.sum("n").alias("n"))
+
+
+def choose_vocabulary(words: DataFrame, size: int) -> Vocabulary:
+    """A vocabulary of `size` tokens, up to three quarters of them words, from `count_words`."""
+    frequent = words.orderBy(F.desc("n"), "word").limit(size * 3 // 4).collect()
+    buckets = size - len(frequent)
+    endings = words.groupBy(F.col("ending") % buckets).agg(F.sum("n"), F.count("*")).collect()
 
     entries = np.zeros((size, 2), np.int64)
     for bucket, *totals in endings:
@@ -184,6 +239,17 @@ def _endings(words: Words, which: np.ndarray) -> np.ndarray:
     return (span_hashes(words.data, starts, ends) >> 40).astype(np.int32)
 
 
+def _tallies(hashes: np.ndarray, text_of: np.ndarray, texts: int) -> pa.ListArray:
+    """For each text, every distinct `word` among these and how many `times` it stands there."""
+    distinct = pa.array(hashes.view(np.int64)).dictionary_encode()
+    width = max(len(distinct.dictionary), 1)
+    pairs, times = np.unique(text_of * width + distinct.indices.to_numpy(), return_counts=True)
+    text, entries = np.divmod(pairs, width)
+    columns = distinct.dictionary.take(entries), pa.array(times, pa.int32())
+    tallies = pa.StructArray.from_arrays(columns, ["word", "times"])
+    return lists(tallies, np.searchsorted(text, np.arange(texts + 1)))
+
+
 def _train_copy(
     network: WindowNetwork, training: Training, turn: int, parameters: np.ndarray, rows: Batches
 ) -> np.ndarray:

@@ -81,6 +81,26 @@ def test_a_score_is_the_sum_over_masked_words_of_its_own_text(spark, model):
         assert score == pytest.approx(logs.sum(), rel=1e-4)
 
 
+def test_a_rare_word_has_its_own_share_of_its_token(spark):
+    frequent = {f"w{n}": 200 for n in range(SMALL.tokens * 3 // 4)}
+    rare = {"walking": 124, "talking": 9, "baking": 1}
+    corpus = documents(spark, enumerate(f"{word} " * n for word, n in (frequent | rare).items()))
+    trained = train_model(corpus, SMALL, Training(epochs=0))
+    mixed = "walking w1 Talking WALKING looking"
+    rows = [*enumerate([*rare, "looking", "w1"]), (7, mixed), (7, mixed), (7, ""), (None, mixed)]
+    found = tuples(score_documents(documents(spark, rows), trained), "doc_id", "log_likelihood")
+
+    def by_hand(word):
+        total = sum((frequent | rare).values()) + 0.1 * SMALL.tokens
+        if word in frequent:
+            return math.log((frequent[word] + 0.1) / total)
+        share = (rare.get(word, 0) + 1) / (sum(rare.values()) + len(rare) + 1)
+        return math.log((sum(rare.values()) + 0.1) / total * share)
+
+    expected = in_order((i, sum(map(by_hand, text.lower().split()))) for i, text in rows)
+    assert found == [(i, pytest.approx(score, rel=1e-5)) for i, score in expected]
+
+
 def test_odd_rows_train_and_score_and_the_model_can_be_stored(spark, tmp_path):
     docs, path = documents(spark, ODD_ROWS, extra=True), str(tmp_path / "model.json")
     trained = train_model(docs, SMALL, Training(passes=1))
