@@ -5,32 +5,32 @@ diagonal, the text position minus the template position. A quotation puts its vo
 and each word added or left out moves them to the next, so neighbouring diagonals merge into bands.
 Bands with enough votes are verified by aligning their words with the template.
 
-Hits take the words around them along, so the texts are never shuffled.
+Texts are never shuffled, only the hashes of the words that a match through some hit could reach.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hemicycle.llm.frames import ROW_KEY_TYPE, integers, row_key
 from hemicycle.llm.license_texts import TEMPLATES, Template
 from hemicycle.llm.tasks import lists, map_slices, offsets_of, ranges
-from hemicycle.llm.words import Words
+from hemicycle.llm.words import Words, gram_hashes
 from hemicycle.operators.joins import lookup
 from hemicycle.sources.literals import literal_table
 
 GRAM = 3
 MAX_EDIT_PERCENT = 20
-CONTEXT_WORDS = 8
 CHUNK_WORDS = 1024
 MAX_TEMPLATE_WORDS = 1_000_000
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _MATCH = "struct<start: long, end: long, template: int, label: string, similarity: double>"
-_HITS_PER_SLICE = 50_000
 
 
 def scan_licenses(
@@ -44,51 +44,45 @@ def scan_licenses(
     A match has its `start` and `end` in words from 0, the `template`'s index, its `label`, and the
     `similarity`: 1 less the word edits per template word. At most `max_edit_percent` may be edits,
     so short phrases must stand exactly. Matches of one template do not overlap, unless they are
-    exact matches of such a phrase. Words further than `CONTEXT_WORDS` from any hit count as edited.
+    exact matches of such a phrase.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z as a-z. A null or
     empty text has no words and no matches. Rows with a null or repeated id each get the result of
     their own text, and other columns are ignored.
     """
     patterns = _template_words(templates)
-    sizes = [min(gram, len(pattern)) for pattern in patterns]
     edits = [len(pattern) * max_edit_percent // 100 for pattern in patterns]
+    # However its edits lie, a match keeps a run of so many words, and so has a hit.
+    sizes = [min(gram, max(len(p) // (spare + 1), 1)) for p, spare in zip(patterns, edits)]
     # An edit spoils at most as many k-grams as one has words; the others must have voted.
     quorums = [len(p) - size + 1 - size * spare for p, size, spare in zip(patterns, sizes, edits)]
-
-    def matches_in(index: int, hits: pa.ListScalar) -> list[tuple]:
-        first, span = _span(hits.values)
-        pattern, label = patterns[index], templates[index].label
-        return [
-            (first + start, first + end, index, label, 1 - cost / len(pattern))
-            for start, end, cost in _alignments(pattern, span, edits[index])
-        ]
-
-    def verify(bands: pa.RecordBatch) -> tuple:
-        return bands["row_key"], list(map(matches_in, bands["template"].to_pylist(), bands["hits"]))
+    longest = [len(pattern) + spare for pattern, spare in zip(patterns, edits)]
+
+    def matches_in(bands: list | None, places: pa.ListScalar, words: pa.ListScalar) -> list[tuple]:
+        found = []
+        for index, first, stop in _stretches(bands or [], edits, longest):
+            low, high = np.searchsorted(places.values.to_numpy(), [first, stop])
+            pattern, span = patterns[index], words.values.to_numpy()[low:high]
+            found += [
+                (first + start, first + end, index, templates[index].label, 1 - cost / len(pattern))
+                for start, end, cost in _alignments(pattern, span, edits[index])
+            ]
+        return sorted(found)
+
+    def verify(rows: pa.RecordBatch) -> tuple:
+        found = map(matches_in, rows["bands"].to_pylist(), rows["places"], rows["words"])
+        return rows["row_key"].field("doc_id"), rows["n_words"], list(found)
 
     texts = docs.select(row_key(), "text")
     bands = _bands(_hits(texts, patterns, sizes), edits, quorums)
-    schema = f"row_key {ROW_KEY_TYPE}, found array<{_MATCH}>"
-    verified = map_slices(bands, verify, schema, "hits", _HITS_PER_SLICE)
-    # Bands that lie close together see the same words, and so can find the same match.
-    each = verified.select("row_key", F.explode("found").alias("match"))
-    found = each.groupBy("row_key").agg(F.collect_set("match").alias("found"))
-    counted = map_slices(texts, _count_words, f"row_key {ROW_KEY_TYPE}, n_words long")
-    matches = F.coalesce(F.sort_array("found"), F.array())
-    return lookup(counted, found, "row_key", "left").select(
-        "row_key.doc_id", "n_words", matches.alias("matches")
-    )
+    rows = lookup(_passages(texts, patterns, sizes, max(longest)), bands, "row_key", "left")
+    return map_slices(rows, verify, f"doc_id long, n_words long, matches array<{_MATCH}>", "words")
 
 
 def _words(texts: pa.Array) -> Words:
     return Words(texts, lower=True, separators=_SEPARATORS)
 
 
-def _count_words(batch: pa.RecordBatch) -> tuple:
-    return batch["row_key"], _words(batch["text"]).counts
-
-
 def _template_words(templates: Sequence[Template]) -> list[np.ndarray]:
     words = _words(pa.array([template.text for template in templates], pa.string()))
     if not (len(templates) and words.counts.all() and len(words.starts) <= MAX_TEMPLATE_WORDS):
@@ -96,17 +90,15 @@ def _template_words(templates: Sequence[Template]) -> list[np.ndarray]:
     return np.split(words.hashes.view(np.int64), words.first[1:-1])
 
 
-def _chunks(batch: pa.RecordBatch) -> tuple:
-    """Word hashes in rows of bounded length. A row answers for `first` to `last` of its `words`."""
+def _chunks(gram: int, batch: pa.RecordBatch) -> tuple:
+    """Word hashes in rows of bounded length. A row answers for its `words` up to `last`."""
     words = _words(batch["text"])
     per_text = -(-words.counts // CHUNK_WORDS)
-    text, start = np.repeat(np.arange(len(batch)), per_text), ranges(0, per_text) * CHUNK_WORDS
-    base = np.maximum(start - CONTEXT_WORDS, 0)
-    last = np.minimum(start + CHUNK_WORDS, words.counts[text]) - 1
-    sizes = np.minimum(last + 1 + 2 * CONTEXT_WORDS, words.counts[text]) - base
+    text, base = np.repeat(np.arange(len(batch)), per_text), ranges(0, per_text) * CHUNK_WORDS
+    last = np.minimum(base + CHUNK_WORDS, words.counts[text]) - 1
+    sizes = np.minimum(last + gram, words.counts[text]) - base
     hashes = words.hashes.view(np.int64)[ranges(words.first[text] + base, sizes)]
-    chunks = lists(hashes, offsets_of(sizes))
-    return batch["row_key"].take(text), base, start - base, last - base, chunks
+    return batch["row_key"].take(text), base, last - base, lists(hashes, offsets_of(sizes))
 
 
 def _gram_hash(size: int) -> Column:
@@ -115,8 +107,6 @@ def _gram_hash(size: int) -> Column:
 
 def _hits(texts: DataFrame, patterns: list[np.ndarray], sizes: list[int]) -> DataFrame:
     """A row for each k-gram of a text and each place where a template has it."""
-    if max(sizes) > CONTEXT_WORDS:
-        raise ValueError(f"a k-gram may have {CONTEXT_WORDS} words")
     rows = zip(range(len(sizes)), sizes, map(np.ndarray.tolist, patterns))
     known = literal_table(texts.sparkSession, rows, "template int, size int, words array<long>")
     own_size = (F.when(F.col("size") == size, _gram_hash(size)) for size in set(sizes))
@@ -124,47 +114,76 @@ def _hits(texts: DataFrame, patterns: list[np.ndarray], sizes: list[int]) -> Dat
         F.coalesce(*own_size).alias("gram"), "template", F.col("at").alias("template_at")
     )
 
-    schema = f"row_key {ROW_KEY_TYPE}, base long, first int, last int, words array<long>"
+    schema = f"row_key {ROW_KEY_TYPE}, base long, last int, words array<long>"
     grams = (
-        map_slices(texts, _chunks, schema)
-        .withColumn("at", F.explode(F.sequence("first", "last")))
+        map_slices(texts, partial(_chunks, max(sizes)), schema)
+        .withColumn("at", F.explode(F.sequence(F.lit(0), "last")))
         .withColumn("gram", F.explode(F.array(*map(_gram_hash, set(sizes)))))
     )
-    shown = F.greatest(F.col("at") - CONTEXT_WORDS, F.lit(0))
-    context = F.slice("words", shown + 1, max(sizes) + 2 * CONTEXT_WORDS)
     return grams.join(F.broadcast(places), "gram").select(
         "row_key",
         "template",
         (F.col("base") + F.col("at") - F.col("template_at")).alias("diagonal"),
-        F.struct(
-            "template_at", (F.col("base") + shown).alias("start"), context.alias("words")
-        ).alias("hit"),
+        "template_at",
     )
 
 
 def _bands(hits: DataFrame, edits: list[int], quorums: list[int]) -> DataFrame:
-    """The hits of each run of diagonals no further apart than a match may have edits."""
+    """Each text's `bands`: runs of diagonals no further apart than a match may have edits."""
     keys = ("row_key", "template")
     # As a set, the votes of a diagonal are bounded by the template, however often a row repeats.
-    diagonals = hits.groupBy(*keys, "diagonal").agg(F.collect_set("hit").alias("hits"))
+    votes = F.size(F.collect_set("template_at")).alias("votes")
+    diagonals = hits.groupBy(*keys, "diagonal").agg(votes)
     along = Window.partitionBy(*keys).orderBy("diagonal")
     gap = F.col("diagonal") - F.lag("diagonal").over(along)
+    total = F.sum("votes").alias("votes")
     return (
         diagonals.withColumn("apart", gap > F.get(integers(edits), "template"))
         .withColumn("band", F.count_if("apart").over(along))
         .groupBy(*keys, "band")
-        .agg(F.flatten(F.collect_list("hits")).alias("hits"))
-        .where(F.size("hits") >= F.get(integers(quorums), "template"))
+        .agg(F.min("diagonal").alias("low"), F.max("diagonal").alias("high"), total)
+        .where(F.col("votes") >= F.get(integers(quorums), "template"))
+        .groupBy("row_key")
+        .agg(F.sort_array(F.collect_list(F.struct("template", "low", "high"))).alias("bands"))
     )
 
 
-def _span(hits: pa.StructArray) -> tuple[int, np.ndarray]:
-    """Where a band's words start, and their hashes. Those that no hit has brought along are 0."""
-    starts, words = hits.field("start").to_numpy(), hits.field("words")
-    places = ranges(starts - starts.min(), words.value_lengths().to_numpy())
-    span = np.zeros(places.max() + 1, np.int64)
-    span[places] = words.flatten().to_numpy()
-    return int(starts.min()), span
+def _passages(
+    texts: DataFrame, patterns: list[np.ndarray], sizes: list[int], reach: int
+) -> DataFrame:
+    """Each text's `n_words`, and its `words` within `reach` of a hit, once, with their `places`."""
+    grams = [(size, gram_hashes(p.view(np.uint64), size)) for p, size in zip(patterns, sizes)]
+    known = {size: np.concatenate([g for own, g in grams if own == size]) for size in set(sizes)}
+
+    def near_hits(batch: pa.RecordBatch) -> tuple:
+        words = _words(batch["text"])
+        hit = (pc.is_in(gram_hashes(words.hashes, size), pa.array(known[size])) for size in known)
+        hits = np.unique(np.concatenate([np.flatnonzero(flags) for flags in hit]))
+        text = np.searchsorted(words.first, hits, "right") - 1
+        ends = np.minimum(hits + reach, words.first[text + 1])
+        starts = np.maximum(hits - reach, words.first[text])
+        starts[1:] = np.maximum(starts[1:], ends[:-1])
+        near = ranges(starts, ends - starts)
+        offsets = np.searchsorted(near, words.first)
+        places = lists(ranges(starts - words.first[text], ends - starts), offsets)
+        hashes = lists(words.hashes.view(np.int64)[near], offsets)
+        return batch["row_key"], words.counts, places, hashes
+
+    schema = f"row_key {ROW_KEY_TYPE}, n_words long, places array<long>, words array<long>"
+    return map_slices(texts, near_hits, schema)
+
+
+def _stretches(bands: list[dict], edits: list[int], longest: list[int]) -> list[list[int]]:
+    """The template, start and end of the disjoint runs of words in which sorted bands can match."""
+    stretches: list[list[int]] = []
+    for band in bands:
+        index = band["template"]
+        start, end = max(band["low"] - edits[index], 0), band["high"] + longest[index]
+        if stretches and stretches[-1][0] == index and start <= stretches[-1][2]:
+            stretches[-1][2] = end
+        else:
+            stretches.append([index, start, end])
+    return stretches
 
 
 def _alignments(pattern: np.ndarray, span: np.ndarray, edits: int) -> Iterator[tuple[int, ...]]:

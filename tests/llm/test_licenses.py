@@ -1,9 +1,11 @@
+import random
 import re
 
+import numpy as np
 import pytest
 
 from hemicycle.llm.license_texts import KEY_PHRASES, TEMPLATES, Template
-from hemicycle.llm.licenses import CHUNK_WORDS, scan_licenses
+from hemicycle.llm.licenses import CHUNK_WORDS, _alignments, scan_licenses
 from hemicycle.llm.queries import license_scan
 from tests.compare import records, tuples
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, in_order, plan_of, prose, stored_rows
@@ -89,6 +91,36 @@ def test_edited_notices_are_verified_across_neighbouring_diagonals(spark):
     assert found[1][0]["similarity"] == pytest.approx(1 - 4 / len(notice))
 
 
+def test_words_far_from_any_hit_are_verified_too(spark):
+    # The corrupted notices are made up for the test.
+    notice, five = words_of(MIT), Template("five", "a b c d e")
+    changed = [range(2, 15, 3), range(34, 47, 3), range(10, 37, 3), range(2, 30, 3)]
+    texts = [" ".join("x" if at in some else w for at, w in enumerate(notice)) for some in changed]
+    rows = enumerate([*texts, "a b x d e"])
+    found = matches_by_id(spark, rows, templates=[Template("mit", MIT), five])
+    assert [[(m["start"], m["end"], m["similarity"]) for m in found[i]] for i in range(5)] == [
+        *([(0, 49, 1 - edits / 49)] for edits in (5, 5, 9)),
+        [],
+        [(0, 5, 0.8)],
+    ]
+
+
+def test_matches_equal_an_alignment_with_the_whole_text(spark):
+    # The corrupted notices are made up for the test.
+    chance, notice, texts = random.Random(1), words_of(MIT), [[] for _ in range(200)]
+    for words in texts * 3:
+        copy = list(notice)
+        for _ in range(chance.randrange(16)):
+            at = chance.randrange(len(copy))
+            copy[at : at + chance.randrange(2)] = ["x"] * chance.randrange(2)
+        words += ["y"] * chance.choice([0, 3, 30, CHUNK_WORDS - 20]) + copy
+    found = matches_by_id(spark, enumerate(map(" ".join, texts)), templates=[Template("mit", MIT)])
+    for i, words in enumerate(texts):
+        whole = _alignments(np.array(notice), np.array(words), 9)
+        expected = sorted((start, end, 1 - cost / 49) for start, end, cost in whole)
+        assert [(m["start"], m["end"], m["similarity"]) for m in found[i]] == expected
+
+
 def test_exact_phrases_may_overlap_and_be_one_word(spark):
     templates = [Template("twice", "la la"), Template("once", "di")]
     found = matches_by_id(spark, [(1, "la la la di")], templates=templates)
