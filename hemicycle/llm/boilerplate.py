@@ -19,7 +19,8 @@ def boilerplate_lines(
 ) -> DataFrame:
     """Each `host` and `line_hash` whose `pages` exceed `max_ratio` of the `host_pages`.
 
-    A line must also stand on `min_pages` pages, or a small site would lose all its text. Every row
+    Two different texts of a site are enough to share a line, however small the site. A line that
+    only copies of one text have is that text's own, unless there are `min_pages` of them. Every row
     is a page, repeated and empty ones too, and counts once per line. Rows without a host form one
     site. Lines end at line feeds and are compared exactly; blank ones are never boilerplate.
     """
@@ -76,11 +77,14 @@ def _line_hashes(docs: DataFrame, host: Column | str) -> DataFrame:
 
 def _frequent(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
     totals = pages.groupBy("page.host").agg(F.count("*").alias("host_pages"))
+    line_hash = F.explode(F.array_distinct("hashes")).alias("line_hash")
+    shared = F.min("text_hash") != F.max("text_hash")
     repeated = (
-        pages.select("page.host", F.explode(F.array_distinct("hashes")).alias("line_hash"))
+        pages.select("page.host", "page.row_key.text_hash", line_hash)
         .where(F.isnotnull("line_hash"))
         .groupBy("host", "line_hash")
-        .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= min_pages)
+        .agg(F.count("*").alias("pages"), shared.alias("shared"))
+        .where(F.col("shared") | (F.col("pages") >= min_pages))
+        .drop("shared")
     )
     return lookup(repeated, totals, "host").where(F.col("pages") / F.col("host_pages") > max_ratio)

@@ -1,6 +1,9 @@
 WITH lines AS (
-    SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
-    FROM (SELECT doc_id, source, string_split(text, chr(10)) AS parts FROM documents)
+    SELECT doc_id, source, digest, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
+    FROM (
+        SELECT doc_id, source, md5(text) AS digest, string_split(text, chr(10)) AS parts
+        FROM documents
+    )
 ), sites AS (
     SELECT source, count(*) AS pages FROM documents GROUP BY source
 ), frequent AS (
@@ -8,7 +11,8 @@ WITH lines AS (
     FROM lines l JOIN sites s ON l.source IS NOT DISTINCT FROM s.source
     WHERE regexp_matches(l.line, '[^\x20\x09-\x0D]')
     GROUP BY l.source, l.line, s.pages
-    HAVING count(DISTINCT doc_id) >= 5 AND 100 * count(DISTINCT doc_id) > s.pages
+    HAVING (count(DISTINCT digest) >= 2 OR count(DISTINCT doc_id) >= 5)
+        AND 100 * count(DISTINCT doc_id) > s.pages
 ), cleaned AS (
     SELECT
         doc_id,

@@ -51,6 +51,20 @@ def test_the_ratio_is_relative_to_the_site_and_must_be_exceeded(spark):
     assert tuples(found, "host", "pages", "host_pages") == [("small.example", 3, 3)]
 
 
+def test_small_sites_lose_shared_lines_and_keep_their_own_text(spark):
+    tiny = [(n, f"own {n}", "tiny") for n in range(2)]
+    small = [(n, f"own {n}", "small") for n in range(50)]
+    large = [(n, f"own {n}", "large") for n in range(200)]
+    alone = [(0, "own\nfooter", "single"), *((n, "own\nfooter", "copies") for n in range(4))]
+
+    def with_two_footers(rows):
+        return [(n, text + "\nfooter" * (n < 2), host) for n, text, host in rows]
+
+    cleaned = remove_boilerplate(documents(spark, with_two_footers(tiny + small + large) + alone))
+    expected = in_order(tiny + small + with_two_footers(large) + alone)
+    assert tuples(cleaned, "doc_id", "text", "source") == expected
+
+
 def test_a_page_can_lose_a_hundred_thousand_different_lines(spark):
     listing = "\n".join(f"entry {n}" for n in range(50_000))
     rows = [(n, f"{listing}\nown {n}\n\n{listing.upper()}\nend {n}") for n in range(2)]
