@@ -8,6 +8,7 @@ import pytest
 
 from hemicycle.entities import CASE, DECISION, ENTITIES, VOTE
 from hemicycle.ingest import journal, loader, monitoring
+from hemicycle.ingest.batches import snapshot_cuts
 from hemicycle.ingest.loader import ChangeLoad, OverBudget, Refused, bootstrap, catch_up
 from hemicycle.ingest.renewal import renew_raw_tables
 from hemicycle.jobs import queries
@@ -15,9 +16,12 @@ from hemicycle.operators.schemas import SchemaMismatch
 from hemicycle.operators.versions import VERSION_ORDER, current_rows
 from hemicycle.settings import PINNED, Settings
 from hemicycle.sources.extract import all_logs
+from hemicycle.sources.literals import literal_table
+from hemicycle.sources.tables import superseded_under
 from tests import by_hand
 from tests.builders import entry, feed_page, page, pages_frame, snapshot_page
 from tests.compare import assert_same_rows, on_each, only, tuples
+from tests.costs import jobs_of
 
 ITEMS = [{"Id": vote, "Soort": "old", "GewijzigdOp": "2026-09-01"} for vote in "abc"]
 SNAPSHOT = snapshot_page(VOTE, ITEMS)
@@ -227,6 +231,41 @@ def test_a_bootstrap_stops_between_batches_and_is_finished_later(spark, warehous
     assert tuples(warehouse.checkpoints(), "batch_id") == [("snapshot-Stemming-20260928T070000-2",)]
 
 
+def test_a_bootstrap_needs_no_job_per_batch(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("hemicycle.ingest.batches.BATCHES_PER_JOB", 37)
+    pages = pages_frame(spark, [snapshot_page(VOTE, [{"Id": str(n)}]) for n in range(60)])
+    settings = Settings(PINNED.now, batch_rows=1)
+    assert jobs_of(spark, lambda: bootstrap(warehouse, pages, settings, [VOTE])) < 60
+    expected = [(str(n), f"snapshot-Stemming-20260928T060000-{n}") for n in range(60)]
+    assert tuples(warehouse.log(VOTE), "id", "batch_id") == sorted(expected)
+    assert warehouse.ledger().where("step = 'snapshot' AND bytes_written > 0").count() == 60
+    assert tuples(warehouse.checkpoints(), "batch_id") == [expected[-1][1:]]
+
+
+def test_snapshot_pages_of_one_split_are_parsed_by_several_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    pages = pages_frame(spark, [SNAPSHOT] * 20).repartition(cores + 1, "api")
+    tasks = loader.check_pages(pages).selectExpr("spark_partition_id()")
+    assert len(set(tasks.collect())) > 1
+
+
+def test_the_budget_is_checked_between_batches_that_share_a_job(spark, started):
+    ((size,),) = tuples(started.ledger(), "bytes_written")
+    settings = replace(PINNED, batch_rows=3, storage_limit=size * 7 // 2)
+    with pytest.raises(OverBudget) as stop:
+        bootstrap(started, pages_frame(spark, [SNAPSHOT] * 8), settings, [VOTE], force=True)
+    assert tuples(started.ledger(), "bytes_written") == [(size,)] * 4
+    assert (stop.value.used, started.log(VOTE).count()) == (4 * size, 12)
+    assert list(superseded_under(spark, started.root)) == []
+
+
+@pytest.mark.parametrize("last, cuts", [(0, [2, 3]), (1, [2, 3, 6])])
+def test_a_batch_fills_up_across_the_pages_seen_at_a_time(spark, monkeypatch, last, cuts):
+    monkeypatch.setattr("hemicycle.ingest.batches.PAGES_AHEAD", 2)
+    sizes = enumerate([1, 0, 2, 7, 1, 1, 1, last])
+    assert snapshot_cuts(literal_table(spark, sizes, "page_id bigint, items int"), 3) == cuts
+
+
 def test_raw_tables_are_renewed_together_once_one_is_due(started):
     before = tuples(started.log(VOTE))
     assert not renew_raw_tables(started, later(days=45, seconds=-1)).renewed
