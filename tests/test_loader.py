@@ -188,6 +188,26 @@ def test_batches_end_exactly_on_tokens_that_a_double_cannot_hold(started, batch_
     assert started.ledger().where("step = 'feed'").count() == len(ends)
 
 
+def test_a_change_load_needs_no_job_per_batch(spark, started):
+    bootstrap(started, pages_frame(spark, [snapshot_page(CASE, [])]), PINNED, [CASE])
+    tokens = {VOTE: range(101, 261), CASE: range(301, 306)}
+    pages = [feed_page(e, [entry(e.name, "r", at) for at in own]) for e, own in tokens.items()]
+    settings = Settings(PINNED.now, batch_rows=2)
+    load = ChangeLoad(started, pages_frame(spark, pages), settings, list(tokens))
+    assert jobs_of(spark, load.run) < 80
+    expected = [
+        (f"feed-{entity.name}-20260928T060000-{place // 2}", token)
+        for entity, own in tokens.items()
+        for place, token in enumerate(own)
+    ]
+    landed = all_logs(started.log, list(tokens)).where("origin = 'feed'")
+    assert tuples(landed, "batch_id", "resume_token") == sorted(expected)
+    closed = started.checkpoints().where("mode = 'feed'")
+    assert tuples(closed, "batch_id", "resume_token") == sorted(dict(expected).items())
+    writes = started.ledger().where("step = 'feed'").groupBy("table_name").count()
+    assert tuples(writes) == [(VOTE.table, 80), (CASE.table, 3)]
+
+
 def test_a_load_waits_at_a_gap_and_parses_no_landed_page_again(started, monkeypatch):
     parsed, check_pages = [], loader.check_pages
 
