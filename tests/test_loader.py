@@ -17,7 +17,7 @@ from hemicycle.operators.versions import VERSION_ORDER, current_rows
 from hemicycle.settings import PINNED, Settings
 from hemicycle.sources.extract import all_logs
 from hemicycle.sources.literals import literal_table
-from hemicycle.sources.tables import superseded_under
+from hemicycle.sources.tables import Prepared, superseded_under
 from tests import by_hand
 from tests.builders import entry, feed_page, page, pages_frame, snapshot_page
 from tests.compare import assert_same_rows, on_each, only, tuples
@@ -99,6 +99,28 @@ def test_a_stop_before_the_checkpoint_is_replayed(started):
     assert states() == [*(("committed", token) for token in (101, 102, 103)), ("replayed", 101)]
 
 
+def test_a_stop_among_batches_that_share_a_job_replays_only_one(started, monkeypatch):
+    commit, commits = Prepared.commit, []
+
+    def stop_before_the_second_checkpoint(prepared, part):
+        commits.append(part)
+        if len(commits) == 6:
+            raise OSError("stopped for the test")
+        commit(prepared, part)
+
+    pages = [votes_page(100, *range(101, 107))]
+    monkeypatch.setattr(Prepared, "commit", stop_before_the_second_checkpoint)
+    with pytest.raises(OSError, match="stopped for the test"):
+        change_load(started, pages, batch_rows=1).run()
+    assert landed_tokens(started) == [101, 102, 103]
+    assert checkpoints(started)[1:] == [(101, "feed"), (102, "feed")]
+    assert started.ledger().where("step = 'feed'").count() == 3
+
+    change_load(started, pages, later(hours=1), batch_rows=1).run()
+    assert landed_tokens(started) == [101, 102, 103, 103, 104, 105, 106]
+    assert checkpoints(started)[1:] == [(token, "feed") for token in range(101, 107)]
+
+
 def test_a_rejected_page_holds_the_load_up_until_it_is_fetched_again(started):
     beyond = feed_page(VOTE, [entry("stemming", "f", 105)], after=104)
     old_fault, fault = page("feed", "Stemming", "<", 50), page("feed", "Stemming", "<", 103)
