@@ -53,6 +53,11 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows):
     assert superseded == ["000002-full-retried", "000001-more"]
 
 
+def test_random_ids_are_stored_in_little_more_than_half_their_length(spark, tmp_path):
+    ids = spark.range(50_000, numPartitions=1).selectExpr("md5(string(id)) AS key", "1 AS value")
+    assert Table(spark, str(tmp_path), SCHEMA).append(ids) < 50_000 * 20
+
+
 def test_a_labelled_write_happens_once(spark, tmp_path, rows):
     table = Table(spark, str(tmp_path), SCHEMA)
     assert table.append(rows(("a", 1)), "batch-1") == table.append(rows(("a", 1)), "batch-1")
