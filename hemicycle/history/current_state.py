@@ -44,7 +44,7 @@ class CurrentState:
 
     def apply(self, changes: DataFrame, label: str | None = None) -> None:
         """Store `changes`. Only they are written, and a failed write leaves the table as it was."""
-        self.table.append(changes.select("new.*"), label)
+        self.table.append_aligned(changes.select("new.*"), label)
 
     def rewrite(self) -> None:
         """Store the table anew, without the versions that later ones have replaced."""

@@ -36,7 +36,14 @@ class BucketedTable(Table):
         return self.read().join(wanted, self.keys, "left_semi")
 
     def append(self, rows: DataFrame, label: str | None = None) -> int:
-        return super().append(self.aligned(rows), label)
+        return self.append_aligned(self.aligned(rows), label)
+
+    def append_aligned(self, rows: DataFrame, label: str | None = None) -> int:
+        """`append` without a shuffle, for rows that were `aligned`, even if stored since.
+
+        Other rows land in the right buckets too, but in a file per task and bucket.
+        """
+        return super().append(rows, label)
 
     def _save(self, writer: DataFrameWriter, folder: str) -> None:
         with self._catalog_name() as name:

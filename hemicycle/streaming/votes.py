@@ -23,7 +23,7 @@ from hemicycle.plans.core import party_keys
 from hemicycle.plans.marts import MONTH
 from hemicycle.plans.models import Models
 from hemicycle.plans.schemas import MARTS
-from hemicycle.sources.scratch import materialized
+from hemicycle.sources.scratch import COMPACT, materialized
 from hemicycle.sources.tables import Table
 from hemicycle.streaming.job import StreamingJob
 from hemicycle.streaming.sums import RunningSums, summed
@@ -42,7 +42,7 @@ class VoteCounter(StreamingJob):
         """Add the votes whose `sign` is 1, and withdraw those whose `sign` is -1."""
 
     def process(self, batch: DataFrame, number: int) -> None:
-        with materialized(self._votes.changes(batch)) as changes:
+        with materialized(self._votes.changes(batch), compression=COMPACT) as changes:
             signed = changes.selectExpr("stack(2, -1, old, 1, new) AS (sign, row)")
             votes = signed.where("NOT row.deleted").withColumn("vote", recode("row.soort", VOTES))
             votes = votes.selectExpr(
@@ -104,10 +104,17 @@ class LiveAgreement(VoteCounter):
         dated = lookup(votes.where("member_id IS NULL"), self._decisions, "decision_id")
         keyed = lookup(dated, self._parties, "party_id")
         moves = count_stances(keyed, MONTH, "decision_id", "party", weight="sign")
-        before = self._stances.totals(of=votes.selectExpr("decision_id AS item"))
+        with materialized(moves, compression=COMPACT) as stored:
+            self._move_stances(stored, label)
+
+    def _move_stances(self, moves: DataFrame, label: str) -> None:
+        before = self._stances.totals(of=moves).withColumn("is_move", F.lit(False))
+        # A decision has a few rows per party by now, so the sums and the pairs can share a shuffle.
+        touched = before.unionByName(moves.withColumn("is_move", F.lit(True)))
+        touched = self._stances.table.aligned(touched)
         # The touched decisions' pairs are counted as they were and as they are now.
-        twice = before.withColumn("sign", F.explode(F.lit([-1, 1])))
-        twice = summed(twice.unionByName(moves.withColumn("sign", F.lit(1))), ["weight"])
+        twice = touched.withColumn("sign", F.expr("explode(if(is_move, array(1), array(-1, 1)))"))
+        twice = summed(twice.drop("is_move"), ["weight"])
         counts = ["decisions_both_voted", "decisions_same_vote"]
         difference = pair_counts_by_item(twice.where("weight > 0"), [*MONTH, "sign"])
         difference = difference.selectExpr(*MONTH, "a", "b", "sign * both", "sign * same")
