@@ -1,9 +1,12 @@
 """What a piece of work costs Spark."""
 
+import io
+import re
 from collections.abc import Callable
+from contextlib import redirect_stdout
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def jobs_of(spark: SparkSession, work: Callable[[], object]) -> int:
@@ -16,3 +19,13 @@ def jobs_of(spark: SparkSession, work: Callable[[], object]) -> int:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+def shuffled_bytes(rows: DataFrame) -> float:
+    """Compute the rows, and add up what their plan shuffled, before compression."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    stage = r"ShuffleQueryStage \(\d+\), Statistics\(sizeInBytes=(\S+) (\w+).*\n.*- Exchange"
+    units = {"B": 1, "KiB": 2**10, "MiB": 2**20}
+    return sum(float(size) * units[unit] for size, unit in re.findall(stage, plan.getvalue()))
