@@ -1,7 +1,10 @@
 """Keys that occur once stay out of the shuffle, and the results stay exact."""
 
+from hemicycle.entities import VOTE
 from hemicycle.operators import assertions, repeats
-from tests.compare import tuples
+from hemicycle.plans.staging import stg_votes
+from tests.builders import log_frame, version
+from tests.compare import assert_same_rows, tuples
 from tests.costs import shuffled_bytes
 
 
@@ -17,3 +20,13 @@ def test_repeats_are_exact_when_all_bits_are_marked(spark, monkeypatch):
     rows = spark.range(3000).selectExpr("nullif(id % 2000, 0) AS key")
     found = repeats.repeated_keys(rows, ["key"])
     assert tuples(found) == [(key or None, 2) for key in range(1000)]
+
+
+def test_votes_of_a_single_version_are_resolved_without_shuffling_them(spark):
+    votes = [version(str(n), soort="Voor", actor_naam="x" * 300) for n in range(500)]
+    votes += [version("1", token=1, soort="Tegen"), version("2", token=2, deleted=True), votes[3]]
+    votes += [version("gone", deleted=True), version(None), version(None, token=3, soort="Voor")]
+    log = log_frame(spark, VOTE, votes)
+    sparing, plain = stg_votes(log, rarely_revised=True), stg_votes(log)
+    assert shuffled_bytes(sparing) < shuffled_bytes(plain) / 4
+    assert_same_rows(sparing, plain)
