@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hemicycle.entities import VOTE
+from hemicycle.ingest.validation import check_pages
 from hemicycle.sources.atom import atom_page
 from tests.builders import entry, feed_page
 
@@ -24,3 +25,8 @@ def long_tasks(spark):
 def test_a_page_is_split_before_the_rest_of_its_task_is_read(long_tasks):
     entries = long_tasks.select(F.inline(atom_page("body")["entries"]))
     assert entries.first().record.id == "v"
+
+
+def test_a_page_is_checked_before_the_rest_of_its_task_is_read(long_tasks):
+    checked = check_pages(long_tasks).first()
+    assert (checked.reasons, [record.id for record in checked.records]) == ([], ["v"])
