@@ -65,7 +65,7 @@ def test_versions_are_reduced_before_the_shuffle(spark, realistic):
 def test_each_page_is_parsed_once(spark, realistic):
     feed = plan_of(QUERIES["feed_entries"](spark, realistic))
     snapshot = plan_of(QUERIES["snapshot_items"](spark, realistic))
-    assert feed.count("ArrowEvalPython") == 1 and "from_json" not in feed
+    assert feed.count("BatchEvalPython") == 1 and "from_json" not in feed
     assert snapshot.count("from_json") == 1 and "Python" not in snapshot
     assert "EqualTo(api,snapshot)" in snapshot
 
