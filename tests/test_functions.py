@@ -1,4 +1,5 @@
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,19 @@ def test_other_text_is_no_instant(evaluate, text):
     assert evaluate(parse_instant(F.lit(text), AMSTERDAM)) is None
 
 
+@pytest.mark.parametrize("zone", [AMSTERDAM, "UTC"])
+def test_a_time_means_the_same_with_and_without_separators(spark, zone):
+    days = ["0000-01-01", "1582-10-10", "2025-10-26", "2026-03-29", "2026-02-29", "2026-13-01"]
+    clocks = ["00:00:00", "02:30:00", "23:59:59", "23:59:60", "24:00:00"]
+    endings = ["", "Z", ".", ".5", ".9999999", ".999999999Z", ".1234567891", "+01:00", "z", "\n"]
+    times = list(product(days, clocks, endings))
+    rows = [(f"{d}T{c}{e}", f"{d.replace('-', '')}T{c.replace(':', '')}{e}") for d, c, e in times]
+    texts = literal_table(spark, rows, "full string, compact string")
+    read = texts.select(*(parse_instant(name, zone).alias(name) for name in texts.columns))
+    assert read.where("NOT full <=> compact").isEmpty()
+    assert read.dropna().count() == 4 * 3 * 7
+
+
 @pytest.mark.parametrize(
     "instant, day",
     [

@@ -3,9 +3,11 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from hemicycle.entities import DECISION, PERSON, SITTING, VOTE, Entity
 from hemicycle.ingest import landing, queries, validation
+from hemicycle.sources.atom import atom_page
 from hemicycle.sources.extract import Extract
 from hemicycle.sources.pages import read_pages, write_response_files
 from tests import by_hand
@@ -90,6 +92,16 @@ def test_feed_fields_are_read_exactly(spark):
     ]
 
 
+def test_field_names_leave_python_once_for_all_records_that_share_them(spark):
+    shapes = ['<fractieGrootte>{0}</fractieGrootte><besluit ref="d{0}"/>', '<besluit ref="d{0}"/>']
+    changes = [entry("stemming", "v", n, shapes[n % 2].format(n)) for n in range(250)]
+    fetched = feed_page(VOTE, changes)
+    (split,) = pages_frame(spark, [fetched]).select(F.to_json(atom_page("body"))).first()
+    assert (split.count("fractieGrootte"), split.count("besluit")) == (1, 2)
+    rows = tuples(land(spark, VOTE, fetched), "resume_token", "fractie_grootte", "besluit_id")
+    assert rows == [(n, None if n % 2 else n, f"d{n}") for n in range(250)]
+
+
 def test_both_apis_give_the_same_row_for_one_version(spark):
     children = """<agendapunt ref="item"/><stemmingsSoort i:nil="true"/><status>Ontwerp</status>
         <agendapuntZaakBesluitVolgorde>3</agendapuntZaakBesluitVolgorde>
